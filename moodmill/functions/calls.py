@@ -13,6 +13,8 @@ RATE_LIMITED = f"status_code = {TOO_MANY_REQUESTS}"
 SERVER_ERROR = f"status_code BETWEEN {SERVER_ERRORS[0]} AND {SERVER_ERRORS[-1]}"
 RETRYABLE = f"({RATE_LIMITED} OR {SERVER_ERROR})"
 
+# A request that succeeds at once takes a classify call and an extract call.
+CALLS_PER_REQUEST = 2
 MAX_RETRIES = 5
 FIRST_BACKOFF_SECS = 5
 THROTTLE_DELAY_SECS = 5

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def column_named(name: str) -> Column:
+    """The top-level column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, however often `body` refers to it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -1,31 +1,66 @@
-"""Spelling rows as JSON the way Python's `json.dumps` does, without leaving the JVM."""
+"""Spelling rows as JSON the way Python's `json.dumps` does, without leaving the JVM.
+
+`to_json` puts no space after separators and writes upper-case escapes, so it only spells the single
+values here. Doubles keep their value but may differ from Python's in the exponent (1.0E-5 for 1e-05).
+"""
+
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructField, StructType
 
-from moodmill.functions.columns import let
+from moodmill.functions.columns import column_named
 
 _TO_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
     "writeNonAsciiCharacterAsCodePoint": "true",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-# From the end of the previous match up to the next comma or colon that is not inside a string.
-_UP_TO_SEPARATOR = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:]'
-_ESCAPE_OR_PLAIN_RUN = r"\\u....|\\.|[^\\]+"
+_ESCAPE_OR_PLAIN_RUN = r"[^\\]+|\\u....|\\."
+_DELETE = "\x7f"
+
 
+def spaced_json(fields: Iterable[StructField], value_of: Callable[[str], Column] = column_named) -> Column:
+    """The named columns as one JSON object with nulls kept and a space after each separator."""
+    pieces = [F.lit("{")]
+    for field in fields:
+        separator = ", " if len(pieces) > 1 else ""
+        pieces += [F.lit(f"{separator}{json.dumps(field.name)}: "), _spell(value_of(field.name), field.dataType)]
+    return F.concat(*pieces, F.lit("}"))
 
-def json_line(row: Column) -> Column:
-    """A struct as one line of ASCII JSON: nulls kept, a space after each separator, lower-case escapes.
 
-    Doubles keep their value but may differ from Python's spelling in the exponent (1.0E-5 for 1e-05).
-    """
-    spaced = F.regexp_replace(F.to_json(row, _TO_JSON_OPTIONS), _UP_TO_SEPARATOR, "$0 ")
-    return let(F.replace(spaced, F.lit("\x7f"), F.lit(r"\u007f")), _lower_case_escapes)
+def with_plain_escapes(line: Column) -> Column:
+    """A line of `spaced_json` with lower-case escapes, and with DEL escaped like other control characters."""
 
+    def lower_if_escape(piece: Column) -> Column:
+        return F.when(piece.startswith("\\"), F.lower(piece)).otherwise(piece)
 
-def _lower_case_escapes(line: Column) -> Column:
     pieces = F.regexp_extract_all(line, F.lit(_ESCAPE_OR_PLAIN_RUN), 0)
-    lowered = F.transform(pieces, lambda piece: F.when(piece.startswith("\\"), F.lower(piece)).otherwise(piece))
-    return F.when(line.contains(r"\u"), F.array_join(lowered, "")).otherwise(line)
+    lowered = F.when(line.contains(r"\u"), F.array_join(F.transform(pieces, lower_if_escape), "")).otherwise(line)
+    return F.replace(lowered, F.lit(_DELETE), F.lit(r"\u007f"))
+
+
+def _spell(value: Column, kind: DataType) -> Column:
+    match kind:
+        case IntegralType():
+            spelt = value.cast("string")
+        case StructType():
+            spelt = F.when(value.isNotNull(), spaced_json(kind, value.getField))
+        case ArrayType():
+            spelt = _enclose("[", F.transform(value, lambda element: _spell(element, kind.elementType)), "]")
+        case MapType():
+            spelt = _enclose("{", F.transform(F.map_entries(value), lambda entry: _spell_entry(entry, kind)), "}")
+        case _:
+            return F.btrim(F.to_json(F.array(value), _TO_JSON_OPTIONS), F.lit("[]"))
+    return F.coalesce(spelt, F.lit("null"))
+
+
+def _spell_entry(entry: Column, kind: MapType) -> Column:
+    key = _spell(entry["key"].cast("string"), StringType())
+    return F.concat(key, F.lit(": "), _spell(entry["value"], kind.valueType))
+
+
+def _enclose(opening: str, members: Column, closing: str) -> Column:
+    return F.concat(F.lit(opening), F.array_join(members, ", "), F.lit(closing))

@@ -21,25 +21,32 @@ def is_valid_pattern(entity: ColumnOrName) -> Column:
     return F.when(risky, F.isnotnull(compiled)).when(F.isnotnull(entity), True)
 
 
-def entity_pattern(entity: ColumnOrName) -> Column:
-    """`entity` as a pattern that ignores Unicode case; null if it is null or invalid."""
-    return F.when(is_valid_pattern(entity), F.concat(F.lit(_FLAGS), entity))
+def contains_pattern(text: ColumnOrName, valid_pattern: ColumnOrName) -> Column:
+    """Whether `text` contains a match of a pattern that is known to be valid, ignoring Unicode case.
 
+    Unlike `regexp_like`, `regexp_instr` keeps its compiled pattern until a row brings another.
+    """
+    return F.regexp_instr(text, F.concat(F.lit(_FLAGS), valid_pattern)) > 0
 
-def names_entity(text: ColumnOrName = "text", entity: ColumnOrName = "entity") -> Column:
+
+def names_entity(text: str = "text", entity: str = "entity") -> Column:
     """Whether `text` contains a match of `entity`. Never null; the empty entity matches every text."""
-    return F.coalesce(F.regexp_like(text, entity_pattern(entity)), F.lit(False))
+    return F.coalesce(contains_pattern(text, _if_valid(entity)), F.lit(False))
 
 
-def names_entity_literally(text: ColumnOrName = "text", entity: ColumnOrName = "entity") -> Column:
+def names_entity_literally(text: str = "text", entity: str = "entity") -> Column:
     """Whether `text` contains `entity` character for character, once both are lower-cased."""
     return F.coalesce(F.contains(F.lower(text), F.lower(entity)), F.lit(False))
 
 
-def passage_about_entity(text: ColumnOrName = "text", entity: ColumnOrName = "entity") -> Column:
+def passage_about_entity(text: str = "text", entity: str = "entity") -> Column:
     """The sentences of `text` that name `entity`, one per line; empty if there are none."""
 
     def naming_sentences(pattern: Column) -> Column:
-        return F.filter(sentences(text), lambda sentence: F.regexp_like(sentence, pattern))
+        return F.filter(sentences(text), lambda sentence: contains_pattern(sentence, pattern))
+
+    return F.array_join(let(_if_valid(entity), naming_sentences), "\n")
+
 
-    return F.array_join(let(entity_pattern(entity), naming_sentences), "\n")
+def _if_valid(entity: str) -> Column:
+    return F.when(is_valid_pattern(entity), F.col(entity))

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.columns import ColumnOrName
 
-WORD = r"\p{L}+"
 SENTENCE_END = r"[.!?\n]"
 MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
 
 
+def letter_runs(text: ColumnOrName, shortest: int = 1) -> Column:
+    """The maximal runs of at least `shortest` Unicode letters, as written, in order and with repeats."""
+    return F.regexp_extract_all(text, F.lit(rf"\p{{javaLetter}}{{{shortest},}}"), 0)
+
+
 def words(text: ColumnOrName) -> Column:
-    """The maximal runs of Unicode letters, lower-cased, in order and with repeats.
+    """The lower-cased `letter_runs`.
 
     Runs are found before they are lower-cased, because lower-casing can turn a letter into a letter
     and a combining mark, which would split the word.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda run: F.lower(run))
+    return F.transform(letter_runs(text), lambda run: F.lower(run))
 
 
 def sentences(text: ColumnOrName) -> Column:

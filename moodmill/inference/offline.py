@@ -1,26 +1,40 @@
 """A word list that stands in for the hosted model, to run the whole call path without network or cost."""
 
+import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
-import regex
-
 from moodmill.functions.calls import OK
 from moodmill.functions.sentiment import NEGATIVE, NEUTRAL, NEUTRAL_BAND, POSITIVE
-from moodmill.functions.text import SENTENCE_END, WORD
+from moodmill.functions.text import SENTENCE_END
 from moodmill.inference.model import TOWARD_ENTITY, Model, ModelOptions, Reply, Request
 
-_find_words = regex.compile(WORD).findall
 _split_sentences = re.compile(SENTENCE_END).split
 
 
+class _LettersOnly(dict):
+    """A table for `str.translate` that turns everything but letters into spaces. It fills as it is used."""
+
+    def __missing__(self, code_point: int) -> int:
+        self[code_point] = code_point if chr(code_point).isalpha() else ord(" ")
+        return self[code_point]
+
+
+_LETTERS_ONLY = _LettersOnly()
+
+
 class OfflineModel(Model):
     """Answers as `LexiconScorer` scores: with the mean polarity of the known words."""
 
     def __init__(self, polarities: Mapping[str, int]):
         self._polarities = dict(polarities)
 
+    @property
+    def name(self) -> str:
+        """Changes with the word list, so that an edited list does not inherit saved answers."""
+        return "lexicon-" + hashlib.sha256(repr(sorted(self._polarities.items())).encode()).hexdigest()[:12]
+
     def classify(self, batch: Sequence[Request], options: ModelOptions) -> list[Reply]:
         return [Reply(OK, self._judge(_passage(request))) for request in batch]
 
@@ -30,7 +44,7 @@ class OfflineModel(Model):
 
     def _judge(self, passage: str) -> str:
         known = self._polarities
-        hits = [known[word] for word in map(str.lower, _find_words(passage)) if word in known]
+        hits = [known[word] for word in passage.translate(_LETTERS_ONLY).lower().split() if word in known]
         score = sum(hits) / len(hits) if hits else 0.0
         label = POSITIVE if score > NEUTRAL_BAND else NEGATIVE if score < -NEUTRAL_BAND else NEUTRAL
         return f"{label} {score!r}"

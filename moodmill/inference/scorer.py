@@ -4,7 +4,6 @@ import hashlib
 import logging
 import time
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,7 +19,7 @@ from moodmill.operators.batching import BatchLimits
 from moodmill.operators.call_log import EXTRACTED, with_answers
 from moodmill.operators.joins import lookup
 from moodmill.sinks.tables import AppendTable
-from moodmill.storage import new_folder
+from moodmill.storage import WorkFolder, new_folder, store
 
 _ATTEMPTS_SCHEMA = f"{OUTCOME_SCHEMA}, sentiment string, score double, run int, attempt int"
 _COUNTERS = (
@@ -120,31 +119,17 @@ class ModelScorer:
 
     def _ask(self, requests: DataFrame, attempts: AppendTable) -> None:
         run = 1
-        if not attempts.is_new():
+        if attempts.commits.live():
             earlier = attempts.read()
             run += earlier.agg(F.max("run")).first()[0] or 0
             requests = requests.join(earlier.where(EXTRACTED), "request_key", "left_anti")
-        for done, instalment in enumerate(self._instalments(requests)):
-            if done == self._policy.stop_after:
-                raise RunStopped(f"stopped after {done} instalments; answers are in {self._answers_dir}")
-            self._settle(instalment, attempts, run)
+        with WorkFolder(requests.sparkSession, "requests") as scratch:
+            for done, instalment in enumerate(_instalments(requests, self._policy.instalments, scratch)):
+                if done == self._policy.stop_after:
+                    raise RunStopped(f"stopped after {done} instalments; answers are in {self._answers_dir}")
+                self._settle(instalment, attempts, run)
         _log.info("Model usage so far: %s", dict(self.counters))
 
-    def _instalments(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """The requests in equal ranges between their least and greatest hash, without empty ranges at the ends."""
-        if self._policy.instalments == 1:
-            yield requests
-            return
-        spark, span = requests.sparkSession, Observation()
-        placed = requests.withColumn("position", F.xxhash64("request_key")).sortWithinPartitions("position")
-        folder = new_folder(spark, "requests")
-        placed.observe(span, F.expr("min(position) AS low"), F.expr("max(position) AS high")).write.parquet(folder)
-        low, high, parts = span.get["low"], span.get["high"], self._policy.instalments
-        if low is not None:
-            waiting = spark.read.schema(placed.schema).parquet(folder)
-            cuts = sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)})
-            yield from (waiting.where(F.col("position").between(start, end - 1)) for start, end in pairwise(cuts))
-
     def _settle(self, requests: DataFrame, attempts: AppendTable, run: int) -> None:
         """Attempt `requests`, then only the retryable ones again. No task sits idle during a backoff."""
         policy = self._policy
@@ -153,7 +138,7 @@ class ModelScorer:
             outcomes = self._attempt.run(requests.repartition(policy.max_callers) if policy.max_callers else requests)
             numbered = with_answers(outcomes).selectExpr("*", f"{run} AS run", f"{attempt} AS attempt")
             saved = attempts.commit(numbered.observe(seen, *map(F.expr, _COUNTERS)))
-            counts = seen.get
+            counts = Counter(seen.get)
             self.counters.update(counts)
             to_repeat = counts["retryable"] if attempt <= policy.retries else 0
             lost = counts["requests"] - counts["answered"] - to_repeat
@@ -165,3 +150,17 @@ class ModelScorer:
             _log.warning("%d requests hit rate limits or server errors; retrying in %s s", to_repeat, backoff)
             time.sleep(backoff)
             requests = saved.where(RETRYABLE)
+
+
+def _instalments(requests: DataFrame, parts: int, scratch: str) -> list[DataFrame]:
+    """The requests in equal ranges between their least and greatest hash, so the first and last hold some.
+
+    They are written once, sorted by that hash, so that each instalment reads only its own row groups.
+    """
+    if parts == 1:
+        return [requests]
+    placed = requests.withColumn("position", F.xxhash64("request_key")).sortWithinPartitions("position")
+    waiting = store(placed, "waiting", scratch)
+    low, high = waiting.agg(F.min("position"), F.max("position")).first()
+    cuts = [] if low is None else sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)})
+    return [waiting.where(F.col("position").between(start, end - 1)) for start, end in pairwise(cuts)]

@@ -41,15 +41,16 @@ class BatchLimits:
                 size = max(self.min_size, min(self.max_size, int(affordable)))
 
 
-def pack_batches(rows: DataFrame, limits: BatchLimits, expected_rows: int) -> DataFrame:
-    """One row per batch of the distinct `rows`: a job-wide `batch_id` and the list of its `records`.
+def pack_batches(rows: DataFrame, limits: BatchLimits) -> DataFrame:
+    """One row per batch of `rows`, repeats removed: a job-wide `batch_id` and the list of its `records`.
 
     Rows are hashed into lanes of about ten full batches, and each lane is cut into equal batches, so no
     task sorts more than a lane and no tail is left over. If equal batches would fall below the minimum,
-    the lane is cut into full ones and one leftover. A rough `expected_rows` is enough to size the lanes.
+    the lane is cut into full ones and one leftover. A rough count is enough to size the lanes.
     """
+    expected_rows = rows.agg(F.expr("approx_count_distinct(xxhash64(*))")).first()[0]
     lanes = max(1, expected_rows // (limits.max_size * _FULL_BATCHES_PER_LANE))
-    hashed = rows.selectExpr("struct(*) AS record", "xxhash64(*) AS position")
+    hashed = rows.distinct().selectExpr("struct(*) AS record", "xxhash64(*) AS position")
     lane = Window.partitionBy("lane").orderBy("position", "record")
     whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = hashed.withColumn("lane", F.pmod("position", F.lit(lanes))).withColumns(

@@ -11,6 +11,7 @@ from moodmill.functions.replies import structured_answer
 from moodmill.functions.sentiment import known_label
 from moodmill.operators.ranking import greatest_per_key
 
+ATTEMPT_KEY = ("request_id", "attempt")
 CLASSIFIED = f"step = 'classify' AND {ANSWERED}"
 EXTRACTED = f"step = 'extract' AND {ANSWERED}"
 

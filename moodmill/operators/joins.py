@@ -2,29 +2,83 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A key with more rows than this is hot, and is split into pieces of about this size.
+ROWS_PER_PIECE = 5_000
+_MAX_PIECES = 65_536
+_MAX_HOT_KEYS = 10_000
+_ROWS_PER_PROBE = 128
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a narrow `frame` may be broadcast. It is read no further than `MAX_BROADCAST_ROWS`."""
+    return frame.offset(MAX_BROADCAST_ROWS).isEmpty()
+
 
 def broadcast_if_small(frame: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """A narrow `frame`, marked for broadcast if it has at most `MAX_BROADCAST_ROWS` rows.
+    """A narrow `frame`, marked for broadcast if it `is_small`.
 
     A larger one comes back unmarked and is joined by shuffle, where adaptive execution splits hot keys.
     `bounded_by` is counted instead if given: a cheaper frame that `frame` cannot outgrow by much.
     """
-    counted = frame if bounded_by is None else bounded_by
-    return F.broadcast(frame) if counted.offset(MAX_BROADCAST_ROWS).isEmpty() else frame
+    return F.broadcast(frame) if is_small(frame if bounded_by is None else bounded_by) else frame
+
+
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Like `broadcast_if_small`, for a frame that is already known to have at most that many `rows`."""
+    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
+
+
+class HotKeys:
+    """Salting for the hottest `keys` among distinct `rows`. Without any, it changes nothing.
+
+    The rows of a hot key are dealt into pieces, and the other side's row for that key is copied to
+    each piece. Counts are estimated from the rows with the lowest hashes. Spark pushes that condition
+    below any `distinct`, so it costs a scan but no large shuffle. The estimate only steers where rows go.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._key_hash = F.xxhash64(*keys)
+        probes = rows.where(F.xxhash64(*rows.columns) < -(2**63) + 2**64 // _ROWS_PER_PROBE)
+        pieces = f"int(least(ceil(count(*) * {_ROWS_PER_PROBE} / {ROWS_PER_PIECE}), {_MAX_PIECES})) AS _pieces"
+        counted = probes.groupBy(self._key_hash.alias("_key_hash")).agg(F.expr(pieces))
+        hottest = counted.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
+        self._pieces = rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+        self.join_keys = list(keys) if self._pieces is None else [*keys, "_salt"]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The side with many rows per key, ready to be joined on `join_keys`."""
+        return self._salted(rows, F.pmod(F.hash(*rows.columns), "_pieces"))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """The side with one row per key, ready to be joined on `join_keys`."""
+        return self._salted(table, F.expr("explode(sequence(0, _pieces - 1))"))
+
+    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+        if self._pieces is None:
+            return frame
+        marked = frame.join(F.broadcast(self._pieces), self._key_hash == F.col("_key_hash"), "left")
+        return marked.fillna({"_pieces": 1}).withColumn("_salt", salt).drop("_key_hash", "_pieces")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many `rows` to the one row of `table` with the same `keys`. Nulls match each other.
+    """Join many distinct `rows` to the one row of a large `table` with the same `keys`. Nulls match each other.
 
-    Adaptive execution only splits a hot key when both sides arrive straight from a shuffle, which an
-    ordinary join onto an aggregate by the same keys prevents. Null-safe keys are hashed differently
-    from grouping keys, so here both sides always get that shuffle.
+    `HotKeys` spreads a viral text or a null id over the cluster, while all other keys join as usual.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    hot = HotKeys(rows, keys)
+    renamed = {key: f"_table_{key}" for key in hot.join_keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    joined = hot.deal(rows).join(hot.copy(table).withColumnsRenamed(renamed), condition, how)
+    return joined.drop("_salt", *renamed.values())
+
+
+def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+    """An inner `lookup` on non-null keys that broadcasts a narrow `table` if its known size allows."""
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys))
+    return lookup(rows, table, keys, "inner")

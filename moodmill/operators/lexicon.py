@@ -2,79 +2,77 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import ColumnOrName, digest, once
 from moodmill.functions.sentiment import label_of_score
-from moodmill.functions.text import words
+from moodmill.functions.text import letter_runs, words
 from moodmill.operators.joins import lookup
 
 MAX_INLINE_WORDS = 20_000
 
 
-class Scorer(Protocol):
-    """Anything that can give rows a sentiment. Jobs accept any scorer."""
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Every one of `rows`, which have a `text`, with `sentiment` and `score` added."""
-
-
 def small_lexicon(lexicon: DataFrame) -> dict[str, int] | None:
-    """The polarity of each word, or None if there are more than `MAX_INLINE_WORDS`."""
+    """The polarity of each word, or None if there are more than `MAX_INLINE_WORDS`.
+
+    Entries with digits, spaces or punctuation can never equal a run of letters, and are left out.
+    """
     entries = lexicon.select("word", "polarity").take(MAX_INLINE_WORDS + 1)
-    return dict(map(tuple, entries)) if len(entries) <= MAX_INLINE_WORDS else None
+    if len(entries) > MAX_INLINE_WORDS:
+        return None
+    return {word: polarity for word, polarity in entries if word and all(map(_may_be_letter, word))}
 
 
 class LexiconScorer:
-    """Scores a text as the mean polarity of its words that the lexicon knows, or 0 without any.
+    """Scores the `passage` of each row as the mean polarity of its words that the lexicon knows, or 0.
 
     A small lexicon becomes a hash set inside the plan, so scoring needs neither join nor shuffle.
-    A larger one is joined to the words of the distinct texts.
+    A larger one is joined to the words of the distinct passages.
     """
 
-    def __init__(self, lexicon: DataFrame):
+    def __init__(self, lexicon: DataFrame, passage: ColumnOrName = "text"):
         self._lexicon = lexicon
+        self._passage = F.col(passage) if isinstance(passage, str) else passage
         self._polarities = small_lexicon(lexicon)
 
-    def score(self, rows: DataFrame, text: ColumnOrName = "text") -> DataFrame:
-        """`rows` with the `sentiment` and `score` of `text`."""
-        return self.explain(rows, text).drop("positive_hits", "negative_hits")
+    def score(self, rows: DataFrame) -> DataFrame:
+        """`rows` with `sentiment` and `score`."""
+        return self.explain(rows).drop("positive_hits", "negative_hits")
 
-    def explain(self, rows: DataFrame, text: ColumnOrName = "text") -> DataFrame:
+    def explain(self, rows: DataFrame) -> DataFrame:
         """Like `score`, but also with the `positive_hits` and `negative_hits` behind the score."""
-        tally = self._tally_by_join if self._polarities is None else self._tally_inline
-        labelled = tally(rows, text).withColumn("sentiment", label_of_score(F.col("score")))
-        return labelled.selectExpr("* EXCEPT (score)", "score")
-
-    def _tally_inline(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
-        hits = rows.withColumn("_words", words(text)).withColumn("_hits", once(self._polarities_of("_words")))
-        return hits.selectExpr(
-            "* EXCEPT (_words, _hits)",
+        tallied = self._tally_by_join(rows) if self._polarities is None else self._tally_inline(rows)
+        return tallied.withColumn("sentiment", label_of_score(F.col("score"))).selectExpr("* EXCEPT (score)", "score")
+
+    def _tally_inline(self, rows: DataFrame) -> DataFrame:
+        shortest = min((sum(map(str.isalpha, word)) for word in self._polarities), default=1)
+        runs = rows.withColumn("_runs", letter_runs(self._passage, max(shortest, 1)))
+        return runs.withColumn("_hits", once(self._polarities_of("_runs"))).selectExpr(
+            "* EXCEPT (_runs, _hits)",
             "bigint(size(filter(_hits, polarity -> polarity > 0))) AS positive_hits",
             "bigint(size(filter(_hits, polarity -> polarity < 0))) AS negative_hits",
             "aggregate(_hits, 0L, (total, polarity) -> total + polarity) / greatest(size(_hits), 1) AS score",
         )
 
-    def _polarities_of(self, word_list: str) -> Column:
+    def _polarities_of(self, runs: str) -> Column:
         """The polarities of the known words in an array column, spelt as SQL to reach the JVM in one piece."""
         if not self._polarities:
             return F.expr("cast(array() AS array<int>)")
         by_polarity = defaultdict(list)
         for word, polarity in self._polarities.items():
             by_polarity[polarity].append(word)
-        cases = " ".join(f"WHEN word IN {_sql_list(group)} THEN {value}" for value, group in by_polarity.items())
-        return F.expr(f"coalesce(array_compact(transform({word_list}, word -> CASE {cases} END)), array())")
+        known = f"filter({runs}, run -> {_is_among(self._polarities)})"
+        cases = " ".join(f"WHEN {_is_among(group)} THEN {polarity}" for polarity, group in by_polarity.items())
+        return F.expr(f"coalesce(transform({known}, run -> CASE {cases} END), array())")
 
-    def _tally_by_join(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
-        passage = F.col(text) if isinstance(text, str) else text
-        keyed = rows.withColumn("_passage", passage).withColumn("_passage_key", digest("_passage"))
+    def _tally_by_join(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_passage", self._passage).withColumn("_passage_key", digest("_passage"))
         passages = keyed.select("_passage_key", "_passage").distinct()
-        occurrences = passages.select("_passage_key", F.explode(words("_passage")).alias("word"))
+        occurrences = passages.select("_passage_key", F.posexplode(words("_passage")).alias("position", "word"))
         tallies = (
-            occurrences.join(self._lexicon, "word")
+            lookup(occurrences, self._lexicon, ["word"], "inner")
             .groupBy("_passage_key")
             .agg(
                 F.expr("count_if(polarity > 0) AS positive_hits"),
@@ -86,6 +84,10 @@ class LexiconScorer:
         return tallied.fillna(0, subset=["positive_hits", "negative_hits", "score"])
 
 
-def _sql_list(values: Iterable[str]) -> str:
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return "(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+def _may_be_letter(character: str) -> bool:
+    return character.isalpha() or not character.isascii()
+
+
+def _is_among(known_words: Iterable[str]) -> str:
+    """Needs no escaping: `small_lexicon` lets no quote or backslash through."""
+    return "lower(run) IN (" + ", ".join(f"'{word}'" for word in known_words) + ")"

@@ -32,3 +32,17 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
 
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
     return first_rows(first_rows(in_lanes, [*groups, "_lane"]).drop("_lane", "place"), groups)
+
+
+def top_with_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], limit: int, totals: Sequence[str]
+) -> DataFrame:
+    """Like `top_per_group`, where each group also has one row marked `is_total`.
+
+    That row is ranked ahead of the others and hands them its `totals` as `total_NAME`, which saves
+    computing `rows` a second time for a join.
+    """
+    leaders = top_per_group(rows, groups, [F.desc("is_total"), *order], limit + 1)
+    in_order = Window.partitionBy(*groups).orderBy("place")
+    shared = leaders.withColumns({f"total_{name}": F.first(name).over(in_order) for name in totals})
+    return shared.where("NOT is_total").drop("is_total").withColumn("place", F.col("place") - 1)

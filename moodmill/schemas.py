@@ -30,6 +30,12 @@ POST = _struct(
     scraped_at=TimestampType(),
 )
 
+# A line of a scraper dump gives the time of the scrape in epoch seconds. Scoring only needs the
+# author's id; a line that is to join the post tables must also have a well-typed profile.
+_DUMPED_TYPES = {field.name: field.dataType for field in POST[:-1]} | {"scrape_timestamp": LongType()}
+DUMPED_POST = _struct(**_DUMPED_TYPES | {"author": _struct(id=StringType())})
+DUMPED_POST_WITH_PROFILE = _struct(**_DUMPED_TYPES)
+
 REPORTING_PERIOD = _struct(entity=StringType(), date_from=DateType(), date_to=DateType())
 
 LEXICON_WORD = _struct(word=StringType(), polarity=IntegerType())
@@ -58,7 +64,6 @@ POST_LABEL = _struct(
     platform=StringType(),
     post_id=StringType(),
     entity=StringType(),
-    reviewer_id=LongType(),
     overall_label=StringType(),
     entity_label=StringType(),
     labeled_at=TimestampType(),

@@ -1,28 +1,27 @@
 """JSON Lines output in named, sized and optionally compressed shards."""
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.functions.json_lines import json_line
-from moodmill.storage import Files
+from moodmill.functions.json_lines import spaced_json, with_plain_escapes
+from moodmill.storage import COMPLETE_MARKER, Files, WorkFolder, glob_literal
 
 _COMPRESSION_BY_SUFFIX = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
-_SHARD = "_shard"
-_COMPLETE_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class JsonLinesSink:
     """Writes rows as one JSON object per line, in files named prefix + shard template + suffix.
 
+    A folder must be new, and gets a `_SUCCESS` marker once every shard has its name.
+
     Attributes:
         shard_template: a run of S becomes the shard's number and a run of N the number of shards.
         num_shards: write exactly this many files; 0 writes one per task and needs no shuffle.
@@ -69,69 +68,73 @@ class JsonLinesSink:
 
         return self.prefix + re.sub("S+|N+", digits, self.shard_template) + self.suffix
 
-    def write(self, rows: DataFrame, folder: str, *, split_by: Sequence[str] = (), replace: bool = False) -> None:
-        """Write `rows` into `folder`, which gets a `_SUCCESS` marker once every shard has its name.
-
-        `split_by` moves those columns into `column=value` sub-folders, each with its own series of
-        shards; values without rows get none. `replace` saves in Spark's overwrite mode, and is refused
-        if the folder holds anything but this sink's earlier shards.
-        """
-        if split_by and self.num_shards:
-            raise ValueError("a fixed number of shards cannot be combined with split_by")
-        files = Files(rows.sparkSession, folder)
-        if replace:
-            self._require_only_shards(files, folder, split_by)
-        (
-            self._lines(rows, split_by)
-            .write.mode("overwrite" if replace else "errorifexists")
-            .partitionBy(*split_by, _SHARD)
-            .option("maxRecordsPerFile", self.max_records_per_shard or 0)
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .text(folder, compression=self.codec, lineSep="\n")
-        )
-        self._name_shards(files, files.absolute(folder), split_by)
-        files.create(f"{folder}/{_COMPLETE_MARKER}")
-
-    def _lines(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
-        """The lines with a shard number that is local to their task. Tasks without rows write no file."""
-        kept = [f"`{name}`" for name in rows.columns if name not in split_by]
-        lines = rows.select(*split_by, json_line(F.struct(*kept)).alias("_line"))
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write all `rows` into `folder`."""
+        files, written = _files_for_new(rows.sparkSession, [folder]), Observation()
+        with WorkFolder(rows.sparkSession, "_staging", parent=folder) as staging:
+            self._stage(self._lines(rows).observe(written, F.expr("count(*) AS lines")), staging)
+            self._name_shards(files, self._staged_files(files, staging) if written.get["lines"] else [], folder)
+
+    def write_routed(self, rows: DataFrame, by: str, folders: Mapping[str, str]) -> None:
+        """In one pass, write each row into the folder that its column `by` names. That column is not written."""
+        targets = list(folders.values())
+        files = _files_for_new(rows.sparkSession, targets)
+        routes = F.create_map(*(F.lit(item) for route, value in enumerate(folders) for item in (value, route)))
+        unknown = F.raise_error(F.format_string(f"no folder for {by} %s", by))
+        routed = rows.withColumn("_route", F.coalesce(routes[F.col(by)], unknown)).drop(by)
+        with WorkFolder(rows.sparkSession, "_staging", parent=targets[0]) as staging:
+            self._stage(self._lines(routed, "_route"), staging)
+            for route, folder in enumerate(targets):
+                self._name_shards(files, self._staged_files(files, f"{staging}/_route={route}"), folder)
+
+    def _lines(self, rows: DataFrame, *route: str) -> DataFrame:
+        """Each row's `line`, next to the columns that decide which of its task's files it goes to."""
+        lines = rows.select(*route, spaced_json(field for field in rows.schema if field.name not in route).alias("line"))
         if self.num_shards:
             lines = lines.repartition(self.num_shards)
+        lines = lines.withColumn("line", with_plain_escapes(F.col("line")))
         if self.max_bytes_per_shard is None:
-            return lines.withColumn(_SHARD, F.lit(0))
-        shard = _fill_shards(F.expr("octet_length(_line) + 1"), self.max_bytes_per_shard)
-        numbered = lines.withColumn("_position", F.monotonically_increasing_id()).withColumn(_SHARD, shard)
-        return numbered.sortWithinPartitions(*split_by, _SHARD, "_position").drop("_position")
-
-    def _name_shards(self, files: Files, folder: str, split_by: Sequence[str]) -> None:
-        """Move the task files out of the shard folders that this write made, under their final names."""
-        shard_folders = "*/" * len(split_by) + f"{_SHARD}=*"
-        series = defaultdict(list)
-        for path in files.glob(folder, f"{shard_folders}/part-*"):
-            series[path.rsplit("/", 2)[0]].append(path)
-        if not (series or split_by or self.skip_if_empty):
-            series[folder] = []
-        moves = {}
-        for parent, paths in series.items():
-            total = max(len(paths), self.num_shards, 1)
-            names = [f"{parent}/{self.shard_name(number, total)}" for number in range(total)]
-            moves.update(zip(paths, names))
-            for unused in names[len(paths) :]:
-                files.create(unused, compression=self.codec)
-        files.move(moves)
-        for emptied in {path.rpartition("/")[0] for path in moves}:
-            files.remove_empty_folder(emptied)
-
-    def _require_only_shards(self, files: Files, folder: str, split_by: Sequence[str]) -> None:
-        numbers = re.sub("S+|N+", lambda _: "[0-9]+", re.escape(self.shard_template))
-        shard = re.escape(self.prefix) + numbers + re.escape(self.suffix)
-        housekeeping = rf"{_COMPLETE_MARKER}|_temporary|{_SHARD}=[0-9]+|\..*\.crc"
-        for depth, expected in enumerate([*(f"{re.escape(name)}=.*" for name in split_by), shard]):
-            for path in files.glob(folder, "[^_]*/" * depth + "*"):
-                if not re.fullmatch(f"{expected}|{housekeeping}", path.rpartition("/")[2]):
-                    raise FileExistsError(f"will not replace {folder}: {path} is not an earlier shard")
+            return lines
+        shard = _fill_shards(F.expr("octet_length(line) + 1"), self.max_bytes_per_shard)
+        numbered = lines.withColumn("_position", F.monotonically_increasing_id()).withColumn("_shard", shard)
+        return numbered.sortWithinPartitions(*route, "_shard", "_position").drop("_position")
+
+    def _stage(self, lines: DataFrame, staging: str) -> None:
+        writer = lines.write.partitionBy([name for name in lines.columns if name != "line"])
+        writer.option("maxRecordsPerFile", self.max_records_per_shard or 0)
+        writer.text(staging, compression=self.codec, lineSep="\n")
+
+    def _staged_files(self, files: Files, staging: str) -> list[str]:
+        return files.glob(staging, "part-*" if self.max_bytes_per_shard is None else "_shard=*/part-*")
+
+    def _name_shards(self, files: Files, staged: Sequence[str], folder: str) -> None:
+        """Give the staged files their final names, and make up the number of shards with empty ones."""
+        total = max(len(staged), self.num_shards, 1) if staged or not self.skip_if_empty else 0
+        names = [f"{folder}/{self.shard_name(number, total)}" for number in range(total)]
+        files.move(dict(zip(staged, names)))
+        for unused in names[len(staged) :]:
+            files.create(unused, compression=self.codec)
+        files.create(f"{folder}/{COMPLETE_MARKER}")
+
+
+def read_json_lines(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The objects in the shards of `folders`. A line that does not fit `schema` fails the read."""
+    return spark.read.json(list(map(glob_literal, folders)), schema=schema, mode="FAILFAST", lineSep="\n")
+
+
+def read_shard_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `line` in `folder`, with the `file_name` and `file_bytes` of the shard that holds it."""
+    return spark.read.text(glob_literal(folder), lineSep="\n").selectExpr(
+        "value AS line", "_metadata.file_name AS file_name", "_metadata.file_size AS file_bytes"
+    )
+
+
+def _files_for_new(spark: SparkSession, folders: Sequence[str]) -> Files:
+    files = Files(spark, folders[0])
+    for folder in folders:
+        if files.glob(folder, "*"):
+            raise FileExistsError(f"{folder} is not empty; shards of two writes must not mix")
+    return files
 
 
 def _fill_shards(line_bytes: Column, limit: int) -> Column:
@@ -155,15 +158,3 @@ def _fill_shards(line_bytes: Column, limit: int) -> Column:
             yield pa.array(numbers)
 
     return shard_numbers.asNondeterministic()(line_bytes)
-
-
-def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The objects in the shards below `folder`. A line that does not fit `schema` fails the read."""
-    return spark.read.json(folder, schema=schema, mode="FAILFAST", lineSep="\n")
-
-
-def read_shard_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `line` below `folder`, with the `file_name` and `file_bytes` of the shard that holds it."""
-    return spark.read.text(folder, lineSep="\n").selectExpr(
-        "value AS line", "_metadata.file_name AS file_name", "_metadata.file_size AS file_bytes"
-    )

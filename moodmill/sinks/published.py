@@ -1,29 +1,108 @@
 """The published form of scored records: eight keys per line, and an empty string for a missing score."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from moodmill.schemas import RECORD_COLUMNS
+from moodmill.functions.sentiment import INFERENCE_ERROR, count_label
+from moodmill.schemas import RECORD
+from moodmill.sinks.commits import Commits
 from moodmill.sinks.jsonl import JsonLinesSink, read_json_lines
+from moodmill.storage import WorkFolder
 
 RESULT_SINK = JsonLinesSink(prefix="inference", suffix=".json")
-_KEYS = (*RECORD_COLUMNS, "sentiment", "score")
+# `score` is a number or "" in the files, so it is read as text first.
+_AS_WRITTEN = [*RECORD, StructField("sentiment", StringType()), StructField("score", StringType())]
+
+_log = logging.getLogger(__name__)
+
+
+class Tally(NamedTuple):
+    """How many records were published, and how many of them have no usable answer."""
+
+    records: int
+    inference_errors: int
 
 
 def result_folder(name: str, toward_entity: bool = False) -> str:
     """Where, below the output folder, the run for the platform `name` publishes its records."""
-    if not name.replace("-", "").replace("_", "").replace(" ", "").isalnum():
+    if not re.fullmatch(r"[^\W_][\w .-]*", name):
         raise ValueError(f"{name!r} cannot name an output folder")
     return f"{name}/inference" if toward_entity else f"{name}/alt/inference"
 
 
-def publish(scored: DataFrame, folder: str, sink: JsonLinesSink = RESULT_SINK) -> None:
-    """Write scored records into `folder` in place of its earlier shards."""
-    number_or_blank = F.expr("coalesce(cast(score AS variant), cast('' AS variant))")
-    sink.write(scored.selectExpr(*_KEYS).withColumn("score", number_or_blank), folder, replace=True)
+class Publication:
+    """The scored records in one result folder, as JSON Lines. `extra_fields` follow the eight keys.
+
+    Each write goes into a numbered sub-folder and counts only once it is complete, so readers get
+    either the earlier records or the new ones. When a write replaces one that this object made, that
+    one is removed. What other runs wrote stays in place, unread, and is listed by `commits.superseded`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        sink: JsonLinesSink = RESULT_SINK,
+        extra_fields: Sequence[StructField] = (),
+    ):
+        self._spark = spark
+        self._sink = sink
+        self._schema = StructType([*_AS_WRITTEN, *extra_fields])
+        self._own_edition: WorkFolder | None = None
+        self.commits = Commits(spark, folder)
+
+    def replace(self, scored: DataFrame) -> Tally:
+        """Publish `scored` in place of all earlier records."""
+        counts = Observation()
+        with self._new_edition() as folder:
+            self._sink.write(self._as_published(scored, counts), folder)
+        return _report(counts)
+
+    @staticmethod
+    def replace_each(scored: DataFrame, by: str, publications: Mapping[str, "Publication"]) -> Tally:
+        """Like `replace` for several publications of one form, in one pass. Column `by` names each record's."""
+        first, counts = next(iter(publications.values())), Observation()
+        with ExitStack() as editions:
+            folders = {name: editions.enter_context(each._new_edition()) for name, each in publications.items()}
+            first._sink.write_routed(first._as_published(scored, counts, by), by, folders)
+        return _report(counts)
+
+    def commit(self, scored: DataFrame, version: int | None = None) -> Tally:
+        """Publish `scored` next to the earlier records, as the next commit or as commit number `version`."""
+        counts = Observation()
+        with self.commits.writing(version) as target:
+            self._sink.write(self._as_published(scored, counts), target.path)
+        return _report(counts)
+
+    def read(self) -> DataFrame:
+        """The published records with a numeric `score`, which is null where the file has none."""
+        as_written = read_json_lines(self._spark, self.commits.live(), self._schema)
+        return as_written.withColumn("score", F.expr("cast(nullif(score, '') AS double)"))
+
+    @contextmanager
+    def _new_edition(self) -> Iterator[str]:
+        with self.commits.writing(full=True) as edition:
+            yield edition.path
+        if self._own_edition:
+            self._own_edition.remove()
+        self._own_edition = edition
+
+    def _as_published(self, scored: DataFrame, counts: Observation, *route: str) -> DataFrame:
+        number_or_blank = F.expr("coalesce(cast(score AS variant), cast('' AS variant))")
+        published = scored.select(*route, *self._schema.names).withColumn("score", number_or_blank)
+        errors = count_label(INFERENCE_ERROR, "inference_errors")
+        return published.observe(counts, F.expr("count(*) AS records"), errors)
 
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Published records with a numeric `score`, which is null where the file has none."""
-    as_written = read_json_lines(spark, folder, ", ".join(f"{key} string" for key in _KEYS))
-    return as_written.withColumn("score", F.expr("cast(nullif(score, '') AS double)"))
+def _report(counts: Observation) -> Tally:
+    """Spark observes nothing at all when it finds out early that there are no rows."""
+    tally = Tally(*(counts.get.get(name) or 0 for name in Tally._fields))
+    _log.info("Published %d records, %d of them as %s", *tally, INFERENCE_ERROR)
+    return tally

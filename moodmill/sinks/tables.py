@@ -1,22 +1,19 @@
-"""Parquet tables that change by adding commits, so a writer that dies never damages what was there.
+"""Parquet tables that are appended to or upserted into, commit by commit."""
 
-A commit is a folder that counts once Spark has put its `_SUCCESS` marker there. Nothing is rewritten
-or removed, and a table has one writer at a time.
-"""
+from collections.abc import Sequence
 
-import uuid
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from moodmill.operators.joins import lookup
+from moodmill.operators.joins import is_small
 from moodmill.operators.ranking import greatest_per_key
-from moodmill.storage import Files
+from moodmill.sinks.commits import Commits
+from moodmill.storage import checkpoint, glob_literal
 
-_VERSION = "_version"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+MAX_LIVE_COMMITS = 32
+# Below this size, shuffling the stored rows is cheaper than finding out whether that can be avoided.
+PREFILTER_FROM_BYTES = 1 << 30
 
 
 class AppendTable:
@@ -24,83 +21,81 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
-        self._folder = folder
         self._schema = StructType.fromDDL(schema)
-        self._files = Files(spark, folder)
-
-    def is_new(self) -> bool:
-        """Whether nothing has been committed yet."""
-        return not self._commits()
+        self.commits = Commits(spark, folder)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add `rows` as the next commit, or as commit number `version`, and return them as stored.
-
-        Committing a `version` again supersedes its earlier commit, which makes it safe to replay a
-        streaming batch under its batch id.
-        """
-        commits = self._commits()
-        if version is None:
-            version = max(commits, default=-1) + 1
-        return self._scan([self._write(rows, version, _CHANGES, commits.get(version))]).drop(_VERSION)
+        """Add `rows` as the next commit, or as commit number `version`, and return them as stored."""
+        version = self.commits.next_version() if version is None else version
+        versioned = rows.to(self._schema).withColumn("version", F.expr(f"{version}L"))
+        return self._scan([self._write(versioned, version, full=False)]).drop("version")
 
     def read(self) -> DataFrame:
         """The table as of the commits that exist now."""
-        return self._scan(self._commits().values()).drop(_VERSION)
+        return self.read_versioned().drop("version")
+
+    def read_versioned(self) -> DataFrame:
+        """Like `read`, with the `version` of the commit that wrote each row."""
+        return self._scan(self.commits.live())
 
     def compact(self) -> None:
-        """Fold all commits but the last into one snapshot, so that reads open fewer files.
+        """Fold the live commits into one, so that reads open fewer files and merge nothing."""
+        if len(self.commits.live()) > 1:
+            self._write(self.read_versioned(), self.commits.next_version() - 1, full=True)
 
-        The last stays apart because a restarted stream may commit it again.
-        """
-        settled = dict(list(self._commits().items())[:-1])
-        if len(settled) > 1:
-            self._write(self._resolve(self._scan(settled.values())), max(settled), _SNAPSHOT, settled[max(settled)])
-
-    def _resolve(self, history: DataFrame) -> DataFrame:
-        return history.drop(_VERSION)
-
-    def _commits(self) -> dict[int, str]:
-        """The name of each live commit by version. Names are VERSION-REVISION-KIND-NONCE and sort in order."""
-        commits: dict[int, str] = {}
-        for marker in self._files.glob(self._folder, "*-*-*-*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            version, _, kind, _ = name.split("-")
-            if kind == _SNAPSHOT:
-                commits.clear()
-            commits[int(version)] = name
-        return commits
-
-    def _write(self, rows: DataFrame, version: int, kind: str, supersedes: str | None) -> str:
-        revision = int(supersedes.split("-")[1]) + 1 if supersedes else 0
-        name = f"{version:010d}-{revision:04d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.to(self._schema).withColumn(_VERSION, F.expr(f"{version}L")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self._folder}/{name}")
-        return name
-
-    def _scan(self, names: Iterable[str]) -> DataFrame:
-        schema = StructType([*self._schema, StructField(_VERSION, LongType())])
-        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{name}" for name in names))
+    def _write(self, rows: DataFrame, version: int, full: bool) -> str:
+        with self.commits.writing(version, full) as target:
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path)
+        return target.path
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self._schema, StructField("version", LongType())])
+        return self._spark.read.schema(schema).parquet(*map(glob_literal, folders))
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, nulls equal, in which a commit is an upsert.
 
-    A commit writes only the rows that changed, at most one per key; reading takes each key's newest.
+    A commit writes only the rows that changed, at most one per key, and reading takes each key's
+    newest. The table compacts itself after `MAX_LIVE_COMMITS` commits.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
         super().__init__(spark, folder, schema)
-        self.key = list(key)
+        self._key = list(key)
         self._values = [name for name in self._schema.names if name not in key]
 
-    def read(self) -> DataFrame:
-        commits = self._commits()
-        history = self._scan(commits.values())
-        return self._resolve(history) if len(commits) > 1 else history.drop(_VERSION)
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the struct `stored`: the table's values for their key, or null for a new key."""
-        return lookup(rows, self.read().select(*self.key, F.struct(*self._values).alias("stored")), self.key)
-
-    def _resolve(self, history: DataFrame) -> DataFrame:
-        return greatest_per_key(history, self.key, by=[_VERSION, *self._values]).select(*self._schema.names)
+    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        stored = super().commit(rows, version)
+        if len(self.commits.live()) > MAX_LIVE_COMMITS:
+            self.compact()
+        return stored
+
+    def read_versioned(self) -> DataFrame:
+        live = self.commits.live()
+        if len(live) <= 1:
+            return self._scan(live)
+        newest = greatest_per_key(self._scan(live), self._key, by=["version", *self._values])
+        return newest.select(*self._schema.names, "version")
+
+    def meet(self, incoming: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per key of `incoming`: `aggregates` over its rows, and the table's values as `stored`.
+
+        `stored` is a struct, null for a new key. Both sides go through a single aggregation, in which
+        the stored rows have nulls in the incoming columns, so hot keys shrink before the one shuffle.
+        """
+        history = self._history_for(incoming).select(*self._key, F.struct("version", *self._values).alias("stored"))
+        both = incoming.unionByName(history, allowMissingColumns=True).groupBy(*self._key)
+        met = both.agg(*aggregates, F.expr("max(stored) AS stored"), F.expr("any(stored IS NULL) AS _is_incoming"))
+        return met.where("_is_incoming").drop("_is_incoming")
+
+    def _history_for(self, incoming: DataFrame) -> DataFrame:
+        """The stored rows. A small load filters a large table during the scan, so that it is not shuffled."""
+        history = self._scan(self.commits.live())
+        if self.commits.size() < PREFILTER_FROM_BYTES:
+            return history
+        key_hash = F.xxhash64(*self._key)
+        wanted = checkpoint(incoming.select(key_hash.alias("_key_hash")).distinct())
+        if not is_small(wanted):
+            return history
+        return history.join(F.broadcast(wanted), key_hash == F.col("_key_hash"), "left_semi")

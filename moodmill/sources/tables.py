@@ -47,6 +47,19 @@ def stack_platforms(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def read_posts(spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
-    """Every scraped row of the given platforms, with its `platform`."""
-    return stack_platforms(read_post_tables(spark, data_dir, platforms))
+def read_posts(
+    spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS, spread_out: bool = False
+) -> DataFrame:
+    """Every scraped row of the given platforms, with its `platform`. `spread_out` applies `spread` to each."""
+    tables = read_post_tables(spark, data_dir, platforms)
+    return stack_platforms({platform: spread(table) if spread_out else table for platform, table in tables.items()})
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """A freshly read `table`, dealt out to all cores if it is too small to give each a split of its own.
+
+    Such a table is often a single row group, which only one task can read. That matters to costly
+    work per row that no shuffle precedes. A large table is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table

@@ -6,31 +6,38 @@ Everything goes through Hadoop's file system layer, so any location that Spark c
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPLETE_MARKER = "_SUCCESS"
+
 _MOVES_PER_THREAD = 16
 _MAX_MOVE_THREADS = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodmill-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="moodmill-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/moodmill/{label}-{uuid.uuid4().hex[:12]}"
+    return WorkFolder(spark, label).path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -41,15 +48,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, name: str, output_dir: str | None = None, split_by: str | None = None) -> DataFrame:
+def checkpoint_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """A `checkpoint` of `frame`, and an aggregate over its rows taken on the way; 0 without rows."""
+    observation = Observation()
+    kept = checkpoint(frame.observe(observation, measure.alias("measure")))
+    return kept, observation.get.get("measure") or 0
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for the block. It keeps its lineage, so a lost part is computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def store(frame: DataFrame, name: str, output_dir: str | None = None, split_by: Sequence[str] = ()) -> DataFrame:
     """Write `frame` as the new Parquet table `name` and return it as read back.
 
     The table goes into `output_dir`, or into the shared folder without one; an existing table is
-    never overwritten. `split_by` gives each value of that column a sub-folder of its own.
+    never overwritten. `split_by` gives each value of those columns a sub-folder of its own.
     """
     spark = frame.sparkSession
     folder = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
-    frame.write.parquet(folder, partitionBy=split_by)
+    frame.write.parquet(folder, partitionBy=list(split_by))
     stored = spark.read.schema(frame.schema).parquet(folder)
     return stored.select(*frame.columns) if split_by else stored
 
@@ -59,14 +83,38 @@ def glob_literal(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+class WorkFolder:
+    """A folder that this run makes under a fresh name. It is the only thing that the library ever removes.
+
+    It lies in `parent`, or in the shared folder without one. As a context manager it gives its
+    path and is removed at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        self._spark = spark
+        self._path = f"{parent or shared_folder(spark) + '/moodmill'}/{label}-{uuid.uuid4().hex[:12]}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        system, as_path = _file_system(self._spark, self._path)
+        system.delete(as_path(self._path), True)
+
+    def __enter__(self) -> str:
+        return self._path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+
 class Files:
-    """File operations on the file system that holds `location`."""
+    """File operations on the file system that holds `location`. None of them replaces a file."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(self._settings)
+        self._system, self._path = _file_system(spark, location)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -90,23 +138,27 @@ class Files:
         try:
             if compression != "none":
                 codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-                stream = codecs(self._settings).getCodecByName(compression).createOutputStream(stream)
+                stream = codecs(self._system.getConf()).getCodecByName(compression).createOutputStream(stream)
             stream.write(content)
         finally:
             stream.close()
 
     def move(self, targets: Mapping[str, str]) -> None:
         """Move each path to its target, many at a time because object stores rename slowly."""
-        for parent in {target.rpartition("/")[0] for target in targets.values()}:
-            self._system.mkdirs(self._path(parent))
         threads = min(_MAX_MOVE_THREADS, 1 + len(targets) // _MOVES_PER_THREAD)
+        parents = {target.rpartition("/")[0] for target in targets.values()}
         with ThreadPoolExecutor(threads) as pool:
+            list(pool.map(lambda parent: self._system.mkdirs(self._path(parent)), parents))
             list(pool.map(self._rename, targets.keys(), targets.values()))
 
-    def remove_empty_folder(self, path: str) -> None:
-        """Remove a folder that the caller made and has emptied. Fails if anything is left in it."""
-        self._system.delete(self._path(path), False)
-
     def _rename(self, source: str, target: str) -> None:
+        if self.exists(target):
+            raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+
+def _file_system(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system for `location`, and its class of paths."""
+    as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+    return as_path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), as_path
