@@ -23,9 +23,10 @@ def entity_pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tracked entity that some text of a post names, and whether the post was `collected` for it."""
+    """Every entity with a reporting period that a post names, and whether the post was `collected` for it."""
     posts = read_posts(spark, data_dir, spread_out=True).where("post_id IS NOT NULL AND text IS NOT NULL")
-    searched = posts.withColumn("named", entities_named("text", tracked_entities(spark, data_dir)))
+    tracked = read_table(spark, data_dir, "reporting_periods").where("entity != ''")
+    searched = posts.withColumn("named", entities_named("text", tracked))
     # A row also vouches for its own entity, which may be named only by another text of the post.
     involved = searched.withColumn("involved", F.expr("explode(array_union(named, array(entity)))"))
     return (
@@ -34,8 +35,3 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("is_named")
         .selectExpr("platform", "post_id", "involved AS entity", "collected")
     )
-
-
-def tracked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each `entity` that has a name and a reporting period, whatever its dates."""
-    return read_table(spark, data_dir, "reporting_periods").where("entity != ''").select("entity").distinct()
