@@ -22,7 +22,10 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     lanes = present.groupBy("_lane").agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"), F.expr("count(*) AS total")
     )
-    merged = lanes.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
+    # Spark cannot combine no sketches at all. Grouping by a constant gives no row then, and so no attempt.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
+    )
     leaders = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))")
     frequent = leaders.where(F.col("count") >= 0.75 * min_share * F.col("total"))
     return frequent.select(F.col("item").alias(column), F.col("count").alias("occurrences"))

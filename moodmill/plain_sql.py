@@ -5,10 +5,19 @@ A job's statement lies beside its module as NAME.sql. It may use the tables defi
 
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
+
+
+def has_plain_sql(job: Callable) -> bool:
+    """Whether `job` has a statement. Estimates, trained models and file layouts have none."""
+    return _statement_file(job).is_file()
 
 
 def plain_sql(job: Callable) -> str:
     """The self-contained statement for `job`, over views that are named like the input tables."""
-    shared = resources.files(__package__).joinpath("plain_sql.sql").read_text()
-    own = resources.files(job.__module__.rpartition(".")[0]).joinpath(f"{job.__name__}.sql").read_text()
-    return f"{shared}SELECT * FROM (\n{own})"
+    shared = resources.files(__package__).joinpath("plain_sql.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{_statement_file(job).read_text(encoding='utf-8')})"
+
+
+def _statement_file(job: Callable) -> Traversable:
+    return resources.files(job.__module__.rpartition(".")[0]).joinpath(f"{job.__name__}.sql")
