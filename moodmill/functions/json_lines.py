@@ -18,7 +18,7 @@ _TO_JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_ESCAPE_OR_PLAIN_RUN = r"[^\\]+|\\u....|\\."
+_PLAIN_RUN_OR_SPECIAL = r"[^\\\x7f]+|\\u....|\\.|\x7f"
 _DELETE = "\x7f"
 
 
@@ -34,12 +34,11 @@ def spaced_json(fields: Iterable[StructField], value_of: Callable[[str], Column]
 def with_plain_escapes(line: Column) -> Column:
     """A line of `spaced_json` with lower-case escapes, and with DEL escaped like other control characters."""
 
-    def lower_if_escape(piece: Column) -> Column:
-        return F.when(piece.startswith("\\"), F.lower(piece)).otherwise(piece)
+    def respell(piece: Column) -> Column:
+        return F.when(piece.startswith("\\"), F.lower(piece)).when(piece == _DELETE, r"\u007f").otherwise(piece)
 
-    pieces = F.regexp_extract_all(line, F.lit(_ESCAPE_OR_PLAIN_RUN), 0)
-    lowered = F.when(line.contains(r"\u"), F.array_join(F.transform(pieces, lower_if_escape), "")).otherwise(line)
-    return F.replace(lowered, F.lit(_DELETE), F.lit(r"\u007f"))
+    pieces = F.transform(F.regexp_extract_all(line, F.lit(_PLAIN_RUN_OR_SPECIAL), 0), respell)
+    return F.when(line.contains(r"\u") | line.contains(_DELETE), F.array_join(pieces, "")).otherwise(line)
 
 
 def _spell(value: Column, kind: DataType) -> Column:
@@ -53,7 +52,8 @@ def _spell(value: Column, kind: DataType) -> Column:
         case MapType():
             spelt = _enclose("{", F.transform(F.map_entries(value), lambda entry: _spell_entry(entry, kind)), "}")
         case _:
-            return F.btrim(F.to_json(F.array(value), _TO_JSON_OPTIONS), F.lit("[]"))
+            in_brackets = F.to_json(F.array(value), _TO_JSON_OPTIONS).cast("binary")
+            return F.substring(in_brackets, 2, F.length(in_brackets) - 2).cast("string")
     return F.coalesce(spelt, F.lit("null"))
 
 

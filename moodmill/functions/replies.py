@@ -6,29 +6,25 @@ Post texts go into the prompts verbatim, so a reply can be anything. Nothing her
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import ColumnOrName, let
+from moodmill.functions.columns import ColumnOrName
 from moodmill.functions.sentiment import LABELS
-from moodmill.functions.strict_json import json_object, number_field, string_field
+from moodmill.functions.strict_json import number_field, string_field
 from moodmill.functions.text import words
 
 _NUMBER_AND_PERCENT_SIGN = r"(-?[0-9]+(?:[.,][0-9]+)?)(%?)"
 
 
-def structured_answer(reply: ColumnOrName) -> Column:
-    """An extract reply as a struct of `is_object`, `sentiment`, `score` and `score_is_quoted`.
+def structured_answer(document: str) -> Column:
+    """A parsed extract reply as a struct of `is_object`, `sentiment`, `score` and `score_is_quoted`.
 
     `sentiment` and `score` are taken as given, and are null where the reply has no such value.
     """
-
-    def read(document: Column) -> Column:
-        return F.struct(
-            F.isnotnull(document).alias("is_object"),
-            string_field(document, "sentiment").alias("sentiment"),
-            number_field(document, "score").alias("score"),
-            F.isnotnull(string_field(document, "score")).alias("score_is_quoted"),
-        )
-
-    return let(json_object(reply), read)
+    return F.struct(
+        F.isnotnull(document).alias("is_object"),
+        string_field(document, "sentiment").alias("sentiment"),
+        number_field(document, "score").alias("score"),
+        F.isnotnull(string_field(document, "score")).alias("score_is_quoted"),
+    )
 
 
 def label_in_prose(reply: ColumnOrName) -> Column:

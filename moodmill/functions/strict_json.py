@@ -4,37 +4,32 @@
 each value's JSON type, so a wrong type can be told from a right one.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import ColumnOrName, let
-
 _OPENS_AN_OBJECT = r"\A[ \t\r\n]*\{"
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def json_object(text: ColumnOrName) -> Column:
-    """`text` as a variant if it is exactly one well-formed JSON object without repeated keys, else null.
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the variant `name`: the column `text` if that is exactly one JSON object without repeated keys.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as
     the first element of a list whose second element, the text's own hash, proves nothing followed.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def first_if_intact(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.variant_get(pair, "$[0]", "variant"))
-
-    return F.when(F.regexp_like(text, F.lit(_OPENS_AN_OBJECT)), let(sealed, first_if_intact))
+    sealed = F.try_parse_json(F.expr(f"'[' || {text} || ',' || string(xxhash64({text})) || ']'"))
+    parsed = rows.withColumn(name, F.when(F.col(text).rlike(_OPENS_AN_OBJECT), sealed))
+    intact = F.try_variant_get(name, "$[1]", "bigint") == F.xxhash64(text)
+    return parsed.withColumn(name, F.when(intact, F.variant_get(name, "$[0]", "variant")))
 
 
-def string_field(document: Column, key: str) -> Column:
+def string_field(document: str, key: str) -> Column:
     """The top-level value under `key` if it is a JSON string, else null."""
     value = F.variant_get(document, f"$.{key}", "variant")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def number_field(document: Column, key: str) -> Column:
+def number_field(document: str, key: str) -> Column:
     """The top-level value under `key` as a double if it is a JSON number, quoted or not, else null."""
     spelling = F.try_variant_get(document, f"$.{key}", "string")
-    return F.regexp_substr(spelling, F.lit(_JSON_NUMBER)).cast("double")
+    return F.regexp_extract(spelling, _JSON_NUMBER, 0).try_cast("double")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,10 +53,11 @@ class Attempt:
         return requests.select("request_key", *self.question.columns).mapInArrow(self._task, OUTCOME_SCHEMA)
 
     def _task(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks for row in zip(*(column.to_pylist() for column in chunk.columns)))
+        columns = ([column.to_numpy(zero_copy_only=False) for column in chunk.columns] for chunk in chunks)
+        rows = chain.from_iterable(zip(*chunk) for chunk in columns)
         throttle = Throttle(self.throttle_delay)
         with self.model.session() as model:
-            outcomes = (outcome for batch in self.batch.cut(rows) for outcome in self._ask(model, throttle, batch))
+            outcomes = chain.from_iterable(self._ask(model, throttle, batch) for batch in self.batch.cut(rows))
             for transfer in _OUTCOMES_PER_TRANSFER.cut(outcomes):
                 yield pa.record_batch(list(map(list, zip(*transfer))), schema=_OUTCOME_ARROW)
 

@@ -2,10 +2,10 @@
 
 import hashlib
 import logging
-import time
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
+from time import sleep
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from moodmill.operators.batching import BatchLimits
 from moodmill.operators.call_log import EXTRACTED, with_answers
 from moodmill.operators.joins import lookup
 from moodmill.sinks.tables import AppendTable
-from moodmill.storage import WorkFolder, new_folder, store
+from moodmill.storage import WorkFolder, checkpoint, new_folder, store
 
 _ATTEMPTS_SCHEMA = f"{OUTCOME_SCHEMA}, sentiment string, score double, run int, attempt int"
 _COUNTERS = (
@@ -104,12 +104,12 @@ class ModelScorer:
     def score_with_run(self, rows: DataFrame) -> DataFrame:
         """Like `score`, with `scored_in_run`: which run on this answers folder, from 1, got the answer."""
         attempts = self.attempts(rows.sparkSession)
-        key = digest(*self._question.columns)
-        prompts = rows.where("text IS NOT NULL").select(*self._question.columns).distinct()
-        self._ask(prompts.withColumn("request_key", key), attempts)
+        # Hours may pass before the answers are joined back, so the rows are fixed first.
+        keyed = checkpoint(rows.withColumn("request_key", digest(*self._question.columns)))
+        self._ask(keyed.where("text IS NOT NULL").select("request_key", *self._question.columns).distinct(), attempts)
         answers = attempts.read().where(EXTRACTED)
         answers = answers.selectExpr("request_key", "sentiment", "score", "run AS scored_in_run")
-        scored = lookup(rows.withColumn("request_key", key), answers, ["request_key"]).drop("request_key")
+        scored = lookup(keyed, answers, ["request_key"]).drop("request_key")
         return scored.fillna({"sentiment": INFERENCE_ERROR})
 
     def attempts(self, spark: SparkSession) -> AppendTable:
@@ -148,7 +148,7 @@ class ModelScorer:
                 return
             backoff = policy.first_backoff * 2 ** (attempt - 1)
             _log.warning("%d requests hit rate limits or server errors; retrying in %s s", to_repeat, backoff)
-            time.sleep(backoff)
+            sleep(backoff)
             requests = saved.where(RETRYABLE)
 
 

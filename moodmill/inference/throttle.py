@@ -1,9 +1,9 @@
 """Client-side adaptive throttling, after "Handling Overload" in the book Site Reliability Engineering."""
 
 import logging
-import random
-import time
 from collections import deque
+from random import random
+from time import monotonic, sleep
 
 from moodmill.functions.calls import OVERLOAD_RATIO
 
@@ -23,13 +23,13 @@ class Throttle:
 
     def record(self, calls: int, accepted: int) -> None:
         """Note that `calls` were just made, of which the service took on `accepted`."""
-        self._recent.append((time.monotonic(), calls, accepted))
+        self._recent.append((monotonic(), calls, accepted))
         self._calls += calls
         self._accepted += accepted
 
     def probability(self) -> float:
         """The chance of holding back now, from the calls of the last `WINDOW_SECS`."""
-        oldest = time.monotonic() - WINDOW_SECS
+        oldest = monotonic() - WINDOW_SECS
         while self._recent and self._recent[0][0] < oldest:
             _, calls, accepted = self._recent.popleft()
             self._calls -= calls
@@ -39,8 +39,8 @@ class Throttle:
     def wait(self) -> float:
         """Pause for as long as the service seems overloaded, and return the seconds spent."""
         waited = 0.0
-        while random.random() < self.probability() and self._delay_secs:
+        while random() < self.probability() and self._delay_secs:
             _log.info("The model is overloaded; holding back for %s s", self._delay_secs)
-            time.sleep(self._delay_secs)
+            sleep(self._delay_secs)
             waited += self._delay_secs
         return waited

@@ -6,7 +6,8 @@ WITH latest AS (
 ),
 points AS (
     SELECT sentiment, strength, count(*) AS judgements, count(*) FILTER (human_label = sentiment) AS confirmed
-    FROM (SELECT *, lower(trim(overall_label, ' ')) AS human_label FROM post_labels) JOIN latest USING (platform, post_id)
+    FROM (SELECT *, lower(trim(overall_label, ' ')) AS human_label FROM post_labels)
+    JOIN latest USING (platform, post_id)
     WHERE human_label IN ('positif', 'negatif', 'netral')
     GROUP BY ALL
 ),

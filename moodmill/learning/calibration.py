@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.sentiment import NEGATIVE, POSITIVE, known_label
 from moodmill.operators.call_log import last_calls, overall_scores
 from moodmill.session import in_parallel
-from moodmill.sources.tables import read_table
+from moodmill.sources.tables import read_table, spread
 from moodmill.storage import checkpoint, store
 
 _POST = ["platform", "post_id"]
@@ -22,8 +22,8 @@ def calibrate_model_scores(spark: SparkSession, data_dir: str, *, output_dir: st
     `probability` is the isotonic fit to those shares: as close as it can be without ever falling as
     the strength grows.
     """
-    scores = overall_scores(read_table(spark, data_dir, "model_calls")).where(F.col("sentiment").isin(*_CALIBRATED))
-    answers = last_calls(scores, _POST, ["sentiment", "score"])
+    scores = overall_scores(spread(read_table(spark, data_dir, "model_calls")))
+    answers = last_calls(scores.where(F.col("sentiment").isin(*_CALIBRATED)), _POST, ["sentiment", "score"])
     labels = read_table(spark, data_dir, "post_labels").withColumn("human_label", known_label("overall_label"))
     judged = labels.where("human_label IS NOT NULL").groupBy(*_POST, "human_label").count().join(answers, _POST)
     points = checkpoint(
@@ -31,7 +31,8 @@ def calibrate_model_scores(spark: SparkSession, data_dir: str, *, output_dir: st
             F.expr("sum(count) AS judgements"), F.expr("sum(if(human_label = sentiment, count, 0)) AS confirmed")
         )
     )
-    curves = in_parallel(spark, _with_isotonic_fit, [points.where(F.col("sentiment") == label) for label in _CALIBRATED])
+    per_label = [points.where(F.col("sentiment") == label) for label in _CALIBRATED]
+    curves = in_parallel(spark, _with_isotonic_fit, per_label)
     return store(reduce(DataFrame.unionByName, curves), "calibration", output_dir)
 
 

@@ -4,9 +4,9 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.sentiment import LABELS
 from moodmill.operators.joins import lookup
-from moodmill.storage import checkpoint, new_folder
+from moodmill.storage import checkpoint, checkpoint_measuring, new_folder
 
 MAX_TERMS = 1 << 16
 # A term is used if its squared z-score against the labels reaches this, which few do by chance.
 _MIN_EVIDENCE = 7.0
-_FIT_SETTINGS = {"weightCol": "weight", "regParam": 0.01, "maxIter": 30, "tol": 1e-4}
+# Every term's weight is pulled toward zero alike, by as much as this many examples would pull it.
+_PRIOR_EXAMPLES = 0.5
+_FIT_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": 60, "tol": 1e-4}
 
 _log = logging.getLogger(__name__)
 
@@ -86,27 +88,33 @@ def learn(
 
 
 def fit(examples: DataFrame, target: Target) -> PipelineModel:
-    """A model of the `label` of `examples` from their `terms`."""
+    """A model of the `label` of `examples` from the share that each telling term has among their `terms`."""
     anchors = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit([""]).alias("terms"), F.explode(F.lit([float(label) for label in target.anchors])).alias("label")
     )
     counted = examples.select("terms", "label").unionByName(anchors).groupBy("terms", "label")
-    weighted = checkpoint(counted.agg(F.count("*").alias("weight")))
-    counter = CountVectorizerModel.from_vocabulary(telling_terms(weighted, target), "terms", "features", binary=True)
-    return PipelineModel([counter, target.estimator(**_FIT_SETTINGS).fit(counter.transform(weighted))])
+    weighted, total = checkpoint_measuring(counted.agg(F.count("*").alias("weight")), F.sum("weight"))
+    counter = CountVectorizerModel.from_vocabulary(telling_terms(weighted, target), "terms", "counts")
+    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
+    estimator = target.estimator(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
+    return Pipeline(stages=[counter, shares, estimator]).fit(weighted)
 
 
 def telling_terms(examples: DataFrame, target: Target) -> list[str]:
-    """The terms, at most `MAX_TERMS`, whose examples differ most clearly from the rest in their labels.
+    """The terms, at most `MAX_TERMS`, whose weighted examples differ most clearly from the rest in their labels.
 
     Leaving out the others keeps rare words from being learnt by heart. The anchors' empty term is always in.
     """
-    moments = examples.agg(*(F.expr(f"(avg({signal}), var_pop({signal}))") for signal in target.signals)).first()
+
+    def mean_of(value: str) -> str:
+        return f"sum(weight * {value}) / sum(weight)"
+
+    moments = [F.expr(f"({mean_of(signal)}, {mean_of(f'pow({signal}, 2)')})") for signal in target.signals]
     squared_scores = [
-        F.pow(F.sum(F.expr(signal) - mean), 2) / (F.count("*") + 1) / variance
-        for signal, (mean, variance) in zip(target.signals, moments)
+        F.sum(F.col("weight") * (F.expr(signal) - mean)) ** 2 / (F.sum("weight") + 1) / (mean_square - mean**2)
+        for signal, (mean, mean_square) in zip(target.signals, examples.agg(*moments).first())
     ]
-    occurrences = examples.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+    occurrences = examples.select("label", "weight", F.explode(F.array_distinct("terms")).alias("term"))
     evidence = occurrences.groupBy("term").agg((sum(squared_scores) / len(squared_scores)).alias("evidence"))
     best = evidence.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(MAX_TERMS - 1)
     return sorted({"", *(row.term for row in best)})

@@ -9,12 +9,12 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.sentiment import LABELS, tidy_label
+from moodmill.functions.sentiment import LABELS, NEGATIVE, POSITIVE, tidy_label
 from moodmill.learning.linear import SCORE, SENTIMENT, learn
 from moodmill.learning.terms import entity_terms, sentiment_terms
 from moodmill.operators.call_log import distinct_calls, overall_scores
 from moodmill.operators.selection import latest_texts
-from moodmill.sources.tables import read_posts, read_table
+from moodmill.sources.tables import read_posts, read_table, spread
 from moodmill.storage import checkpoint
 
 TRAINING_CUTOFF = datetime(2024, 3, 1, tzinfo=UTC)
@@ -37,16 +37,23 @@ def learn_entity_sentiment(
     """Learn sentiment toward an entity from human judgements, and label each post for each of its entities."""
     keys = (*_POST, "entity")
     examples = _judgements(spark, data_dir, keys, "entity_label", cutoff)
-    learned = learn(latest_texts(read_posts(spark, data_dir), keys), examples, keys, entity_terms(), SENTIMENT, output_dir)
+    posts = latest_texts(read_posts(spark, data_dir), keys)
+    learned = learn(posts, examples, keys, entity_terms(), SENTIMENT, output_dir)
     return learned.predictions.select(*keys, "in_training", "sentiment")
 
 
 def distill_model_scores(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn to imitate the hosted model's logged scores, and score each post's latest text."""
-    answers = overall_scores(read_table(spark, data_dir, "model_calls")).select("*", _before("requested_at", cutoff))
-    examples = distinct_calls(answers, *_POST, "score AS label", "is_training")
+    """Learn to imitate the hosted model's logged scores, and score each post's latest text.
+
+    The prompt does not fix a score's sign, so training takes the sign from the label that came with it.
+    """
+    answers = overall_scores(spread(read_table(spark, data_dir, "model_calls")))
+    sign = F.when(tidy_label("sentiment") == POSITIVE, 1).when(tidy_label("sentiment") == NEGATIVE, -1)
+    label = F.coalesce(F.when(F.col("is_training"), sign * F.abs("score")), "score")
+    labelled = answers.select("*", _before("requested_at", cutoff)).withColumn("label", label)
+    examples = distinct_calls(labelled, *_POST, "label", "is_training")
     posts = latest_texts(read_posts(spark, data_dir), _POST)
     learned = learn(posts, checkpoint(examples), _POST, sentiment_terms(), SCORE, output_dir)
     return learned.predictions.selectExpr(*_POST, "in_training", "prediction AS score")

@@ -20,15 +20,21 @@ def sentiment_terms(text: ColumnOrName = "text") -> Column:
 
 
 def entity_terms() -> Column:
-    """The `sentiment_terms` of `text`, and once more, marked with @, those of the sentences about `entity`.
+    """The `sentiment_terms` of the sentences of `text` about `entity`, marked with @; without any, of all of it.
 
     The name is looked for however it is spaced or punctuated, so a hashtag counts too. A lone @ tells
-    that it was found at all.
+    that it was found.
     """
+
+    def marked(sentence: Column) -> Column:
+        return F.transform(F.array_append(sentiment_terms(sentence), ""), lambda term: F.concat(F.lit("@"), term))
+
+    def terms_of(about: Column) -> Column:
+        return F.when(F.size(about) > 0, F.flatten(F.transform(about, marked))).otherwise(sentiment_terms())
+
     loose_name = F.regexp_replace("entity", r"[^\p{L}\p{N}|]+", r"[^\\p{L}\\p{N}]*+")
     about = let(loose_name, lambda name: F.filter(sentences("text"), lambda sentence: contains_pattern(sentence, name)))
-    near = F.flatten(F.transform(about, lambda sentence: F.array_append(sentiment_terms(sentence), "")))
-    return F.concat(sentiment_terms(), F.transform(near, lambda term: F.concat(F.lit("@"), term)))
+    return let(about, terms_of)
 
 
 def subject_words() -> Column:

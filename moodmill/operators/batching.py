@@ -1,9 +1,9 @@
 """Packing rows into batches for a model, and flattening them again."""
 
-import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
+from time import monotonic
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Window
@@ -34,10 +34,10 @@ class BatchLimits:
         items = iter(items)
         size = self.max_size if self.max_duration_secs is None else self.min_size
         while batch := list(islice(items, size)):
-            started = time.monotonic()
+            started = monotonic()
             yield batch
             if self.max_duration_secs is not None:
-                affordable = len(batch) * self.max_duration_secs / max(time.monotonic() - started, 1e-9)
+                affordable = len(batch) * self.max_duration_secs / max(monotonic() - started, 1e-9)
                 size = max(self.min_size, min(self.max_size, int(affordable)))
 
 

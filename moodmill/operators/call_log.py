@@ -9,6 +9,7 @@ from moodmill.functions.calls import ANSWERED
 from moodmill.functions.columns import fields_of
 from moodmill.functions.replies import structured_answer
 from moodmill.functions.sentiment import known_label
+from moodmill.functions.strict_json import with_json_object
 from moodmill.operators.ranking import greatest_per_key
 
 ATTEMPT_KEY = ("request_id", "attempt")
@@ -28,7 +29,9 @@ def last_calls(calls: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 def with_answers(calls: DataFrame) -> DataFrame:
     """`calls` with the fields of `structured_answer`. Only replies to answered extract calls are read."""
-    return calls.select("*", fields_of(structured_answer(F.expr(f"if({EXTRACTED}, reply, NULL)"))))
+    readable = calls.withColumn("_reply", F.expr(f"if({EXTRACTED}, reply, NULL)"))
+    parsed = with_json_object(readable, "_reply", "_document")
+    return parsed.select(*calls.columns, fields_of(structured_answer("_document")))
 
 
 def verdicts(calls: DataFrame) -> DataFrame:

@@ -3,30 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.operators.joins import HotKeys, broadcast_if_few, lookup
-from moodmill.storage import cached, checkpoint, checkpoint_measuring
+from moodmill.operators.joins import HotKeys, broadcast_if_few
+from moodmill.session import partitions_for
+from moodmill.storage import cached, checkpoint_measuring
+
+_EDGES_PER_PARTITION = (50_000, 5_000_000)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node` of the distinct `edges` (source, target) with its `in_degree` and `rank`. Ranks sum to 1.
 
-    A rank is a `base` that all nodes get, plus the damped sum that the node `received` along edges.
+    A rank is a `base` that all nodes get, times one plus the `bonus` that reached the node along edges.
     Whatever does not travel along edges, as from nodes without any, makes up the next base. So an
     iteration is one join and one aggregation, and the edges are shuffled only once for all of them.
     """
-    edges = checkpoint(edges)
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    edges, edge_count = checkpoint_measuring(edges, F.count("*"))
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, sends)")
     degrees = ends.groupBy("node").agg(F.expr("count_if(sends) AS out_degree"), F.expr("count_if(!sends) AS in_degree"))
     nodes, size = checkpoint_measuring(degrees, F.count("*"))
-    links = lookup(edges, nodes.selectExpr("node AS source", "out_degree"), ["source"])
     hot = HotKeys(edges, ["source"])
-    base, received = 1 / max(size, 1), nodes.selectExpr("node AS source", "0D AS received")
-    with cached(hot.deal(links).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys)) as placed:
+
+    def of_source(table: DataFrame) -> DataFrame:
+        return broadcast_if_few(hot.copy(table.withColumnRenamed("node", "source")), size)
+
+    links = hot.deal(edges).join(of_source(nodes.drop("in_degree")), hot.join_keys)
+    placed = links.repartition(partitions_for(edges.sparkSession, edge_count, _EDGES_PER_PARTITION), *hot.join_keys)
+    base, bonuses = 1 / max(size, 1), nodes.selectExpr("node", "0D AS bonus")
+    with cached(placed.sortWithinPartitions(*hot.join_keys)) as links:
         for _ in range(iterations if size else 0):
-            flows = placed.join(broadcast_if_few(hot.copy(received), size), hot.join_keys, "left")
-            inflow = f"sum(({base!r}D + {damping!r}D * coalesce(received, 0)) / out_degree)"
-            totals = flows.groupBy("target").agg(F.expr(inflow)).toDF("source", "received")
-            received, travelled = checkpoint_measuring(totals, F.sum("received"))
-            base = (1 - damping * travelled) / size
-    ranked = nodes.join(received.withColumnRenamed("source", "node"), "node", "left")
-    return ranked.select("node", "in_degree", (base + damping * F.coalesce("received", F.lit(0.0))).alias("rank"))
+            flows = links.join(of_source(bonuses), hot.join_keys, "left").groupBy("target")
+            totals = flows.agg(F.expr("sum((1 + coalesce(bonus, 0)) / out_degree) AS inflow"))
+            inflows, travelled = checkpoint_measuring(totals, F.sum("inflow"))
+            previous, base = base, (1 - damping * base * travelled) / size
+            bonuses = inflows.select("target", F.col("inflow") * (damping * previous / base)).toDF("node", "bonus")
+    ranked = nodes.join(bonuses, "node", "left").fillna({"bonus": 0.0})
+    return ranked.select("node", "in_degree", (base * (1 + F.col("bonus"))).alias("rank"))

@@ -16,7 +16,7 @@ RECORD_FIELDS = ("post_id", "text", "entity", "keyword", "search_term", "author.
 def scorable(posts: DataFrame, platform: str) -> DataFrame:
     """The rows of one platform that have a text and, where the platform needs it, name their entity."""
     with_text = posts.where("text IS NOT NULL")
-    return with_text.where(names_entity()) if platform in MUST_NAME_ENTITY else with_text
+    return with_text.where("entity IS NOT NULL").where(names_entity()) if platform in MUST_NAME_ENTITY else with_text
 
 
 def records(posts: DataFrame) -> DataFrame:

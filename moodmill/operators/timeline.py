@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TICKS_PER_BLOCK = 1 << 16
+TICKS_PER_BLOCK = 1 << 16
 
 
 def trailing_counts(events: DataFrame, key: str, instant: str, flag: str, windows_ms: Sequence[int]) -> DataFrame:
@@ -44,10 +44,10 @@ def with_run_start(ticks: DataFrame, tick: str) -> DataFrame:
     Runs are found within fixed blocks of ticks. Only the pieces that touch the edge of a block, two
     per block at most, then have to meet to be joined up.
     """
-    blocks = ticks.withColumn("_block", F.floor(F.col(tick) / _TICKS_PER_BLOCK))
+    blocks = ticks.withColumn("_block", F.floor(F.col(tick) / TICKS_PER_BLOCK))
     in_pieces = _chain_start(blocks, "_block", tick, tick, "_piece")
     pieces = in_pieces.groupBy("_block", "_piece").agg(F.max(tick).alias("_last"))
-    touches_edge = f"pmod(_piece, {_TICKS_PER_BLOCK}) = 0 OR pmod(_last + 1, {_TICKS_PER_BLOCK}) = 0"
+    touches_edge = f"pmod(_piece, {TICKS_PER_BLOCK}) = 0 OR pmod(_last + 1, {TICKS_PER_BLOCK}) = 0"
     grouped = pieces.withColumn("_company", F.expr(f"if({touches_edge}, NULL, _block)"))
     runs = _chain_start(grouped, "_company", "_piece", "_last", "run_start").select("_block", "_piece", "run_start")
     return in_pieces.join(runs, ["_block", "_piece"]).drop("_block", "_piece")

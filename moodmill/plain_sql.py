@@ -15,8 +15,13 @@ def has_plain_sql(job: Callable) -> bool:
 
 def plain_sql(job: Callable) -> str:
     """The self-contained statement for `job`, over views that are named like the input tables."""
+    return with_shared_tables(_statement_file(job).read_text(encoding="utf-8"))
+
+
+def with_shared_tables(statement: str) -> str:
+    """`statement` after the definitions that it may use."""
     shared = resources.files(__package__).joinpath("plain_sql.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{_statement_file(job).read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"
 
 
 def _statement_file(job: Callable) -> Traversable:

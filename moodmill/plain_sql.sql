@@ -30,7 +30,8 @@ dump_lines AS (
         document IS NOT NULL
             AND coalesce(json_type(document, '$.author'), 'NULL') IN ('NULL', 'OBJECT')
             AND list_bool_and(list_transform(
-                json_extract(document, ['$.post_id', '$.text', '$.entity', '$.keyword', '$.search_term', '$.author.id']),
+                json_extract(document,
+                    ['$.post_id', '$.text', '$.entity', '$.keyword', '$.search_term', '$.author.id']),
                 lambda value: coalesce(regexp_matches(CAST(value AS VARCHAR), '^("|null$|-?[0-9]+$)'), true)))
             AND list_bool_and(list_transform(
                 json_extract(document, ['$.post_timestamp', '$.scrape_timestamp']),

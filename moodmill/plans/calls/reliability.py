@@ -66,8 +66,14 @@ def throttle_probability(spark: SparkSession, data_dir: str, *, windows_ms: Sequ
     log = read_table(spark, data_dir, "model_calls")
     calls = distinct_calls(log, "worker_id", "requested_at", f"{ANSWERED} AS is_accepted")
     counted = trailing_counts(calls, "worker_id", "requested_at", "is_accepted", windows_ms)
-    named = counted.selectExpr("call_id", "window_ms", "worker_id", "earlier AS requests", "earlier_flagged AS accepted")
-    return named.withColumn("probability", hold_back_probability("requests", "accepted"))
+    return counted.select(
+        "call_id",
+        "window_ms",
+        "worker_id",
+        F.col("earlier").alias("requests"),
+        F.col("earlier_flagged").alias("accepted"),
+        hold_back_probability("earlier", "earlier_flagged").alias("probability"),
+    )
 
 
 def model_usage_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def approx_author_reach(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def daily_author_sketches(posts: DataFrame) -> DataFrame:
     """A theta sketch of bounded size, `accounts`, per entity and day. Repeats and row order do not affect it."""
-    dated = posts.withColumn("post_day", post_day()).dropna(subset=["entity", "post_day"]).where("author.id IS NOT NULL")
+    signed = posts.where("entity IS NOT NULL AND author.id IS NOT NULL")
+    dated = signed.withColumn("post_day", post_day()).where("post_day IS NOT NULL")
     accounts = F.theta_sketch_agg(F.xxhash64("platform", "author.id"), _SKETCH_BITS)
     return dated.groupBy("entity", "post_day").agg(accounts.alias("accounts"))
 

@@ -25,9 +25,9 @@ def top_negative_authors(
     )
     complainers = counts.where("is_total OR (author_id IS NOT NULL AND negatives > 0)")
     order = [F.desc("negatives"), "platform", "author_id"]
-    return top_with_totals(complainers, ["entity"], order, limit, totals=["negatives"]).selectExpr(
-        "entity", "place", "platform", "author_id", "posts", "negatives", "negatives / total_negatives AS negative_share"
-    )
+    top = top_with_totals(complainers, ["entity"], order, limit, totals=["negatives"])
+    share = "negatives / total_negatives AS negative_share"
+    return top.selectExpr("entity", "place", "platform", "author_id", "posts", "negatives", share)
 
 
 def negative_driver_words(spark: SparkSession, data_dir: str, *, limit: int = 20, min_posts: int = 3) -> DataFrame:
@@ -48,7 +48,8 @@ def negative_driver_words(spark: SparkSession, data_dir: str, *, limit: int = 20
     frequent = counts.where(F.col("is_total") | (F.col("negative_posts") >= min_posts))
     candidates = frequent.join(broadcast_if_small(lexicon.where("word != ''")), "word", "left_anti")
     odds = "(negative_posts + 1) / (other_posts + 1)"
-    top = top_with_totals(candidates, ["entity"], [F.expr(odds).desc(), "word"], limit, ["negative_posts", "other_posts"])
+    order = [F.expr(odds).desc(), "word"]
+    top = top_with_totals(candidates, ["entity"], order, limit, totals=["negative_posts", "other_posts"])
     lift = f"{odds} * ((total_other_posts + 2) / (total_negative_posts + 2)) AS lift"
     return top.selectExpr("entity", "place", "word", "negative_posts", "other_posts", lift)
 

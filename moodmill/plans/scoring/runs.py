@@ -70,8 +70,8 @@ def run_platform(
 
 def publish(scored: DataFrame, folder: str, output_dir: str | None, *extra_fields: StructField) -> DataFrame:
     """Publish `scored` in `folder` below `output_dir`, in place of earlier records, and read it back."""
-    spark = scored.sparkSession
-    publication = Publication(spark, f"{output_dir or new_folder(spark, 'results')}/{folder}", RESULT_SINK, extra_fields)
+    root = output_dir or new_folder(scored.sparkSession, "results")
+    publication = Publication(scored.sparkSession, f"{root}/{folder}", RESULT_SINK, extra_fields)
     publication.replace(scored)
     return publication.read()
 
@@ -168,7 +168,7 @@ def resume_stopped_job(
     root = output_dir or new_folder(spark, "results")
     polarities = small_lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
     if polarities is None:
-        raise ValueError("the lexicon is too large to act as a model; score with LexiconScorer, which needs no resuming")
+        raise ValueError("the lexicon is too large to act as a model; LexiconScorer needs no resuming")
 
     def run(policy: CallPolicy) -> DataFrame:
         scorer = ModelScorer(OfflineModel(polarities), policy=policy, answers_dir=f"{root}/answers")

@@ -31,7 +31,10 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     involved = searched.withColumn("involved", F.expr("explode(array_union(named, array(entity)))"))
     return (
         involved.groupBy("platform", "post_id", "involved")
-        .agg(F.expr("any(array_contains(named, involved)) AS is_named"), F.expr("any(entity <=> involved) AS collected"))
+        .agg(
+            F.expr("any(array_contains(named, involved)) AS is_named"),
+            F.expr("any(entity <=> involved) AS collected"),
+        )
         .where("is_named")
         .selectExpr("platform", "post_id", "involved AS entity", "collected")
     )

@@ -14,7 +14,8 @@ activity AS (
 SELECT checked.*,
     if(status = 'ok', (
         SELECT count(*) - 1 FROM usable_periods AS other
-        WHERE other.entity = checked.entity AND other.date_from <= checked.date_to AND other.date_to >= checked.date_from
+        WHERE other.entity = checked.entity
+            AND other.date_from <= checked.date_to AND other.date_to >= checked.date_from
     ), NULL) AS overlapping,
     if(status = 'ok', coalesce(found, 0), NULL) AS posts,
     if(status = 'ok', date_to - date_from + 1 - coalesce(active_days, 0), NULL) AS empty_days

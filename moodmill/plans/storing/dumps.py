@@ -94,7 +94,8 @@ def _newest_scrapes(scrapes: DataFrame) -> DataFrame:
 
 def _validated(lines: DataFrame, output_dir: str) -> DataFrame:
     """The scrapes among `lines`. All lines are stored, the unfit ones in the sub-folder `status=quarantined`."""
-    parsed = parse_lines(lines, DUMPED_POST_WITH_PROFILE).withColumn("scraped_at", from_epoch_seconds("scrape_timestamp"))
-    judged = parsed.withColumn("status", F.expr("if(fits AND scraped_at IS NOT NULL, 'ok', 'quarantined')"))
+    parsed = parse_lines(lines, DUMPED_POST_WITH_PROFILE)
+    timed = parsed.withColumn("scraped_at", from_epoch_seconds("scrape_timestamp"))
+    judged = timed.withColumn("status", F.expr("if(fits AND scraped_at IS NOT NULL, 'ok', 'quarantined')"))
     kept = judged.selectExpr(*FIND_KEY, *_NEWEST_SCRAPE, "status", "if(status = 'ok', NULL, line) AS bad_line")
     return store(kept, "incoming", output_dir, split_by=["status"]).where("status = 'ok'")

@@ -1,6 +1,7 @@
 """Starting a Spark session and running work on it."""
 
 import io
+import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -54,6 +55,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def partitions_for(spark: SparkSession, amount: int, per_partition: tuple[int, int]) -> int:
+    """A number of partitions for data that adaptive execution cannot size, such as state or a cached frame.
+
+    It fills the cores if that leaves each partition the first of `per_partition`, and gives none more than the second.
+    """
+    least, most = per_partition
+    return max(1, min(spark.sparkContext.defaultParallelism, amount // least), math.ceil(amount / most))
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run a handful of independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(max(1, len(items))) as pool:

@@ -89,7 +89,8 @@ class JsonLinesSink:
 
     def _lines(self, rows: DataFrame, *route: str) -> DataFrame:
         """Each row's `line`, next to the columns that decide which of its task's files it goes to."""
-        lines = rows.select(*route, spaced_json(field for field in rows.schema if field.name not in route).alias("line"))
+        written = [field for field in rows.schema if field.name not in route]
+        lines = rows.select(*route, spaced_json(written).alias("line"))
         if self.num_shards:
             lines = lines.repartition(self.num_shards)
         lines = lines.withColumn("line", with_plain_escapes(F.col("line")))

@@ -9,16 +9,20 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from moodmill.functions.columns import fields_of, once
-from moodmill.functions.strict_json import json_object
+from moodmill.functions.strict_json import with_json_object
+from moodmill.schemas import DUMPED_POST
+from moodmill.sources.tables import spread
 from moodmill.storage import Files, glob_literal
 
 # What an object's name may hold but a path may not: readers skip names that start with _ or .,
 # a colon would end a scheme, and .. would lead out of the bucket.
 _UNFIT_FOR_A_PATH = r"[%:]|(?<![^/])[_.]"
 _EMPTY_SEGMENT = "%00"
+# The type of a JSON null, which stands for an absent key too.
+_NOTHING = "VOID"
 _INTEGER = r"\A-?[0-9]+\z"
 
 
@@ -67,7 +71,7 @@ def stage_dumps(bucket_lines: DataFrame, staging: str, store: str) -> dict[str,
     writer. An object therefore becomes a folder of parts under the object's name.
     """
     # A reader drops a byte order mark at the very start of a file, so no line with one may stand there.
-    lines = bucket_lines.select(
+    lines = spread(bucket_lines, "object_path").select(
         F.concat_ws("/", "bucket_name", "object_path").alias("object"),
         F.expr("if(startswith(raw_line, '\ufeff'), '\n' || raw_line, raw_line)"),
     )
@@ -87,22 +91,16 @@ def parse_lines(lines: DataFrame, schema: StructType, integers_as_text: bool = T
     some ids as numbers, so with `integers_as_text` a string field also takes an integer of any length.
     """
     fields = dict(_paths(schema))
-    parsed = lines.withColumn("_document", once(json_object("line")))
-    found = {path: f"variant_get(_document, '$.{path}')" for path in fields}
-    kinds = ", ".join(f"coalesce(schema_of_variant({found[path]}), 'VOID') AS `{path}`" for path in fields)
-    typed = parsed.withColumn("_kinds", once(F.expr(f"struct({kinds})")))
+    kinds = [F.coalesce(F.schema_of_variant(_value_at(path)), F.lit(_NOTHING)).alias(path) for path in fields]
+    typed = with_json_object(lines, "line", "_document").withColumn("_kinds", once(F.struct(*kinds)))
     values, checks = [], [F.isnotnull("_document")]
     for path, declared in fields.items():
-        kind = F.col("_kinds")[path]
+        kind, name = F.col("_kinds")[path], path.replace(".", "_")
         if isinstance(declared, StructType):
-            checks.append(kind.startswith("OBJECT") | (kind == "VOID"))
-            continue
-        value = F.when(kind == declared.simpleString().upper(), F.expr(found[path]).cast(declared))
-        if integers_as_text and declared != LongType():
-            value = value.when(kind != "VOID", F.regexp_substr(F.get_json_object("line", f"$.{path}"), F.lit(_INTEGER)))
-        name = path.replace(".", "_")
-        values.append(value.alias(name))
-        checks.append(F.isnotnull(name) | (kind == "VOID"))
+            checks.append((kind == _NOTHING) | kind.startswith("OBJECT"))
+        else:
+            values.append(_value_if_fit(path, kind, declared, integers_as_text).alias(name))
+            checks.append((kind == _NOTHING) | F.isnotnull(name))
     read = typed.select("*", fields_of(F.struct(*values)))
     return read.withColumn("fits", reduce(and_, checks)).drop("_document", "_kinds")
 
@@ -120,6 +118,18 @@ def _paths(schema: StructType, parent: str = "") -> Iterator[tuple[str, DataType
             yield from _paths(field.dataType, f"{parent}{field.name}.")
 
 
+def _value_at(path: str) -> Column:
+    return F.variant_get("_document", f"$.{path}", "variant")
+
+
+def _value_if_fit(path: str, kind: Column, declared: DataType, integers_as_text: bool) -> Column:
+    """An integer's digits are taken from the line itself, because a variant keeps only 38 of them."""
+    value = F.when(kind == declared.simpleString().upper(), _value_at(path).cast(declared))
+    if not (integers_as_text and declared == StringType()):
+        return value
+    return value.when(kind != _NOTHING, F.regexp_substr(F.get_json_object("line", f"$.{path}"), F.lit(_INTEGER)))
+
+
 def _as_path(name: str) -> str:
     quoted = re.sub(_UNFIT_FOR_A_PATH, lambda unfit: f"%{ord(unfit[0]):02X}", name)
     return "/".join(segment or _EMPTY_SEGMENT for segment in quoted.split("/"))

@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table if table.schema == declared else spark.read.schema(declared).parquet(path)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A table's folder as a stream that picks up each new file once. `options` go to Spark's file source."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_post_tables(
     spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS
 ) -> dict[str, DataFrame]:
@@ -55,11 +60,11 @@ def read_posts(
     return stack_platforms({platform: spread(table) if spread_out else table for platform, table in tables.items()})
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, *keys: str) -> DataFrame:
     """A freshly read `table`, dealt out to all cores if it is too small to give each a split of its own.
 
     Such a table is often a single row group, which only one task can read. That matters to costly
-    work per row that no shuffle precedes. A large table is left as it is.
+    work per row that no shuffle precedes. A large table is left as it is. Rows with equal `keys` stay together.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
+    return table.repartition(cores, *keys) if table.rdd.getNumPartitions() <= cores else table

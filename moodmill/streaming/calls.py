@@ -61,7 +61,9 @@ def _pairs_and_openers(calls: DataFrame) -> DataFrame:
     """The join key includes a slice of time, so that a request id with very many calls is split up."""
     timed = calls.withColumn("micros", F.unix_micros("requested_at"))
     sliced = timed.withColumn("slice", F.expr(f"micros - pmod(micros, {_MAX_GAP_MICROS})"))
-    openers = sliced.where(CLASSIFIED).selectExpr("call_id AS classify_call_id", *ATTEMPT_KEY, "slice", "micros AS sent")
+    openers = sliced.where(CLASSIFIED).selectExpr(
+        "call_id AS classify_call_id", *ATTEMPT_KEY, "slice", "micros AS sent"
+    )
     closers = sliced.where("step = 'extract'").selectExpr(
         "call_id AS extract_call_id", *ATTEMPT_KEY, "slice", "micros", "status_code AS extract_status"
     )

@@ -3,32 +3,31 @@
 The rows arrive in several deliveries, in no particular order, and the job is restarted for each.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.session import session_settings
+from moodmill.session import partitions_for, session_settings
 from moodmill.sources.dumps import BucketPrefix, stage_dumps
+from moodmill.sources.tables import spread
 from moodmill.storage import Files, WorkFolder
 from moodmill.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-_LEAST_BYTES_PER_PARTITION = 1 << 20
-_MOST_BYTES_PER_PARTITION = 1 << 30
+_BYTES_PER_PARTITION = (1 << 20, 1 << 30)
 
 
 def replay_table(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver `table` to `job` as Parquet files, and return the job's output afterwards."""
     spark = table.sparkSession
     with WorkFolder(spark, "deliveries") as scratch:
-        dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        dealt = spread(table).withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         dealt.write.parquet(f"{scratch}/staged", partitionBy="delivery")
         staged = Files(spark, scratch).glob(f"{scratch}/staged", "delivery=*")
         arrivals = [{folder: f"{scratch}/inbox/{number}"} for number, folder in enumerate(staged)]
-        _play(spark, job, scratch, arrivals, lambda: spark.readStream.schema(table.schema).parquet(f"{scratch}/inbox/*"))
+        _play(job, spark.readStream.schema(table.schema).parquet(f"{scratch}/inbox/*"), arrivals, scratch)
     return job.output.read()
 
 
@@ -40,24 +39,16 @@ def replay_dumps(
     with WorkFolder(spark, "deliveries") as scratch:
         staged = list(stage_dumps(bucket_lines, f"{scratch}/staged", f"{scratch}/store").items())
         arrivals = [dict(staged[number::deliveries]) for number in range(deliveries)]
-        watched = BucketPrefix(f"{scratch}/store/{bucket_name}", prefix)
-        _play(spark, job, scratch, arrivals, lambda: watched.read_stream(spark))
+        _play(job, BucketPrefix(f"{scratch}/store/{bucket_name}", prefix).read_stream(spark), arrivals, scratch)
     return job.output.read()
 
 
-def _play(
-    spark: SparkSession,
-    job: StreamJob,
-    scratch: str,
-    arrivals: Sequence[Mapping[str, str]],
-    open_source: Callable[[], DataFrame],
-) -> None:
+def _play(job: StreamJob, source: DataFrame, arrivals: Sequence[Mapping[str, str]], scratch: str) -> None:
     """A stream keeps its first number of partitions for good, so that is fitted to the size of the input."""
+    spark = source.sparkSession
     files = Files(spark, scratch)
-    size = files.size(scratch)
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_BYTES_PER_PARTITION))
-    partitions = max(1, to_fill_cores, math.ceil(size / _MOST_BYTES_PER_PARTITION))
+    partitions = partitions_for(spark, files.size(scratch), _BYTES_PER_PARTITION)
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for moves in arrivals:
             files.move(moves)
-            job.catch_up(open_source())
+            job.catch_up(source)

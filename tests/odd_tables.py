@@ -13,11 +13,11 @@ from tests.support import POLARITIES, START, at, dump_lines
 ENTITIES = ["Abc", "Abc", "abc", "Abc ", "Bank Abc", "Éco", "a.c|xyz", "Xyz+", "*bad", "(open", "", None]
 POST_IDS = [*(f"p{number}" for number in range(25)), "P1", "007", "7", "", None]
 WORDS = [
-    *POLARITIES, "BAGUS", "Buruk", "ÉLOK", "buruk2x", "bagusnya", "élok", "kartu", "antre", "biaya", "猫", "мило",
+    *POLARITIES, "BAGUS", "Buruk", "ÉLOK", "buruk2x", "bagusnya", "e\u0301lok", "kartu", "antre", "biaya", "猫", "мило",
     "abc", "ABC", "bank abc", "ÉCO", "a-c", "xyzz", "*bad", "@ann", "@Bob_1", "me@cy", "@ann@dee", "#bagus", "😡",
     '"', "\\", "\\u00C9", "\x7f", "\x00", "\x1b", "{text}", "%s",
 ]
-GAPS = [" ", " ", " ", ". ", "! ", "?", "\n", "\r\n", "\t", " ", " ", "-", ", "]
+GAPS = [" ", " ", " ", ". ", "! ", "?", "\n", "\r\n", "\t", "\u00a0", "\u2028", "-", ", "]
 _MIDNIGHT = int(START.timestamp())
 POST_TIMES = [
     *(_MIDNIGHT + day * 86_400 + second for day in range(-8, 12) for second in (-1, 0)),
@@ -41,6 +41,7 @@ CLASSIFY_REPLIES = [
     "Sentimen: positif\nSkor: 0.8", "**NEGATIF** -0,75", "netral (15%)", "kepositifan 3", "1. Bukan netral, negatif",
     "positif--.5", "skor 1.", "", None,
 ]
+DUMP_FOLDERS = ["posts/twitter/d1", "posts/twitter/d2", "posts/tiktok/d1", "posts_old/twitter/d1", "Posts/x/d"]
 HUMAN_LABELS = ["positif", "negatif", "netral", "Positif", "negatif ", "\tnetral", "ragu", None]
 
 
@@ -56,7 +57,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "bucket_lines": [
             line
             for bucket in ("landing", "archive")
-            for folder in ("posts/twitter/d1", "posts/twitter/d2", "posts/tiktok/d1", "posts_old/twitter/d1", "Posts/x/d")
+            for folder in DUMP_FOLDERS
             for line in dump_lines(*(_line(random, texts) for _ in range(60)), path=f"{folder}/a.json", bucket=bucket)
         ],
     }
@@ -92,7 +93,8 @@ def _period(random: Random) -> dict:
     days = [None, date(2099, 12, 31), *(date(2024, 1, day) for day in range(8, 24, 2))]
     first = random.randrange(len(days))
     last = days[(first + random.choice([0, 0, 1, 2, -1])) % len(days)]
-    return {"entity": random.choice([*ENTITIES[:3], *ENTITIES[4:], "Unposted"]), "date_from": days[first], "date_to": last}
+    entity = random.choice([*ENTITIES[:3], *ENTITIES[4:], "Unposted"])
+    return {"entity": entity, "date_from": days[first], "date_to": last}
 
 
 def _call(random: Random, number: int) -> dict:

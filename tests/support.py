@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import closing
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -10,9 +11,11 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from moodmill.plain_sql import with_shared_tables
 from moodmill.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 1, 15, tzinfo=UTC)
@@ -23,8 +26,8 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def post(post_id: str | None, text: str | None, entity: str | None = "Abc", author: str | None = "a1", **others) -> dict:
-    profile = None if author is None else {"id": author, "username": author, "followers": 1}
+def post(post_id: str | None, text: str | None, entity: str | None = "Abc", **others) -> dict:
+    profile = {"id": "a1", "username": "ann", "followers": 1}
     row = {"post_id": post_id, "text": text, "entity": entity, "keyword": "k", "search_term": "s", "author": profile}
     return row | {"post_timestamp": int(START.timestamp()), "scraped_at": START} | others
 
@@ -35,7 +38,7 @@ def call(call_id: int, step: str = "extract", status_code: int | None = 200, **o
     return row | {"requested_at": at(call_id)} | others
 
 
-def dump_lines(*lines: str | dict, path: str = "posts/twitter/2024-04-04/a.json", bucket: str = "landing") -> list[dict]:
+def dump_lines(*lines: str | dict, path: str = "posts/twitter/day/a.json", bucket: str = "landing") -> list[dict]:
     spelt = (line if isinstance(line, str) else json.dumps(line) for line in lines)
     return [
         {"object_path": path, "bucket_name": bucket, "line_no": number, "raw_line": line}
@@ -55,6 +58,13 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[table])), path)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """`rows` as a DataFrame. Going through Arrow needs no Python task, which makes tests much faster."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with doubles to nine digits and times in UTC."""
     if isinstance(rows, DataFrame):
@@ -62,12 +72,18 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def duckdb_over(data_dir: str) -> Any:
-    """A DuckDB connection with a view of each input table."""
-    connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+def in_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of `sql` over the input tables."""
+    with closing(duckdb.connect()) as connection:
+        for name in TABLE_SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        result = connection.sql(sql)
+        return list(result.columns), result.fetchall()
+
+
+def exact(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB `statement`, which may use the tables that the jobs' plain SQL shares."""
+    return in_duckdb(data_dir, with_shared_tables(statement))[1]
 
 
 def plan_of(frame: DataFrame) -> str:

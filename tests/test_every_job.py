@@ -9,7 +9,7 @@ import pytest
 
 from moodmill.cli import find_jobs
 from moodmill.plain_sql import has_plain_sql, plain_sql
-from tests.support import bag, duckdb_over, plan_of
+from tests.support import bag, in_duckdb, plan_of
 
 JOBS = find_jobs()
 
@@ -47,7 +47,6 @@ def test_job(results, name, data):
     assert "BatchEvalPython" not in result.plan
     assert result.rows or data == "empty_dir"
     if has_plain_sql(JOBS[name]):
-        connection = duckdb_over(result.data_dir)
-        expected = connection.sql(plain_sql(JOBS[name]))
-        assert result.columns == list(expected.columns)
-        assert result.rows == bag(expected.fetchall())
+        columns, rows = in_duckdb(result.data_dir, plain_sql(JOBS[name]))
+        assert result.columns == columns
+        assert result.rows == bag(rows)
