@@ -15,6 +15,9 @@ LABELS = (POSITIVE, NEGATIVE, NEUTRAL)
 # Scores run from -1 to 1; those within this distance of zero, both ends included, are neutral.
 NEUTRAL_BAND = 0.2
 
+# SQL over the columns of `sentiment_counts`. Divided by the number of posts, it is the net sentiment.
+BALANCE = f"({POSITIVE} - {NEGATIVE})"
+
 
 def label_of_score(score: Column) -> Column:
     """The label that a score stands for."""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.sentiment import NEGATIVE, POSITIVE, known_label
 from moodmill.operators.call_log import last_calls, overall_scores
+from moodmill.schemas import POST_KEY
 from moodmill.session import in_parallel
-from moodmill.sources.tables import read_table, spread
+from moodmill.sources.tables import read_spread, read_table
 from moodmill.storage import checkpoint, store
 
-_POST = ["platform", "post_id"]
 _CALIBRATED = (POSITIVE, NEGATIVE)
 
 
@@ -22,10 +22,11 @@ def calibrate_model_scores(spark: SparkSession, data_dir: str, *, output_dir: st
     `probability` is the isotonic fit to those shares: as close as it can be without ever falling as
     the strength grows.
     """
-    scores = overall_scores(spread(read_table(spark, data_dir, "model_calls")))
-    answers = last_calls(scores.where(F.col("sentiment").isin(*_CALIBRATED)), _POST, ["sentiment", "score"])
+    scores = overall_scores(read_spread(spark, data_dir, "model_calls"))
+    answers = last_calls(scores.where(F.col("sentiment").isin(*_CALIBRATED)), POST_KEY, ["sentiment", "score"])
     labels = read_table(spark, data_dir, "post_labels").withColumn("human_label", known_label("overall_label"))
-    judged = labels.where("human_label IS NOT NULL").groupBy(*_POST, "human_label").count().join(answers, _POST)
+    counted = labels.where("human_label IS NOT NULL").groupBy(*POST_KEY, "human_label").count()
+    judged = counted.join(answers, list(POST_KEY))
     points = checkpoint(
         judged.groupBy("sentiment", F.abs("score").alias("strength")).agg(
             F.expr("sum(count) AS judgements"), F.expr("sum(if(human_label = sentiment, count, 0)) AS confirmed")

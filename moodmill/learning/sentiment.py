@@ -14,28 +14,28 @@ from moodmill.learning.linear import SCORE, SENTIMENT, learn
 from moodmill.learning.terms import entity_terms, sentiment_terms
 from moodmill.operators.call_log import distinct_calls, overall_scores
 from moodmill.operators.selection import latest_texts
-from moodmill.sources.tables import read_posts, read_table, spread
+from moodmill.schemas import POST_KEY
+from moodmill.sources.tables import read_posts, read_spread, read_table
 from moodmill.storage import checkpoint
 
 TRAINING_CUTOFF = datetime(2024, 3, 1, tzinfo=UTC)
-_POST = ("platform", "post_id")
 
 
 def learn_overall_sentiment(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Learn overall sentiment from human judgements, and label each post's latest text."""
-    examples = _judgements(spark, data_dir, _POST, "overall_label", cutoff)
-    posts = latest_texts(read_posts(spark, data_dir), _POST)
-    learned = learn(posts, examples, _POST, sentiment_terms(), SENTIMENT, output_dir)
-    return learned.predictions.select(*_POST, "in_training", "sentiment", "confidence")
+    examples = _judgements(spark, data_dir, POST_KEY, "overall_label", cutoff)
+    posts = latest_texts(read_posts(spark, data_dir), POST_KEY)
+    learned = learn(posts, examples, POST_KEY, sentiment_terms(), SENTIMENT, output_dir)
+    return learned.predictions.select(*POST_KEY, "in_training", "sentiment", "confidence")
 
 
 def learn_entity_sentiment(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Learn sentiment toward an entity from human judgements, and label each post for each of its entities."""
-    keys = (*_POST, "entity")
+    keys = (*POST_KEY, "entity")
     examples = _judgements(spark, data_dir, keys, "entity_label", cutoff)
     posts = latest_texts(read_posts(spark, data_dir), keys)
     learned = learn(posts, examples, keys, entity_terms(), SENTIMENT, output_dir)
@@ -49,14 +49,14 @@ def distill_model_scores(
 
     The prompt does not fix a score's sign, so training takes the sign from the label that came with it.
     """
-    answers = overall_scores(spread(read_table(spark, data_dir, "model_calls")))
+    answers = overall_scores(read_spread(spark, data_dir, "model_calls"))
     sign = F.when(tidy_label("sentiment") == POSITIVE, 1).when(tidy_label("sentiment") == NEGATIVE, -1)
     label = F.coalesce(F.when(F.col("is_training"), sign * F.abs("score")), "score")
     labelled = answers.select("*", _before("requested_at", cutoff)).withColumn("label", label)
-    examples = distinct_calls(labelled, *_POST, "label", "is_training")
-    posts = latest_texts(read_posts(spark, data_dir), _POST)
-    learned = learn(posts, checkpoint(examples), _POST, sentiment_terms(), SCORE, output_dir)
-    return learned.predictions.selectExpr(*_POST, "in_training", "prediction AS score")
+    examples = distinct_calls(labelled, *POST_KEY, "label", "is_training")
+    posts = latest_texts(read_posts(spark, data_dir), POST_KEY)
+    learned = learn(posts, checkpoint(examples), POST_KEY, sentiment_terms(), SCORE, output_dir)
+    return learned.predictions.selectExpr(*POST_KEY, "in_training", "prediction AS score")
 
 
 def _judgements(spark: SparkSession, data_dir: str, keys: tuple[str, ...], column: str, cutoff: datetime) -> DataFrame:

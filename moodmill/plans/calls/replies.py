@@ -16,7 +16,7 @@ from moodmill.operators.call_log import (
 )
 from moodmill.operators.joins import lookup
 from moodmill.operators.ranking import greatest_per_key
-from moodmill.sources.tables import read_table, spread
+from moodmill.sources.tables import read_spread, read_table
 from moodmill.storage import store
 
 _REPLY = ("step", "status_code", "reply")
@@ -97,7 +97,7 @@ def model_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     question = ["platform", "post_id", "prompt_kind", "about"]
     about = F.expr("if(prompt_kind = 'entity', entity, '')")
-    given = verdicts(spread(read_table(spark, data_dir, "model_calls"))).withColumn("about", about)
+    given = verdicts(read_spread(spark, data_dir, "model_calls")).withColumn("about", about)
     model_labels = last_calls(given, question, ["sentiment"]).withColumnRenamed("sentiment", "model_label")
     judged = read_table(spark, data_dir, "post_labels").selectExpr(
         "*", "stack(2, 'overall', overall_label, 'entity', entity_label) AS (prompt_kind, label)"

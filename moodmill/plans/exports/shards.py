@@ -12,7 +12,7 @@ from moodmill.operators.joins import broadcast_if_small
 from moodmill.schemas import PLATFORMS, POST, RECORD
 from moodmill.sinks.jsonl import JsonLinesSink, read_json_lines, read_shard_lines
 from moodmill.sources.posts import read_records
-from moodmill.sources.tables import post_table, read_posts, read_table, spread
+from moodmill.sources.tables import post_table, read_posts, read_spread
 from moodmill.storage import Files, checkpoint, new_folder
 
 QUARTER = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 4, 1, tzinfo=UTC))
@@ -29,7 +29,7 @@ def jsonl_export_job(
 ) -> DataFrame:
     """Export every scraped row of a platform, without its scrape time, and return the lines."""
     folder = output_dir or new_folder(spark, "export")
-    posts = spread(read_table(spark, data_dir, post_table(platform))).drop("scraped_at")
+    posts = read_spread(spark, data_dir, post_table(platform)).drop("scraped_at")
     JsonLinesSink(prefix).write(posts, folder)
     return read_shard_lines(spark, folder).selectExpr("json_tuple(line, 'post_id') AS post_id", "line")
 
@@ -95,7 +95,7 @@ def jsonl_gzip_archive(
     """
     root = output_dir or new_folder(spark, "archive")
     folders = {f"{platform}/{name}": f"{root}/{platform}/{name}" for platform, name in product(PLATFORMS, _SLICES)}
-    posts = read_posts(spark, data_dir, spread_out=True)
+    posts = read_posts(spark, data_dir, read=read_spread)
     boundaries_passed = sum((F.col("scraped_at") >= boundary).cast("int") for boundary in quarter)
     archive = F.concat_ws("/", "platform", F.lit(list(_SLICES))[boundaries_passed])
     sink = JsonLinesSink("posts", ".json.gz", skip_if_empty=True)

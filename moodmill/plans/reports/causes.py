@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.patterns import passage_about_entity
-from moodmill.functions.sentiment import NEGATIVE, count_label
+from moodmill.functions.sentiment import NEGATIVE, count_label, sentiment_counts
 from moodmill.functions.text import words
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.lexicon import LexiconScorer
+from moodmill.operators.mentions import entities_named
 from moodmill.operators.ranking import top_with_totals
 from moodmill.operators.scoring import Scorer
 from moodmill.plans.reports.posts import scored_posts
+from moodmill.sources.posts import read_entity_posts
 from moodmill.sources.tables import read_table
 
 
@@ -63,3 +65,12 @@ def overall_vs_entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
     cells = both.groupBy("entity", "overall_sentiment", F.col("sentiment").alias("entity_sentiment"))
     counted = cells.agg(F.count("*").alias("posts"))
     return counted.withColumn("post_share", F.col("posts") / F.sum("posts").over(Window.partitionBy("entity")))
+
+
+def rival_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other tracked entities the posts about an entity name, and how those posts speak of each `rival`."""
+    tracked = read_table(spark, data_dir, "reporting_periods").where("entity != ''")
+    naming = read_entity_posts(spark, data_dir).withColumn("rival", F.explode(entities_named("text", tracked)))
+    comparisons = naming.where("lower(trim(rival)) != lower(trim(entity))")
+    toward_rival = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"), passage_about_entity(entity="rival"))
+    return toward_rival.score(comparisons).groupBy("entity", "rival").agg(*sentiment_counts())

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodmill.functions.dates import week_start
-from moodmill.functions.sentiment import LABELS, NEGATIVE, POSITIVE, sentiment_counts
+from moodmill.functions.sentiment import BALANCE, LABELS, NEGATIVE, sentiment_counts
 from moodmill.operators.periods import PERIOD_COLUMNS, join_usable_periods, usable_periods
 from moodmill.operators.scoring import Scorer
 from moodmill.plans.reports.posts import dated_scored_posts
 from moodmill.sources.tables import read_table
 from moodmill.storage import store
 
-_BALANCE = f"({POSITIVE} - {NEGATIVE})"
-
 
 def entity_period_report(
     spark: SparkSession, data_dir: str, *, scorer: Scorer | None = None, output_dir: str | None = None
@@ -27,7 +25,7 @@ def entity_period_report(
     with_quiet_periods = days.unionByName(usable_periods(periods), allowMissingColumns=True)
     totals = with_quiet_periods.groupBy(*PERIOD_COLUMNS).agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("posts", *LABELS)),
-        F.expr(f"sum({_BALANCE}) / sum(posts) AS net_sentiment"),
+        F.expr(f"sum({BALANCE}) / sum(posts) AS net_sentiment"),
     )
     before = F.lag("net_sentiment").over(Window.partitionBy("entity").orderBy("date_from", "date_to"))
     return store(totals.withColumn("net_change", F.col("net_sentiment") - before), "period_report", output_dir)
@@ -40,9 +38,9 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str, *, scorer: Scorer
         "entity",
         "post_day",
         "posts",
-        F.expr(f"{_BALANCE} / posts AS net_sentiment"),
+        F.expr(f"{BALANCE} / posts AS net_sentiment"),
         F.sum("posts").over(week).alias("posts_7d"),
-        (F.sum(F.expr(_BALANCE)).over(week) / F.sum("posts").over(week)).alias("net_sentiment_7d"),
+        (F.sum(F.expr(BALANCE)).over(week) / F.sum("posts").over(week)).alias("net_sentiment_7d"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.patterns import is_valid_pattern, names_entity, names_entity_literally
 from moodmill.operators.mentions import entities_named
-from moodmill.sources.tables import read_posts, read_table
+from moodmill.sources.tables import read_posts, read_spread, read_table
 
 
 def entity_pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def entity_pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity with a reporting period that a post names, and whether the post was `collected` for it."""
-    posts = read_posts(spark, data_dir, spread_out=True).where("post_id IS NOT NULL AND text IS NOT NULL")
+    posts = read_posts(spark, data_dir, read=read_spread).where("post_id IS NOT NULL AND text IS NOT NULL")
     tracked = read_table(spark, data_dir, "reporting_periods").where("entity != ''")
     searched = posts.withColumn("named", entities_named("text", tracked))
     # A row also vouches for its own entity, which may be named only by another text of the post.

@@ -60,15 +60,15 @@ def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     search = ["platform", "entity", "keyword", "search_term"]
     rows = read_posts(spark, data_dir).where("post_id IS NOT NULL AND entity IS NOT NULL AND text IS NOT NULL")
     finds = rows.withColumn("naming", names_entity()).groupBy(*search, "post_id").agg(F.expr("any(naming) AS naming"))
-    found_once = (
+    only_finds = (
         finds.groupBy("platform", "entity", "post_id")
-        .agg(F.expr("count(*) AS searches"), F.expr("any_value((keyword, search_term)) AS search"))
+        .agg(F.expr("count(*) AS searches"), F.expr("any_value((keyword, search_term, naming)) AS find"))
         .where("searches = 1")
-        .select("platform", "entity", "search.*")
+        .selectExpr("platform", "entity", "post_id", "find.*", "true AS is_only")
     )
-    tallies = finds.unionByName(found_once, allowMissingColumns=True).groupBy(*search).agg(
-        F.expr("count(post_id) AS posts"),
-        F.expr("count_if(naming) AS naming_posts"),
-        F.expr("count_if(post_id IS NULL) AS exclusive_posts"),
+    tallies = finds.withColumn("is_only", F.lit(False)).unionByName(only_finds).groupBy(*search).agg(
+        F.expr("count_if(NOT is_only) AS posts"),
+        F.expr("count_if(NOT is_only AND naming) AS naming_posts"),
+        F.expr("count_if(is_only) AS exclusive_posts"),
     )
     return tallies.withColumn("naming_rate", F.expr("naming_posts / posts"))

@@ -9,7 +9,7 @@ from moodmill.schemas import DUMPED_POST, DUMPED_POST_WITH_PROFILE
 from moodmill.session import in_parallel
 from moodmill.sinks.tables import KeyedTable
 from moodmill.sources.dumps import BucketPrefix, lines_in_table, parse_lines, stage_dumps
-from moodmill.sources.tables import post_table, read_table, spread
+from moodmill.sources.tables import post_table, read_spread, read_table
 from moodmill.storage import Files, WorkFolder, new_folder, store
 
 # One find is one post as a search for an entity turned it up. Its newest scrape is the current one.
@@ -31,7 +31,7 @@ def bucket_prefix_ingest(
 ) -> DataFrame:
     """Lay `bucket_lines` out as the files that they stand for, and load one bucket prefix of them."""
     with WorkFolder(spark, "buckets") as scratch:
-        bucket_lines = read_table(spark, data_dir, "bucket_lines")
+        bucket_lines = read_spread(spark, data_dir, "bucket_lines", "object_path")
         Files(spark, scratch).move(stage_dumps(bucket_lines, f"{scratch}/staged", f"{scratch}/store"))
         return ingest_dumps(BucketPrefix(f"{scratch}/store/{bucket_name}", prefix).read(spark), output_dir)
 
@@ -65,7 +65,7 @@ def merge_scraped_posts(
     root = output_dir or new_folder(spark, "finds")
     table = finds_table(spark, f"{root}/finds")
     current = read_table(spark, data_dir, post_table(platform)).withColumn("author_id", F.col("author.id"))
-    lines = lines_in_table(spread(read_table(spark, data_dir, "bucket_lines")), bucket_name, f"posts/{platform}/")
+    lines = lines_in_table(read_spread(spark, data_dir, "bucket_lines"), bucket_name, f"posts/{platform}/")
     steps = (lambda: table.commit(_newest_scrapes(current)), lambda: _validated(lines, root))
     _, incoming = in_parallel(spark, lambda step: step(), steps)
     return merge_scrapes(table, incoming)

@@ -13,6 +13,8 @@ from pyspark.sql.types import (
 
 PLATFORMS = ("facebook", "twitter", "tiktok", "instagram")
 DEFAULT_PLATFORM = "twitter"
+# Platforms may give different posts the same id.
+POST_KEY = ("platform", "post_id")
 
 
 def _struct(**fields: DataType) -> StructType:

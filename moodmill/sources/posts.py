@@ -25,10 +25,12 @@ def read_records(spark: SparkSession, data_dir: str, platform: str) -> DataFrame
     return records(read_scorable(spark, data_dir, [platform]).drop("platform"))
 
 
-def read_entity_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_entity_posts(
+    spark: SparkSession, data_dir: str, *columns: str, platforms: Sequence[str] = PLATFORMS
+) -> DataFrame:
     """What reports count: the distinct platform, post_id, entity, text and `columns` (SQL expressions).
 
     Unlike a record, a post is counted once however many searches found it.
     """
-    about_entity = read_scorable(spark, data_dir).where("entity IS NOT NULL")
+    about_entity = read_scorable(spark, data_dir, platforms).where("entity IS NOT NULL")
     return about_entity.selectExpr("platform", "post_id", "entity", "text", *columns).distinct()

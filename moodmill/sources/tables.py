@@ -1,13 +1,20 @@
 """The input tables. Each is `NAME.parquet`, a file or a folder, inside a data folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.schemas import PLATFORMS, check_schema
-from moodmill.session import in_parallel
+from moodmill.session import in_parallel, partitions_for
+from moodmill.storage import Files
+
+TableReader = Callable[[SparkSession, str, str], DataFrame]
+
+_LEAST_BYTES_PER_TASK = 128 << 10
+_LARGE_TABLE_BYTES = 128 << 20
 
 
 def post_table(platform: str) -> str:
@@ -27,44 +34,51 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with exactly its declared columns. A mismatch fails here, before any work is done."""
-    path, declared = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
+    path, declared = _path(data_dir, name), TABLE_SCHEMAS[name]
     table = spark.read.parquet(path)
     check_schema(table.schema, declared, source=path)
     return table if table.schema == declared else spark.read.schema(declared).parquet(path)
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
+    """Like `read_table`, for costly work per row that no shuffle precedes.
+
+    A small table is often a single row group, which only one task can read, so its rows are dealt out
+    to the cores, those with equal `keys` together. A large table has splits enough and is not shuffled.
+    """
+    table, path = read_table(spark, data_dir, name), _path(data_dir, name)
+    if table.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+        return table
+    size = Files(spark, path).size(path)
+    partitions = partitions_for(spark, size, (_LEAST_BYTES_PER_TASK, _LARGE_TABLE_BYTES))
+    return table.repartition(partitions, *keys) if partitions > 1 and size < _LARGE_TABLE_BYTES else table
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table's folder as a stream that picks up each new file once. `options` go to Spark's file source."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{name}.parquet")
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(_path(data_dir, name))
 
 
 def read_post_tables(
-    spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS
+    spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS, read: TableReader = read_table
 ) -> dict[str, DataFrame]:
     """The post table of each platform. Their files are listed and checked side by side."""
-    tables = in_parallel(spark, lambda platform: read_table(spark, data_dir, post_table(platform)), platforms)
+    tables = in_parallel(spark, lambda platform: read(spark, data_dir, post_table(platform)), platforms)
     return dict(zip(platforms, tables))
 
 
 def stack_platforms(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per-platform frames as one, with a leading `platform` column. A filter on it skips the others."""
-    labelled = [frame.selectExpr(f"'{platform}' AS platform", "*") for platform, frame in frames.items()]
+    labelled = [frame.select(F.lit(platform).alias("platform"), "*") for platform, frame in frames.items()]
     return reduce(DataFrame.unionByName, labelled)
 
 
 def read_posts(
-    spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS, spread_out: bool = False
+    spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS, read: TableReader = read_table
 ) -> DataFrame:
-    """Every scraped row of the given platforms, with its `platform`. `spread_out` applies `spread` to each."""
-    tables = read_post_tables(spark, data_dir, platforms)
-    return stack_platforms({platform: spread(table) if spread_out else table for platform, table in tables.items()})
+    """Every scraped row of the given platforms, with its `platform`."""
+    return stack_platforms(read_post_tables(spark, data_dir, platforms, read))
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """A freshly read `table`, dealt out to all cores if it is too small to give each a split of its own.
-
-    Such a table is often a single row group, which only one task can read. That matters to costly
-    work per row that no shuffle precedes. A large table is left as it is. Rows with equal `keys` stay together.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if table.rdd.getNumPartitions() <= cores else table
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

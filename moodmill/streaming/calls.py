@@ -7,7 +7,7 @@ from moodmill.functions.calls import ANSWERED, RETRYABLE, hold_back_probability
 from moodmill.functions.dates import MINUTE
 from moodmill.operators.call_log import ATTEMPT_KEY, CLASSIFIED
 from moodmill.sinks.tables import AppendTable, KeyedTable
-from moodmill.sources.tables import read_table
+from moodmill.sources.tables import read_spread
 from moodmill.storage import new_folder
 from moodmill.streaming.job import StreamJob
 from moodmill.streaming.repeats import unseen
@@ -48,13 +48,13 @@ def service_health_stream(spark: SparkSession, folder: str) -> StreamJob:
 def stream_pair_calls(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Play the call log through `call_pairs_stream` and return the pairs and the calls left waiting."""
     job = call_pairs_stream(spark, output_dir or new_folder(spark, "stream"))
-    return current_pairs(replay_table(job, read_table(spark, data_dir, "model_calls")))
+    return current_pairs(replay_table(job, read_spread(spark, data_dir, "model_calls")))
 
 
 def stream_service_health(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Play the call log through `service_health_stream` and return the windows."""
     job = service_health_stream(spark, output_dir or new_folder(spark, "stream"))
-    return replay_table(job, read_table(spark, data_dir, "model_calls"))
+    return replay_table(job, read_spread(spark, data_dir, "model_calls"))
 
 
 def _pairs_and_openers(calls: DataFrame) -> DataFrame:

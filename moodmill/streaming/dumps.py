@@ -9,7 +9,7 @@ from moodmill.operators.scoring import Scorer, score_changed_texts
 from moodmill.schemas import DUMPED_POST
 from moodmill.sinks.tables import AppendTable, KeyedTable
 from moodmill.sources.dumps import parse_lines
-from moodmill.sources.tables import read_table
+from moodmill.sources.tables import read_spread, read_table
 from moodmill.storage import new_folder
 from moodmill.streaming.job import StreamJob
 from moodmill.streaming.replay import replay_dumps
@@ -58,4 +58,4 @@ def stream_bucket_sentiment(
     """Play `bucket_lines`, as the files that they stand for, through `newest_text_stream`."""
     scorer = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
     job = newest_text_stream(spark, output_dir or new_folder(spark, "stream"), scorer)
-    return replay_dumps(job, read_table(spark, data_dir, "bucket_lines"), bucket_name, prefix)
+    return replay_dumps(job, read_spread(spark, data_dir, "bucket_lines", "object_path"), bucket_name, prefix)

@@ -17,7 +17,7 @@ from moodmill.operators.scoring import Scorer
 from moodmill.operators.selection import RECORD_FIELDS, scorable
 from moodmill.sinks.published import Publication
 from moodmill.sinks.tables import KeyedTable
-from moodmill.sources.tables import post_table, read_table
+from moodmill.sources.tables import post_table, read_spread, read_table
 from moodmill.storage import new_folder
 from moodmill.streaming.job import StreamJob
 from moodmill.streaming.repeats import unseen
@@ -67,7 +67,7 @@ def stream_sentiment_job(
 ) -> DataFrame:
     """Play a platform's scrapes through `scoring_stream` and return the published records."""
     job = scoring_stream(spark, output_dir or new_folder(spark, "stream"), platform, _lexicon(spark, data_dir))
-    return replay_table(job, read_table(spark, data_dir, post_table(platform)))
+    return replay_table(job, read_spread(spark, data_dir, post_table(platform)))
 
 
 def stream_hourly_sentiment(
@@ -75,7 +75,7 @@ def stream_hourly_sentiment(
 ) -> DataFrame:
     """Play a platform's scrapes through `hourly_counts_stream` and return the counts."""
     job = hourly_counts_stream(spark, output_dir or new_folder(spark, "stream"), platform, _lexicon(spark, data_dir))
-    return replay_table(job, read_table(spark, data_dir, post_table(platform)))
+    return replay_table(job, read_spread(spark, data_dir, post_table(platform)))
 
 
 def stream_period_totals(
@@ -84,7 +84,7 @@ def stream_period_totals(
     """Play a platform's scrapes through `period_totals_stream` and return the totals."""
     folder, periods = output_dir or new_folder(spark, "stream"), read_table(spark, data_dir, "reporting_periods")
     job = period_totals_stream(spark, folder, platform, _lexicon(spark, data_dir), periods)
-    return replay_table(job, read_table(spark, data_dir, post_table(platform)))
+    return replay_table(job, read_spread(spark, data_dir, post_table(platform)))
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> Scorer:
