@@ -19,8 +19,10 @@ from moodmill.operators.batching import BatchLimits
 from moodmill.operators.call_log import EXTRACTED, with_answers
 from moodmill.operators.joins import lookup
 from moodmill.sinks.tables import AppendTable
-from moodmill.storage import WorkFolder, checkpoint, new_folder, store
+from moodmill.storage import WorkFolder, checkpoint_measuring, new_folder, store
 
+_ROWS_PER_INSTALMENT = 20_000_000
+_MAX_CHOSEN_INSTALMENTS = 50
 _ATTEMPTS_SCHEMA = f"{OUTCOME_SCHEMA}, sentiment string, score double, run int, attempt int"
 _COUNTERS = (
     "count(*) AS requests",
@@ -52,7 +54,8 @@ class CallPolicy:
         first_backoff: seconds before the first repeat; each later one waits twice as long.
         fail_on_error: raise `ModelFailure` instead of scoring a failed request as inference_error.
         max_callers: the most tasks that may call the model at once; None leaves it to the cluster.
-        instalments: answers are saved in this many parts, so a dying application loses at most one.
+        instalments: answers are saved in this many parts, so a dying application loses at most one;
+            None chooses by the number of rows.
         stop_after: raise `RunStopped` after this many instalments, to spread a bill over several runs.
     """
 
@@ -62,7 +65,7 @@ class CallPolicy:
     first_backoff: float = FIRST_BACKOFF_SECS
     fail_on_error: bool = False
     max_callers: int | None = None
-    instalments: int = 1
+    instalments: int | None = None
     stop_after: int | None = None
 
     def __post_init__(self) -> None:
@@ -71,6 +74,10 @@ class CallPolicy:
         if any(count is not None and count < 1 for count in (self.max_callers, self.instalments, self.stop_after)):
             raise ValueError("max_callers, instalments and stop_after must be at least 1")
 
+    def instalments_for(self, rows: int) -> int:
+        """How many instalments a run over that many rows takes."""
+        return self.instalments or min(_MAX_CHOSEN_INSTALMENTS, 1 + rows // _ROWS_PER_INSTALMENT)
+
 
 class ModelScorer:
     """Gives rows the sentiment that a language model reads in them.
@@ -103,10 +110,11 @@ class ModelScorer:
 
     def score_with_run(self, rows: DataFrame) -> DataFrame:
         """Like `score`, with `scored_in_run`: which run on this answers folder, from 1, got the answer."""
-        attempts = self.attempts(rows.sparkSession)
+        attempts, columns = self.attempts(rows.sparkSession), self._question.columns
         # Hours may pass before the answers are joined back, so the rows are fixed first.
-        keyed = checkpoint(rows.withColumn("request_key", digest(*self._question.columns)))
-        self._ask(keyed.where("text IS NOT NULL").select("request_key", *self._question.columns).distinct(), attempts)
+        keyed, size = checkpoint_measuring(rows.withColumn("request_key", digest(*columns)), F.count("*"))
+        requests = keyed.where("text IS NOT NULL").select("request_key", *columns).distinct()
+        self._ask(requests, attempts, self._policy.instalments_for(size))
         answers = attempts.read().where(EXTRACTED)
         answers = answers.selectExpr("request_key", "sentiment", "score", "run AS scored_in_run")
         scored = lookup(keyed, answers, ["request_key"]).drop("request_key")
@@ -117,14 +125,14 @@ class ModelScorer:
         self._answers_dir = self._answers_dir or new_folder(spark, "answers")
         return AppendTable(spark, f"{self._answers_dir}/{self._table_name}", _ATTEMPTS_SCHEMA)
 
-    def _ask(self, requests: DataFrame, attempts: AppendTable) -> None:
+    def _ask(self, requests: DataFrame, attempts: AppendTable, instalments: int) -> None:
         run = 1
         if attempts.commits.live():
             earlier = attempts.read()
             run += earlier.agg(F.max("run")).first()[0] or 0
             requests = requests.join(earlier.where(EXTRACTED), "request_key", "left_anti")
         with WorkFolder(requests.sparkSession, "requests") as scratch:
-            for done, instalment in enumerate(_instalments(requests, self._policy.instalments, scratch)):
+            for done, instalment in enumerate(_instalments(requests, instalments, scratch)):
                 if done == self._policy.stop_after:
                     raise RunStopped(f"stopped after {done} instalments; answers are in {self._answers_dir}")
                 self._settle(instalment, attempts, run)

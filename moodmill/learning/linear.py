@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.sentiment import LABELS
+from moodmill.functions.sentiment import LABELS, NEGATIVE, POSITIVE
 from moodmill.operators.joins import lookup
 from moodmill.storage import checkpoint, checkpoint_measuring, new_folder
 
@@ -92,8 +92,10 @@ def fit(examples: DataFrame, target: Target) -> PipelineModel:
     anchors = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit([""]).alias("terms"), F.explode(F.lit([float(label) for label in target.anchors])).alias("label")
     )
-    counted = examples.select("terms", "label").unionByName(anchors).groupBy("terms", "label")
-    weighted, total = checkpoint_measuring(counted.agg(F.count("*").alias("weight")), F.sum("weight"))
+    alike = examples.select("terms", "label").unionByName(anchors).groupBy("terms", "label")
+    # Sorted, so that the fit does not depend on the order in which the examples came.
+    counted = alike.agg(F.count("*").alias("weight")).sortWithinPartitions("terms", "label")
+    weighted, total = checkpoint_measuring(counted, F.sum("weight"))
     counter = CountVectorizerModel.from_vocabulary(telling_terms(weighted, target), "terms", "counts")
     shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
     estimator = target.estimator(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
@@ -127,3 +129,18 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
         return predicted.withColumn("prediction", F.expr("least(greatest(prediction, -1), 1)"))
     sentiment = F.lit(list(LABELS))[F.col("prediction").cast("int")]
     return predicted.withColumns({"sentiment": sentiment, "confidence": F.array_max(vector_to_array("probability"))})
+
+
+class ClassifierScorer:
+    """A saved sentiment classifier as a scorer for any job. `terms` must be those that it was trained on."""
+
+    def __init__(self, model_dir: str, terms: Column):
+        self._model = PipelineModel.load(model_dir)
+        self._terms = terms
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """`rows` with `sentiment`, and as `score` the chance of positive less that of negative."""
+        predicted = predict(self._model, rows.withColumn("terms", F.coalesce(self._terms, F.array())))
+        chances = vector_to_array("probability")
+        score = chances[LABELS.index(POSITIVE)] - chances[LABELS.index(NEGATIVE)]
+        return predicted.select(*rows.columns, "sentiment", score.alias("score"))

@@ -71,10 +71,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     `HotKeys` spreads a viral text or a null id over the cluster, while all other keys join as usual.
     """
     hot = HotKeys(rows, keys)
-    renamed = {key: f"_table_{key}" for key in hot.join_keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    joined = hot.deal(rows).join(hot.copy(table).withColumnsRenamed(renamed), condition, how)
-    return joined.drop("_salt", *renamed.values())
+    return join_nulls_equal(hot.deal(rows), hot.copy(table), hot.join_keys, how).drop("_salt")
 
 
 def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
@@ -82,3 +79,10 @@ def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], table
     if table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys))
     return lookup(rows, table, keys, "inner")
+
+
+def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join on `keys` in which nulls match each other. The keys of `other` are left out of the result."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.sentiment import NEGATIVE
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.operators.ranking import top_per_group
 from moodmill.operators.scoring import Scorer
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.posts import read_entity_posts
-from moodmill.sources.tables import read_table
 from moodmill.storage import store
 
 
@@ -29,8 +28,8 @@ def sampled_sentiment_estimate(
     posts = read_entity_posts(spark, data_dir)
     lots = posts.withColumn("lot", F.xxhash64(F.lit(seed), *posts.columns))
     drawn = top_per_group(lots, ["entity"], ["lot", *posts.columns], sample_size).select(*posts.columns)
-    scorer = scorer or LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
-    estimates = store(scorer.score(drawn), "scored_sample", output_dir).groupBy("entity").agg(
+    sized = drawn.join(posts.groupBy("entity").agg(F.count("*").alias("posts")), "entity")
+    sample = store((scorer or lexicon_scorer(spark, data_dir)).score(sized), "scored_sample", output_dir)
+    return sample.groupBy("entity", "posts").agg(
         F.expr("count(*) AS sampled"), F.expr(f"count_if(sentiment = '{NEGATIVE}') / count(*) AS negative_share")
     )
-    return posts.groupBy("entity").agg(F.count("*").alias("posts")).join(estimates, "entity")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.schemas import PLATFORMS, POST, RECORD
+from moodmill.sinks.commits import Commits
 from moodmill.sinks.jsonl import JsonLinesSink, read_json_lines, read_shard_lines
 from moodmill.sources.posts import read_records
 from moodmill.sources.tables import post_table, read_posts, read_spread
@@ -122,9 +123,10 @@ def _take_stock(spark: SparkSession, folders: Mapping[str, str], suffix: str) ->
 
 
 def _export_records(spark: SparkSession, data_dir: str, platform: str, sink: JsonLinesSink, folder: str | None) -> str:
-    folder = folder or new_folder(spark, "export")
-    sink.write(read_records(spark, data_dir, platform), folder)
-    return folder
+    """Write a new edition below `folder`, so that no earlier shards mix in, and return its path."""
+    with Commits(spark, folder or new_folder(spark, "export")).replacing() as edition:
+        sink.write(read_records(spark, data_dir, platform), edition)
+    return edition
 
 
 def _records_with_file_name(spark: SparkSession, folder: str) -> DataFrame:

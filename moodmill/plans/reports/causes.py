@@ -12,6 +12,7 @@ from moodmill.operators.mentions import entities_named
 from moodmill.operators.ranking import top_with_totals
 from moodmill.operators.scoring import Scorer
 from moodmill.plans.reports.posts import scored_posts
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.posts import read_entity_posts
 from moodmill.sources.tables import read_table
 
@@ -72,5 +73,5 @@ def rival_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     tracked = read_table(spark, data_dir, "reporting_periods").where("entity != ''")
     naming = read_entity_posts(spark, data_dir).withColumn("rival", F.explode(entities_named("text", tracked)))
     comparisons = naming.where("lower(trim(rival)) != lower(trim(entity))")
-    toward_rival = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"), passage_about_entity(entity="rival"))
+    toward_rival = lexicon_scorer(spark, data_dir, passage_about_entity(entity="rival"))
     return toward_rival.score(comparisons).groupBy("entity", "rival").agg(*sentiment_counts())

@@ -5,18 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.functions.dates import post_day
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.operators.scoring import Scorer
 from moodmill.schemas import PLATFORMS
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.posts import read_entity_posts
-from moodmill.sources.tables import read_table
 
 
 def scored_posts(
     spark: SparkSession, data_dir: str, scorer: Scorer | None, *columns: str, platforms: Sequence[str] = PLATFORMS
 ) -> DataFrame:
     """`read_entity_posts` with `sentiment` and `score`, from the lexicon unless another `scorer` is given."""
-    scorer = scorer or LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    scorer = scorer or lexicon_scorer(spark, data_dir)
     return scorer.score(read_entity_posts(spark, data_dir, *columns, platforms=platforms))
 
 

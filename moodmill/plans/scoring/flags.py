@@ -63,7 +63,7 @@ def add_flags(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     calls.add_argument("--throttle_delay", type=int, default=THROTTLE_DELAY_SECS, help="seconds to hold back")
     calls.add_argument("--retries", type=int, default=MAX_RETRIES, help="after rate limits and server errors")
     calls.add_argument("--max_callers", type=int, help="the most tasks that call the model at once")
-    calls.add_argument("--instalments", type=int, default=1, help="save the answers in this many parts")
+    calls.add_argument("--instalments", type=int, help="save the answers in this many parts")
     calls.add_argument("--stop_after", type=int, help="stop after this many instalments; the next run carries on")
 
     output = parser.add_argument_group("the output")

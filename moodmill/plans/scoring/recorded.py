@@ -7,10 +7,10 @@ from moodmill.functions.calls import CALLS_PER_REQUEST
 from moodmill.functions.sentiment import INFERENCE_ERROR
 from moodmill.operators.call_log import EXTRACTED, last_overall_answers
 from moodmill.operators.joins import lookup
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.operators.selection import records
 from moodmill.plans.scoring.runs import publish
 from moodmill.sinks.published import result_folder
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.posts import read_records, read_scorable
 from moodmill.sources.tables import read_table
 from moodmill.storage import store
@@ -31,7 +31,7 @@ def recorded_replies_job(
 def score_distinct_texts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store one answer per distinct text, with how many records share it and the model calls that saves."""
     texts = records(read_scorable(spark, data_dir)).groupBy("text").agg(F.count("*").alias("records"))
-    answers = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon")).explain(texts)
+    answers = lexicon_scorer(spark, data_dir).explain(texts)
     savings = answers.selectExpr("* EXCEPT (records)", "records", f"{CALLS_PER_REQUEST} * (records - 1) AS calls_saved")
     return store(savings, "text_answers", output_dir)
 

@@ -19,6 +19,7 @@ from moodmill.operators.selection import records
 from moodmill.schemas import PLATFORMS
 from moodmill.sinks.jsonl import JsonLinesSink
 from moodmill.sinks.published import RESULT_SINK, Publication, Tally, result_folder
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.posts import read_records, read_scorable
 from moodmill.sources.tables import read_table, stack_platforms
 from moodmill.storage import new_folder
@@ -149,7 +150,7 @@ def rerun_replaces_platform(
     scorer: Scorer | None = None,
 ) -> DataFrame:
     """Publish all platforms, then publish `platform` again with only the posts of its reporting periods."""
-    scorer = scorer or LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    scorer = scorer or lexicon_scorer(spark, data_dir)
     results = PlatformResults(spark, output_dir)
     results.replace(scorer.score(records(read_scorable(spark, data_dir))))
     periods = read_table(spark, data_dir, "reporting_periods")

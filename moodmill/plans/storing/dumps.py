@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from moodmill.functions.dates import from_epoch_seconds
 from moodmill.operators.ranking import greatest_per_key
 from moodmill.schemas import DUMPED_POST, DUMPED_POST_WITH_PROFILE
-from moodmill.session import in_parallel
 from moodmill.sinks.tables import KeyedTable
 from moodmill.sources.dumps import BucketPrefix, lines_in_table, parse_lines, stage_dumps
 from moodmill.sources.tables import post_table, read_spread, read_table
@@ -61,14 +60,16 @@ def merge_scraped_posts(
     bucket_name: str = "landing",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store a platform's current finds, merge its fresh dumps into them, and tell what became of each."""
+    """Merge a platform's fresh dumps into the table of its finds, and tell what became of each find.
+
+    A table that does not exist yet is first filled from the platform's post table.
+    """
     root = output_dir or new_folder(spark, "finds")
     table = finds_table(spark, f"{root}/finds")
-    current = read_table(spark, data_dir, post_table(platform)).withColumn("author_id", F.col("author.id"))
+    if not table.commits.live():
+        table.commit(_newest_scrapes(read_table(spark, data_dir, post_table(platform))))
     lines = lines_in_table(read_spread(spark, data_dir, "bucket_lines"), bucket_name, f"posts/{platform}/")
-    steps = (lambda: table.commit(_newest_scrapes(current)), lambda: _validated(lines, root))
-    _, incoming = in_parallel(spark, lambda step: step(), steps)
-    return merge_scrapes(table, incoming)
+    return merge_scrapes(table, _validated(lines, WorkFolder(spark, "load", parent=root).path))
 
 
 def finds_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -87,9 +88,9 @@ def merge_scrapes(table: KeyedTable, scrapes: DataFrame) -> DataFrame:
     return table.read_versioned().withColumn("outcome", outcome).drop("version")
 
 
-def _newest_scrapes(scrapes: DataFrame) -> DataFrame:
-    newest = greatest_per_key(scrapes.dropna(subset=["post_id", "text"]), FIND_KEY, by=_NEWEST_SCRAPE)
-    return newest.withColumn("outcome", F.lit("inserted"))
+def _newest_scrapes(posts: DataFrame) -> DataFrame:
+    scrapes = posts.dropna(subset=["post_id", "text"]).withColumn("author_id", F.col("author.id"))
+    return greatest_per_key(scrapes, FIND_KEY, by=_NEWEST_SCRAPE).withColumn("outcome", F.lit("inserted"))
 
 
 def _validated(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -98,4 +99,4 @@ def _validated(lines: DataFrame, output_dir: str) -> DataFrame:
     timed = parsed.withColumn("scraped_at", from_epoch_seconds("scrape_timestamp"))
     judged = timed.withColumn("status", F.expr("if(fits AND scraped_at IS NOT NULL, 'ok', 'quarantined')"))
     kept = judged.selectExpr(*FIND_KEY, *_NEWEST_SCRAPE, "status", "if(status = 'ok', NULL, line) AS bad_line")
-    return store(kept, "incoming", output_dir, split_by=["status"]).where("status = 'ok'")
+    return store(kept, "lines", output_dir, split_by=["status"]).where("status = 'ok'")

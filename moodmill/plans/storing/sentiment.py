@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.sentiment import INFERENCE_ERROR, known_label
 from moodmill.operators.call_log import last_overall_answers
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.operators.scoring import Scorer, score_changed_texts
 from moodmill.operators.selection import latest_texts
 from moodmill.sinks.tables import KeyedTable
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.tables import post_table, read_table
 from moodmill.storage import new_folder
 
@@ -38,7 +38,7 @@ def incremental_sentiment_upsert(
     The first load is applied once more at the end, as after a redelivery. That changes nothing.
     """
     table = current_sentiment_table(spark, output_dir or new_folder(spark, "current_sentiment"))
-    scorer = scorer or LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    scorer = scorer or lexicon_scorer(spark, data_dir)
     loads = _cut_by_scrape_time(read_table(spark, data_dir, post_table(platform)), boundaries)
     for load in (*loads, loads[0]):
         upsert_scrapes(table, load, scorer)
@@ -79,7 +79,7 @@ def rescore_failed_merge(
     labels = answers.withColumn("sentiment", known_label("sentiment"))
     first_results = labels.withColumn("origin", F.expr("if(sentiment IS NULL, 'none', 'model')"))
     table.commit(first_results.fillna({"sentiment": INFERENCE_ERROR}))
-    lexicon = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    lexicon = lexicon_scorer(spark, data_dir)
     repair_failures(table, read_table(spark, data_dir, post_table(platform)), lexicon, origin="lexicon")
     return table.read()
 

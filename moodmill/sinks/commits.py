@@ -23,6 +23,7 @@ class Commits:
         self._spark = spark
         self._folder = folder
         self._files = Files(spark, folder)
+        self._own_edition: WorkFolder | None = None
 
     def live(self) -> list[str]:
         """The folders that make up the output now, oldest first."""
@@ -55,6 +56,19 @@ class Commits:
             target.remove()
             raise
 
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A new folder for an edition that takes the place of all commits so far.
+
+        Afterwards the previous edition is removed if this object wrote it. What other runs wrote is
+        not this run's to remove: it stays in place, unread, and is listed by `superseded`.
+        """
+        with self.writing(full=True) as edition:
+            yield edition.path
+        if self._own_edition:
+            self._own_edition.remove()
+        self._own_edition = edition
+
     def _complete(self) -> list[str]:
         markers = self._files.glob(self._folder, f"{'[0-9]' * _DIGITS}-*-*/{COMPLETE_MARKER}")
         return [marker.rpartition("/")[0] for marker in markers]

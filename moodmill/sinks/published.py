@@ -2,8 +2,8 @@
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +14,6 @@ from moodmill.functions.sentiment import INFERENCE_ERROR, count_label
 from moodmill.schemas import RECORD
 from moodmill.sinks.commits import Commits
 from moodmill.sinks.jsonl import JsonLinesSink, read_json_lines
-from moodmill.storage import WorkFolder
 
 RESULT_SINK = JsonLinesSink(prefix="inference", suffix=".json")
 # `score` is a number or "" in the files, so it is read as text first.
@@ -41,8 +40,7 @@ class Publication:
     """The scored records in one result folder, as JSON Lines. `extra_fields` follow the eight keys.
 
     Each write goes into a numbered sub-folder and counts only once it is complete, so readers get
-    either the earlier records or the new ones. When a write replaces one that this object made, that
-    one is removed. What other runs wrote stays in place, unread, and is listed by `commits.superseded`.
+    either the earlier records or the new ones, never a mixture.
     """
 
     def __init__(
@@ -55,13 +53,12 @@ class Publication:
         self._spark = spark
         self._sink = sink
         self._schema = StructType([*_AS_WRITTEN, *extra_fields])
-        self._own_edition: WorkFolder | None = None
         self.commits = Commits(spark, folder)
 
     def replace(self, scored: DataFrame) -> Tally:
         """Publish `scored` in place of all earlier records."""
         counts = Observation()
-        with self._new_edition() as folder:
+        with self.commits.replacing() as folder:
             self._sink.write(self._as_published(scored, counts), folder)
         return _report(counts)
 
@@ -70,7 +67,7 @@ class Publication:
         """Like `replace` for several publications of one form, in one pass. Column `by` names each record's."""
         first, counts = next(iter(publications.values())), Observation()
         with ExitStack() as editions:
-            folders = {name: editions.enter_context(each._new_edition()) for name, each in publications.items()}
+            folders = {name: editions.enter_context(each.commits.replacing()) for name, each in publications.items()}
             first._sink.write_routed(first._as_published(scored, counts, by), by, folders)
         return _report(counts)
 
@@ -86,14 +83,6 @@ class Publication:
         as_written = read_json_lines(self._spark, self.commits.live(), self._schema)
         return as_written.withColumn("score", F.expr("cast(nullif(score, '') AS double)"))
 
-    @contextmanager
-    def _new_edition(self) -> Iterator[str]:
-        with self.commits.writing(full=True) as edition:
-            yield edition.path
-        if self._own_edition:
-            self._own_edition.remove()
-        self._own_edition = edition
-
     def _as_published(self, scored: DataFrame, counts: Observation, *route: str) -> DataFrame:
         number_or_blank = F.expr("coalesce(cast(score AS variant), cast('' AS variant))")
         published = scored.select(*route, *self._schema.names).withColumn("score", number_or_blank)

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from moodmill.operators.joins import is_small
+from moodmill.operators.joins import is_small, join_nulls_equal
 from moodmill.operators.ranking import greatest_per_key
 from moodmill.sinks.commits import Commits
 from moodmill.storage import checkpoint, glob_literal
 
 MAX_LIVE_COMMITS = 32
 # Below this size, shuffling the stored rows is cheaper than finding out whether that can be avoided.
-PREFILTER_FROM_BYTES = 1 << 30
+PREFILTER_FROM_BYTES = 16 << 20
 
 
 class AppendTable:
@@ -72,11 +72,13 @@ class KeyedTable(AppendTable):
         return stored
 
     def read_versioned(self) -> DataFrame:
+        """The first commit, mostly the bulk of the table, is not shuffled while the later ones are small."""
         live = self.commits.live()
         if len(live) <= 1:
             return self._scan(live)
-        newest = greatest_per_key(self._scan(live), self._key, by=["version", *self._values])
-        return newest.select(*self._schema.names, "version")
+        base, changes = self._scan(live[:1]), self._scan(live[1:])
+        newest = changes if len(live) == 2 else greatest_per_key(changes, self._key, by=["version", *self._values])
+        return join_nulls_equal(base, changes.select(*self._key), self._key, "left_anti").unionByName(newest)
 
     def meet(self, incoming: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key of `incoming`: `aggregates` over its rows, and the table's values as `stored`.

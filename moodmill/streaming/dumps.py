@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.operators.scoring import Scorer, score_changed_texts
 from moodmill.schemas import DUMPED_POST
 from moodmill.sinks.tables import AppendTable, KeyedTable
 from moodmill.sources.dumps import parse_lines
-from moodmill.sources.tables import read_spread, read_table
+from moodmill.sources.lexicon import lexicon_scorer
+from moodmill.sources.tables import read_spread
 from moodmill.storage import new_folder
 from moodmill.streaming.job import StreamJob
 from moodmill.streaming.replay import replay_dumps
@@ -56,6 +56,6 @@ def stream_bucket_sentiment(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Play `bucket_lines`, as the files that they stand for, through `newest_text_stream`."""
-    scorer = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    scorer = lexicon_scorer(spark, data_dir)
     job = newest_text_stream(spark, output_dir or new_folder(spark, "stream"), scorer)
     return replay_dumps(job, read_spread(spark, data_dir, "bucket_lines", "object_path"), bucket_name, prefix)

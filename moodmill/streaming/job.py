@@ -39,16 +39,20 @@ class StreamJob:
     on_stream: Callable[[DataFrame], DataFrame] = lambda source: source
     on_batch: Callable[[DataFrame, int], DataFrame] | None = None
 
-    def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Carry on from the saved progress. `trigger` is as for `DataStreamWriter.trigger`."""
-        with session_settings(source.sparkSession, STATE_SETTINGS):
+    def start(self, source: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Carry on from the saved progress. `trigger` is as for `DataStreamWriter.trigger`.
+
+        The first start fixes the number of `partitions` of the state; by default it is the session's.
+        """
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with session_settings(source.sparkSession, STATE_SETTINGS | sizing):
             writer = self.on_stream(source).writeStream.foreachBatch(self._save)
             writer.outputMode("update" if isinstance(self.output, KeyedTable) else "append")
             return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.progress_dir)
 
-    def catch_up(self, source: DataFrame) -> None:
+    def catch_up(self, source: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived, and stop."""
-        self.start(source, availableNow=True).awaitTermination()
+        self.start(source, partitions, availableNow=True).awaitTermination()
 
     def _save(self, batch: DataFrame, batch_id: int) -> None:
         expected = self.output.commits.next_version()

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.dates import post_day, post_hour
 from moodmill.functions.sentiment import LABELS, count_label
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.operators.periods import PERIOD_COLUMNS, join_usable_periods
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.selection import RECORD_FIELDS, scorable
 from moodmill.sinks.published import Publication
 from moodmill.sinks.tables import KeyedTable
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.tables import post_table, read_spread, read_table
 from moodmill.storage import new_folder
 from moodmill.streaming.job import StreamJob
@@ -66,7 +66,8 @@ def stream_sentiment_job(
     spark: SparkSession, data_dir: str, *, platform: str = "twitter", output_dir: str | None = None
 ) -> DataFrame:
     """Play a platform's scrapes through `scoring_stream` and return the published records."""
-    job = scoring_stream(spark, output_dir or new_folder(spark, "stream"), platform, _lexicon(spark, data_dir))
+    folder = output_dir or new_folder(spark, "stream")
+    job = scoring_stream(spark, folder, platform, lexicon_scorer(spark, data_dir))
     return replay_table(job, read_spread(spark, data_dir, post_table(platform)))
 
 
@@ -74,7 +75,8 @@ def stream_hourly_sentiment(
     spark: SparkSession, data_dir: str, *, platform: str = "twitter", output_dir: str | None = None
 ) -> DataFrame:
     """Play a platform's scrapes through `hourly_counts_stream` and return the counts."""
-    job = hourly_counts_stream(spark, output_dir or new_folder(spark, "stream"), platform, _lexicon(spark, data_dir))
+    folder = output_dir or new_folder(spark, "stream")
+    job = hourly_counts_stream(spark, folder, platform, lexicon_scorer(spark, data_dir))
     return replay_table(job, read_spread(spark, data_dir, post_table(platform)))
 
 
@@ -83,14 +85,10 @@ def stream_period_totals(
 ) -> DataFrame:
     """Play a platform's scrapes through `period_totals_stream` and return the totals."""
     folder, periods = output_dir or new_folder(spark, "stream"), read_table(spark, data_dir, "reporting_periods")
-    job = period_totals_stream(spark, folder, platform, _lexicon(spark, data_dir), periods)
+    job = period_totals_stream(spark, folder, platform, lexicon_scorer(spark, data_dir), periods)
     return replay_table(job, read_spread(spark, data_dir, post_table(platform)))
 
 
-def _lexicon(spark: SparkSession, data_dir: str) -> Scorer:
-    return LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
-
-
 def _new_dated_posts(scrapes: DataFrame, platform: str) -> DataFrame:
     dated = scrapes.where(F.isnotnull("entity") & F.isnotnull(post_day()))
     return unseen(scorable(dated, platform).select("post_id", "entity", "text", "post_timestamp"))

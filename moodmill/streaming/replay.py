@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.session import partitions_for, session_settings
+from moodmill.session import partitions_for
 from moodmill.sources.dumps import BucketPrefix, stage_dumps
 from moodmill.storage import Files, WorkFolder
 from moodmill.streaming.job import StreamJob
@@ -43,11 +43,8 @@ def replay_dumps(
 
 
 def _play(job: StreamJob, source: DataFrame, arrivals: Sequence[Mapping[str, str]], scratch: str) -> None:
-    """A stream keeps its first number of partitions for good, so that is fitted to the size of the input."""
-    spark = source.sparkSession
-    files = Files(spark, scratch)
-    partitions = partitions_for(spark, files.size(scratch), _BYTES_PER_PARTITION)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for moves in arrivals:
-            files.move(moves)
-            job.catch_up(source)
+    files = Files(source.sparkSession, scratch)
+    partitions = partitions_for(source.sparkSession, files.size(scratch), _BYTES_PER_PARTITION)
+    for moves in arrivals:
+        files.move(moves)
+        job.catch_up(source, partitions)

@@ -21,7 +21,7 @@ GAPS = [" ", " ", " ", ". ", "! ", "?", "\n", "\r\n", "\t", "\u00a0", "\u2028",
 _MIDNIGHT = int(START.timestamp())
 POST_TIMES = [
     *(_MIDNIGHT + day * 86_400 + second for day in range(-8, 12) for second in (-1, 0)),
-    None, 0, -1, 2**62, -(2**63), 253_402_300_799, 253_402_300_800, -62_135_596_801,
+    None, 0, -1, 2**62, -(2**63), 253_402_300_799, 253_402_300_800, -62_135_596_800, -62_135_596_801,
 ]
 SCRAPE_TIMES = [
     datetime(2023, 12, 31, 23, 59, 59, 999_999, UTC),

@@ -7,14 +7,16 @@ from statistics import correlation
 
 import pytest
 
+from moodmill.learning.linear import ClassifierScorer
 from moodmill.learning.sentiment import (
     TRAINING_CUTOFF,
     distill_model_scores,
     learn_entity_sentiment,
     learn_overall_sentiment,
 )
+from moodmill.learning.terms import entity_terms
 from moodmill.learning.topics import complaint_topics
-from tests.support import START, bag, exact, post
+from tests.support import START, bag, exact, frame, post
 
 FEELINGS = {"positif": "senang", "negatif": "kesal", "netral": "biasa"}
 
@@ -65,13 +67,18 @@ def test_negation_is_learnt_and_later_labels_have_no_influence(spark, tables):
     assert bag(learnt) == bag(learn_overall_sentiment(spark, tables(twitter_posts=posts, post_labels=early)))
 
 
-def test_a_post_that_compares_two_brands_is_judged_for_each(spark, tables):
+def test_a_post_that_compares_two_brands_is_judged_for_each_and_the_saved_model_can_score(spark, tables, out):
     cases = [(label, other) for label in FEELINGS for other in FEELINGS] * 12
     posts = [post(f"p{n}", f"Abc {FEELINGS[label]}. Lain {FEELINGS[other]}") for n, (label, other) in enumerate(cases)]
     posts += [post("new", "#BankSatu senang! Dua (mikro kesal", entity) for entity in ("Bank Satu", "Dua (Mikro")]
     labels = [judgement(number, f"p{number}", label) for number, (label, _) in enumerate(cases)]
-    learnt = learn_entity_sentiment(spark, tables(twitter_posts=posts, post_labels=labels)).where("NOT in_training")
-    assert bag(learnt.select("entity", "sentiment")) == bag([("Bank Satu", "positif"), ("Dua (Mikro", "negatif")])
+    learnt = learn_entity_sentiment(spark, tables(twitter_posts=posts, post_labels=labels), output_dir=out)
+    unseen = learnt.where("NOT in_training").select("entity", "sentiment")
+    assert bag(unseen) == bag([("Bank Satu", "positif"), ("Dua (Mikro", "negatif")])
+
+    rows = frame(spark, "text string, entity string", [("Xyz kesal", "Xyz"), (None, None)])
+    upset, blank = ClassifierScorer(out, entity_terms()).score(rows).collect()
+    assert upset.sentiment == "negatif" and upset.score < -0.5 < blank.score
 
 
 def test_planted_topics_are_found_despite_filler_and_a_viral_text(spark, tables):

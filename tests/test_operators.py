@@ -14,6 +14,7 @@ from moodmill.operators.page_rank import page_rank
 from moodmill.operators.ranking import top_per_group
 from moodmill.plans.networks.vocabulary import lexicon_expansion
 from moodmill.plans.selection.periods import posts_outside_periods
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.tables import read_table
 from tests.support import at, bag, frame, plan_of
 
@@ -69,7 +70,7 @@ def test_a_large_lexicon_is_joined_and_scores_alike(spark, odd_dir, monkeypatch,
 
 
 def test_the_end_of_a_very_long_text_counts(spark, odd_dir):
-    scorer = lexicon.LexiconScorer(read_table(spark, odd_dir, "sentiment_lexicon"))
+    scorer = lexicon_scorer(spark, odd_dir)
     texts = frame(spark, "text string", [("kata " * 200_000 + "buruk",), ("bagus " * 3 + "buruk " * 2,)])
     assert [row[1:] for row in scorer.score(texts).collect()] == [("negatif", -1.0), ("netral", 0.2)]
 

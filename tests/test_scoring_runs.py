@@ -11,11 +11,10 @@ from moodmill import cli
 from moodmill.inference.model import TOWARD_ENTITY
 from moodmill.inference.scorer import ModelFailure, ModelScorer
 from moodmill.operators import lexicon
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.plain_sql import plain_sql
 from moodmill.plans.scoring import runs
 from moodmill.plans.selection.records import select_posts
-from moodmill.sources.tables import read_table
+from moodmill.sources.lexicon import lexicon_scorer
 from tests.models import ScriptedModel
 from tests.support import bag, data_files, in_duckdb, post
 
@@ -58,7 +57,7 @@ def test_a_rerun_leaves_no_stale_file_and_touches_no_other_platform(spark, odd_d
     def files():
         return {(path, path.stat().st_mtime_ns) for path in data_files(out)}
 
-    scored = LexiconScorer(read_table(spark, odd_dir, "sentiment_lexicon")).score(select_posts(spark, odd_dir))
+    scored = lexicon_scorer(spark, odd_dir).score(select_posts(spark, odd_dir))
     results = runs.PlatformResults(spark, out)
     results.replace(scored)
     before = files()

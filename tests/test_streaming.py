@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from moodmill.inference.scorer import ModelScorer
-from moodmill.operators.lexicon import LexiconScorer
-from moodmill.sources.tables import read_table, read_table_stream
+from moodmill.sources.lexicon import lexicon_scorer
+from moodmill.sources.tables import read_table_stream
 from moodmill.streaming.calls import call_pairs_stream, current_pairs
 from moodmill.streaming.dumps import quarantine_table, stream_bucket_sentiment
 from moodmill.streaming.job import StreamJob
@@ -39,7 +39,7 @@ def test_a_record_is_scored_once_however_late_its_repeat_comes(spark, deliver, t
 
 
 def test_a_crash_between_output_and_progress_counts_nothing_twice(spark, deliver, odd_dir, out, monkeypatch):
-    job = hourly_counts_stream(spark, out, "twitter", LexiconScorer(read_table(spark, odd_dir, "sentiment_lexicon")))
+    job = hourly_counts_stream(spark, out, "twitter", lexicon_scorer(spark, odd_dir))
     commit = job.output.commit
 
     def commit_and_crash(*arguments):

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from moodmill.inference.scorer import ModelScorer
-from moodmill.operators.lexicon import LexiconScorer
 from moodmill.plans.storing.dumps import finds_table, merge_scraped_posts, merge_scrapes
 from moodmill.plans.storing.sentiment import (
     current_sentiment_table,
@@ -12,6 +11,7 @@ from moodmill.plans.storing.sentiment import (
     rescore_failed_merge,
     upsert_scrapes,
 )
+from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.tables import read_table
 from tests.models import ScriptedModel
 from tests.support import START, at, bag, dump_lines, frame, post
@@ -42,7 +42,7 @@ def test_only_new_or_edited_texts_are_scored(spark, tmp_path, out):
 
 def test_a_second_repair_changes_nothing(spark, odd_dir, out):
     repaired = bag(rescore_failed_merge(spark, odd_dir, output_dir=out))
-    table, scorer = labels_table(spark, out), LexiconScorer(read_table(spark, odd_dir, "sentiment_lexicon"))
+    table, scorer = labels_table(spark, out), lexicon_scorer(spark, odd_dir)
     assert {origin for _, _, origin in repaired} == {"model", "lexicon", "none"}
     assert repair_failures(table, read_table(spark, odd_dir, "facebook_posts"), scorer, "lexicon").isEmpty()
     assert bag(table.read()) == repaired
@@ -60,6 +60,6 @@ def test_a_merge_quarantines_unfit_lines_and_can_be_repeated(spark, tables, out)
     assert bag(merged.select("post_id", "text", "outcome")) == bag(
         [("later", "new", "updated"), ("same time", "a", "kept"), ("unknown", "new", "inserted")]
     )
-    assert spark.read.parquet(f"{out}/incoming/status=quarantined").where("bad_line IS NOT NULL").count() == 2
-    again = merge_scrapes(finds_table(spark, f"{out}/finds"), spark.read.parquet(f"{out}/incoming/status=ok"))
+    assert spark.read.parquet(f"{out}/load-*/lines/status=quarantined").where("bad_line IS NOT NULL").count() == 2
+    again = merge_scrapes(finds_table(spark, f"{out}/finds"), spark.read.parquet(f"{out}/load-*/lines/status=ok"))
     assert bag(again) == bag(merged.withColumn("outcome", F.lit("kept")))
