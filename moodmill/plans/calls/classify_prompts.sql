@@ -1,12 +1,14 @@
+-- The wording of the two classify prompts.
 SELECT text, entity,
-    narrow || opening || closing || narrow || band || narrow || text || narrow AS overall_prompt,
-    wide || opening || 'terhadap entitas "' || coalesce(entity, 'None') || '" ' || closing
-        || wide || band || wide || text || wide AS entity_prompt
+    narrow ||
+    'Klasifikasikan sentiment text berikut menjadi positif, negatif, atau netral dan berikan probabilitas score nya.'
+    || narrow || 'Jika netral maka berikan probabilitas score -0.2 hingga 0.2'
+    || narrow || text || narrow AS overall_prompt,
+    wide || 'Klasifikasikan sentiment text berikut terhadap entitas "' || coalesce(entity, 'None')
+    || '" menjadi positif, negatif, atau netral dan berikan probabilitas score nya.'
+    || wide || 'Jika netral maka berikan probabilitas score -0.2 hingga 0.2'
+    || wide || text || wide AS entity_prompt
 FROM (
-    SELECT DISTINCT text, entity, chr(10) || repeat(' ', 6) AS narrow, chr(10) || repeat(' ', 8) AS wide,
-        -- The wording of the prompts.
-        'Klasifikasikan sentiment text berikut ' AS opening,
-        'menjadi positif, negatif, atau netral dan berikan probabilitas score nya.' AS closing,
-        'Jika netral maka berikan probabilitas score -0.2 hingga 0.2' AS band
+    SELECT DISTINCT text, entity, chr(10) || repeat(' ', 6) AS narrow, chr(10) || repeat(' ', 8) AS wide
     FROM twitter_posts WHERE text IS NOT NULL
 )

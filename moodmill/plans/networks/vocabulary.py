@@ -1,6 +1,6 @@
 """Growing the lexicon from the company that its words keep."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import words
@@ -19,24 +19,28 @@ def spread_polarity(texts: DataFrame, lexicon: DataFrame, iterations: int, min_t
     """Label propagation between distinct `texts` and their words, with the words of `lexicon` held fixed.
 
     In each iteration a text takes the mean value of its words, and then each other word the mean value
-    of its texts. The pairs of text and word are kept as numbers and grouped by text once, so with a
-    vocabulary small enough to broadcast an iteration shuffles only one partial sum per word and task.
+    of its texts. Texts are reduced to numbers and partitioned once, so with a vocabulary small enough
+    to broadcast an iteration shuffles only one partial sum per word and task.
     """
-    bags = checkpoint(texts.select(F.monotonically_increasing_id().alias("text_id"), F.array_distinct(words("text"))))
-    bags = bags.toDF("text_id", "words")
-    usage = bags.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
-    kept = usage.join(lexicon, "word", "left").where(F.col("polarity").isNotNull() | (F.col("texts") >= min_texts))
+    numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
+    bags = checkpoint(numbered.select("text_id", F.array_distinct(words("text")).alias("words")))
+    occurrences = bags.select("text_id", F.explode("words").alias("word"))
+    usage = occurrences.groupBy("word").agg(F.count("*").alias("texts")).join(lexicon, "word", "left")
+    kept = usage.where(F.col("polarity").isNotNull() | (F.col("texts") >= min_texts))
     vocabulary, size = checkpoint_measuring(kept.withColumn("word_id", F.monotonically_increasing_id()), F.count("*"))
 
-    by_text = bags.repartition("text_id").sortWithinPartitions("text_id")
-    occurrences = by_text.select("text_id", F.explode("words").alias("word"))
-    numbered = lookup_counted(occurrences, vocabulary, ["word"], size)
-    values = vocabulary.selectExpr("word_id", "double(coalesce(polarity, 0)) AS value", "polarity IS NULL AS is_free")
-    fixed = values.where("NOT is_free")
-    with cached(numbered.select("text_id", "word_id")) as pairs:
+    profiles = lookup_counted(occurrences, vocabulary, ["word"], size).groupBy("text_id").agg(
+        F.expr("count(*) AS words"),
+        F.expr("coalesce(sum(polarity), 0) AS fixed_total"),
+        F.expr("collect_list(if(polarity IS NULL, word_id, NULL)) AS free_words"),
+    )
+    free_word = F.explode("free_words").alias("word_id")
+    values = vocabulary.where("polarity IS NULL").selectExpr("word_id", "0D AS value")
+    with cached(profiles.sortWithinPartitions("text_id")) as placed:
         for _ in range(iterations):
-            valued = lookup_counted(pairs, values, ["word_id"], size)
-            of_texts = valued.withColumn("value", F.avg("value").over(Window.partitionBy("text_id")))
-            of_words = of_texts.where("is_free").groupBy("word_id").agg(F.avg("value").alias("value"))
-            values = checkpoint(of_words.withColumn("is_free", F.lit(True)).unionByName(fixed))
-    return vocabulary.join(values.where("is_free"), "word_id").selectExpr("word", "texts", "value AS polarity")
+            valued = lookup_counted(placed.select("text_id", free_word), values, ["word_id"], size)
+            free_totals = valued.groupBy("text_id").agg(F.sum("value").alias("free_total"))
+            totals = placed.join(free_totals.hint("merge"), "text_id")
+            of_texts = totals.select(free_word, F.expr("(fixed_total + free_total) / words AS value"))
+            values = checkpoint(of_texts.groupBy("word_id").agg(F.avg("value").alias("value")))
+    return vocabulary.join(values, "word_id").selectExpr("word", "texts", "value AS polarity")

@@ -6,6 +6,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField
 
+from moodmill.functions.calls import THROTTLE_DELAY_SECS
 from moodmill.functions.patterns import passage_about_entity
 from moodmill.inference.hosted import HostedModel
 from moodmill.inference.model import OVERALL, TOWARD_ENTITY, ModelOptions, Question
@@ -62,11 +63,21 @@ class PlatformResults:
 
 
 def run_platform(
-    spark: SparkSession, data_dir: str, platform: str, *, output_dir: str | None = None, scorer: Scorer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    platform: str,
+    *,
+    throttle_delay: int = THROTTLE_DELAY_SECS,
+    output_dir: str | None = None,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Score the overall sentiment of one platform's records, publish them and return them as read back."""
-    scored = (scorer or offline_scorer(spark, data_dir)).score(read_records(spark, data_dir, platform))
-    return publish(scored, result_folder(platform), output_dir)
+    """Score the overall sentiment of one platform's records, publish them and return them as read back.
+
+    Without a `scorer`, the offline model is called as a hosted one would be: classify, then extract,
+    with retries, and holding back for `throttle_delay` seconds at a time while it is overloaded.
+    """
+    scorer = scorer or offline_scorer(spark, data_dir, policy=CallPolicy(throttle_delay=throttle_delay))
+    return publish(scorer.score(read_records(spark, data_dir, platform)), result_folder(platform), output_dir)
 
 
 def publish(scored: DataFrame, folder: str, output_dir: str | None, *extra_fields: StructField) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -79,6 +80,9 @@ BUCKET_LINE = _struct(
 RECORD_COLUMNS = ("post_id", "text", "entity", "keyword", "search_term", "author_id")
 RECORD = _struct(**dict.fromkeys(RECORD_COLUMNS, StringType()))
 
+# Stored types that Spark reads as the declared ones without loss. A time without a zone is taken as UTC.
+_READABLE_AS = {(IntegerType(), LongType()), (TimestampNTZType(), TimestampType())}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -100,6 +104,6 @@ def _differences(found: StructType, declared: StructType, parent: str) -> list[s
             problems.append(f"{name} is missing")
         elif isinstance(expected, StructType) and isinstance(actual, StructType):
             problems += _differences(actual, expected, parent=f"{name}.")
-        elif actual != expected:
+        elif actual != expected and (actual, expected) not in _READABLE_AS:
             problems.append(f"{name} is {actual.simpleString()}, not {expected.simpleString()}")
     return problems

@@ -12,10 +12,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """The session's time zone is not UTC, so that any dependence on it shows."""
+    """A task gets a second try, as on a cluster. The time zone is not UTC, so that any dependence on it shows."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Jakarta",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

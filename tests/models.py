@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from moodmill.inference.model import Model, ModelOptions, Reply, Request
 from moodmill.inference.offline import OfflineModel
@@ -56,6 +56,16 @@ class ScriptedModel(OfflineModel):
         draft.rename(draft.with_suffix(".json"))
 
 
+class DyingModel(ScriptedModel):
+    """Loses the first task of a job after that has made all its calls."""
+
+    @contextmanager
+    def session(self) -> Iterator[Model]:
+        yield self
+        if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (0, 0):
+            raise ConnectionResetError("executor lost")
+
+
 class EchoModel(Model):
     """Gives each text back as the reply to both calls, and raises on the text `raise`."""
 

@@ -12,7 +12,7 @@ from moodmill.inference.hosted import HostedModel
 from moodmill.inference.model import OVERALL, TOWARD_ENTITY, ModelOptions, Reply, Request
 from moodmill.inference.scorer import CallPolicy, ModelFailure, ModelScorer, RunStopped
 from moodmill.operators.batching import BatchLimits
-from tests.models import EchoModel, ScriptedModel
+from tests.models import DyingModel, EchoModel, ScriptedModel
 from tests.support import frame
 
 NO_WAITING = {"throttle_delay": 0, "first_backoff": 0}
@@ -91,6 +91,13 @@ def test_a_task_sets_the_model_up_once_and_hands_it_batches(spark, tmp_path):
     assert sorted(map(len, model.batches("classify"))) == sorted(map(len, model.batches("extract"))) == [30, 1000, 1000]
 
 
+def test_a_lost_task_repeats_only_its_own_calls_and_doubles_no_row(spark, tmp_path):
+    model, rows = DyingModel(tmp_path), spark.range(0, 24_000, 1, 1).selectExpr("'bagus ' || id AS text")
+    scored = ModelScorer(model, policy=CallPolicy(batch=BatchLimits(), max_callers=4)).score(rows)
+    assert scored.count() == scored.where("sentiment = 'positif'").distinct().count() == 24_000
+    assert model.asked().total() == pytest.approx(24_000 * 5 / 4, abs=10)
+
+
 def test_a_later_run_asks_only_what_has_no_saved_answer(spark, tmp_path, out):
     rows, model = texts(spark, *"abcdefgh"), ScriptedModel(tmp_path)
     with pytest.raises(RunStopped):

@@ -11,7 +11,7 @@ from moodmill.schemas import DUMPED_POST, POST, SchemaMismatch
 from moodmill.sources.dumps import BucketPrefix, parse_lines, stage_dumps
 from moodmill.sources.query import read_query
 from moodmill.sources.tables import read_table
-from tests.support import bag, data_files, dump_lines, frame, post
+from tests.support import START, bag, data_files, dump_lines, frame, post
 
 
 def test_a_table_that_does_not_fit_is_refused_with_every_difference(spark, tmp_path):
@@ -26,6 +26,16 @@ def test_undeclared_columns_are_left_out(spark, tables):
     assert read_table(spark, str(path.parent), "twitter_posts").schema == POST
 
 
+def test_narrower_integers_and_times_without_a_zone_are_read_as_declared(spark, tables):
+    path = Path(tables(twitter_posts=[post("p1", "a", post_timestamp=7)])) / "twitter_posts.parquet"
+    table = pq.read_table(path)
+    for name, stored_as in (("post_timestamp", pa.int32()), ("scraped_at", pa.timestamp("us"))):
+        table = table.drop(name).append_column(name, table[name].cast(stored_as))
+    pq.write_table(table, path)
+    read = read_table(spark, str(path.parent), "twitter_posts")
+    assert read.schema == POST and bag(read.select("post_timestamp", "scraped_at")) == bag([(7, START)])
+
+
 def test_a_query_names_tables_in_braces_and_binds_parameters(spark, tables):
     data_dir = tables(twitter_posts=[post("p1", "a"), post("p2", "it's")])
     found = read_query(spark, data_dir, "SELECT post_id FROM {twitter_posts} WHERE text = :text", text="it's")
