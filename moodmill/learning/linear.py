@@ -31,12 +31,14 @@ class Target(NamedTuple):
 
     Attributes:
         estimator: the class of Spark estimator that fits it.
+        norm: term counts are scaled to length 1 in this norm; 1 makes a prediction a mean over terms.
         signals: SQL expressions of `label`. A term is worth using if it shifts their means.
         anchors: labels that each get one example without terms, so that any training set can be fitted.
         metric: the name of a measure of quality, and its SQL aggregate over `label` and `prediction`.
     """
 
     estimator: type[Estimator]
+    norm: float
     signals: Sequence[str]
     anchors: Sequence[int]
     metric: tuple[str, str]
@@ -45,12 +47,14 @@ class Target(NamedTuple):
 # A label is the position of a sentiment in LABELS.
 SENTIMENT = Target(
     LogisticRegression,
+    norm=2.0,
     signals=[f"double(label = {label})" for label in range(len(LABELS))],
     anchors=range(len(LABELS)),
     metric=("accuracy", "avg(double(prediction = label))"),
 )
 SCORE = Target(
     LinearRegression,
+    norm=1.0,
     signals=["label"],
     anchors=(-1, 1),
     metric=("correlation", "try_divide(covar_pop(prediction, label), stddev_pop(prediction) * stddev_pop(label))"),
@@ -88,7 +92,7 @@ def learn(
 
 
 def fit(examples: DataFrame, target: Target) -> PipelineModel:
-    """A model of the `label` of `examples` from the share that each telling term has among their `terms`."""
+    """A model of the `label` of `examples` from the telling ones among their `terms`."""
     anchors = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit([""]).alias("terms"), F.explode(F.lit([float(label) for label in target.anchors])).alias("label")
     )
@@ -97,9 +101,9 @@ def fit(examples: DataFrame, target: Target) -> PipelineModel:
     counted = alike.agg(F.count("*").alias("weight")).sortWithinPartitions("terms", "label")
     weighted, total = checkpoint_measuring(counted, F.sum("weight"))
     counter = CountVectorizerModel.from_vocabulary(telling_terms(weighted, target), "terms", "counts")
-    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
+    scaler = Normalizer(p=target.norm, inputCol="counts", outputCol="features")
     estimator = target.estimator(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
-    return Pipeline(stages=[counter, shares, estimator]).fit(weighted)
+    return Pipeline(stages=[counter, scaler, estimator]).fit(weighted)
 
 
 def telling_terms(examples: DataFrame, target: Target) -> list[str]:

@@ -26,9 +26,16 @@ def bucket_prefix_ingest(
     *,
     bucket_name: str = "landing",
     prefix: str = "posts/",
+    scheme: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Lay `bucket_lines` out as the files that they stand for, and load one bucket prefix of them."""
+    """Load the scraper dumps under one bucket prefix, setting malformed lines aside.
+
+    `scheme`, such as s3a, names the object store. Without one, `bucket_lines` is first laid out as the
+    files that it stands for.
+    """
+    if scheme:
+        return ingest_dumps(BucketPrefix(f"{scheme}://{bucket_name}", prefix).read(spark), output_dir)
     with WorkFolder(spark, "buckets") as scratch:
         bucket_lines = read_spread(spark, data_dir, "bucket_lines", "object_path")
         Files(spark, scratch).move(stage_dumps(bucket_lines, f"{scratch}/staged", f"{scratch}/store"))

@@ -23,7 +23,7 @@ class Commits:
         self._spark = spark
         self._folder = folder
         self._files = Files(spark, folder)
-        self._own_edition: WorkFolder | None = None
+        self._written: dict[str, WorkFolder] = {}
 
     def live(self) -> list[str]:
         """The folders that make up the output now, oldest first."""
@@ -55,19 +55,19 @@ class Commits:
         except Exception:
             target.remove()
             raise
+        self._written[self._files.absolute(target.path)] = target
 
     @contextmanager
     def replacing(self) -> Iterator[str]:
-        """A new folder for an edition that takes the place of all commits so far.
-
-        Afterwards the previous edition is removed if this object wrote it. What other runs wrote is
-        not this run's to remove: it stays in place, unread, and is listed by `superseded`.
-        """
+        """A new folder for an edition that takes the place of all commits so far."""
         with self.writing(full=True) as edition:
             yield edition.path
-        if self._own_edition:
-            self._own_edition.remove()
-        self._own_edition = edition
+        self.remove_own_superseded()
+
+    def remove_own_superseded(self) -> None:
+        """Remove the `superseded` folders that this object wrote. Those of other runs are not its to remove."""
+        for path in self._written.keys() & self.superseded():
+            self._written.pop(path).remove()
 
     def _complete(self) -> list[str]:
         markers = self._files.glob(self._folder, f"{'[0-9]' * _DIGITS}-*-*/{COMPLETE_MARKER}")

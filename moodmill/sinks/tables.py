@@ -39,8 +39,12 @@ class AppendTable:
         return self._scan(self.commits.live())
 
     def compact(self) -> None:
-        """Fold the live commits into one, so that reads open fewer files and merge nothing."""
+        """Fold the live commits into one, so that reads open fewer files and merge nothing.
+
+        The folded commits stay until the next compaction, so that reads which are under way can finish.
+        """
         if len(self.commits.live()) > 1:
+            self.commits.remove_own_superseded()
             self._write(self.read_versioned(), self.commits.next_version() - 1, full=True)
 
     def _write(self, rows: DataFrame, version: int, full: bool) -> str:

@@ -51,6 +51,7 @@ class BucketPrefix:
         return glob_literal(f"{self.bucket}/{self.prefix}") + "*"
 
     def _lines(self, text: DataFrame) -> DataFrame:
+        """The platform is quoted once as part of a URI, and an odd one once more by `stage_dumps`."""
         depth = len(re.findall("[^/]+", Files(text.sparkSession, self.bucket).absolute(self.bucket)))
         in_uri = F.regexp_extract("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth + 1}}}([^/]++)/", 1)
         platform = F.replace(_unquoted(_unquoted(F.nullif(in_uri, F.lit("")))), F.lit(unquote(_EMPTY_SEGMENT)))

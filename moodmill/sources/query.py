@@ -5,8 +5,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.operators.joins import broadcast_if_small
 from moodmill.sources.tables import TABLE_SCHEMAS, read_table
 
+_KEPT_BY_HAND = {"reporting_periods", "sentiment_lexicon"}
+
 
 def read_query(spark: SparkSession, data_dir: str, sql: str, **parameters: Any) -> DataFrame:
     """The result of Spark SQL that names input tables in braces, as in `FROM {twitter_posts}`.
@@ -19,4 +22,5 @@ def read_query(spark: SparkSession, data_dir: str, sql: str, **parameters: Any)
     if unknown:
         raise ValueError(f"unknown tables {unknown}; choose from {sorted(TABLE_SCHEMAS)}")
     tables = {name: read_table(spark, data_dir, name) for name in names}
+    tables.update({name: broadcast_if_small(tables[name]) for name in names & _KEPT_BY_HAND})
     return spark.sql(sql, args=parameters, **tables)

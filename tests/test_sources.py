@@ -83,6 +83,8 @@ def test_a_prefix_chooses_files_by_the_start_of_their_name(spark, tmp_path):
     assert lines("posts/twitter/d1/b") == bag([("twitter", "b\r")])
     assert len(lines("posts")) == len(lines("")) == 3
     assert not lines("nothing/")
+    loaded = bucket_prefix_ingest(spark, "unused", scheme="file", bucket_name=str(tmp_path / "the [bucket]"))
+    assert bag(loaded.select("platform", "bad_line")) == lines("posts/")
 
 
 def test_ingest_copes_with_any_object_name(spark, tables, out):

@@ -49,6 +49,8 @@ def test_a_table_compacts_itself_without_changing(spark, table, monkeypatch):
     assert (len(table.commits.live()), len(table.commits.superseded())) == (1, 3)
     table.commit(frame(spark, PAIRS, [("c", 3)]))
     assert bag(table.read_versioned()) == bag([("a", 2, 2), ("b", None, 1), (None, 1, 1), ("c", 3, 3)])
+    table.compact()
+    assert (len(table.commits.live()), len(table.commits.superseded()), table.read().count()) == (1, 2, 4)
 
 
 @pytest.mark.parametrize("is_large", [False, True])
