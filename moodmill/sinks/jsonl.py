@@ -120,12 +120,12 @@ class JsonLinesSink:
 
 def read_json_lines(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
     """The objects in the shards of `folders`. A line that does not fit `schema` fails the read."""
-    return spark.read.json(list(map(glob_literal, folders)), schema=schema, mode="FAILFAST", lineSep="\n")
+    return spark.read.json(list(map(glob_literal, folders)), schema=schema, mode="FAILFAST")
 
 
 def read_shard_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each `line` in `folder`, with the `file_name` and `file_bytes` of the shard that holds it."""
-    return spark.read.text(glob_literal(folder), lineSep="\n").selectExpr(
+    return spark.read.text(glob_literal(folder)).selectExpr(
         "value AS line", "_metadata.file_name AS file_name", "_metadata.file_size AS file_bytes"
     )
 

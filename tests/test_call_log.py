@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from moodmill.plans.calls.reliability import retry_passes, service_outages
 from moodmill.plans.calls.replies import score_contract_check
 from moodmill.plans.calls.requests import classify_prompts, request_batches
@@ -62,9 +64,11 @@ def test_written_requests_carry_the_temperature(spark, odd_dir, out):
     assert {row.temperature for row in spark.read.json(out).collect()} == {0.2}
 
 
-def test_stored_batches_flatten_to_the_records(spark, sample_dir, out):
-    flat = request_batches(spark, sample_dir, output_dir=out)
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
+def test_stored_batches_flatten_to_the_records(spark, request, data, out):
+    data_dir = request.getfixturevalue(data)
+    flat = request_batches(spark, data_dir, output_dir=out)
     sizes = {row.batch_id: len(row.records) for row in spark.read.parquet(f"{out}/batches").collect()}
-    assert bag(flat.select(*RECORD.names)) == bag(read_records(spark, sample_dir, "twitter"))
+    assert bag(flat.select(*RECORD.names)) == bag(read_records(spark, data_dir, "twitter"))
     assert {row.batch_id: row.batch_size for row in flat.collect()} == sizes
     assert 50 <= min(sizes.values()) <= max(sizes.values()) <= 1000

@@ -7,6 +7,7 @@ from statistics import correlation
 
 import pytest
 
+from moodmill.functions.sentiment import LABELS
 from moodmill.learning.linear import ClassifierScorer
 from moodmill.learning.sentiment import (
     TRAINING_CUTOFF,
@@ -19,6 +20,9 @@ from moodmill.learning.topics import complaint_topics
 from tests.support import START, bag, exact, frame, post
 
 FEELINGS = {"positif": "senang", "negatif": "kesal", "netral": "biasa"}
+EARLY_JUDGEMENTS = f"post_labels WHERE labeled_at < '{TRAINING_CUTOFF}' AND lower(trim({{}}_label, ' ')) IN {LABELS}"
+EARLY_SCORES = f"""answers WHERE requested_at < '{TRAINING_CUTOFF}' AND prompt_kind = 'overall'
+    AND abs(score) <= 1 AND json_type(document, '$.score') != 'VARCHAR'"""
 
 
 def judgement(number: int, post_id: str, label: str, entity: str = "Abc", labeled_at=START) -> dict:
@@ -54,6 +58,30 @@ def test_distilled_scores_follow_the_logged_ones(spark, sample_dir):
     assert all(-1 <= score <= 1 for score in predicted.values())
 
 
+@pytest.mark.parametrize(
+    ("job", "keys", "examples"),
+    [
+        (learn_overall_sentiment, "platform, post_id", EARLY_JUDGEMENTS.format("overall")),
+        (learn_entity_sentiment, "platform, post_id, entity", EARLY_JUDGEMENTS.format("entity")),
+        (distill_model_scores, "platform, post_id", EARLY_SCORES),
+    ],
+    ids=["overall", "entity", "score"],
+)
+def test_every_odd_post_is_predicted_once_from_its_latest_text_alone(spark, odd_dir, job, keys, examples):
+    latest = exact(
+        odd_dir,
+        f"""SELECT {keys}, trained IS NOT NULL, text
+        FROM post_rows LEFT JOIN (SELECT DISTINCT {keys}, true AS trained FROM {examples}) USING ({keys})
+        WHERE list_count([{keys}, text]) = len([{keys}, text])
+        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY scraped_at DESC, text DESC) = 1""",
+    )
+    by_subject = defaultdict(set)
+    for row, (*key, in_training, text) in zip(sorted(job(spark, odd_dir).collect()), sorted(latest), strict=True):
+        assert row[: len(key) + 1] == (*key, in_training) and None not in row
+        by_subject[text, *key[2:]].add(row[len(key) + 1 :])
+    assert all(len(predictions) == 1 for predictions in by_subject.values())
+
+
 def test_negation_is_learnt_and_later_labels_have_no_influence(spark, tables):
     wordings = [*FEELINGS.items(), ("negatif", "tidak senang")] * 25
     posts = [post(f"p{number}", f"Saya {words}") for number, (_, words) in enumerate(wordings)]
