@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.columns import digest
 from moodmill.functions.patterns import names_entity
 from moodmill.operators.selection import MUST_NAME_ENTITY, records
 from moodmill.sources.posts import read_scorable
@@ -34,15 +35,15 @@ def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every scraped row, per platform and entity: without text, unmatched, a repeat or a record.
 
     One scan feeds three aggregations, each coarser than the last: by record, by text and by entity.
-    Dropped rows lose their values first, so they collapse before the shuffle.
+    Only a digest of each text is shuffled, and dropped rows lose their values first, so they collapse.
     """
     unmatched = F.when(F.col("platform").isin(*MUST_NAME_ENTITY), ~names_entity())
     fate = F.when(F.isnull("text"), "null_text").when(unmatched, "unmatched").otherwise("selected")
-    fields = {"text": "text", "find": "struct(post_id, keyword, search_term, author.id)"}
+    identity = {"text_key": digest("text"), "find": F.struct("post_id", "keyword", "search_term", "author.id")}
     judged = read_posts(spark, data_dir).withColumn("fate", fate)
-    blanked = judged.withColumns({name: F.expr(f"if(fate = 'selected', {sql}, NULL)") for name, sql in fields.items()})
-    by_record = blanked.groupBy("platform", "entity", "fate", "text", "find").count()
-    by_text = by_record.groupBy("platform", "entity", "fate", "text").agg(
+    keyed = judged.withColumns({name: F.when(F.col("fate") == "selected", part) for name, part in identity.items()})
+    by_record = keyed.groupBy("platform", "entity", "fate", "text_key", "find").count()
+    by_text = by_record.groupBy("platform", "entity", "fate", "text_key").agg(
         F.expr("sum(count) AS scraped"), F.expr("count(*) AS different")
     )
     return by_text.groupBy("platform", "entity").agg(
