@@ -1,7 +1,8 @@
 """Linear models over the terms of a text: training, saving, predicting and testing on unseen posts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -30,14 +31,14 @@ class Target(NamedTuple):
     """A kind of numeric `label` to learn.
 
     Attributes:
-        estimator: the class of Spark estimator that fits it.
+        estimator: makes the Spark estimator that fits it.
         norm: term counts are scaled to length 1 in this norm; 1 makes a prediction a mean over terms.
         signals: SQL expressions of `label`. A term is worth using if it shifts their means.
         anchors: labels that each get one example without terms, so that any training set can be fitted.
         metric: the name of a measure of quality, and its SQL aggregate over `label` and `prediction`.
     """
 
-    estimator: type[Estimator]
+    estimator: Callable[..., Estimator]
     norm: float
     signals: Sequence[str]
     anchors: Sequence[int]
@@ -53,7 +54,7 @@ SENTIMENT = Target(
     metric=("accuracy", "avg(double(prediction = label))"),
 )
 SCORE = Target(
-    LinearRegression,
+    partial(LinearRegression, solver="l-bfgs"),
     norm=1.0,
     signals=["label"],
     anchors=(-1, 1),

@@ -36,7 +36,7 @@ class StreamJob:
 
     output: AppendTable | Publication
     progress_dir: str
-    on_stream: Callable[[DataFrame], DataFrame] = lambda source: source
+    on_stream: Callable[[DataFrame], DataFrame]
     on_batch: Callable[[DataFrame, int], DataFrame] | None = None
 
     def start(self, source: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
@@ -65,9 +65,10 @@ class StreamJob:
             raise RuntimeError(f"{self.progress_dir} is at batch {batch_id}, but its output expects batch {expected}")
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        """`on_batch` may read the batch several times, which must not run the streaming steps again."""
+        """The streaming steps must run exactly once, whether `on_batch` reads the batch twice or not at all."""
         if self.on_batch is None:
             self.output.commit(batch, batch_id)
-        else:
-            with cached(batch):
-                self.output.commit(self.on_batch(batch, batch_id), batch_id)
+            return
+        with cached(batch):
+            batch.count()
+            self.output.commit(self.on_batch(batch, batch_id), batch_id)

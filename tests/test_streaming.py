@@ -6,11 +6,11 @@ import pytest
 
 from moodmill.inference.scorer import ModelScorer
 from moodmill.sources.lexicon import lexicon_scorer
-from moodmill.sources.tables import read_table_stream
+from moodmill.sources.tables import read_table, read_table_stream
 from moodmill.streaming.calls import call_pairs_stream, current_pairs
 from moodmill.streaming.dumps import quarantine_table, stream_bucket_sentiment
 from moodmill.streaming.job import StreamJob
-from moodmill.streaming.posts import hourly_counts_stream, scoring_stream
+from moodmill.streaming.posts import hourly_counts_stream, period_totals_stream, scoring_stream
 from tests.models import ScriptedModel
 from tests.support import at, bag, call, dump_lines, post, write_rows
 
@@ -53,6 +53,13 @@ def test_a_crash_between_output_and_progress_counts_nothing_twice(spark, deliver
     assert bag(counts) == bag([("Abc", at(0), 2, 1, 1, 0)])
 
 
+def test_a_batch_advances_the_state_even_if_no_row_of_it_is_needed(spark, deliver, odd_dir, out):
+    no_periods = read_table(spark, odd_dir, "reporting_periods").where("false")
+    job = period_totals_stream(spark, out, "twitter", lexicon_scorer(spark, odd_dir), no_periods)
+    for number in range(2):
+        assert deliver(job, "twitter_posts", post(f"p{number}", "bagus")).isEmpty()
+
+
 def test_output_and_progress_that_do_not_belong_together_are_refused(spark, deliver, tmp_path, out):
     job = call_pairs_stream(spark, out)
     for _ in range(2):
