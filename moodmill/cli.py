@@ -8,7 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,11 +82,13 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _option(text: str) -> tuple[str, Any]:
-    """A value is read as JSON if it is that, else as an ISO time if it is that, else as text."""
+    """A value is read as JSON if it is that, else as an ISO time (UTC by default), else as text."""
     name, value = text.split("=", 1)
-    for read in (json.loads, datetime.fromisoformat):
-        with suppress(ValueError):
-            return name, read(value)
+    with suppress(ValueError):
+        return name, json.loads(value)
+    with suppress(ValueError):
+        instant = datetime.fromisoformat(value)
+        return name, instant.replace(tzinfo=instant.tzinfo or UTC)
     return name, value
 
 

@@ -146,7 +146,7 @@ class ModelScorer:
             outcomes = self._attempt.run(requests.repartition(policy.max_callers) if policy.max_callers else requests)
             numbered = with_answers(outcomes).selectExpr("*", f"{run} AS run", f"{attempt} AS attempt")
             saved = attempts.commit(numbered.observe(seen, *map(F.expr, _COUNTERS)))
-            counts = Counter(seen.get)
+            counts = seen.get
             self.counters.update(counts)
             to_repeat = counts["retryable"] if attempt <= policy.retries else 0
             lost = counts["requests"] - counts["answered"] - to_repeat

@@ -1,5 +1,6 @@
 """Linear models over the terms of a text: training, saving, predicting and testing on unseen posts."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.sentiment import LABELS, NEGATIVE, POSITIVE
 from moodmill.operators.joins import lookup
-from moodmill.storage import checkpoint, checkpoint_measuring, new_folder
+from moodmill.storage import Files, checkpoint, checkpoint_measuring, new_folder
 
 MAX_TERMS = 1 << 16
 # A term is used if its squared z-score against the labels reaches this, which few do by chance.
@@ -62,20 +63,14 @@ SCORE = Target(
 )
 
 
-class Learned(NamedTuple):
-    """Every post with `in_training` and its prediction, and the quality on the examples of the other posts."""
-
-    predictions: DataFrame
-    held_out: float | None
-
-
 def learn(
     posts: DataFrame, examples: DataFrame, keys: Sequence[str], terms: Column, target: Target, model_dir: str | None
-) -> Learned:
+) -> DataFrame:
     """Fit a model to the `examples` marked `is_training`, save it, and predict all `posts` with the saved one.
 
     `posts` has one row per `keys`, with the columns that `terms` is made from. `examples` has the
-    keys, a `label` and some id that tells its rows apart.
+    keys, a `label` and some id that tells its rows apart. The result says which posts are `in_training`.
+    The quality on the examples of the other posts is logged, and saved with the model as `held_out.json`.
     """
     trained_on = examples.where("is_training").selectExpr(*keys, "true AS in_training").distinct()
     posts = checkpoint(posts.join(trained_on, list(keys), "left").fillna({"in_training": False}))
@@ -89,7 +84,8 @@ def learn(
     name, measure = target.metric
     held_out = predict(model, labelled.where("NOT in_training")).agg(F.expr(measure)).first()[0]
     _log.info("Held-out %s of the model in %s: %s", name, model_dir, held_out)
-    return Learned(predict(model, posts.withColumn("terms", terms)), held_out)
+    Files(posts.sparkSession, model_dir).create(f"{model_dir}/held_out.json", json.dumps({name: held_out}).encode())
+    return predict(model, posts.withColumn("terms", terms))
 
 
 def fit(examples: DataFrame, target: Target) -> PipelineModel:

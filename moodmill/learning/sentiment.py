@@ -1,6 +1,6 @@
 """Local models that label and score every post without calling the hosted one.
 
-Each learns from what was known before a `cutoff`, is saved in `output_dir`, and logs how well it does
+Each learns from what was known before a `cutoff`, is saved in `output_dir`, and reports how well it does
 on the later examples of posts that it has not seen.
 """
 
@@ -27,8 +27,8 @@ def learn_overall_sentiment(
     """Learn overall sentiment from human judgements, and label each post's latest text."""
     examples = _judgements(spark, data_dir, POST_KEY, "overall_label", cutoff)
     posts = latest_texts(read_posts(spark, data_dir), POST_KEY)
-    learned = learn(posts, examples, POST_KEY, sentiment_terms(), SENTIMENT, output_dir)
-    return learned.predictions.select(*POST_KEY, "in_training", "sentiment", "confidence")
+    predicted = learn(posts, examples, POST_KEY, sentiment_terms(), SENTIMENT, output_dir)
+    return predicted.select(*POST_KEY, "in_training", "sentiment", "confidence")
 
 
 def learn_entity_sentiment(
@@ -38,8 +38,8 @@ def learn_entity_sentiment(
     keys = (*POST_KEY, "entity")
     examples = _judgements(spark, data_dir, keys, "entity_label", cutoff)
     posts = latest_texts(read_posts(spark, data_dir), keys)
-    learned = learn(posts, examples, keys, entity_terms(), SENTIMENT, output_dir)
-    return learned.predictions.select(*keys, "in_training", "sentiment")
+    predicted = learn(posts, examples, keys, entity_terms(), SENTIMENT, output_dir)
+    return predicted.select(*keys, "in_training", "sentiment")
 
 
 def distill_model_scores(
@@ -55,8 +55,8 @@ def distill_model_scores(
     labelled = answers.select("*", _before("requested_at", cutoff)).withColumn("label", label)
     examples = distinct_calls(labelled, *POST_KEY, "label", "is_training")
     posts = latest_texts(read_posts(spark, data_dir), POST_KEY)
-    learned = learn(posts, checkpoint(examples), POST_KEY, sentiment_terms(), SCORE, output_dir)
-    return learned.predictions.selectExpr(*POST_KEY, "in_training", "prediction AS score")
+    predicted = learn(posts, checkpoint(examples), POST_KEY, sentiment_terms(), SCORE, output_dir)
+    return predicted.selectExpr(*POST_KEY, "in_training", "prediction AS score")
 
 
 def _judgements(spark: SparkSession, data_dir: str, keys: tuple[str, ...], column: str, cutoff: datetime) -> DataFrame:

@@ -5,6 +5,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.operators.joins import lookup
+
 
 class Scorer(Protocol):
     """Anything that can give rows a sentiment: a word list, a language model or a trained classifier."""
@@ -13,6 +15,19 @@ class Scorer(Protocol):
         """Every one of `rows`, which have a `text`, with `sentiment` and `score` added."""
 
 
+class CachedScorer:
+    """Scores from a table of `answers` with one row per text, and asks `fallback` only about other texts."""
+
+    def __init__(self, answers: DataFrame, fallback: Scorer):
+        self._answers = answers.select("text", F.struct("text", "sentiment", "score").alias("stored"))
+        self._fallback = fallback
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """`rows` with `sentiment` and `score`."""
+        known = lookup(rows.selectExpr("text", "struct(*) AS row"), self._answers, ["text"])
+        return score_changed_texts(known, self._fallback).select("row.*", "sentiment", "score")
+
+
 def score_changed_texts(rows: DataFrame, scorer: Scorer) -> DataFrame:
     """`rows` with `sentiment` and `score`, taken from their `stored` struct if that has the same `text`.
 

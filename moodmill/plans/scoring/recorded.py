@@ -29,7 +29,10 @@ def recorded_replies_job(
 
 
 def score_distinct_texts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store one answer per distinct text, with how many records share it and the model calls that saves."""
+    """Store one answer per distinct text, with how many records share it and the model calls that saves.
+
+    Later runs reuse the table through `CachedScorer`.
+    """
     texts = records(read_scorable(spark, data_dir)).groupBy("text").agg(F.count("*").alias("records"))
     answers = lexicon_scorer(spark, data_dir).explain(texts)
     savings = answers.selectExpr("* EXCEPT (records)", "records", f"{CALLS_PER_REQUEST} * (records - 1) AS calls_saved")

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -68,43 +69,47 @@ class JsonLinesSink:
 
         return self.prefix + re.sub("S+|N+", digits, self.shard_template) + self.suffix
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write all `rows` into `folder`."""
-        files, written = _files_for_new(rows.sparkSession, [folder]), Observation()
+    def write(self, rows: DataFrame, folder: str, *measures: Column) -> dict[str, Any]:
+        """Write `rows` into `folder`. Returns the number of `records` and the named aggregates in `measures`."""
+        files = _files_for_new(rows.sparkSession, [folder])
         with WorkFolder(rows.sparkSession, "_staging", parent=folder) as staging:
-            self._stage(self._lines(rows).observe(written, F.expr("count(*) AS lines")), staging)
-            self._name_shards(files, self._staged_files(files, staging) if written.get["lines"] else [], folder)
+            measured = self._stage(rows, staging, measures)
+            self._name_shards(files, self._staged_files(files, staging) if measured["records"] else [], folder)
+        return measured
 
-    def write_routed(self, rows: DataFrame, by: str, folders: Mapping[str, str]) -> None:
-        """In one pass, write each row into the folder that its column `by` names. That column is not written."""
+    def write_routed(self, rows: DataFrame, by: str, folders: Mapping[str, str], *measures: Column) -> dict[str, Any]:
+        """Like `write`, but in one pass each row goes to the folder that its column `by` names, without it."""
         targets = list(folders.values())
         files = _files_for_new(rows.sparkSession, targets)
         routes = F.create_map(*(F.lit(item) for route, value in enumerate(folders) for item in (value, route)))
         unknown = F.raise_error(F.format_string(f"no folder for {by} %s", by))
         routed = rows.withColumn("_route", F.coalesce(routes[F.col(by)], unknown)).drop(by)
         with WorkFolder(rows.sparkSession, "_staging", parent=targets[0]) as staging:
-            self._stage(self._lines(routed, "_route"), staging)
+            measured = self._stage(routed, staging, measures, "_route")
             for route, folder in enumerate(targets):
                 self._name_shards(files, self._staged_files(files, f"{staging}/_route={route}"), folder)
+        return measured
 
-    def _lines(self, rows: DataFrame, *route: str) -> DataFrame:
+    def _stage(self, rows: DataFrame, staging: str, measures: Sequence[Column], *route: str) -> dict[str, Any]:
+        """Rows are measured after the shuffle, because Spark drops an observation below one that comes out empty."""
+        dealt, observation = rows.repartition(self.num_shards) if self.num_shards else rows, Observation()
+        lines = self._lines(dealt.observe(observation, F.count("*").alias("records"), *measures), route)
+        writer = lines.write.partitionBy([name for name in lines.columns if name != "line"])
+        writer.option("maxRecordsPerFile", self.max_records_per_shard or 0)
+        writer.text(staging, compression=self.codec, lineSep="\n")
+        return observation.get
+
+    def _lines(self, rows: DataFrame, route: Sequence[str]) -> DataFrame:
         """Each row's `line`, next to the columns that decide which of its task's files it goes to."""
         written = [field for field in rows.schema if field.name not in route]
-        lines = rows.select(*route, spaced_json(written).alias("line"))
-        if self.num_shards:
-            lines = lines.repartition(self.num_shards)
-        lines = lines.withColumn("line", with_plain_escapes(F.col("line")))
+        spelt = rows.select(*route, spaced_json(written).alias("line"))
+        lines = spelt.withColumn("line", with_plain_escapes(F.col("line")))
         if self.max_bytes_per_shard is None:
             return lines
         shard = _fill_shards(F.expr("octet_length(line) + 1"), self.max_bytes_per_shard)
         numbered = lines.withColumn("_position", F.monotonically_increasing_id()).withColumn("_shard", shard)
         return numbered.sortWithinPartitions(*route, "_shard", "_position").drop("_position")
 
-    def _stage(self, lines: DataFrame, staging: str) -> None:
-        writer = lines.write.partitionBy([name for name in lines.columns if name != "line"])
-        writer.option("maxRecordsPerFile", self.max_records_per_shard or 0)
-        writer.text(staging, compression=self.codec, lineSep="\n")
-
     def _staged_files(self, files: Files, staging: str) -> list[str]:
         return files.glob(staging, "part-*" if self.max_bytes_per_shard is None else "_shard=*/part-*")
 

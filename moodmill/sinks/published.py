@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,41 +57,38 @@ class Publication:
 
     def replace(self, scored: DataFrame) -> Tally:
         """Publish `scored` in place of all earlier records."""
-        counts = Observation()
         with self.commits.replacing() as folder:
-            self._sink.write(self._as_published(scored, counts), folder)
-        return _report(counts)
+            return _report(self._sink.write(self._as_published(scored), folder, _count_errors()))
 
     @staticmethod
     def replace_each(scored: DataFrame, by: str, publications: Mapping[str, "Publication"]) -> Tally:
         """Like `replace` for several publications of one form, in one pass. Column `by` names each record's."""
-        first, counts = next(iter(publications.values())), Observation()
+        first = next(iter(publications.values()))
         with ExitStack() as editions:
             folders = {name: editions.enter_context(each.commits.replacing()) for name, each in publications.items()}
-            first._sink.write_routed(first._as_published(scored, counts, by), by, folders)
-        return _report(counts)
+            return _report(first._sink.write_routed(first._as_published(scored, by), by, folders, _count_errors()))
 
     def commit(self, scored: DataFrame, version: int | None = None) -> Tally:
         """Publish `scored` next to the earlier records, as the next commit or as commit number `version`."""
-        counts = Observation()
         with self.commits.writing(version) as target:
-            self._sink.write(self._as_published(scored, counts), target.path)
-        return _report(counts)
+            return _report(self._sink.write(self._as_published(scored), target.path, _count_errors()))
 
     def read(self) -> DataFrame:
         """The published records with a numeric `score`, which is null where the file has none."""
         as_written = read_json_lines(self._spark, self.commits.live(), self._schema)
         return as_written.withColumn("score", F.expr("cast(nullif(score, '') AS double)"))
 
-    def _as_published(self, scored: DataFrame, counts: Observation, *route: str) -> DataFrame:
+    def _as_published(self, scored: DataFrame, *route: str) -> DataFrame:
         number_or_blank = F.expr("coalesce(cast(score AS variant), cast('' AS variant))")
-        published = scored.select(*route, *self._schema.names).withColumn("score", number_or_blank)
-        errors = count_label(INFERENCE_ERROR, "inference_errors")
-        return published.observe(counts, F.expr("count(*) AS records"), errors)
+        return scored.select(*route, *self._schema.names).withColumn("score", number_or_blank)
 
 
-def _report(counts: Observation) -> Tally:
-    """Spark observes nothing at all when it finds out early that there are no rows."""
-    tally = Tally(*(counts.get.get(name) or 0 for name in Tally._fields))
-    _log.info("Published %d records, %d of them as %s", *tally, INFERENCE_ERROR)
+def _count_errors() -> Column:
+    return count_label(INFERENCE_ERROR, "inference_errors")
+
+
+def _report(measured: Mapping[str, int]) -> Tally:
+    tally = Tally(**measured)
+    level = logging.WARNING if tally.inference_errors else logging.INFO
+    _log.log(level, "Published %d records, %d of them as %s", *tally, INFERENCE_ERROR)
     return tally

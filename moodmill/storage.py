@@ -52,7 +52,7 @@ def checkpoint_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame,
     """A `checkpoint` of `frame`, and an aggregate over its rows taken on the way; 0 without rows."""
     observation = Observation()
     kept = checkpoint(frame.observe(observation, measure.alias("measure")))
-    return kept, observation.get.get("measure") or 0
+    return kept, observation.get["measure"] or 0
 
 
 @contextmanager

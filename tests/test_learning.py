@@ -1,7 +1,8 @@
 """Trained models are judged on examples that they have not seen."""
 
-import logging
+import json
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 from statistics import correlation
 
@@ -37,15 +38,14 @@ def judgement(number: int, post_id: str, label: str, entity: str = "Abc", labele
         (learn_entity_sentiment, "platform, post_id, entity", "entity"),
     ],
 )
-def test_classifiers_beat_the_commonest_label_and_report_it(spark, sample_dir, caplog, job, keys, column):
-    with caplog.at_level(logging.INFO, "moodmill"):
-        unseen = job(spark, sample_dir).where("NOT in_training").select(*keys.split(", "), "sentiment")
+def test_classifiers_beat_the_commonest_label_and_report_it(spark, sample_dir, out, job, keys, column):
+    unseen = job(spark, sample_dir, output_dir=out).where("NOT in_training").select(*keys.split(", "), "sentiment")
     predicted = {row[:-1]: row[-1] for row in unseen.collect()}
     labels = exact(sample_dir, f"SELECT {keys}, lower(trim({column}_label)) FROM post_labels")
     pairs = [(row[-1], predicted[row[:-1]]) for row in labels if row[:-1] in predicted and row[-1] in FEELINGS]
     accuracy = sum(human == model for human, model in pairs) / len(pairs)
     assert accuracy > max(Counter(human for human, _ in pairs).values()) / len(pairs) + 0.2
-    assert caplog.records[-1].args[-1] == pytest.approx(accuracy)
+    assert json.loads(Path(out, "held_out.json").read_text()) == {"accuracy": pytest.approx(accuracy)}
 
 
 def test_distilled_scores_follow_the_logged_ones(spark, sample_dir):

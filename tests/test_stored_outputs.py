@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill.schemas import RECORD
 from moodmill.sinks import tables as stored_tables
+from moodmill.sinks.jsonl import JsonLinesSink
 from moodmill.sinks.published import Publication, Tally, result_folder
 from moodmill.sinks.tables import AppendTable, KeyedTable
 from moodmill.storage import WorkFolder, checkpoint, shared_folder, store
@@ -81,6 +82,11 @@ def test_a_missing_score_is_published_as_an_empty_string(spark, out):
     assert bag(publication.read().select("score")) == bag([(1.0,), (None,)])
 
 
+def test_publishing_nothing_in_fixed_shards_reports_nothing(spark, out):
+    none_left = scored(spark, ("netral", 0.0)).repartition(2).where("rand() > 1 + score")
+    assert Publication(spark, out, JsonLinesSink(num_shards=2)).replace(none_left) == Tally(0, 0)
+
+
 def test_replacing_removes_only_what_the_same_run_wrote(spark, out):
     Publication(spark, out).replace(scored(spark, ("earlier run", 0.0)))
     publication = Publication(spark, out)

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from moodmill.inference.scorer import ModelScorer
+from moodmill.operators.scoring import CachedScorer
+from moodmill.plans.scoring.recorded import score_distinct_texts
 from moodmill.plans.storing.dumps import finds_table, merge_scraped_posts, merge_scrapes
 from moodmill.plans.storing.sentiment import (
     current_sentiment_table,
@@ -40,6 +42,14 @@ def test_only_new_or_edited_texts_are_scored(spark, tmp_path, out):
     )
 
 
+def test_stored_text_answers_spare_the_model_in_a_later_run(spark, tables, tmp_path):
+    answers = score_distinct_texts(spark, tables(twitter_posts=[post("p1", "bagus")]))
+    model, rows = ScriptedModel(tmp_path), frame(spark, "id int, text string", enumerate(["bagus", "bagus", "buruk"]))
+    scored = CachedScorer(answers, ModelScorer(model)).score(rows)
+    assert bag(scored) == bag([(0, "bagus", "positif", 1), (1, "bagus", "positif", 1), (2, "buruk", "negatif", -1)])
+    assert model.asked() == {"buruk": 1}
+
+
 def test_a_second_repair_changes_nothing(spark, odd_dir, out):
     repaired = bag(rescore_failed_merge(spark, odd_dir, output_dir=out))
     table, scorer = labels_table(spark, out), lexicon_scorer(spark, odd_dir)
