@@ -6,6 +6,7 @@ node. That takes a number of passes that grows with the logarithm of the longest
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.joins import lookup
 from moodmill.session import ship_package
-from moodmill.storage import checkpoint
+from moodmill.storage import WorkFolder, checkpoint, store
 
 EDGES_PER_MERGE = 1_000_000
 
@@ -24,14 +25,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, the least node that a chain of links leads to.
 
     `links` has two columns of one type. Direction and repeats do not matter; links to self do not count.
+    Each pass ends in a written table. A checkpoint would pass on Spark's estimate of its size, which
+    squares with every self-join until planning never ends.
     """
     ship_package(links.sparkSession)
     ends = links.toDF("one", "other").where("one != other")
-    edges = _merged_in_tasks(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent"))
-    while not _only_stars(edges):
-        edges = _merged_in_tasks(_small_star(checkpoint(_large_star(edges))))
-    centres = edges.selectExpr("parent AS node", "parent").distinct()
-    return edges.distinct().unionByName(centres).withColumnRenamed("parent", "component")
+    tasks = 1 + ends.count() // EDGES_PER_MERGE
+    edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
+    with WorkFolder(links.sparkSession, "components") as scratch:
+        for number in count():
+            edges = store(_merged_in_tasks(edges.distinct().coalesce(tasks)), f"pass-{number}", scratch)
+            if _only_stars(edges):
+                return checkpoint(_claims(edges))
+            edges = _small_star(checkpoint(_large_star(edges)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -47,14 +53,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return reached.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
+def _claims(edges: DataFrame) -> DataFrame:
+    """Each `node` with every `component` that it would be in if `edges` were stars."""
+    return edges.selectExpr("stack(2, node, parent, parent, parent) AS (node, component)").distinct()
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
-    claims = edges.selectExpr("stack(2, node, parent, parent, parent) AS (node, centre)").distinct()
-    return claims.groupBy("node").count().where("count > 1").isEmpty()
+    return _claims(edges).groupBy("node").count().where("count > 1").isEmpty()
 
 
 def _merged_in_tasks(edges: DataFrame) -> DataFrame:
-    """A checkpoint of `edges`, in which each task has turned those it holds into stars, to save passes."""
+    """`edges` after each task has turned those it holds into stars, a bounded number at a time, to save passes."""
     limit = EDGES_PER_MERGE
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +77,7 @@ def _merged_in_tasks(edges: DataFrame) -> DataFrame:
         if held:
             yield _as_stars(pa.Table.from_batches(held))
 
-    return checkpoint(edges.distinct().mapInArrow(merge, edges.schema))
+    return edges.mapInArrow(merge, edges.schema)
 
 
 def _as_stars(edges: pa.Table) -> pa.RecordBatch:

@@ -100,6 +100,13 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(shuffling, monkeypatch, ed
     assert bag(found) == bag((node, min(group)) for group in (chain, hub, cycle) for node in group)
 
 
+def test_a_chain_that_takes_many_passes_ends_as_one_component(shuffling, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_MERGE", 20)
+    shuffling.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    found = components.connected_components(shuffling.range(8_000).selectExpr("id", "id + 1"))
+    assert bag(found.groupBy("component").count()) == bag([(0, 8_001)])
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_page_rank_with_a_busy_source_and_dead_ends(shuffling, monkeypatch, is_large):
     if is_large:
