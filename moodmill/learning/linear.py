@@ -3,7 +3,6 @@
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -19,6 +18,8 @@ from moodmill.operators.joins import lookup
 from moodmill.storage import Files, checkpoint, checkpoint_measuring, new_folder
 
 MAX_TERMS = 1 << 16
+# The normal equations take a single pass, but memory for the square of the number of terms.
+_MAX_TERMS_IN_ONE_PASS = 1_000
 # A term is used if its squared z-score against the labels reaches this, which few do by chance.
 _MIN_EVIDENCE = 7.0
 # Every term's weight is pulled toward zero alike, by as much as this many examples would pull it.
@@ -32,14 +33,14 @@ class Target(NamedTuple):
     """A kind of numeric `label` to learn.
 
     Attributes:
-        estimator: makes the Spark estimator that fits it.
+        estimator: makes the Spark estimator that fits it to a given number of terms.
         norm: term counts are scaled to length 1 in this norm; 1 makes a prediction a mean over terms.
         signals: SQL expressions of `label`. A term is worth using if it shifts their means.
         anchors: labels that each get one example without terms, so that any training set can be fitted.
         metric: the name of a measure of quality, and its SQL aggregate over `label` and `prediction`.
     """
 
-    estimator: Callable[..., Estimator]
+    estimator: Callable[[int], Estimator]
     norm: float
     signals: Sequence[str]
     anchors: Sequence[int]
@@ -48,14 +49,14 @@ class Target(NamedTuple):
 
 # A label is the position of a sentiment in LABELS.
 SENTIMENT = Target(
-    LogisticRegression,
+    lambda terms: LogisticRegression(),
     norm=2.0,
     signals=[f"double(label = {label})" for label in range(len(LABELS))],
     anchors=range(len(LABELS)),
     metric=("accuracy", "avg(double(prediction = label))"),
 )
 SCORE = Target(
-    partial(LinearRegression, solver="l-bfgs"),
+    lambda terms: LinearRegression(solver="normal" if terms <= _MAX_TERMS_IN_ONE_PASS else "l-bfgs"),
     norm=1.0,
     signals=["label"],
     anchors=(-1, 1),
@@ -97,9 +98,10 @@ def fit(examples: DataFrame, target: Target) -> PipelineModel:
     # Sorted, so that the fit does not depend on the order in which the examples came.
     counted = alike.agg(F.count("*").alias("weight")).sortWithinPartitions("terms", "label")
     weighted, total = checkpoint_measuring(counted, F.sum("weight"))
-    counter = CountVectorizerModel.from_vocabulary(telling_terms(weighted, target), "terms", "counts")
+    vocabulary = telling_terms(weighted, target)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
     scaler = Normalizer(p=target.norm, inputCol="counts", outputCol="features")
-    estimator = target.estimator(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
+    estimator = target.estimator(len(vocabulary)).setParams(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
     return Pipeline(stages=[counter, scaler, estimator]).fit(weighted)
 
 
