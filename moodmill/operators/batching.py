@@ -6,7 +6,7 @@ from itertools import islice
 from time import monotonic
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -44,28 +44,26 @@ class BatchLimits:
 def pack_batches(rows: DataFrame, limits: BatchLimits) -> DataFrame:
     """One row per batch of `rows`, repeats removed: a job-wide `batch_id` and the list of its `records`.
 
-    Rows are hashed into lanes of about ten full batches, and each lane is cut into equal batches, so no
-    task sorts more than a lane and no tail is left over. If equal batches would fall below the minimum,
-    the lane is cut into full ones and one leftover. A rough count is enough to size the lanes.
+    Rows are hashed into lanes of about ten full batches, which a rough count is enough to size. Gathering
+    each lane as a set removes repeats and forms batches in one shuffle. A lane is cut into equal batches,
+    so no tail is left over; if those would fall below the minimum, into full ones and one leftover.
     """
     expected_rows = rows.agg(F.expr("approx_count_distinct(xxhash64(*))")).first()[0]
     lanes = max(1, expected_rows // (limits.max_size * _FULL_BATCHES_PER_LANE))
-    hashed = rows.distinct().selectExpr("struct(*) AS record", "xxhash64(*) AS position")
-    lane = Window.partitionBy("lane").orderBy("position", "record")
-    whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = hashed.withColumn("lane", F.pmod("position", F.lit(lanes))).withColumns(
-        {"rows_before": F.row_number().over(lane) - 1, "lane_rows": F.count("*").over(whole_lane)}
-    )
-    batch_in_lane = f"""if(
-        lane_rows div lane_batches >= {limits.min_size},
-        rows_before * lane_batches div lane_rows,
-        rows_before div {limits.max_size})"""
-    return (
-        numbered.withColumn("lane_batches", F.expr(f"ceil(lane_rows / {limits.max_size})"))
-        .groupBy("lane", F.expr(batch_in_lane).alias("batch"))
-        .agg(F.collect_list("record").alias("records"))
-        .selectExpr(f"batch * {lanes} + lane AS batch_id", "records")
-    )
+    placed = rows.selectExpr(f"pmod(xxhash64(*), {lanes}) AS lane", "struct(*) AS record")
+    gathered = placed.groupBy("lane").agg(F.collect_set("record").alias("records"))
+    size = F.size("records").cast("long")
+    batches = F.ceil(size / limits.max_size)
+
+    def start(batch: Column) -> Column:
+        equal, full = F.floor(batch * size / batches), batch * limits.max_size
+        return F.when(size >= batches * limits.min_size, equal).otherwise(full).cast("int")
+
+    def records_of(batch: Column) -> Column:
+        return F.slice("records", start(batch) + 1, start(batch + 1) - start(batch))
+
+    cut = gathered.select("lane", F.posexplode(F.transform(F.sequence(F.lit(0), batches - 1), records_of)))
+    return cut.selectExpr(f"pos * {lanes}L + lane AS batch_id", "col AS records")
 
 
 def flatten_batches(batches: DataFrame) -> DataFrame:

@@ -157,7 +157,9 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
 @pytest.mark.parametrize(("count", "limits"), [(3, (5, 20)), (21, (5, 20)), (2_001, (5, 20)), (2_001, (19, 20))])
 def test_batches_keep_their_limits_and_lose_nothing(spark, count, limits):
     rows = spark.range(count).selectExpr("id", "if(id % 2 = 0, NULL, 'x') AS text")
-    flat = flatten_batches(pack_batches(rows.union(rows), BatchLimits(*limits))).collect()
+    batches = pack_batches(rows.union(rows), BatchLimits(*limits))
+    assert plan_of(batches).count("Exchange") == 1
+    flat = flatten_batches(batches).collect()
     sizes = Counter(row.batch_id for row in flat)
     assert bag(row[:2] for row in flat) == bag(rows)
     assert all(row.batch_size == sizes[row.batch_id] <= limits[1] for row in flat)
