@@ -163,7 +163,7 @@ class ModelScorer:
 def _instalments(requests: DataFrame, parts: int, scratch: str) -> list[DataFrame]:
     """The requests in equal ranges between their least and greatest hash, so the first and last hold some.
 
-    They are written once, sorted by that hash, so that each instalment reads only its own row groups.
+    They are written once, sorted by that hash, so that each instalment reads only its own pages.
     """
     if parts == 1:
         return [requests]

@@ -35,15 +35,19 @@ def _entities_named(text: str, valid: DataFrame, bit: int) -> Column:
     if len(names) > MAX_NAMES_PER_PASS:
         halves = (valid.where(f"getbit(xxhash64(entity), {bit}) = {half}") for half in (0, 1))
         return F.concat(*(_entities_named(text, half, bit + 1) for half in halves))
-    plain = [name for name in names if _PLAIN_NAME.fullmatch(name)]
-    patterns = {name: _arrow_can_match(name) for name in names if not _PLAIN_NAME.fullmatch(name)}
+    plain, patterns, left_to_jvm = [], [], []
+    for name in names:
+        if _PLAIN_NAME.fullmatch(name):
+            plain.append(name)
+        else:
+            (patterns if _arrow_can_match(name) else left_to_jvm).append(name)
 
     @F.arrow_udf("array<string>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_NameSearch(plain, [name for name in patterns if patterns[name]]), batches)
+        return map(_NameSearch(plain, patterns), batches)
 
-    left_over = F.lit([name for name in patterns if not patterns[name]]).cast("array<string>")
-    return F.concat(search(text), F.filter(left_over, lambda name: contains_pattern(text, name)))
+    in_jvm = F.filter(F.lit(left_to_jvm).cast("array<string>"), lambda name: contains_pattern(text, name))
+    return F.concat(search(text), in_jvm)
 
 
 class _NameSearch:

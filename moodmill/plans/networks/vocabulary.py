@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.text import words
 from moodmill.operators.joins import lookup_counted
+from moodmill.session import partitions_for
 from moodmill.sources.tables import read_posts, read_table
 from moodmill.storage import cached, checkpoint, checkpoint_measuring
 
+_TEXTS_PER_PARTITION = (10_000, 500_000)
+
 
 def lexicon_expansion(spark: SparkSession, data_dir: str, *, iterations: int = 5, min_texts: int = 5) -> DataFrame:
     """Suggest a polarity for each word outside the lexicon that at least `min_texts` distinct texts use."""
@@ -22,8 +25,8 @@ def spread_polarity(texts: DataFrame, lexicon: DataFrame, iterations: int, min_t
     of its texts. Texts are reduced to numbers and partitioned once, so with a vocabulary small enough
     to broadcast an iteration shuffles only one partial sum per word and task.
     """
-    numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
-    bags = checkpoint(numbered.select("text_id", F.array_distinct(words("text")).alias("words")))
+    numbered = texts.select(F.monotonically_increasing_id(), F.array_distinct(words("text"))).toDF("text_id", "words")
+    bags, text_count = checkpoint_measuring(numbered, F.count("*"))
     occurrences = bags.select("text_id", F.explode("words").alias("word"))
     usage = occurrences.groupBy("word").agg(F.count("*").alias("texts")).join(lexicon, "word", "left")
     kept = usage.where(F.col("polarity").isNotNull() | (F.col("texts") >= min_texts))
@@ -36,7 +39,8 @@ def spread_polarity(texts: DataFrame, lexicon: DataFrame, iterations: int, min_t
     )
     free_word = F.explode("free_words").alias("word_id")
     values = vocabulary.where("polarity IS NULL").selectExpr("word_id", "0D AS value")
-    with cached(profiles.sortWithinPartitions("text_id")) as placed:
+    partitions = partitions_for(texts.sparkSession, text_count, _TEXTS_PER_PARTITION)
+    with cached(profiles.repartition(partitions, "text_id").sortWithinPartitions("text_id")) as placed:
         for _ in range(iterations):
             valued = lookup_counted(placed.select("text_id", free_word), values, ["word_id"], size)
             free_totals = valued.groupBy("text_id").agg(F.sum("value").alias("free_total"))
