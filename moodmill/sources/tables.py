@@ -14,7 +14,7 @@ from moodmill.storage import Files
 TableReader = Callable[[SparkSession, str, str], DataFrame]
 
 _LEAST_BYTES_PER_TASK = 128 << 10
-_LARGE_TABLE_BYTES = 128 << 20
+LARGE_TABLE_BYTES = 128 << 20
 
 
 def post_table(platform: str) -> str:
@@ -50,8 +50,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, *keys: str) -> Da
     if table.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
         return table
     size = Files(spark, path).size(path)
-    partitions = partitions_for(spark, size, (_LEAST_BYTES_PER_TASK, _LARGE_TABLE_BYTES))
-    return table.repartition(partitions, *keys) if partitions > 1 and size < _LARGE_TABLE_BYTES else table
+    partitions = partitions_for(spark, size, (_LEAST_BYTES_PER_TASK, LARGE_TABLE_BYTES))
+    return table.repartition(partitions, *keys) if partitions > 1 and size < LARGE_TABLE_BYTES else table
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:

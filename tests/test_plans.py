@@ -5,7 +5,8 @@ import re
 from moodmill.plans.calls.reliability import throttle_probability
 from moodmill.plans.reports.trends import daily_sentiment_trend
 from moodmill.plans.selection.periods import period_join_fanout, posts_in_period
-from moodmill.plans.selection.records import select_posts, selection_funnel
+from moodmill.plans.selection.records import search_term_yield, select_posts, selection_funnel
+from moodmill.sources import tables
 from tests.support import plan_of
 
 
@@ -49,5 +50,17 @@ def test_reports_filter_at_the_scan_score_once_and_count_before_their_window(spa
     assert shuffle_keys(trend)[:2] == [["entity"], ["entity", "post_day"]]
 
 
+def test_only_a_small_table_is_dealt_out_to_the_cores(spark, sample_dir, monkeypatch):
+    assert "Exchange" in plan_of(tables.read_spread(spark, sample_dir, "twitter_posts"))
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 1_000)
+    assert "Exchange" not in plan_of(tables.read_spread(spark, sample_dir, "twitter_posts"))
+
+
+def test_two_uses_of_one_aggregate_share_its_scan(spark, sample_dir):
+    yields = search_term_yield(spark, sample_dir)
+    yields.collect()
+    assert len(scans(yields)) == 4
+
+
 def test_a_workers_calls_are_windowed_in_slices_of_time(spark, sample_dir):
     assert shuffle_keys(throttle_probability(spark, sample_dir))[0] == ["worker_id", "_slice"]
