@@ -1,4 +1,4 @@
-"""The toxicity model: embeddings of words and of their character n-grams, read by a recurrent network in windows.
+"""The toxicity model: embeddings of words and of their characters, read by a recurrent network in windows.
 
 A text is as toxic as its worst window. Labels belong to whole texts, so training alternates between finding each
 text's worst window and fitting the network and the embeddings to those windows.
@@ -18,14 +18,15 @@ from moodmill.llm.words import Words, features
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 
-_NGRAM_SIZES = (3, 4, 5)
+_NGRAM_SIZES = (4,)
+_STEM_LETTERS = (3, 7)
 _EMBEDDING_WIDTH = 4
 _UNITS = 8
 _WINDOWS_AT_ONCE = 512
 
 _TRAINING_SLICE_BYTES = 1 << 20
 _LEAST_TOXIC_USES = 2
-_EVIDENCE_PENALTY = 1.5
+_EVIDENCE_PENALTY = 0.35
 _EVIDENCE_STEPS = 80
 _ROUNDS = 3
 _STEPS_PER_ROUND = 120
@@ -39,7 +40,7 @@ class Inputs:
     """Texts as the model reads them.
 
     `windows` has a column per window, with `window_offsets` by text, whose entries number words. `rows` lists the
-    embeddings of each word, with `row_offsets`; an embedding has a half for whole words and a half for n-grams.
+    embeddings of each word, with `row_offsets`; an embedding has a half for whole words and a half for their parts.
     """
 
     windows: np.ndarray
@@ -50,7 +51,7 @@ class Inputs:
     @classmethod
     def of(cls, words: Words, vocabulary: pd.Index) -> "Inputs":
         rows, word_of_row = [], []
-        for hashes, offsets in features(words, _NGRAM_SIZES):
+        for hashes, offsets in _features(words):
             found = vocabulary.get_indexer(hashes)
             rows.append(found[found >= 0].astype(np.int32))
             word_of_row.append(owners(np.diff(offsets))[found >= 0])
@@ -87,7 +88,7 @@ class Inputs:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`vocabulary` holds the hashes of the words and n-grams that have an embedding; all others read as zero."""
+    """`vocabulary` holds the hashes of the words, n-grams and stems that have an embedding; others read as zero."""
 
     vocabulary: pd.Index
     embeddings: np.ndarray
@@ -106,7 +107,7 @@ class ToxicityModel:
         return scores, *places
 
     def vectors(self, inputs: Inputs) -> np.ndarray:
-        """Each word's input to the network: its own embedding next to the sum of those of its n-grams."""
+        """Each word's input to the network: its own embedding next to the sum of those of its n-grams and stems."""
         return reduce_rows(np.add, self.embeddings.take(inputs.rows, axis=1), inputs.row_offsets).T
 
     def logits(self, inputs: Inputs) -> np.ndarray:
@@ -161,6 +162,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, seed: int
     return model
 
 
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    yield from features(words, _NGRAM_SIZES)
+    yield words.stems(*_STEM_LETTERS)
+
+
 def _sliced(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
     for rows in list(text_slices(texts, _TRAINING_SLICE_BYTES)) or [slice(0, 0)]:
         yield rows, Words.of(texts[rows])
@@ -174,11 +180,11 @@ def _suspicion(model: ToxicityModel, inputs: Inputs, round_number: int) -> np.nd
 
 
 def _vocabulary(toxic_texts: pa.Array) -> tuple[pd.Index, np.ndarray]:
-    """The hashes of the words and n-grams that toxic texts use repeatedly, and which of them are words."""
+    """The hashes of the features that toxic texts use repeatedly, and which of them are words."""
     tallies = []
     for _, words in _sliced(toxic_texts):
         uses = np.bincount(words.presence()[1])
-        for kind, (hashes, offsets) in enumerate(features(words, _NGRAM_SIZES)):
+        for kind, (hashes, offsets) in enumerate(_features(words)):
             codes, distinct = pd.factorize(hashes)
             tallies.append((distinct, np.bincount(codes, uses.repeat(np.diff(offsets))), np.full(len(distinct), not kind)))
     hashes, uses, is_word = map(np.concatenate, zip(*tallies))
@@ -200,7 +206,7 @@ def _evidence(
         per_word = np.bincount(word_of_pair, amounts, len(part.row_offsets) - 1)
         return np.bincount(part.rows, per_word.repeat(np.diff(part.row_offsets)), size)
 
-    cost, toxic_parts = np.full(size, _EVIDENCE_PENALTY), []
+    cost, toxic_parts = np.full(size, _EVIDENCE_PENALTY * np.sqrt(1 + sum(map(np.sum, labels)))), []
     for part, (text, word), toxic in zip(parts, presences, labels):
         cost += clean_weight * gathered(part, word, ~toxic[text])
         if toxic.any():

@@ -103,6 +103,12 @@ class Words:
         counts = np.maximum(lengths + 3 - size, 0)
         return scramble(sums[ranges(starts[:-1], counts)]), offsets_of(counts)
 
+    def stems(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the beginnings of each distinct word that leave an ending, with offsets. None equals a word's."""
+        counts = np.maximum(np.minimum(self.lengths - 1, longest) - shortest + 1, 0)
+        starts = self.letter_offsets[:-1].repeat(counts)
+        return ~hash_spans(self.letters.view(np.uint8), 4 * starts, 4 * ranges(shortest, counts)), offsets_of(counts)
+
     def presence(self) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a text and a word that occurs in it, once."""
         distinct = max(1, len(self.lengths))
