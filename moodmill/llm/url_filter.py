@@ -50,19 +50,21 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     edges = links.select(address_of("url"), linked_address(F.col("url"), F.col("location")).alias("target"))
     aliases = alias_groups(edges.withColumn("target", without_dot_segments(F.col("target")))).toDF("address", "group")
 
-    located = pages.select("page_id", "url", address_of("url").alias("address"))
-    ruled = store(_ruled(located.select("address").union(aliases.select("address")), rules), "ruled")
-    blocked = aliases.join(ruled.where(F.col("verdict") == BLOCK), "address")
+    blocked = aliases.join(_ruled(aliases.select("address"), rules).where(F.col("verdict") == BLOCK), "address")
     causes = blocked.groupBy("group").agg(F.min("address").alias("blocked_alias"))
-    tainted = salted_join(aliases.join(ruled, "address", "left_anti"), causes, "group", "address").drop("group")
-    decided = ruled.unionByName(tainted.withColumn("verdict", F.lit(BLOCK)), allowMissingColumns=True)
-    return salted_join(located, decided, "address", "page_id", "left").select(
+    tainted = store(salted_join(aliases, causes, "group", "address").drop("group"), "tainted")
+
+    # Rules see the path as it is written, whereas a missing path is the same address as a lone slash.
+    located = pages.select("page_id", "url", F.concat(host_of("url"), path_of("url")).alias("address"))
+    ruled = store(salted_join(located, _ruled(located.select("address"), rules), "address", "page_id", "left"), "ruled")
+    linked = salted_join(ruled.withColumn("address", address_of("url")), tainted, "address", "page_id", "left")
+    return linked.select(
         "page_id",
         host_of("url").alias("host"),
         path_of("url").alias("path"),
         "rule",
-        F.coalesce("verdict", F.lit(ALLOW)).alias("verdict"),
-        "blocked_alias",
+        F.coalesce("verdict", F.when(F.isnull("blocked_alias"), ALLOW).otherwise(BLOCK)).alias("verdict"),
+        F.when(F.isnull("rule"), F.col("blocked_alias")).alias("blocked_alias"),
     )
 
 
@@ -90,7 +92,7 @@ def _ruled(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
     host = F.substring_index("address", "/", 1)
     labels = F.sequence(F.lit(1), F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(_MAX_LABELS)))
-    climbed = addresses.where("address IS NOT NULL").select("address", F.explode(labels).alias("labels"))
+    climbed = addresses.select("address", F.explode(labels).alias("labels"))
     domains = climbed.withColumn("domain", F.call_function("substring_index", host, F.lit("."), -F.col("labels")))
     if is_small(table):
         met = domains.join(F.broadcast(table), "domain")
