@@ -22,7 +22,7 @@ BLOCKS = HEADINGS | frozenset(
     "th thead tr ul".split()
 )
 NEVER_CONTENT = frozenset(
-    "aside audio button canvas datalist dialog footer form menu nav object search select svg template video".split()
+    "aside audio button canvas datalist dialog footer menu nav object search select svg template video".split()
 )
 # The open elements that a start tag ends when they are the innermost block.
 ENDED_BY = {
@@ -45,6 +45,9 @@ FURNITURE_WORDS = frozenset(
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
 PLAIN, IN_MAIN, IN_ARTICLE = range(3)
+# Some sites wrap the whole page in a form, so an article in a form is still content, and so is a `main` anywhere.
+# A header is furniture except inside those two, where it holds the headline.
+_CONTENT, _FORM, _FURNITURE, _HEADER = range(4)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -53,7 +56,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9])")
 
 
@@ -77,7 +81,7 @@ class Page:
 @dataclass(slots=True)
 class _Element:
     name: str
-    furniture: bool
+    marking: int
     standing: int
     first_block: int
     contents: list[str]
@@ -108,14 +112,14 @@ class _Reader:
 
     def __init__(self) -> None:
         self._page = Page()
-        self._open = [_Element("", False, PLAIN, 0, [])]
+        self._open = [_Element("", _CONTENT, PLAIN, 0, [])]
         self._open_blocks = self._open.copy()
         self._open_names: Counter[str] = Counter()
         self._pending: list[str] = []
         self._linked = 0
 
     def text(self, raw: str) -> None:
-        if not self._open[-1].furniture:
+        if self._open[-1].marking == _CONTENT:
             decoded = unescape(_LONG_NUMBER.sub(r"&#0\1", raw)) if "&" in raw else raw
             self._pending.append(decoded)
             if self._open_names["a"]:
@@ -127,14 +131,16 @@ class _Reader:
             ended = ENDED_BY.get(name, ())
             while (inner := self._open_blocks[-1].name) == "p" or inner in ended:
                 self.close(inner)
-        if name in VOID or (name not in BLOCKS and attributes.endswith(('"/', "'/", " /")) or attributes == "/"):
+        if name in VOID or (name in ("svg", "math") and attributes.endswith("/")):
             self._pending.append(" " if name == "br" else "")
             return
         parent = self._open[-1]
-        furniture, standing = _marking(name, attributes)
-        # An article's own header holds its headline.
-        furniture = parent.furniture or furniture or (name == "header" and parent.standing != IN_ARTICLE)
-        element = _Element(name, furniture, max(standing, parent.standing), len(self._page.blocks), [])
+        marking, standing = _marking(name, attributes)
+        if marking == _HEADER:
+            marking = _CONTENT if parent.standing > PLAIN else _FURNITURE
+        escapes = standing == IN_MAIN or (standing == IN_ARTICLE and parent.marking == _FORM)
+        inherited = _CONTENT if escapes else parent.marking
+        element = _Element(name, max(marking, inherited), max(standing, parent.standing), len(self._page.blocks), [])
         self._open.append(element)
         self._open_names[name] += 1
         if name in BLOCKS:
@@ -178,18 +184,20 @@ class _Reader:
 
 
 @lru_cache(maxsize=4096)
-def _marking(name: str, attributes: str) -> tuple[bool, int]:
-    """Whether a start tag marks furniture, and the standing that it gives the text inside."""
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    role = values.get("role", "")
-    is_article = name == "article" or role == "article" or values.get("itemprop") == "articlebody"
+def _marking(name: str, attributes: str) -> tuple[int, int]:
+    """What a start tag marks its element as, and the standing that it gives the text inside."""
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    role = values.get("role", "").lower()
+    is_article = "article" in (name, role) or values.get("itemprop") == "articleBody"
     standing = IN_ARTICLE if is_article else IN_MAIN if "main" in (name, role) else PLAIN
     if name in ("html", "body", "main"):
-        return False, standing
+        return _CONTENT, standing
     # The id of a heading is usually made from its words.
     labels = f"{role} {values.get('class', '')} {'' if name in HEADINGS else values.get('id', '')}".split()
-    worded = [words for label in labels if (words := re.findall("[a-z]+", label))]
+    worded = [[word.lower() for word in words] for label in labels if (words := _LABEL_WORD.findall(label))]
     labelled = any(words[0] not in DESCRIBING_WORDS and FURNITURE_WORDS.intersection(words) for words in worded)
-    site_header = any(words in (["header"], ["site", "header"]) for words in worded)
-    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return bool(name in NEVER_CONTENT or labelled or site_header or hidden), standing
+    if name in NEVER_CONTENT or labelled or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        return _FURNITURE, standing
+    if name == "header" or ["header"] in worded or ["site", "header"] in worded:
+        return _HEADER, standing
+    return (_FORM if name == "form" else _CONTENT), standing

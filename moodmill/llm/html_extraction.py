@@ -23,6 +23,9 @@ from moodmill.llm.urls import host_of
 from moodmill.operators.joins import MAX_BROADCAST_ROWS
 from moodmill.storage import store
 
+_PARAGRAPH_CHARACTERS = 200
+_REPRINT_RATIO = 3
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -84,20 +87,24 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
 def main_text(page: Page, template: Mapping[int, bool]) -> str:
     """The text of `page` without the subtrees in `template`, which tells for each whether it goes in articles too.
 
-    Blocks of the highest standing that remains are the main text. Outside articles, lists of links go as well.
+    The blocks of the highest standing are the main text. Outside articles, lists of links go as well. If a
+    paragraph's worth of an article recurs and that is most of it, the article is a reprint and stays whole.
     """
     marks = {False: [0] * (len(page.blocks) + 1), True: [0] * (len(page.blocks) + 1)}
     for subtree, start, stop in page.subtrees:
         if subtree in template:
             marks[template[subtree]][start] += 1
             marks[template[subtree]][stop] -= 1
-    kept = [
-        block
-        for block, common, ubiquitous in zip(page.blocks, accumulate(marks[False]), accumulate(marks[True]))
-        if not ubiquitous and (block.standing == IN_ARTICLE or not (common or 2 * block.linked > len(block.text)))
-    ]
     best = max((block.standing for block in page.blocks), default=PLAIN)
-    return "\n\n".join(block.text for block in kept if block.standing == best)
+    judged = [row for row in zip(page.blocks, accumulate(marks[False]), accumulate(marks[True])) if row[0].standing == best]
+    if best != IN_ARTICLE:
+        kept = [block for block, *recurs in judged if not any(recurs) and 2 * block.linked <= len(block.text)]
+    else:
+        kept = [block for block, _, ubiquitous in judged if not ubiquitous]
+        recurring = sum(len(block.text) for block, _, ubiquitous in judged if ubiquitous)
+        if recurring > max(_PARAGRAPH_CHARACTERS, _REPRINT_RATIO * sum(len(block.text) for block in kept)):
+            kept = [block for block, _, _ in judged]
+    return "\n\n".join(block.text for block in kept)
 
 
 def _hashes(htmls: pa.Array) -> list[pa.Array]:
