@@ -92,7 +92,8 @@ def mix_sources(documents: DataFrame, weights: Weights, options: MixOptions = Mi
     block_words = max(options.block_words, math.ceil(targets.sum() / _MAX_BLOCKS))
     sizes = measured.join(F.broadcast(spark.createDataFrame(sources)), F.expr("source <=> name"))
 
-    blocks = deal_blocks(spark, np.ceil(targets / block_words).astype(np.int64), options)
+    # Spark would judge the blocks by the few shard numbers that they are made from, and broadcast them.
+    blocks = deal_blocks(spark, np.ceil(targets / block_words).astype(np.int64), options).hint("merge")
     copies = _lined_up(sizes, options).withColumn("block", F.expr(f"start DIV {block_words}"))
     position = F.col("slot") * block_words + F.col("start") % block_words
     draws = copies.join(blocks, ["source_number", "block"]).select("doc_id", "shard", position.alias("position"))
