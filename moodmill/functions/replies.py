@@ -11,6 +11,8 @@ from moodmill.functions.sentiment import LABELS
 from moodmill.functions.strict_json import number_field, string_field
 from moodmill.functions.text import words
 
+ANSWER_KEYS = ("sentiment", "score")
+
 _NUMBER_AND_PERCENT_SIGN = r"(-?[0-9]+(?:[.,][0-9]+)?)(%?)"
 
 

@@ -1,35 +1,57 @@
 """Reading untrusted JSON strictly.
 
-`from_json` turns numbers into strings and keeps what it read before an error. Variants remember
-each value's JSON type, so a wrong type can be told from a right one.
+On its own, `from_json` turns numbers into strings, keeps what it read before an error and ignores whatever follows
+the first value. Here values are read as variants, which remember their JSON type, and any error voids the whole text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
+
+from moodmill.functions.columns import let
 
 _OPENS_AN_OBJECT = r"\A[ \t\r\n]*\{"
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_SEAL, _ERROR = "_sealed_with", "_error"
+_STRICTLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant `name`: the column `text` if that is exactly one JSON object without repeated keys.
+def with_json_object(rows: DataFrame, text: str, name: str, keys: Mapping[str, DataType | None]) -> DataFrame:
+    """Add the struct `name` with a variant for each of the `keys`, or null unless `text` is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as
-    the first element of a list whose second element, the text's own hash, proves nothing followed.
+    A key that maps to a struct type must hold an object or null, and is read in the same way. Other keys are only
+    checked for syntax, so they may repeat. Of a key that is read, the last value counts.
+
+    The text is parsed between two objects that hold its own hash, which proves that nothing else came with it.
     """
-    sealed = F.try_parse_json(F.expr(f"'[' || {text} || ',' || string(xxhash64({text})) || ']'"))
-    parsed = rows.withColumn(name, F.when(F.col(text).rlike(_OPENS_AN_OBJECT), sealed))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == F.xxhash64(text)
-    return parsed.withColumn(name, F.when(intact, F.variant_get(name, "$[0]", "variant")))
+    element = _variants(keys).add(_SEAL, LongType())
+    wrapper = StructType([StructField("list", ArrayType(element)), StructField(_ERROR, StringType())])
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+    def unsealed(parsed: Column) -> Column:
+        seals = [F.get(parsed["list"], at)[_SEAL] == F.xxhash64(text) for at in (0, 2)]
+        return F.when(parsed[_ERROR].isNull() & seals[0] & seals[1], F.get(parsed["list"], 1))
+
+    document = let(F.from_json(sealed, wrapper, _STRICTLY), unsealed)
+    return rows.withColumn(name, F.when(F.col(text).rlike(_OPENS_AN_OBJECT), document))
 
 
 def string_field(document: str, key: str) -> Column:
     """The top-level value under `key` if it is a JSON string, else null."""
-    value = F.variant_get(document, f"$.{key}", "variant")
+    value = F.col(document)[key]
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def number_field(document: str, key: str) -> Column:
     """The top-level value under `key` as a double if it is a JSON number, quoted or not, else null."""
-    spelling = F.try_variant_get(document, f"$.{key}", "string")
-    return F.regexp_extract(spelling, _JSON_NUMBER, 0).try_cast("double")
+    return F.regexp_extract(F.col(document)[key].try_cast("string"), _JSON_NUMBER, 0).try_cast("double")
+
+
+def _variants(keys: Mapping[str, DataType | None]) -> StructType:
+    def read_as(kind: DataType | None) -> DataType:
+        return _variants({field.name: field.dataType for field in kind}) if isinstance(kind, StructType) else VariantType()
+
+    return StructType([StructField(key, read_as(kind)) for key, kind in keys.items()])

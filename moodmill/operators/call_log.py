@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.calls import ANSWERED
 from moodmill.functions.columns import fields_of
-from moodmill.functions.replies import structured_answer
+from moodmill.functions.replies import ANSWER_KEYS, structured_answer
 from moodmill.functions.sentiment import known_label
 from moodmill.functions.strict_json import with_json_object
 from moodmill.operators.ranking import greatest_per_key
@@ -30,7 +30,7 @@ def last_calls(calls: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 def with_answers(calls: DataFrame) -> DataFrame:
     """`calls` with the fields of `structured_answer`. Only replies to answered extract calls are read."""
     readable = calls.withColumn("_reply", F.expr(f"if({EXTRACTED}, reply, NULL)"))
-    parsed = with_json_object(readable, "_reply", "_document")
+    parsed = with_json_object(readable, "_reply", "_document", dict.fromkeys(ANSWER_KEYS))
     return parsed.select(*calls.columns, fields_of(structured_answer("_document")))
 
 

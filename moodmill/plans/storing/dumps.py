@@ -7,9 +7,9 @@ from moodmill.functions.dates import from_epoch_seconds
 from moodmill.operators.ranking import greatest_per_key
 from moodmill.schemas import DUMPED_POST, DUMPED_POST_WITH_PROFILE
 from moodmill.sinks.tables import KeyedTable
-from moodmill.sources.dumps import BucketPrefix, lines_in_table, parse_lines, stage_dumps
+from moodmill.sources.dumps import BucketPrefix, LaidOutPrefix, lay_out_dumps, lines_in_table, parse_lines
 from moodmill.sources.tables import post_table, read_spread, read_table
-from moodmill.storage import Files, WorkFolder, new_folder, store
+from moodmill.storage import WorkFolder, new_folder, store
 
 # One find is one post as a search for an entity turned it up. Its newest scrape is the current one.
 FIND_KEY = ("post_id", "entity", "keyword", "search_term")
@@ -37,9 +37,8 @@ def bucket_prefix_ingest(
     if scheme:
         return ingest_dumps(BucketPrefix(f"{scheme}://{bucket_name}", prefix).read(spark), output_dir)
     with WorkFolder(spark, "buckets") as scratch:
-        bucket_lines = read_spread(spark, data_dir, "bucket_lines", "object_path")
-        Files(spark, scratch).move(stage_dumps(bucket_lines, f"{scratch}/staged", f"{scratch}/store"))
-        return ingest_dumps(BucketPrefix(f"{scratch}/store/{bucket_name}", prefix).read(spark), output_dir)
+        lay_out_dumps(read_spread(spark, data_dir, "bucket_lines", "object_path"), scratch)
+        return ingest_dumps(LaidOutPrefix(bucket_name, prefix, store=scratch).read(spark), output_dir)
 
 
 def ingest_dumps(lines: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,8 @@ from moodmill.functions.strict_json import with_json_object
 from moodmill.schemas import DUMPED_POST
 from moodmill.storage import Files, glob_literal
 
-# What an object's name may hold but a path may not: readers skip names that start with _ or .,
-# a colon would end a scheme, and .. would lead out of the bucket.
-_UNFIT_FOR_A_PATH = r"[%:]|(?<![^/])[_.]"
-_EMPTY_SEGMENT = "%00"
+# The characters that Spark escapes in the name of a partition folder.
+_ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # The type of a JSON null, which stands for an absent key too.
 _NOTHING = "VOID"
 _INTEGER = r"\A-?[0-9]+\z"
@@ -37,8 +34,7 @@ class BucketPrefix:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every `line` that is not blank, with its `platform`. Only the prefix is listed."""
-        found = Files(spark, self.bucket).glob(self.bucket, f"{glob_literal(self.prefix)}*")
-        paths = [self._pattern] if found else []
+        paths = [self._pattern] if Files(spark, self._pattern).has_match(self._pattern) else []
         return self._lines(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
 
     def read_stream(self, spark: SparkSession, **options: str) -> DataFrame:
@@ -50,37 +46,53 @@ class BucketPrefix:
     def _pattern(self) -> str:
         return glob_literal(f"{self.bucket}/{self.prefix}") + "*"
 
-    def _lines(self, text: DataFrame) -> DataFrame:
-        """The platform is quoted once as part of a URI, and an odd one once more by `stage_dumps`."""
-        depth = len(re.findall("[^/]+", Files(text.sparkSession, self.bucket).absolute(self.bucket)))
+    def _platform(self, spark: SparkSession) -> Column:
+        depth = len(re.findall("[^/]+", Files(spark, self.bucket).absolute(self.bucket)))
         in_uri = F.regexp_extract("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth + 1}}}([^/]++)/", 1)
-        platform = F.replace(_unquoted(_unquoted(F.nullif(in_uri, F.lit("")))), F.lit(unquote(_EMPTY_SEGMENT)))
+        return _unquoted(F.nullif(in_uri, F.lit("")))
+
+    def _lines(self, text: DataFrame) -> DataFrame:
+        platform = self._platform(text.sparkSession)
         return text.where("trim(value) != ''").select(platform.alias("platform"), F.col("value").alias("line"))
 
 
+@dataclass(frozen=True, kw_only=True)
+class LaidOutPrefix(BucketPrefix):
+    """A prefix of the bucket with the name `bucket`, among the files that `lay_out_dumps` has put in `store`."""
+
+    store: str
+
+    @property
+    def _pattern(self) -> str:
+        bucket, prefix = (_as_partition_value(name) for name in (self.bucket, self.prefix))
+        return f"{glob_literal(self.store)}/delivery=*/{glob_literal(f'bucket={bucket}/object={prefix}')}*"
+
+    def _platform(self, spark: SparkSession) -> Column:
+        """An object's name is quoted once as a partition value, and once more as part of a URI."""
+        name = _unquoted(_unquoted(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))))
+        return F.get(F.split(name, "/", 3), 1)
+
+
 def lines_in_table(bucket_lines: DataFrame, bucket_name: str, prefix: str) -> DataFrame:
     """Every `line` of a bucket prefix that is not blank, from a table of lines instead of files."""
     chosen = bucket_lines.where((F.col("bucket_name") == bucket_name) & F.col("object_path").startswith(prefix))
     return chosen.where("trim(raw_line) != ''").selectExpr("raw_line AS line")
 
 
-def stage_dumps(bucket_lines: DataFrame, staging: str, store: str) -> dict[str, str]:
-    """Write a table of lines out as text files in `staging`, and return where each belongs in `store`.
+def lay_out_dumps(bucket_lines: DataFrame, store: str, deliveries: int = 1) -> None:
+    """Write a table of lines out as text files, in folders `delivery=NUMBER/bucket=NAME/object=NAME` of `store`.
 
-    Every task writes its own share of an object, so a huge object needs no shuffle and no single
-    writer. An object therefore becomes a folder of parts under the object's name.
+    Every task writes its own share of an object straight to where it is read, so a huge object needs no shuffle
+    and no single writer, and no file has to be moved.
     """
     # A reader drops a byte order mark at the very start of a file, so no line with one may stand there.
-    lines = bucket_lines.select(
-        F.concat_ws("/", "bucket_name", "object_path").alias("object"),
-        F.expr("if(startswith(raw_line, '\ufeff'), '\n' || raw_line, raw_line)"),
+    lines = bucket_lines.selectExpr(
+        f"pmod(hash(object_path), {deliveries}) AS delivery",
+        "bucket_name AS bucket",
+        "object_path AS object",
+        "if(startswith(raw_line, '\ufeff'), '\n' || raw_line, raw_line)",
     )
-    lines.write.partitionBy("object").text(staging, lineSep="\n")
-    targets = {}
-    for path in Files(bucket_lines.sparkSession, staging).glob(staging, "object=*/part-*"):
-        _, folder, part = path.rsplit("/", 2)
-        targets[path] = f"{store}/{_as_path(unquote(folder.removeprefix('object=')))}/{part}"
-    return targets
+    lines.write.partitionBy("delivery", "bucket", "object").text(store, lineSep="\n")
 
 
 def parse_lines(lines: DataFrame, schema: StructType, integers_as_text: bool = True) -> DataFrame:
@@ -92,15 +104,13 @@ def parse_lines(lines: DataFrame, schema: StructType, integers_as_text: bool = T
     """
     fields = dict(_paths(schema))
     kinds = [F.coalesce(F.schema_of_variant(_value_at(path)), F.lit(_NOTHING)).alias(path) for path in fields]
-    typed = with_json_object(lines, "line", "_document").withColumn("_kinds", once(F.struct(*kinds)))
+    parsed = with_json_object(lines, "line", "_document", {field.name: field.dataType for field in schema})
+    typed = parsed.withColumn("_kinds", once(F.struct(*kinds)))
     values, checks = [], [F.isnotnull("_document")]
     for path, declared in fields.items():
         kind, name = F.col("_kinds")[path], path.replace(".", "_")
-        if isinstance(declared, StructType):
-            checks.append((kind == _NOTHING) | kind.startswith("OBJECT"))
-        else:
-            values.append(_value_if_fit(path, kind, declared, integers_as_text).alias(name))
-            checks.append((kind == _NOTHING) | F.isnotnull(name))
+        values.append(_value_if_fit(path, kind, declared, integers_as_text).alias(name))
+        checks.append((kind == _NOTHING) | F.isnotnull(name))
     read = typed.select("*", fields_of(F.struct(*values)))
     return read.withColumn("fits", reduce(and_, checks)).drop("_document", "_kinds")
 
@@ -113,13 +123,14 @@ def dumped_posts(lines: DataFrame) -> DataFrame:
 
 def _paths(schema: StructType, parent: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
-        yield parent + field.name, field.dataType
         if isinstance(field.dataType, StructType):
             yield from _paths(field.dataType, f"{parent}{field.name}.")
+        else:
+            yield parent + field.name, field.dataType
 
 
 def _value_at(path: str) -> Column:
-    return F.variant_get("_document", f"$.{path}", "variant")
+    return F.col(f"_document.{path}")
 
 
 def _value_if_fit(path: str, kind: Column, declared: DataType, integers_as_text: bool) -> Column:
@@ -130,9 +141,8 @@ def _value_if_fit(path: str, kind: Column, declared: DataType, integers_as_text:
     return value.when(kind != _NOTHING, F.regexp_substr(F.get_json_object("line", f"$.{path}"), F.lit(_INTEGER)))
 
 
-def _as_path(name: str) -> str:
-    quoted = re.sub(_UNFIT_FOR_A_PATH, lambda unfit: f"%{ord(unfit[0]):02X}", name)
-    return "/".join(segment or _EMPTY_SEGMENT for segment in quoted.split("/"))
+def _as_partition_value(name: str) -> str:
+    return re.sub(_ESCAPED_IN_PARTITIONS, lambda special: f"%{ord(special[0]):02X}", name)
 
 
 def _unquoted(text: Column) -> Column:

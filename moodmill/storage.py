@@ -10,11 +10,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _MOVES_PER_THREAD = 16
 _MAX_MOVE_THREADS = 32
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return _folder_of_this_process().name
 
@@ -48,7 +50,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+def checkpoint_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """A `checkpoint` of `frame`, and an aggregate over its rows taken on the way; 0 without rows."""
     observation = Observation()
     kept = checkpoint(frame.observe(observation, measure.alias("measure")))
@@ -132,6 +134,22 @@ class Files:
         found = self._system.globStatus(self._path(f"{glob_literal(folder)}/{pattern}"))
         return sorted(status.getPath().toString() for status in found or [])
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path matches the glob `pattern`."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
+    def names(self, folder: str) -> list[str]:
+        """What lies directly in `folder`."""
+        return [path.rpartition("/")[2] for path in self.glob(folder, "*")]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode(errors="replace")
+        finally:
+            stream.close()
+
     def create(self, path: str, content: bytes = b"", compression: str = "none") -> None:
         """Write a small new file."""
         stream = self._system.create(self._path(path), False)

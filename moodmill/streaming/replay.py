@@ -3,13 +3,11 @@
 The rows arrive in several deliveries, in no particular order, and the job is restarted for each.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.session import partitions_for
-from moodmill.sources.dumps import BucketPrefix, stage_dumps
+from moodmill.sources.dumps import LaidOutPrefix, lay_out_dumps
 from moodmill.storage import Files, WorkFolder
 from moodmill.streaming.job import StreamJob
 
@@ -24,9 +22,7 @@ def replay_table(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES)
     with WorkFolder(spark, "deliveries") as scratch:
         dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         dealt.write.parquet(f"{scratch}/staged", partitionBy="delivery")
-        staged = Files(spark, scratch).glob(f"{scratch}/staged", "delivery=*")
-        arrivals = [{folder: f"{scratch}/inbox/{number}"} for number, folder in enumerate(staged)]
-        _play(job, spark.readStream.schema(table.schema).parquet(f"{scratch}/inbox/*"), arrivals, scratch)
+        _play(job, spark.readStream.schema(table.schema).parquet(f"{scratch}/inbox/*", recursiveFileLookup=True), scratch)
     return job.output.read()
 
 
@@ -36,15 +32,15 @@ def replay_dumps(
     """Deliver `bucket_lines` as text files while `job` watches one bucket prefix, and return its output."""
     spark = bucket_lines.sparkSession
     with WorkFolder(spark, "deliveries") as scratch:
-        staged = list(stage_dumps(bucket_lines, f"{scratch}/staged", f"{scratch}/store").items())
-        arrivals = [dict(staged[number::deliveries]) for number in range(deliveries)]
-        _play(job, BucketPrefix(f"{scratch}/store/{bucket_name}", prefix).read_stream(spark), arrivals, scratch)
+        lay_out_dumps(bucket_lines, f"{scratch}/staged", deliveries)
+        _play(job, LaidOutPrefix(bucket_name, prefix, store=f"{scratch}/inbox").read_stream(spark), scratch)
     return job.output.read()
 
 
-def _play(job: StreamJob, source: DataFrame, arrivals: Sequence[Mapping[str, str]], scratch: str) -> None:
+def _play(job: StreamJob, source: DataFrame, scratch: str) -> None:
+    """Move one delivery after the other, as a whole folder, from `staged` to `inbox`."""
     files = Files(source.sparkSession, scratch)
     partitions = partitions_for(source.sparkSession, files.size(scratch), _BYTES_PER_PARTITION)
-    for moves in arrivals:
-        files.move(moves)
+    for delivery in files.glob(f"{scratch}/staged", "delivery=*"):
+        files.move({delivery: f"{scratch}/inbox/{delivery.rpartition('/')[2]}"})
         job.catch_up(source, partitions)

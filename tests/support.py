@@ -92,9 +92,10 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def data_files(folder: str) -> list[Path]:
-    """The files below `folder` that are neither markers nor checksums."""
-    found = Path(folder.removeprefix("file:")).rglob("[!._]*")
-    return sorted(path for path in found if path.is_file())
+    """The files below `folder` that Spark's readers see: no markers, checksums or superseded editions."""
+    root = Path(folder.removeprefix("file:"))
+    found = (path for path in root.rglob("[!._]*") if path.is_file())
+    return sorted(path for path in found if all(part[0] != "_" or "=" in part for part in path.relative_to(root).parts))
 
 
 def _comparable(value: Any) -> Any:

@@ -8,9 +8,10 @@ import pytest
 
 from moodmill.plans.storing.dumps import bucket_prefix_ingest
 from moodmill.schemas import DUMPED_POST, POST, SchemaMismatch
-from moodmill.sources.dumps import BucketPrefix, parse_lines, stage_dumps
+from moodmill.sources.dumps import BucketPrefix, lay_out_dumps, parse_lines
 from moodmill.sources.query import read_query
 from moodmill.sources.tables import read_table
+from moodmill.storage import Files
 from tests.support import START, bag, data_files, dump_lines, frame, post
 
 
@@ -49,6 +50,9 @@ def test_a_line_fits_only_if_every_declared_value_has_its_type(spark):
         "{}": True,
         '{"post_id": null, "author": null, "other": 1.5}': True,
         '{"author": {"followers": "many"}, "post_timestamp": -9223372036854775808}': True,
+        '{"x": 1, "x": {"a": 1, "a": 2}, "author": {"y": 1, "y": 2}}': True,
+        '{"x": [1,], "text": "a"}': False,
+        '{"author": {"x": tru}, "text": "a"}': False,
         '{"post_id": 1.0}': False,
         '{"post_id": 1e3}': False,
         '{"text": false}': False,
@@ -87,7 +91,9 @@ def test_a_prefix_chooses_files_by_the_start_of_their_name(spark, tmp_path):
     assert bag(loaded.select("platform", "bad_line")) == lines("posts/")
 
 
-def test_ingest_copes_with_any_object_name(spark, tables, out):
+def test_ingest_copes_with_any_object_name_and_lists_or_moves_no_file_itself(spark, tables, out, monkeypatch):
+    monkeypatch.setattr(Files, "glob", pytest.fail)
+    monkeypatch.setattr(Files, "move", pytest.fail)
     platforms = ["_hidden", "..", "a:b", "100%41", "a+b c", "x=1", "猫*", "007"]
     rows = [line for name in platforms for line in dump_lines("\ufeff{}", "{}", path=f"posts/{name}/d/.a.json.gz")]
     ingested = bucket_prefix_ingest(spark, tables(bucket_lines=rows), output_dir=out)
@@ -98,5 +104,6 @@ def test_ingest_copes_with_any_object_name(spark, tables, out):
 
 def test_an_object_name_cannot_lead_out_of_the_store(spark, tables, out):
     lines = read_table(spark, tables(bucket_lines=dump_lines("{}", path="../../x", bucket="..")), "bucket_lines")
-    (target,) = stage_dumps(lines, f"{out}/staged", f"{out}/store").values()
-    assert Path(target).resolve().is_relative_to(f"{out}/store")
+    lay_out_dumps(lines, f"{out}/store")
+    (target,) = data_files(out)
+    assert target.resolve().is_relative_to(f"{out}/store")
