@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         if flags.command == "score":
-            print(*run_with_flags(spark or build_session(), flags).publication.commits.live(), sep="\n")
+            print(run_with_flags(spark or build_session(), flags).publication.folder)
         elif flags.command == "run":
             _run(jobs[flags.job], flags, parser, spark)
         else:

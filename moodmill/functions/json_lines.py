@@ -13,11 +13,13 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, String
 
 from moodmill.functions.columns import column_named
 
-_TO_JSON_OPTIONS = {
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
     "writeNonAsciiCharacterAsCodePoint": "true",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+
 _PLAIN_RUN_OR_SPECIAL = r"[^\\\x7f]+|\\u....|\\.|\x7f"
 _DELETE = "\x7f"
 
@@ -52,7 +54,7 @@ def _spell(value: Column, kind: DataType) -> Column:
         case MapType():
             spelt = _enclose("{", F.transform(F.map_entries(value), lambda entry: _spell_entry(entry, kind)), "}")
         case _:
-            in_brackets = F.to_json(F.array(value), _TO_JSON_OPTIONS).cast("binary")
+            in_brackets = F.to_json(F.array(value), JSON_OPTIONS).cast("binary")
             return F.substring(in_brackets, 2, F.length(in_brackets) - 2).cast("string")
     return F.coalesce(spelt, F.lit("null"))
 

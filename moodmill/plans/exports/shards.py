@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.schemas import PLATFORMS, POST, RECORD
-from moodmill.sinks.commits import Commits
-from moodmill.sinks.jsonl import JsonLinesSink, read_json_lines, read_shard_lines
+from moodmill.sinks.jsonl import SHARD_TEMPLATE, JsonLinesSink, read_json_lines, read_shard_lines, shard_file_name
 from moodmill.sources.posts import read_records
 from moodmill.sources.tables import post_table, read_posts, read_spread
 from moodmill.storage import Files, checkpoint, new_folder
@@ -42,7 +41,7 @@ def jsonl_fixed_shards(
     platform: str = "twitter",
     num_shards: int = 8,
     prefix: str = "inference",
-    shard_template: str = JsonLinesSink.shard_template,
+    shard_template: str = SHARD_TEMPLATE,
     suffix: str = ".json",
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -123,11 +122,11 @@ def _take_stock(spark: SparkSession, folders: Mapping[str, str], suffix: str) ->
 
 
 def _export_records(spark: SparkSession, data_dir: str, platform: str, sink: JsonLinesSink, folder: str | None) -> str:
-    """Write a new edition below `folder`, so that no earlier shards mix in, and return its path."""
-    with Commits(spark, folder or new_folder(spark, "export")).replacing() as edition:
-        sink.write(read_records(spark, data_dir, platform), edition)
-    return edition
+    """Write the records into `folder`, in place of any earlier shards, and return its path."""
+    folder = folder or new_folder(spark, "export")
+    sink.write(read_records(spark, data_dir, platform), folder)
+    return folder
 
 
 def _records_with_file_name(spark: SparkSession, folder: str) -> DataFrame:
-    return read_json_lines(spark, [folder], RECORD).select("*", "_metadata.file_name")
+    return read_json_lines(spark, [folder], RECORD).select("*", shard_file_name())

@@ -1,78 +1,108 @@
 """Outputs that change by gaining numbered sub-folders, so a writer that dies never damages what was there.
 
-A sub-folder is a commit once it holds a `_SUCCESS` marker. A full commit replaces all before it,
-others add to them. An output has one writer at a time.
+A sub-folder is a commit once it holds a `_SUCCESS` marker. It adds one version, or it folds a run of versions
+and takes their place. An output has one writer at a time.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from moodmill.storage import COMPLETE_MARKER, Files, WorkFolder
 
-# Sub-folders are named VERSION-KIND-NONCE. Within a version, a full commit sorts after an added one.
-_ADDED, _FULL = "added", "full"
+# Sub-folders are named FIRST-LAST-NONCE after the versions that they hold.
 _DIGITS = 8
 
 
 class Commits:
-    """The commits in one folder."""
+    """The commits in one folder.
+
+    The folder is listed once. After that, a writer remembers what is there and only checks that nobody else has
+    claimed the next version, so a commit costs the same however many came before it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         self._files = Files(spark, folder)
         self._written: dict[str, WorkFolder] = {}
+        self._known: list[str] | None = None
 
     def live(self) -> list[str]:
         """The folders that make up the output now, oldest first."""
-        complete = self._complete()
-        start = max((at for at, path in enumerate(complete) if _name_parts(path)[1] == _FULL), default=0)
-        return complete[start:]
+        if self._known is not None and self._files.exists(self._claim(_version_after(self._known))):
+            self._known = None
+        return _newest_cover(self._complete()) if self._known is None else list(self._known)
 
     def superseded(self) -> list[str]:
-        """The folders that a later full commit has replaced. Readers no longer open them."""
-        live = self.live()
-        return [path for path in self._complete() if live and path < live[0]]
+        """The folders that have been folded into a later one. Readers no longer open them."""
+        return sorted(set(self._complete()).difference(self.live()))
 
     def next_version(self) -> int:
         """One more than the version of the latest commit; 0 before the first."""
-        complete = self._complete()
-        return int(_name_parts(complete[-1])[0]) + 1 if complete else 0
-
-    def size(self) -> int:
-        """The bytes in the live commits."""
-        return sum(map(self._files.size, self.live()))
+        return _version_after(self.live())
 
     @contextmanager
-    def writing(self, version: int | None = None, full: bool = False) -> Iterator[WorkFolder]:
+    def writing(self, version: int | None = None) -> Iterator[str]:
         """A new folder for the next commit, or for `version`. It is removed if the block fails."""
-        number = self.next_version() if version is None else version
-        target = WorkFolder(self._spark, f"{number:0{_DIGITS}d}-{_FULL if full else _ADDED}", parent=self._folder)
+        live = self.live()
+        number = _version_after(live) if version is None else version
+        if not self._files.exists(self._claim(number)):
+            self._files.create(self._claim(number))
+        with self._new_commit(number, number, live) as folder:
+            yield folder
+
+    @contextmanager
+    def folding(self, folded: list[str]) -> Iterator[str]:
+        """A new folder that takes the place of a run of live commits.
+
+        Those stay until the next folding, so that reads which are under way can finish. Even then, only folders
+        that this object wrote are removed.
+        """
+        live = self.live()
+        for path in self._written.keys() - live:
+            self._written.pop(path).remove()
+        with self._new_commit(_versions(folded[0])[0], _versions(folded[-1])[1], live) as folder:
+            yield folder
+
+    @contextmanager
+    def _new_commit(self, first: int, last: int, live: list[str]) -> Iterator[str]:
+        target = WorkFolder(self._spark, f"{first:0{_DIGITS}d}-{last:0{_DIGITS}d}", parent=self._folder)
+        path = self._files.absolute(target.path)
         try:
-            yield target
+            yield path
         except Exception:
             target.remove()
             raise
-        self._written[self._files.absolute(target.path)] = target
+        self._written[path] = target
+        self._known = _newest_cover([*live, path])
 
-    @contextmanager
-    def replacing(self) -> Iterator[str]:
-        """A new folder for an edition that takes the place of all commits so far."""
-        with self.writing(full=True) as edition:
-            yield edition.path
-        self.remove_own_superseded()
-
-    def remove_own_superseded(self) -> None:
-        """Remove the `superseded` folders that this object wrote. Those of other runs are not its to remove."""
-        for path in self._written.keys() & self.superseded():
-            self._written.pop(path).remove()
+    def _claim(self, version: int) -> str:
+        return f"{self._folder}/_claims/_{version}"
 
     def _complete(self) -> list[str]:
-        markers = self._files.glob(self._folder, f"{'[0-9]' * _DIGITS}-*-*/{COMPLETE_MARKER}")
+        number = "[0-9]" * _DIGITS
+        markers = self._files.glob(self._folder, f"{number}-{number}-*/{COMPLETE_MARKER}")
         return [marker.rpartition("/")[0] for marker in markers]
 
 
-def _name_parts(path: str) -> list[str]:
-    return path.rpartition("/")[2].split("-")
+def _versions(path: str) -> tuple[int, int]:
+    first, last, _ = path.rpartition("/")[2].split("-", 2)
+    return int(first), int(last)
+
+
+def _version_after(live: list[str]) -> int:
+    return _versions(live[-1])[1] + 1 if live else 0
+
+
+def _newest_cover(paths: Iterable[str]) -> list[str]:
+    """Going back from the newest version, always the commit that reaches furthest."""
+    cover, covered_from = [], math.inf
+    for path in sorted(paths, key=lambda path: (-_versions(path)[1], path)):
+        first, last = _versions(path)
+        if last < covered_from:
+            cover.append(path)
+            covered_from = first
+    return cover[::-1]

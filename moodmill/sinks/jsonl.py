@@ -1,6 +1,7 @@
 """JSON Lines output in named, sized and optionally compressed shards."""
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -11,8 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.functions.json_lines import spaced_json, with_plain_escapes
-from moodmill.storage import COMPLETE_MARKER, Files, WorkFolder, glob_literal
+from moodmill.functions.columns import column_named
+from moodmill.functions.json_lines import JSON_OPTIONS, spaced_json, with_plain_escapes
+from moodmill.sinks.editions import publish_edition
+from moodmill.storage import Files, WorkFolder, glob_literal
+
+SHARD_TEMPLATE = "-SSSSS-of-NNNNN"
 
 _COMPRESSION_BY_SUFFIX = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 
@@ -21,7 +26,11 @@ _COMPRESSION_BY_SUFFIX = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 class JsonLinesSink:
     """Writes rows as one JSON object per line, in files named prefix + shard template + suffix.
 
-    A folder must be new, and gets a `_SUCCESS` marker once every shard has its name.
+    Shards are staged and then take the place of the folder's earlier ones (`editions`), so a write that fails
+    changes nothing.
+
+    A limit on size can make millions of shards, too many to rename one by one. Unless a template is given, those keep
+    the names and the compact spelling of Spark's JSON writer, and move into place as one partition folder.
 
     Attributes:
         shard_template: a run of S becomes the shard's number and a run of N the number of shards.
@@ -34,7 +43,7 @@ class JsonLinesSink:
 
     prefix: str = "part"
     suffix: str = ".json"
-    shard_template: str = "-SSSSS-of-NNNNN"
+    shard_template: str | None = None
     num_shards: int = 0
     max_records_per_shard: int | None = None
     max_bytes_per_shard: int | None = None
@@ -42,12 +51,11 @@ class JsonLinesSink:
     skip_if_empty: bool = False
 
     def __post_init__(self) -> None:
-        limits = [limit for limit in (self.max_records_per_shard, self.max_bytes_per_shard) if limit is not None]
-        if self.num_shards < 0 or any(limit < 1 for limit in limits):
+        if self.num_shards < 0 or any(limit < 1 for limit in self._limits):
             raise ValueError("shard limits must be positive, and num_shards must not be negative")
-        if self.num_shards and limits:
+        if self.num_shards and self._limits:
             raise ValueError("a fixed number of shards cannot be combined with a limit on their size")
-        if "S" not in self.shard_template and self.num_shards != 1:
+        if "S" not in self._template and self.num_shards != 1:
             raise ValueError("a shard template without S can only name a single shard")
         if not re.fullmatch(r"[^_./][^/]*", self.shard_name(0, 1)):
             raise ValueError("shard names must not contain / or start with _ or ., which readers skip")
@@ -61,86 +69,96 @@ class JsonLinesSink:
             return self.compression
         return next((codec for end, codec in _COMPRESSION_BY_SUFFIX.items() if self.suffix.endswith(end)), "none")
 
+    @property
+    def _limits(self) -> list[int]:
+        return [limit for limit in (self.max_records_per_shard, self.max_bytes_per_shard) if limit is not None]
+
+    @property
+    def _template(self) -> str:
+        return SHARD_TEMPLATE if self.shard_template is None else self.shard_template
+
+    @property
+    def _names_shards(self) -> bool:
+        return self.shard_template is not None or not self._limits
+
     def shard_name(self, number: int, total: int) -> str:
         """The file name of shard `number`, counted from 0, of `total`."""
 
         def digits(run: re.Match) -> str:
             return str(number if run[0][0] == "S" else total).zfill(len(run[0]))
 
-        return self.prefix + re.sub("S+|N+", digits, self.shard_template) + self.suffix
+        return self.prefix + re.sub("S+|N+", digits, self._template) + self.suffix
 
     def write(self, rows: DataFrame, folder: str, *measures: Column) -> dict[str, Any]:
         """Write `rows` into `folder`. Returns the number of `records` and the named aggregates in `measures`."""
-        files = _files_for_new(rows.sparkSession, [folder])
         with WorkFolder(rows.sparkSession, "_staging", parent=folder) as staging:
-            measured = self._stage(rows, staging, measures)
-            self._name_shards(files, self._staged_files(files, staging) if measured["records"] else [], folder)
+            measured = self._stage(rows, f"{staging}/shards", measures)
+            self._publish(Files(rows.sparkSession, folder), f"{staging}/shards", measured["records"] > 0, folder)
         return measured
 
     def write_routed(self, rows: DataFrame, by: str, folders: Mapping[str, str], *measures: Column) -> dict[str, Any]:
         """Like `write`, but in one pass each row goes to the folder that its column `by` names, without it."""
         targets = list(folders.values())
-        files = _files_for_new(rows.sparkSession, targets)
+        files = Files(rows.sparkSession, targets[0])
         routes = F.create_map(*(F.lit(item) for route, value in enumerate(folders) for item in (value, route)))
         unknown = F.raise_error(F.format_string(f"no folder for {by} %s", by))
         routed = rows.withColumn("_route", F.coalesce(routes[F.col(by)], unknown)).drop(by)
         with WorkFolder(rows.sparkSession, "_staging", parent=targets[0]) as staging:
             measured = self._stage(routed, staging, measures, "_route")
             for route, folder in enumerate(targets):
-                self._name_shards(files, self._staged_files(files, f"{staging}/_route={route}"), folder)
+                staged = f"{staging}/_route={route}"
+                self._publish(files, staged, files.exists(staged), folder)
         return measured
 
     def _stage(self, rows: DataFrame, staging: str, measures: Sequence[Column], *route: str) -> dict[str, Any]:
         """Rows are measured after the shuffle, because Spark drops an observation below one that comes out empty."""
         dealt, observation = rows.repartition(self.num_shards) if self.num_shards else rows, Observation()
-        lines = self._lines(dealt.observe(observation, F.count("*").alias("records"), *measures), route)
-        writer = lines.write.partitionBy([name for name in lines.columns if name != "line"])
-        writer.option("maxRecordsPerFile", self.max_records_per_shard or 0)
-        writer.text(staging, compression=self.codec, lineSep="\n")
+        observed = dealt.observe(observation, F.count("*").alias("records"), *measures)
+        fields = [field for field in rows.schema if field.name not in route]
+        if self._names_shards:
+            spelt = observed.select(*route, spaced_json(fields).alias("line"))
+            written, line = spelt.withColumn("line", with_plain_escapes(F.col("line"))), F.col("line")
+        else:
+            written, line = observed, F.to_json(F.struct(*(column_named(field.name) for field in fields)), JSON_OPTIONS)
+        if self.max_bytes_per_shard is not None:
+            route = (*route, "_shard")
+            shard = _fill_shards(F.octet_length(line) + 1, self.max_bytes_per_shard)
+            numbered = written.withColumn("_position", F.monotonically_increasing_id()).withColumn("_shard", shard)
+            written = numbered.sortWithinPartitions(*route, "_position").drop("_position")
+        writer = written.write.partitionBy(*route) if route else written.write
+        writer.options(maxRecordsPerFile=self.max_records_per_shard or 0, compression=self.codec, lineSep="\n")
+        writer.save(staging, "text" if self._names_shards else "json", **JSON_OPTIONS)
         return observation.get
 
-    def _lines(self, rows: DataFrame, route: Sequence[str]) -> DataFrame:
-        """Each row's `line`, next to the columns that decide which of its task's files it goes to."""
-        written = [field for field in rows.schema if field.name not in route]
-        spelt = rows.select(*route, spaced_json(written).alias("line"))
-        lines = spelt.withColumn("line", with_plain_escapes(F.col("line")))
-        if self.max_bytes_per_shard is None:
-            return lines
-        shard = _fill_shards(F.expr("octet_length(line) + 1"), self.max_bytes_per_shard)
-        numbered = lines.withColumn("_position", F.monotonically_increasing_id()).withColumn("_shard", shard)
-        return numbered.sortWithinPartitions(*route, "_shard", "_position").drop("_position")
-
-    def _staged_files(self, files: Files, staging: str) -> list[str]:
-        return files.glob(staging, "part-*" if self.max_bytes_per_shard is None else "_shard=*/part-*")
-
-    def _name_shards(self, files: Files, staged: Sequence[str], folder: str) -> None:
-        """Give the staged files their final names, and make up the number of shards with empty ones."""
-        total = max(len(staged), self.num_shards, 1) if staged or not self.skip_if_empty else 0
-        names = [f"{folder}/{self.shard_name(number, total)}" for number in range(total)]
-        files.move(dict(zip(staged, names)))
-        for unused in names[len(staged) :]:
-            files.create(unused, compression=self.codec)
-        files.create(f"{folder}/{COMPLETE_MARKER}")
+    def _publish(self, files: Files, staged: str, has_rows: bool, folder: str) -> None:
+        """Move the shards in the folder `staged` into place, and make up their number with empty ones."""
+        if has_rows and not self._names_shards:
+            publish_edition(files, folder, {staged: f"edition={uuid.uuid4()}"})
+            return
+        pattern = "part-*" if self.max_bytes_per_shard is None else "_shard=*/part-*"
+        shards = files.glob(staged, pattern) if has_rows else []
+        total = max(len(shards), self.num_shards, 1) if has_rows or not self.skip_if_empty else 0
+        for number in range(len(shards), total):
+            shards.append(f"{staged}/empty-{number}")
+            files.create(shards[-1], compression=self.codec)
+        publish_edition(files, folder, {path: self.shard_name(number, total) for number, path in enumerate(shards)})
 
 
 def read_json_lines(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
     """The objects in the shards of `folders`. A line that does not fit `schema` fails the read."""
-    return spark.read.json(list(map(glob_literal, folders)), schema=schema, mode="FAILFAST")
+    return spark.read.json(list(map(glob_literal, folders)), schema=schema, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def read_shard_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each `line` in `folder`, with the `file_name` and `file_bytes` of the shard that holds it."""
-    return spark.read.text(glob_literal(folder)).selectExpr(
-        "value AS line", "_metadata.file_name AS file_name", "_metadata.file_size AS file_bytes"
-    )
+    lines = spark.read.text(glob_literal(folder), recursiveFileLookup=True)
+    return lines.select(F.col("value").alias("line"), shard_file_name(), F.expr("_metadata.file_size AS file_bytes"))
 
 
-def _files_for_new(spark: SparkSession, folders: Sequence[str]) -> Files:
-    files = Files(spark, folders[0])
-    for folder in folders:
-        if files.glob(folder, "*"):
-            raise FileExistsError(f"{folder} is not empty; shards of two writes must not mix")
-    return files
+def shard_file_name() -> Column:
+    """`file_name`: what identifies the shard that a row was read from. Shards cut by bytes need their folder too."""
+    with_folder = F.substring_index("_metadata.file_path", "/", -2)
+    return F.when(with_folder.startswith("_shard="), with_folder).otherwise(F.col("_metadata.file_name")).alias("file_name")
 
 
 def _fill_shards(line_bytes: Column, limit: int) -> Column:

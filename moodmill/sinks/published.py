@@ -3,7 +3,6 @@
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,8 @@ from moodmill.sinks.jsonl import JsonLinesSink, read_json_lines
 RESULT_SINK = JsonLinesSink(prefix="inference", suffix=".json")
 # `score` is a number or "" in the files, so it is read as text first.
 _AS_WRITTEN = [*RECORD, StructField("sentiment", StringType()), StructField("score", StringType())]
+# Readers skip names that start with _ or a dot, a slash leads elsewhere, and Hadoop's paths cannot hold a colon.
+_FOLDER_NAME = r"(?![_.])[^/:\0]+"
 
 _log = logging.getLogger(__name__)
 
@@ -31,17 +32,13 @@ class Tally(NamedTuple):
 
 def result_folder(name: str, toward_entity: bool = False) -> str:
     """Where, below the output folder, the run for the platform `name` publishes its records."""
-    if not re.fullmatch(r"[^\W_][\w .-]*", name):
+    if not re.fullmatch(_FOLDER_NAME, name):
         raise ValueError(f"{name!r} cannot name an output folder")
     return f"{name}/inference" if toward_entity else f"{name}/alt/inference"
 
 
 class Publication:
-    """The scored records in one result folder, as JSON Lines. `extra_fields` follow the eight keys.
-
-    Each write goes into a numbered sub-folder and counts only once it is complete, so readers get
-    either the earlier records or the new ones, never a mixture.
-    """
+    """The scored records in one result folder, as JSON Lines. `extra_fields` follow the eight keys."""
 
     def __init__(
         self,
@@ -50,37 +47,51 @@ class Publication:
         sink: JsonLinesSink = RESULT_SINK,
         extra_fields: Sequence[StructField] = (),
     ):
+        self.folder = folder
         self._spark = spark
         self._sink = sink
         self._schema = StructType([*_AS_WRITTEN, *extra_fields])
-        self.commits = Commits(spark, folder)
 
     def replace(self, scored: DataFrame) -> Tally:
-        """Publish `scored` in place of all earlier records."""
-        with self.commits.replacing() as folder:
-            return _report(self._sink.write(self._as_published(scored), folder, _count_errors()))
+        """Publish `scored` in place of all earlier records. It may be computed from those."""
+        return _report(self._sink.write(_as_published(scored, self._schema), self.folder, _count_errors()))
 
     @staticmethod
     def replace_each(scored: DataFrame, by: str, publications: Mapping[str, "Publication"]) -> Tally:
         """Like `replace` for several publications of one form, in one pass. Column `by` names each record's."""
         first = next(iter(publications.values()))
-        with ExitStack() as editions:
-            folders = {name: editions.enter_context(each.commits.replacing()) for name, each in publications.items()}
-            return _report(first._sink.write_routed(first._as_published(scored, by), by, folders, _count_errors()))
+        folders = {name: publication.folder for name, publication in publications.items()}
+        return _report(first._sink.write_routed(_as_published(scored, first._schema, by), by, folders, _count_errors()))
+
+    def read(self) -> DataFrame:
+        """The published records with a numeric `score`, which is null where the file has none."""
+        return _as_scored(read_json_lines(self._spark, [self.folder], self._schema))
+
+
+class PublishedLog:
+    """Scored records that are published bit by bit, each commit in a numbered sub-folder that never changes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self.commits = Commits(spark, folder)
 
     def commit(self, scored: DataFrame, version: int | None = None) -> Tally:
         """Publish `scored` next to the earlier records, as the next commit or as commit number `version`."""
-        with self.commits.writing(version) as target:
-            return _report(self._sink.write(self._as_published(scored), target.path, _count_errors()))
+        with self.commits.writing(version) as folder:
+            return Publication(self._spark, folder).replace(scored)
 
     def read(self) -> DataFrame:
-        """The published records with a numeric `score`, which is null where the file has none."""
-        as_written = read_json_lines(self._spark, self.commits.live(), self._schema)
-        return as_written.withColumn("score", F.expr("cast(nullif(score, '') AS double)"))
+        """The records of all commits, as `Publication.read` gives them."""
+        return _as_scored(read_json_lines(self._spark, self.commits.live(), StructType(_AS_WRITTEN)))
+
+
+def _as_published(scored: DataFrame, schema: StructType, *route: str) -> DataFrame:
+    number_or_blank = F.expr("coalesce(cast(score AS variant), cast('' AS variant))")
+    return scored.select(*route, *schema.names).withColumn("score", number_or_blank)
+
 
-    def _as_published(self, scored: DataFrame, *route: str) -> DataFrame:
-        number_or_blank = F.expr("coalesce(cast(score AS variant), cast('' AS variant))")
-        return scored.select(*route, *self._schema.names).withColumn("score", number_or_blank)
+def _as_scored(as_written: DataFrame) -> DataFrame:
+    return as_written.withColumn("score", F.expr("cast(nullif(score, '') AS double)"))
 
 
 def _count_errors() -> Column:

@@ -2,33 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from moodmill.operators.joins import is_small, join_nulls_equal
 from moodmill.operators.ranking import greatest_per_key
+from moodmill.sinks.buckets import Buckets
 from moodmill.sinks.commits import Commits
-from moodmill.storage import checkpoint, glob_literal
+from moodmill.storage import MARK_COMPLETE, Files, checkpoint_measuring, glob_literal
 
 MAX_LIVE_COMMITS = 32
-# Below this size, shuffling the stored rows is cheaper than finding out whether that can be avoided.
-PREFILTER_FROM_BYTES = 16 << 20
+
+_KEY = "_key"
+_KEY_SPELLING = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Up to this many incoming keys per bucket are held in a hash table, which spares sorting the stored rows.
+_MAX_HASHED_KEYS = 200_000
 
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows.
+
+    Beyond `MAX_LIVE_COMMITS` it folds its newest commits into one. An older commit is only rewritten once the newer
+    ones have grown to half its size, so the work per row grows with the logarithm of the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
+        self._files = Files(spark, folder)
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType([*self._schema, StructField("version", LongType())])
         self.commits = Commits(spark, folder)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add `rows` as the next commit, or as commit number `version`, and return them as stored."""
         version = self.commits.next_version() if version is None else version
-        versioned = rows.to(self._schema).withColumn("version", F.expr(f"{version}L"))
-        return self._scan([self._write(versioned, version, full=False)]).drop("version")
+        with self.commits.writing(version) as folder:
+            self._write(self._arranged(rows.to(self._schema).withColumn("version", F.expr(f"{version}L"))), folder)
+        if len(live := self.commits.live()) > MAX_LIVE_COMMITS:
+            sizes, start = list(map(self._files.size, live)), len(live) // 2
+            while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            self._fold(live[start:])
+        return self._spark.read.schema(self._schema).parquet(glob_literal(folder))
 
     def read(self) -> DataFrame:
         """The table as of the commits that exist now."""
@@ -36,72 +51,71 @@ class AppendTable:
 
     def read_versioned(self) -> DataFrame:
         """Like `read`, with the `version` of the commit that wrote each row."""
-        return self._scan(self.commits.live())
+        return self._merged(self.commits.live()).select(*self._schema.names, "version")
 
     def compact(self) -> None:
-        """Fold the live commits into one, so that reads open fewer files and merge nothing.
+        """Fold all live commits into one, so that reads open fewer files and merge nothing."""
+        if len(live := self.commits.live()) > 1:
+            self._fold(live)
 
-        The folded commits stay until the next compaction, so that reads which are under way can finish.
-        """
-        if len(self.commits.live()) > 1:
-            self.commits.remove_own_superseded()
-            self._write(self.read_versioned(), self.commits.next_version() - 1, full=True)
+    def _fold(self, commits: list[str]) -> None:
+        with self.commits.folding(commits) as folder:
+            self._write(self._merged(commits), folder)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _write(self, rows: DataFrame, version: int, full: bool) -> str:
-        with self.commits.writing(version, full) as target:
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path)
-        return target.path
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(**MARK_COMPLETE).parquet(folder)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self._schema, StructField("version", LongType())])
-        return self._spark.read.schema(schema).parquet(*map(glob_literal, folders))
+    def _merged(self, commits: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(*map(glob_literal, commits))
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, nulls equal, in which a commit is an upsert.
 
-    A commit writes only the rows that changed, at most one per key, and reading takes each key's
-    newest. The table compacts itself after `MAX_LIVE_COMMITS` commits.
+    A commit writes only the rows that changed, at most one per key, and reading takes each key's newest. All
+    commits are bucketed alike by key, so stored rows are never shuffled: not to read them, fold them or meet a load.
+    The first commit fixes the number of `buckets`; by default it is that of the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], buckets: int | None = None):
         super().__init__(spark, folder, schema)
         self._key = list(key)
         self._values = [name for name in self._schema.names if name not in key]
-
-    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        stored = super().commit(rows, version)
-        if len(self.commits.live()) > MAX_LIVE_COMMITS:
-            self.compact()
-        return stored
-
-    def read_versioned(self) -> DataFrame:
-        """The first commit, mostly the bulk of the table, is not shuffled while the later ones are small."""
-        live = self.commits.live()
-        if len(live) <= 1:
-            return self._scan(live)
-        base, changes = self._scan(live[:1]), self._scan(live[1:])
-        newest = changes if len(live) == 2 else greatest_per_key(changes, self._key, by=["version", *self._values])
-        return join_nulls_equal(base, changes.select(*self._key), self._key, "left_anti").unionByName(newest)
+        with_key = StructType([StructField(_KEY, StringType()), *self._stored_schema])
+        self._buckets = Buckets(spark, folder, with_key, _KEY, buckets)
 
     def meet(self, incoming: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key of `incoming`: `aggregates` over its rows, and the table's values as `stored`.
 
-        `stored` is a struct, null for a new key. Both sides go through a single aggregation, in which
-        the stored rows have nulls in the incoming columns, so hot keys shrink before the one shuffle.
+        `stored` is a struct, null for a new key. The load is aggregated first, so hot keys shrink before they
+        travel, and only the buckets that it touches are read.
         """
-        history = self._history_for(incoming).select(*self._key, F.struct("version", *self._values).alias("stored"))
-        both = incoming.unionByName(history, allowMissingColumns=True).groupBy(*self._key)
-        met = both.agg(*aggregates, F.expr("max(stored) AS stored"), F.expr("any(stored IS NULL) AS _is_incoming"))
-        return met.where("_is_incoming").drop("_is_incoming")
-
-    def _history_for(self, incoming: DataFrame) -> DataFrame:
-        """The stored rows. A small load filters a large table during the scan, so that it is not shuffled."""
-        history = self._scan(self.commits.live())
-        if self.commits.size() < PREFILTER_FROM_BYTES:
-            return history
-        key_hash = F.xxhash64(*self._key)
-        wanted = checkpoint(incoming.select(key_hash.alias("_key_hash")).distinct())
-        if not is_small(wanted):
-            return history
-        return history.join(F.broadcast(wanted), key_hash == F.col("_key_hash"), "left_semi")
+        load, stored = incoming.groupBy(*self._key).agg(*aggregates), ["version", *self._values]
+        if not (live := self.commits.live()):
+            return load.withColumn("stored", F.lit(None).cast(StructType([self._stored_schema[name] for name in stored])))
+        extent = F.struct(F.count("*"), F.collect_set(self._buckets.number()))
+        load, (keys, touched) = checkpoint_measuring(self._with_key(load), extent)
+        history = self._buckets.read(live, touched).select(_KEY, F.struct(*stored).alias("stored"))
+        method = "shuffle_hash" if keys <= _MAX_HASHED_KEYS * self._buckets.count else "merge"
+        versions = self._buckets.deal(load).hint(method).join(history, _KEY, "left")
+        age = F.row_number().over(Window.partitionBy(_KEY).orderBy(F.desc("stored.version")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age", _KEY)
+
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        """The key as one column that is never null, because a null-safe join could not use the buckets."""
+        parts = (F.col(name).cast(self._schema[name].dataType).alias(str(at)) for at, name in enumerate(self._key))
+        return rows.withColumn(_KEY, F.to_json(F.struct(*parts), _KEY_SPELLING))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._buckets.deal(self._with_key(rows))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        self._buckets.write(rows, folder)
+
+    def _merged(self, commits: Sequence[str]) -> DataFrame:
+        if len(commits) <= 1:
+            return super()._merged(commits)
+        return greatest_per_key(self._buckets.read(commits), [_KEY], by=["version", *self._schema.names])

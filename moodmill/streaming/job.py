@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.session import session_settings
-from moodmill.sinks.published import Publication
+from moodmill.sinks.published import PublishedLog
 from moodmill.sinks.tables import AppendTable, KeyedTable
 from moodmill.storage import cached
 
@@ -34,7 +34,7 @@ class StreamJob:
         on_batch: steps on each micro-batch and its id that a stream cannot do, such as calling a model.
     """
 
-    output: AppendTable | Publication
+    output: AppendTable | PublishedLog
     progress_dir: str
     on_stream: Callable[[DataFrame], DataFrame]
     on_batch: Callable[[DataFrame, int], DataFrame] | None = None

@@ -14,7 +14,7 @@ from moodmill.functions.sentiment import LABELS, count_label
 from moodmill.operators.periods import PERIOD_COLUMNS, join_usable_periods
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.selection import RECORD_FIELDS, scorable
-from moodmill.sinks.published import Publication
+from moodmill.sinks.published import PublishedLog
 from moodmill.sinks.tables import KeyedTable
 from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.tables import post_table, read_spread, read_table
@@ -30,7 +30,7 @@ _COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in _COUNTS)
 def scoring_stream(spark: SparkSession, folder: str, platform: str, scorer: Scorer) -> StreamJob:
     """Scores each record when it first arrives, and appends it to JSON Lines."""
     return StreamJob(
-        Publication(spark, f"{folder}/records"),
+        PublishedLog(spark, f"{folder}/records"),
         f"{folder}/progress",
         on_stream=lambda scrapes: unseen(scorable(scrapes, platform).selectExpr(*RECORD_FIELDS)),
         on_batch=lambda records, _: scorer.score(records),

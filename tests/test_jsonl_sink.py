@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from moodmill.functions.json_lines import spaced_json, with_plain_escapes
 from moodmill.plans.exports import shards
 from moodmill.schemas import RECORD
-from moodmill.sinks.jsonl import JsonLinesSink, read_json_lines
+from moodmill.sinks.jsonl import SHARD_TEMPLATE, JsonLinesSink, read_json_lines
 from moodmill.sources.posts import read_records
+from moodmill.storage import Files
 from tests.support import bag, data_files, frame
 
 AWKWARD_PIECES = st.sampled_from(['"', "\\", "\\u00C9", "\x7f", "]", '":', "/"])
@@ -60,11 +61,12 @@ def test_too_few_rows_still_give_every_shard(rows, out):
     assert (len(counts), sum(counts)) == (5, 2)
 
 
-def test_a_shard_takes_lines_until_it_has_reached_the_byte_limit(spark, out):
+@pytest.mark.parametrize("template", [None, SHARD_TEMPLATE])
+def test_a_shard_takes_lines_until_it_has_reached_the_byte_limit(spark, out, template):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = session.range(0, 120, 1, 1).selectExpr("id", "repeat('x', if(id = 50, 5000, int(id * id % 97))) AS text")
-    JsonLinesSink(max_bytes_per_shard=1_000).write(rows, out)
+    JsonLinesSink(shard_template=template, max_bytes_per_shard=1_000).write(rows, out)
     sizes = [list(map(len, lines_of(path))) for path in data_files(out)]
     assert all(sum(shard[:-1]) < 1_000 for shard in sizes)
     assert sum(sum(shard) < 1_000 for shard in sizes) <= 1
@@ -94,7 +96,7 @@ def test_no_rows_give_one_empty_shard_or_none(rows, out):
 
 def test_routed_rows_get_a_series_of_shards_per_folder(rows, out):
     routed = rows.withColumn("side", F.expr("if(id < 100, 'low', 'high')"))
-    sink = JsonLinesSink(max_records_per_shard=60, skip_if_empty=True)
+    sink = JsonLinesSink(shard_template=SHARD_TEMPLATE, max_records_per_shard=60, skip_if_empty=True)
     sink.write_routed(routed, "side", {side: f"{out}/{side}" for side in ("none", "low", "high")})
     assert Counter(path.parent.name for path in data_files(out)) == {"low": 2, "high": 4}
     assert json.loads(lines_of(Path(out, "low", "part-00000-of-00002.json"))[0]).keys() == {"id", "text"}
@@ -102,11 +104,32 @@ def test_routed_rows_get_a_series_of_shards_per_folder(rows, out):
         sink.write_routed(routed, "side", {"low": f"{out}/only_low"})
 
 
-def test_a_folder_with_files_is_never_written_into(rows, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
+def test_a_file_of_somebody_else_is_never_replaced(rows, tmp_path):
+    (tmp_path / "part.json").write_text("mine")
     with pytest.raises(FileExistsError):
-        JsonLinesSink().write(rows, str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+        JsonLinesSink(shard_template="", num_shards=1).write(rows, str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]
+
+
+@pytest.mark.parametrize("limit", ["max_records_per_shard", "max_bytes_per_shard"])
+def test_publishing_takes_as_many_file_calls_for_many_shards_as_for_few(spark, rows, out, monkeypatch, limit):
+    calls, glob, rename = Counter(), Files.glob, Files._rename
+
+    def counted_glob(*arguments):
+        found = glob(*arguments)
+        calls[size] += 1 + len(found)
+        return found
+
+    def counted_rename(*arguments):
+        calls[size] += 1
+        rename(*arguments)
+
+    monkeypatch.setattr(Files, "glob", counted_glob)
+    monkeypatch.setattr(Files, "_rename", counted_rename)
+    for size in (2, 10**6) * 2:
+        JsonLinesSink(**{limit: size}).write(rows.where("id % 4 = 0"), f"{out}/{size}")
+    assert len(data_files(f"{out}/2")) > 10 * len(data_files(f"{out}/{10**6}")) and calls[2] == calls[10**6]
+    assert bag(spark.read.json(f"{out}/2").select("id", "text")) == bag(rows.where("id % 4 = 0"))
 
 
 @pytest.mark.parametrize(
@@ -133,8 +156,10 @@ def test_export_equals_pythons_lines_byte_for_byte(spark, odd_dir, out):
     assert written == Counter(f"{json.dumps(row)}\n".encode() for row in posts)
 
 
-def test_fixed_shards_hold_every_record_once(spark, odd_dir):
-    exported = shards.jsonl_fixed_shards(spark, odd_dir)
+def test_fixed_shards_hold_every_record_once_after_a_rerun(spark, odd_dir, out):
+    shards.jsonl_fixed_shards(spark, odd_dir, output_dir=out)
+    exported = shards.jsonl_fixed_shards(spark, odd_dir, output_dir=out)
+    assert len(data_files(out)) == 8
     assert bag(exported.drop("file_name")) == bag(read_records(spark, odd_dir, "twitter"))
     assert {row.file_name for row in exported.collect()} == {f"inference-0000{n}-of-00008.json" for n in range(8)}
 
@@ -149,7 +174,8 @@ def test_record_limit_is_kept_and_reported(spark, odd_dir, out):
 
 def test_byte_limit_is_kept_and_reported(spark, odd_dir, out):
     exported = shards.jsonl_max_bytes(spark, odd_dir, max_bytes_per_shard=8_000, output_dir=out)
-    measured = [(path.name, len(line), path.stat().st_size) for path in data_files(out) for line in lines_of(path)]
+    names = {path: f"{path.parent.name}/{path.name}" for path in data_files(out)}
+    measured = [(name, len(line), path.stat().st_size) for path, name in names.items() for line in lines_of(path)]
     assert bag(exported.select(*RECORD.names)) == bag(read_records(spark, odd_dir, "facebook"))
     assert bag(exported.select("file_name", "line_bytes", "file_bytes")) == bag(measured)
     assert all(sum(map(len, lines_of(path)[:-1])) < 8_000 for path in data_files(out))

@@ -1,6 +1,7 @@
 """Tables and publications: what a reader sees after commits, replacements and failures."""
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from moodmill.sinks import tables as stored_tables
 from moodmill.sinks.jsonl import JsonLinesSink
 from moodmill.sinks.published import Publication, Tally, result_folder
 from moodmill.sinks.tables import AppendTable, KeyedTable
-from moodmill.storage import WorkFolder, checkpoint, shared_folder, store
+from moodmill.storage import Files, WorkFolder, checkpoint, shared_folder, store
 from tests.support import bag, data_files, frame, plan_of
 
 PAIRS = "key string, value int"
@@ -40,7 +41,7 @@ def test_a_failed_or_unfinished_commit_is_not_seen(spark, table, out):
     with pytest.raises(Exception, match="disk full"):
         table.commit(spark.range(8).selectExpr("'a' AS key", "if(id < 7, 9, raise_error('disk full')) AS value"))
     unmarked = frame(spark, PAIRS, [("a", 9)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{out}/00000002-added-died")
+    unmarked.parquet(f"{out}/00000002-00000002-died")
     assert bag(table.read()) == before
 
 
@@ -54,14 +55,47 @@ def test_a_table_compacts_itself_without_changing(spark, table, monkeypatch):
     assert (len(table.commits.live()), len(table.commits.superseded()), table.read().count()) == (1, 2, 4)
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_incoming_rows_meet_their_stored_values(spark, table, monkeypatch, is_large):
-    if is_large:
-        monkeypatch.setattr(stored_tables, "PREFILTER_FROM_BYTES", 0)
+def test_folding_leaves_a_large_old_commit_alone(spark, out, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_LIVE_COMMITS", 2)
+    keyed = KeyedTable(spark, out, PAIRS, ["key"], buckets=2)
+    keyed.commit(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    (base,) = keyed.commits.live()
+    for value in (1, 2):
+        keyed.commit(frame(spark, PAIRS, [("7", value)]))
+    assert len(keyed.commits.live()) == 2 and keyed.commits.live()[0] == base
+    assert bag(keyed.read().agg(F.count("*"), F.sum("value"))) == bag([(20_000, 2)])
+
+
+def test_incoming_rows_meet_their_stored_values(spark, table):
     incoming = frame(spark, "key string, added int", [("a", 1), ("a", 2), (None, 4), ("new", 8)])
     met = table.meet(incoming, F.sum("added").alias("added")).select("key", "added", "stored.value")
     assert bag(met) == bag([("a", 3, 5), (None, 4, 1), ("new", 8, None)])
-    assert ("LeftSemi" in plan_of(met)) == is_large
+    assert re.search(r"DataFilters: \[.*file_name", plan_of(met))
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_a_large_load_shuffles_no_stored_row(spark, out, buckets):
+    keyed = KeyedTable(spark, out, PAIRS, ["key"], buckets)
+    for value in (1, 2):
+        keyed.commit(spark.range(0, 50_000, value).selectExpr("string(id) AS key", f"{value} AS value"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    reopened = KeyedTable(session, out, PAIRS, ["key"])
+    met = reopened.meet(session.range(250_000).selectExpr("string(id) AS key"), F.count("*"))
+    assert bag(met.agg(F.count("*"), F.sum("stored.value"))) == bag([(250_000, 75_000)])
+    assert "Exchange" not in plan_of(met).partition("Scan ExistingRDD")[2] + plan_of(reopened.read())
+    assert plan_of(met).count("Exchange") == 1 and "Bucketed: true" in plan_of(met)
+
+
+def test_a_writer_lists_the_commits_once_but_notices_another_writer(spark, out, monkeypatch):
+    one, other, row = AppendTable(spark, out, PAIRS), AppendTable(spark, out, PAIRS), frame(spark, PAIRS, [("a", 1)])
+    one.commit(row)
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "glob", pytest.fail)
+        one.commit(row)
+    other.commit(row)
+    one.commit(row)
+    assert sorted(row.version for row in other.read_versioned().collect()) == [0, 1, 2, 3]
 
 
 def test_an_append_table_keeps_repeats(spark, out):
@@ -87,14 +121,31 @@ def test_publishing_nothing_in_fixed_shards_reports_nothing(spark, out):
     assert Publication(spark, out, JsonLinesSink(num_shards=2)).replace(none_left) == Tally(0, 0)
 
 
-def test_replacing_removes_only_what_the_same_run_wrote(spark, out):
-    Publication(spark, out).replace(scored(spark, ("earlier run", 0.0)))
-    publication = Publication(spark, out)
-    publication.replace(scored(spark, ("first try", 0.0)))
-    publication.replace(scored(spark, ("second try", 0.0)))
-    assert bag(publication.read().select("sentiment")) == bag([("second try",)])
-    assert [json.loads(path.read_text())["sentiment"] for path in data_files(out)] == ["earlier run", "second try"]
-    assert len(publication.commits.superseded()) == 1
+def test_a_later_run_supersedes_the_earlier_shards_and_no_other_file(spark, out, caplog):
+    Publication(spark, out, JsonLinesSink(num_shards=3)).replace(scored(spark, ("first run", 0.0)))
+    Path(out, "notes.txt").write_text("mine")
+    Publication(spark, out).replace(scored(spark, ("second run", 0.0)))
+    assert [path.name for path in data_files(out)] == ["inference-00000-of-00001.json", "notes.txt"]
+    assert bag(spark.read.json(out, pathGlobFilter="*.json").select("sentiment")) == bag([("second run",)])
+    (kept,) = Path(out, "_superseded").iterdir()
+    assert bag(spark.read.json(str(kept)).select("sentiment")) == bag([("first run",)]) and str(kept) in caplog.text
+
+
+def test_a_run_that_dies_between_two_shards_is_cleared_away_by_the_next(spark, out, monkeypatch):
+    rename = Files._rename
+
+    def die_at_the_second_shard(files, source, target):
+        if target.endswith("00001-of-00003.json"):
+            raise OSError("power cut")
+        rename(files, source, target)
+
+    Publication(spark, out).replace(scored(spark, ("first run", 0.0)))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Files, "_rename", die_at_the_second_shard)
+        Publication(spark, out, JsonLinesSink(num_shards=3)).replace(scored(spark, ("second run", 0.0)))
+    assert not Path(out, "_SUCCESS").exists()
+    Publication(spark, out).replace(scored(spark, ("third run", 0.0)))
+    assert [json.loads(path.read_text())["sentiment"] for path in data_files(out)] == ["third run"]
 
 
 def test_a_failed_replacement_leaves_the_earlier_records(spark, out):
@@ -104,15 +155,22 @@ def test_a_failed_replacement_leaves_the_earlier_records(spark, out):
     with pytest.raises(Exception, match="disk full"):
         publication.replace(failing)
     assert bag(publication.read().select("sentiment")) == bag([("netral",)])
-    assert len(list(Path(out).iterdir())) == 1
+    assert {path.name for path in Path(out).glob("[!.]*")} == {"_SUCCESS", "inference-00000-of-00001.json"}
 
 
-@pytest.mark.parametrize("name", ["", "..", "a/b", "_x", "*"])
+@pytest.mark.parametrize("name", ["", "..", "a/b", "_x", "a:b"])
 def test_a_flag_cannot_name_a_folder_elsewhere(name):
     with pytest.raises(ValueError):
         result_folder(name)
 
 
+@pytest.mark.parametrize("name", ["x+y", "fb,ig", "*", "{a} 100%"])
+def test_any_harmless_flag_names_a_folder(spark, out, name):
+    publication = Publication(spark, f"{out}/{result_folder(name)}")
+    publication.replace(scored(spark, ("netral", 0.0)))
+    assert publication.read().count() == len(data_files(f"{out}/{name}/alt/inference")) == 1
+
+
 def test_a_stored_table_is_never_overwritten(spark, out):
     store(spark.range(1), "numbers", out)
     with pytest.raises(Exception, match="already exists"):
