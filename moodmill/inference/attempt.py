@@ -76,18 +76,26 @@ class Attempt:
             yield row[0], text, entity, step, reply.status_code, _as_utf8(reply.body), throttled_secs
 
     def _call(self, step: Callable, requests: list[Request], throttle: Throttle) -> tuple[list[Reply], float]:
-        """The replies to one batch and the seconds held back first. A model that raises gave no response."""
+        """The replies to one batch and the seconds held back for it.
+
+        If the model raises, one request may be to blame, so each is then sent on its own. That is not worth it when
+        the exception's `status_code` says that the service is overloaded. Without one, the call had no response.
+        """
         if not requests:
             return [], 0.0
         waited = throttle.wait()
         try:
             replies = list(step(requests, self.options))
         except Exception as error:
-            _log.exception("The model failed on a batch of %d requests", len(requests))
-            replies = [Reply(getattr(error, "status_code", None), repr(error))] * len(requests)
+            failure = Reply.of_error(error)
+            if len(requests) > 1 and not is_retryable(failure.status_code):
+                singly = [self._call(step, [request], throttle) for request in requests]
+                return [reply for (reply,), _ in singly], waited + sum(secs for _, secs in singly)
+            _log.exception("The model failed on %d requests", len(requests))
+            replies = [failure] * len(requests)
         if len(replies) != len(requests):
             raise ValueError(f"the model gave {len(replies)} replies to {len(requests)} requests")
-        throttle.record(len(replies), sum(not is_retryable(reply.status_code) for reply in replies))
+        throttle.record(len(replies), sum(reply.status_code == OK for reply in replies))
         return replies, waited
 
 

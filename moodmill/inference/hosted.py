@@ -85,6 +85,11 @@ class HostedModel(Model):
     def name(self) -> str:
         return self._model_name
 
+    def ignored_options(self, options: ModelOptions) -> list[str]:
+        if options.safety_filters or self._unfiltered_fields:
+            return []
+        return ["The service's safety filters stay as they are: pass unfiltered_fields to turn them off."]
+
     @contextmanager
     def session(self) -> Iterator["HostedModel"]:
         connected = copy.copy(self)
@@ -108,7 +113,10 @@ class HostedModel(Model):
 
         def send(request: Request) -> Reply:
             body = {**fields, "messages": [{"role": "user", "content": request.prompt}]}
-            return self._transport(self._endpoint, self._headers, json.dumps(body).encode())
+            try:
+                return self._transport(self._endpoint, self._headers, json.dumps(body).encode())
+            except Exception as error:
+                return Reply.of_error(error)
 
         return self._map(send, batch)
 

@@ -26,7 +26,8 @@ TOWARD_ENTITY = Question("entity", ENTITY_PROMPT, ("text", "entity"))
 class ModelOptions:
     """Generation settings that accompany every call.
 
-    Safety filters are off by default: angry posts are the ones that most need a score.
+    Safety filters should be off, because angry posts are the ones that most need a score. A run warns if its model
+    has no way to turn them off.
     """
 
     temperature: float = TEMPERATURE
@@ -55,6 +56,11 @@ class Reply(NamedTuple):
     status_code: int | None
     body: str | None = None
 
+    @classmethod
+    def of_error(cls, error: Exception) -> "Reply":
+        """A call that raised, with the `status_code` that client libraries put on their exceptions, if any."""
+        return cls(getattr(error, "status_code", None), repr(error))
+
 
 class Model(ABC):
     """A language model. Instances are pickled into tasks, so connections belong in `session`.
@@ -67,6 +73,10 @@ class Model(ABC):
         """Tells models apart, so that one is never credited with the saved answers of another."""
         return type(self).__name__
 
+    def ignored_options(self, options: ModelOptions) -> list[str]:
+        """A sentence for each of the `options` that this model cannot honour."""
+        return []
+
     @contextmanager
     def session(self) -> Iterator["Model"]:
         """Set up whatever calls need, once for all rows of a task."""

@@ -5,10 +5,16 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
 from moodmill.functions.calls import OK
 from moodmill.functions.sentiment import NEGATIVE, NEUTRAL, NEUTRAL_BAND, POSITIVE
 from moodmill.functions.text import SENTENCE_END
 from moodmill.inference.model import TOWARD_ENTITY, Model, ModelOptions, Reply, Request
+from moodmill.storage import Files, new_folder
 
 _split_sentences = re.compile(SENTENCE_END).split
 
@@ -50,6 +56,39 @@ class OfflineModel(Model):
         return f"{label} {score!r}"
 
 
+class LexiconTableModel(Model):
+    """An `OfflineModel` of a lexicon table of any length.
+
+    The table is written to the shared folder, from where each executor fetches it once. It never passes through the
+    Spark driver or a task's closure.
+    """
+
+    def __init__(self, lexicon: DataFrame):
+        spark, content = lexicon.sparkSession, Observation()
+        folder = new_folder(spark, "lexicon")
+        entries = lexicon.select("word", "polarity").dropna()
+        entries.observe(content, F.expr("bit_xor(xxhash64(word, polarity)) AS hash")).coalesce(1).write.parquet(folder)
+        (path,) = Files(spark, folder).glob(folder, "part-*")
+        spark.sparkContext.addFile(path)
+        self._file_name, self._hash = path.rpartition("/")[2], content.get["hash"]
+
+    @property
+    def name(self) -> str:
+        return f"lexicon-{self._hash}"
+
+    def classify(self, batch: Sequence[Request], options: ModelOptions) -> list[Reply]:
+        return _load(self._file_name).classify(batch, options)
+
+    def extract(self, batch: Sequence[Request], options: ModelOptions) -> list[Reply]:
+        return _load(self._file_name).extract(batch, options)
+
+
+@lru_cache(maxsize=1)
+def _load(file_name: str) -> OfflineModel:
+    with pq.ParquetFile(SparkFiles.get(file_name)) as file:
+        return OfflineModel(dict(zip(*file.read(use_threads=False).to_pydict().values())))
+
+
 def _passage(request: Request) -> str:
     """The part of the text that the question is about."""
     if request.template != TOWARD_ENTITY.template:

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import math
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,17 +14,18 @@ from pyspark.sql import functions as F
 from moodmill.functions.calls import FIRST_BACKOFF_SECS, MAX_RETRIES, RETRYABLE, THROTTLE_DELAY_SECS
 from moodmill.functions.columns import digest
 from moodmill.functions.sentiment import INFERENCE_ERROR
-from moodmill.inference.attempt import OUTCOME_SCHEMA, Attempt
+from moodmill.inference.answers import AnswerLog
+from moodmill.inference.attempt import Attempt
 from moodmill.inference.model import OVERALL, Model, ModelOptions, Question
 from moodmill.operators.batching import BatchLimits
 from moodmill.operators.call_log import EXTRACTED, with_answers
-from moodmill.operators.joins import lookup
-from moodmill.sinks.tables import AppendTable
-from moodmill.storage import WorkFolder, checkpoint_measuring, new_folder, store
+from moodmill.operators.joins import HotKeys
+from moodmill.session import partitions_for
+from moodmill.storage import WorkFolder, new_folder, store
 
-_ROWS_PER_INSTALMENT = 20_000_000
-_MAX_CHOSEN_INSTALMENTS = 50
-_ATTEMPTS_SCHEMA = f"{OUTCOME_SCHEMA}, sentiment string, score double, run int, attempt int"
+# Without a limit on callers, an instalment has this many tasks per core, so that few cores wait for its last one.
+_TASKS_PER_CORE = 4
+_LEAST_REQUESTS_PER_TASK = 100
 _COUNTERS = (
     "count(*) AS requests",
     "count(*) + count_if(step = 'extract') AS calls",
@@ -54,8 +56,9 @@ class CallPolicy:
         first_backoff: seconds before the first repeat; each later one waits twice as long.
         fail_on_error: raise `ModelFailure` instead of scoring a failed request as inference_error.
         max_callers: the most tasks that may call the model at once; None leaves it to the cluster.
-        instalments: answers are saved in this many parts, so a dying application loses at most one;
-            None chooses by the number of rows.
+        requests_per_task: about the most requests that a task sends before its answers are saved.
+        instalments: the least number of parts to settle one after the other, retries included. There are more
+            if the callers cannot take a part's requests in one task each.
         stop_after: raise `RunStopped` after this many instalments, to spread a bill over several runs.
     """
 
@@ -65,27 +68,25 @@ class CallPolicy:
     first_backoff: float = FIRST_BACKOFF_SECS
     fail_on_error: bool = False
     max_callers: int | None = None
+    requests_per_task: int = 2_000
     instalments: int | None = None
     stop_after: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.throttle_delay, self.retries, self.first_backoff) < 0:
             raise ValueError("delays and the number of retries must not be negative")
-        if any(count is not None and count < 1 for count in (self.max_callers, self.instalments, self.stop_after)):
-            raise ValueError("max_callers, instalments and stop_after must be at least 1")
-
-    def instalments_for(self, rows: int) -> int:
-        """How many instalments a run over that many rows takes."""
-        return self.instalments or min(_MAX_CHOSEN_INSTALMENTS, 1 + rows // _ROWS_PER_INSTALMENT)
+        counts = (self.max_callers, self.requests_per_task, self.instalments, self.stop_after)
+        if any(count is not None and count < 1 for count in counts):
+            raise ValueError("max_callers, requests_per_task, instalments and stop_after must be at least 1")
 
 
 class ModelScorer:
     """Gives rows the sentiment that a language model reads in them.
 
-    Outcomes are written to `answers_dir` before anything uses them, so losing an executor repeats at
-    most the calls of its unfinished tasks. A later run on the same folder, with the same model,
-    question and options, only asks what has no answer yet. `counters` totals this scorer's
-    requests, calls, answered, retryable and throttled_secs over all attempts.
+    Each task's outcomes are saved in `answers_dir` when it ends, so losing an executor or the whole application
+    costs only the calls of unfinished tasks. A later run on the same folder, with the same model, question and
+    options, only asks what has no answer yet. `counters` totals this scorer's requests, calls, answered,
+    retryable and throttled_secs over all attempts.
     """
 
     def __init__(
@@ -103,6 +104,8 @@ class ModelScorer:
         setup = repr((model.name, question.template, options)).encode()
         self._table_name = f"{question.name}-{hashlib.sha256(setup).hexdigest()[:12]}"
         self.counters: Counter[str] = Counter()
+        for warning in model.ignored_options(options):
+            _log.warning("%s", warning)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """`rows` with `sentiment` and `score`. The model is called now; the result only reads its answers."""
@@ -110,42 +113,56 @@ class ModelScorer:
 
     def score_with_run(self, rows: DataFrame) -> DataFrame:
         """Like `score`, with `scored_in_run`: which run on this answers folder, from 1, got the answer."""
-        attempts, columns = self.attempts(rows.sparkSession), self._question.columns
+        spark, columns = rows.sparkSession, self._question.columns
+        attempts = self.attempts(spark)
         # Hours may pass before the answers are joined back, so the rows are fixed first.
-        keyed, size = checkpoint_measuring(rows.withColumn("request_key", digest(*columns)), F.count("*"))
-        requests = keyed.where("text IS NOT NULL").select("request_key", *columns).distinct()
-        self._ask(requests, attempts, self._policy.instalments_for(size))
-        answers = attempts.read().where(EXTRACTED)
-        answers = answers.selectExpr("request_key", "sentiment", "score", "run AS scored_in_run")
-        scored = lookup(keyed, answers, ["request_key"]).drop("request_key")
-        return scored.fillna({"sentiment": INFERENCE_ERROR})
-
-    def attempts(self, spark: SparkSession) -> AppendTable:
-        """The saved outcome of every attempt, failures with their status and error text included."""
+        keyed = store(rows.withColumn("request_key", digest(*columns)), "rows")
+        requests = keyed.groupBy("request_key", *columns).agg(F.count("*").alias("rows"))
+        with WorkFolder(spark, "requests") as scratch:
+            hot = HotKeys(self._ask(requests, attempts, scratch), ["request_key"])
+        return hot.join(keyed, attempts.answers(), "left").drop("request_key").fillna({"sentiment": INFERENCE_ERROR})
+
+    def attempts(self, spark: SparkSession) -> AnswerLog:
+        """The saved outcome of every attempt."""
         self._answers_dir = self._answers_dir or new_folder(spark, "answers")
-        return AppendTable(spark, f"{self._answers_dir}/{self._table_name}", _ATTEMPTS_SCHEMA)
-
-    def _ask(self, requests: DataFrame, attempts: AppendTable, instalments: int) -> None:
-        run = 1
-        if attempts.commits.live():
-            earlier = attempts.read()
-            run += earlier.agg(F.max("run")).first()[0] or 0
-            requests = requests.join(earlier.where(EXTRACTED), "request_key", "left_anti")
-        with WorkFolder(requests.sparkSession, "requests") as scratch:
-            for done, instalment in enumerate(_instalments(requests, instalments, scratch)):
-                if done == self._policy.stop_after:
-                    raise RunStopped(f"stopped after {done} instalments; answers are in {self._answers_dir}")
-                self._settle(instalment, attempts, run)
+        return AnswerLog(spark, f"{self._answers_dir}/{self._table_name}")
+
+    def _ask(self, requests: DataFrame, attempts: AnswerLog, scratch: str) -> DataFrame:
+        """Settle those `requests` that have a text and no answer, and return all of them as stored in `scratch`.
+
+        They are sorted by a hash, and an instalment is a range of it, so each reads only its own pages. The ranges lie
+        between the least and the greatest hash, so the first and the last hold some requests.
+        """
+        spark, policy, run, due = requests.sparkSession, self._policy, 1, F.isnotnull("text")
+        if attempts.exists():
+            run += attempts.read().agg(F.max("run")).first()[0] or 0
+            requests = requests.join(attempts.answers().select("request_key", "scored_in_run"), "request_key", "left")
+            due &= F.isnull("scored_in_run")
+        asked_about = {name: F.when(due, F.col(name)) for name in self._question.columns}
+        placed = requests.withColumns({"position": F.when(due, F.xxhash64("request_key")), **asked_about})
+        waiting = store(placed.sortWithinPartitions("position"), "waiting", scratch)
+        count, low, high = waiting.agg(F.count("position"), F.min("position"), F.max("position")).first()
+
+        callers = policy.max_callers or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        parts = max(policy.instalments or 1, math.ceil(count / (callers * policy.requests_per_task)))
+        per_task = (_LEAST_REQUESTS_PER_TASK, policy.requests_per_task)
+        tasks = min(callers, partitions_for(spark, math.ceil(count / parts), per_task))
+        cuts = sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)}) if count else []
+        for done, (start, end) in enumerate(pairwise(cuts)):
+            if done == policy.stop_after:
+                raise RunStopped(f"stopped after {done} instalments; answers are in {self._answers_dir}")
+            self._settle(waiting.where(F.col("position").between(start, end - 1)), tasks, attempts, run)
         _log.info("Model usage so far: %s", dict(self.counters))
+        return waiting
 
-    def _settle(self, requests: DataFrame, attempts: AppendTable, run: int) -> None:
+    def _settle(self, requests: DataFrame, tasks: int, attempts: AnswerLog, run: int) -> None:
         """Attempt `requests`, then only the retryable ones again. No task sits idle during a backoff."""
         policy = self._policy
         for attempt in range(1, policy.retries + 2):
             seen = Observation()
-            outcomes = self._attempt.run(requests.repartition(policy.max_callers) if policy.max_callers else requests)
+            outcomes = self._attempt.run(requests.repartition(tasks))
             numbered = with_answers(outcomes).selectExpr("*", f"{run} AS run", f"{attempt} AS attempt")
-            saved = attempts.commit(numbered.observe(seen, *map(F.expr, _COUNTERS)))
+            saved = attempts.append(numbered.observe(seen, *map(F.expr, _COUNTERS)))
             counts = seen.get
             self.counters.update(counts)
             to_repeat = counts["retryable"] if attempt <= policy.retries else 0
@@ -157,18 +174,4 @@ class ModelScorer:
             backoff = policy.first_backoff * 2 ** (attempt - 1)
             _log.warning("%d requests hit rate limits or server errors; retrying in %s s", to_repeat, backoff)
             sleep(backoff)
-            requests = saved.where(RETRYABLE)
-
-
-def _instalments(requests: DataFrame, parts: int, scratch: str) -> list[DataFrame]:
-    """The requests in equal ranges between their least and greatest hash, so the first and last hold some.
-
-    They are written once, sorted by that hash, so that each instalment reads only its own pages.
-    """
-    if parts == 1:
-        return [requests]
-    placed = requests.withColumn("position", F.xxhash64("request_key")).sortWithinPartitions("position")
-    waiting = store(placed, "waiting", scratch)
-    low, high = waiting.agg(F.min("position"), F.max("position")).first()
-    cuts = [] if low is None else sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)})
-    return [waiting.where(F.col("position").between(start, end - 1)) for start, end in pairwise(cuts)]
+            requests, tasks = saved.where(RETRYABLE), min(tasks, math.ceil(to_repeat / _LEAST_REQUESTS_PER_TASK))

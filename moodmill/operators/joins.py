@@ -34,21 +34,35 @@ def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
 
 
 class HotKeys:
-    """Salting for the hottest `keys` among distinct `rows`. Without any, it changes nothing.
+    """Salting for the hottest `keys`, given `counts` with their number of `rows`. Without any, it changes nothing.
 
-    The rows of a hot key are dealt into pieces, and the other side's row for that key is copied to
-    each piece. Counts are estimated from the rows with the lowest hashes. Spark pushes that condition
-    below any `distinct`, so it costs a scan but no large shuffle. The estimate only steers where rows go.
+    The rows of a hot key are dealt into pieces, and the other side's row for that key is copied to each piece,
+    which makes up to `extra_copies` more rows. The counts only steer where rows go, so estimates will do.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, counts: DataFrame, keys: Sequence[str], key_hash: Column | None = None):
         self._key_hash = F.xxhash64(*keys)
-        probes = rows.where(F.xxhash64(*rows.columns) < -(2**63) + 2**64 // _ROWS_PER_PROBE)
-        pieces = f"int(least(ceil(count(*) * {_ROWS_PER_PROBE} / {ROWS_PER_PIECE}), {_MAX_PIECES})) AS _pieces"
-        counted = probes.groupBy(self._key_hash.alias("_key_hash")).agg(F.expr(pieces))
-        hottest = counted.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
-        self._pieces = rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+        pieces = F.expr(f"int(least(ceil(rows / {ROWS_PER_PIECE}), {_MAX_PIECES})) AS _pieces")
+        hashed = (self._key_hash if key_hash is None else key_hash).alias("_key_hash")
+        hot = counts.where(F.col("rows") > ROWS_PER_PIECE).select(hashed, pieces)
+        hottest = hot.orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
+        self._pieces = counts.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
         self.join_keys = list(keys) if self._pieces is None else [*keys, "_salt"]
+        self.extra_copies = sum(hottest["_pieces"].to_pylist()) - hottest.num_rows
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The hot keys of distinct `rows`, estimated from those with the lowest hashes.
+
+        Spark pushes that condition below any `distinct`, so it costs a scan but no large shuffle.
+        """
+        probes = rows.where(F.xxhash64(*rows.columns) < -(2**63) + 2**64 // _ROWS_PER_PROBE)
+        counts = probes.groupBy(F.xxhash64(*keys).alias("hash")).agg((F.count("*") * _ROWS_PER_PROBE).alias("rows"))
+        return cls(counts, keys, F.col("hash"))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """`rows` joined to the one row of `table` with the same keys. Nulls match each other."""
+        return join_nulls_equal(self.deal(rows), self.copy(table), self.join_keys, how).drop("_salt")
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """The side with many rows per key, ready to be joined on `join_keys`."""
@@ -70,8 +84,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     `HotKeys` spreads a viral text or a null id over the cluster, while all other keys join as usual.
     """
-    hot = HotKeys(rows, keys)
-    return join_nulls_equal(hot.deal(rows), hot.copy(table), hot.join_keys, how).drop("_salt")
+    return HotKeys.among(rows, keys).join(rows, table, how)
 
 
 def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:

@@ -23,10 +23,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, sends)")
     degrees = ends.groupBy("node").agg(F.expr("count_if(sends) AS out_degree"), F.expr("count_if(!sends) AS in_degree"))
     nodes, size = checkpoint_measuring(degrees, F.count("*"))
-    hot = HotKeys(edges, ["source"])
+    hot = HotKeys.among(edges, ["source"])
 
     def of_source(table: DataFrame) -> DataFrame:
-        return broadcast_if_few(hot.copy(table.withColumnRenamed("node", "source")), size)
+        return broadcast_if_few(hot.copy(table.withColumnRenamed("node", "source")), size + hot.extra_copies)
 
     links = hot.deal(edges).join(of_source(nodes.drop("in_degree")), hot.join_keys)
     placed = links.repartition(partitions_for(edges.sparkSession, edge_count, _EDGES_PER_PARTITION), *hot.join_keys)

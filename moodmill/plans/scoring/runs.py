@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField
 
 from moodmill.functions.calls import THROTTLE_DELAY_SECS
-from moodmill.functions.patterns import passage_about_entity
 from moodmill.inference.hosted import HostedModel
 from moodmill.inference.model import OVERALL, TOWARD_ENTITY, ModelOptions, Question
-from moodmill.inference.offline import OfflineModel
+from moodmill.inference.offline import LexiconTableModel
 from moodmill.inference.scorer import CallPolicy, ModelScorer, RunStopped
 from moodmill.operators.batching import BatchLimits
-from moodmill.operators.lexicon import LexiconScorer, small_lexicon
 from moodmill.operators.periods import posted_in_period
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.selection import records
@@ -35,13 +33,10 @@ def offline_scorer(
     question: Question = OVERALL,
     policy: CallPolicy = CallPolicy(),
     answers_dir: str | None = None,
-) -> Scorer:
-    """The lexicon in the place of the hosted model. One that is too large to hand to tasks is joined instead."""
-    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    polarities = small_lexicon(lexicon)
-    if polarities is None:
-        return LexiconScorer(lexicon, passage_about_entity() if question == TOWARD_ENTITY else "text")
-    return ModelScorer(OfflineModel(polarities), question, policy=policy, answers_dir=answers_dir)
+) -> ModelScorer:
+    """The table `sentiment_lexicon` in the place of the hosted model."""
+    model = LexiconTableModel(read_table(spark, data_dir, "sentiment_lexicon"))
+    return ModelScorer(model, question, policy=policy, answers_dir=answers_dir)
 
 
 class PlatformResults:
@@ -160,14 +155,16 @@ def rerun_replaces_platform(
     output_dir: str | None = None,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Publish all platforms, then publish `platform` again with only the posts of its reporting periods."""
-    scorer = scorer or lexicon_scorer(spark, data_dir)
-    results = PlatformResults(spark, output_dir)
-    results.replace(scorer.score(records(read_scorable(spark, data_dir))))
+    """Publish all platforms, then publish `platform` again with only the posts of its reporting periods.
+
+    The rerun knows the first run only by what that left in the output folder.
+    """
+    root, scorer = output_dir or new_folder(spark, "results"), scorer or lexicon_scorer(spark, data_dir)
+    PlatformResults(spark, root).replace(scorer.score(records(read_scorable(spark, data_dir))))
     periods = read_table(spark, data_dir, "reporting_periods")
     reported = posted_in_period(read_scorable(spark, data_dir, [platform]), periods)
-    results.replace(scorer.score(records(reported)), [platform])
-    return results.read()
+    PlatformResults(spark, root).replace(scorer.score(records(reported)), [platform])
+    return PlatformResults(spark, root).read()
 
 
 def resume_stopped_job(
@@ -178,12 +175,9 @@ def resume_stopped_job(
     The runs share nothing but the answers folder. `scored_in_run` tells which one paid for each answer.
     """
     root = output_dir or new_folder(spark, "results")
-    polarities = small_lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
-    if polarities is None:
-        raise ValueError("the lexicon is too large to act as a model; LexiconScorer needs no resuming")
 
     def run(policy: CallPolicy) -> DataFrame:
-        scorer = ModelScorer(OfflineModel(polarities), policy=policy, answers_dir=f"{root}/answers")
+        scorer = offline_scorer(spark, data_dir, policy=policy, answers_dir=f"{root}/answers")
         scored = scorer.score_with_run(read_records(spark, data_dir, platform))
         return publish(scored, result_folder(platform), root, StructField("scored_in_run", IntegerType()))
 

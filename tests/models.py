@@ -2,6 +2,7 @@
 
 import json
 import sys
+import time
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -66,6 +67,33 @@ class DyingModel(ScriptedModel):
             raise ConnectionResetError("executor lost")
 
 
+class DoomedModel(ScriptedModel):
+    """Fails the first task of a job for good, once `others` tasks have saved their answers below `answers_dir`."""
+
+    def __init__(self, folder: Path, answers_dir: str, others: int):
+        super().__init__(folder)
+        self._answers_dir, self._others = Path(answers_dir), others
+
+    @contextmanager
+    def session(self) -> Iterator[Model]:
+        if TaskContext.get().partitionId() == 0:
+            deadline = time.monotonic() + 30
+            while len(list(self._answers_dir.glob("*/*/part-*"))) < self._others and time.monotonic() < deadline:
+                time.sleep(0.1)
+            raise MemoryError("task lost for good")
+        yield self
+
+
+def chat_service(url: str, headers: Mapping[str, str], body: bytes) -> Reply:
+    """A transport that finds every text positive, refuses those with `refuse` and breaks on those with `break`."""
+    prompt = json.loads(body)["messages"][0]["content"]
+    if "break" in prompt:
+        raise RuntimeError("gateway broke")
+    arguments = '{"sentiment": "positif", "score": 0.9}'
+    message = {"content": "positif 0.9", "tool_calls": [{"function": {"arguments": arguments}}]}
+    return Reply(400, "refused") if "refuse" in prompt else Reply(200, json.dumps({"choices": [{"message": message}]}))
+
+
 class EchoModel(Model):
     """Gives each text back as the reply to both calls, and raises on the text `raise`."""
 

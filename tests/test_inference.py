@@ -12,7 +12,7 @@ from moodmill.inference.hosted import HostedModel
 from moodmill.inference.model import OVERALL, TOWARD_ENTITY, ModelOptions, Reply, Request
 from moodmill.inference.scorer import CallPolicy, ModelFailure, ModelScorer, RunStopped
 from moodmill.operators.batching import BatchLimits
-from tests.models import DyingModel, EchoModel, ScriptedModel
+from tests.models import DoomedModel, DyingModel, EchoModel, ScriptedModel
 from tests.support import frame
 
 NO_WAITING = {"throttle_delay": 0, "first_backoff": 0}
@@ -71,7 +71,7 @@ def test_odd_replies_and_exceptions_become_defaults(spark):
         '{"sentiment": "netral"}': ("netral", None),
         **dict.fromkeys(['{"sentiment": "net', "", "raise"], ("inference_error", None)),
     }
-    scorer = ModelScorer(EchoModel(), policy=CallPolicy(batch=BatchLimits(1, 1)))
+    scorer = ModelScorer(EchoModel(), policy=CallPolicy(**NO_WAITING))
     assert results(scorer.score(texts(spark, *expected))) == expected
     assert "no route" in scorer.attempts(spark).read().where("text = 'raise'").first().reply
 
@@ -85,7 +85,7 @@ def test_a_strict_policy_fails_on_a_refusal_or_a_lasting_error(spark, tmp_path,
 
 def test_a_task_sets_the_model_up_once_and_hands_it_batches(spark, tmp_path):
     model = ScriptedModel(tmp_path)
-    policy = CallPolicy(batch=BatchLimits(50, 1000), max_callers=1)
+    policy = CallPolicy(batch=BatchLimits(50, 1000), max_callers=1, requests_per_task=5_000)
     ModelScorer(model, policy=policy).score(spark.range(2_030).selectExpr("string(id) AS text"))
     assert len(model.batches("session")) == 1
     assert sorted(map(len, model.batches("classify"))) == sorted(map(len, model.batches("extract"))) == [30, 1000, 1000]
@@ -93,11 +93,42 @@ def test_a_task_sets_the_model_up_once_and_hands_it_batches(spark, tmp_path):
 
 def test_a_lost_task_repeats_only_its_own_calls_and_doubles_no_row(spark, tmp_path):
     model, rows = DyingModel(tmp_path), spark.range(0, 24_000, 1, 1).selectExpr("'bagus ' || id AS text")
-    scored = ModelScorer(model, policy=CallPolicy(batch=BatchLimits(), max_callers=4)).score(rows)
+    scored = ModelScorer(model, policy=CallPolicy(BatchLimits(), max_callers=4, requests_per_task=6_000)).score(rows)
     assert scored.count() == scored.where("sentiment = 'positif'").distinct().count() == 24_000
     assert model.asked().total() == pytest.approx(24_000 * 5 / 4, abs=10)
 
 
+def test_the_answers_of_finished_tasks_survive_a_run_that_fails(spark, tmp_path, out):
+    tasks = spark.sparkContext.defaultParallelism
+    rows = spark.range(200 * tasks).selectExpr("'bagus ' || id AS text")
+    doomed, restarted = DoomedModel(tmp_path, out, others=tasks - 1), ScriptedModel(tmp_path)
+    with pytest.raises(Exception, match="task lost for good"):
+        ModelScorer(doomed, answers_dir=out).score(rows)
+    assert ModelScorer(restarted, answers_dir=out).score(rows).where("score = 1").count() == 200 * tasks
+    assert restarted.asked().total() == pytest.approx(200, abs=tasks)
+    assert not doomed.asked() & restarted.asked()
+
+
+def test_tasks_and_instalments_are_sized_by_their_requests(spark, tmp_path):
+    model = ScriptedModel(tmp_path)
+    policy = CallPolicy(batch=BatchLimits(1, 1_000), max_callers=2, requests_per_task=200)
+    assert ModelScorer(model, policy=policy).score(spark.range(1_200).selectExpr("string(id) AS text")).count() == 1_200
+    assert len(model.batches("session")) == 6 and max(map(len, model.batches("classify"))) < 240
+
+
+def test_a_request_that_raises_fails_alone(spark):
+    replies = [json.dumps({"sentiment": "netral", "score": number}) for number in range(319)]
+    scored = ModelScorer(EchoModel(), policy=CallPolicy(**NO_WAITING)).score(texts(spark, "raise", *replies))
+    assert [row.text for row in scored.where("sentiment != 'netral'").collect()] == ["raise"]
+
+
+def test_a_safety_option_without_effect_is_warned_of(caplog):
+    ModelScorer(HostedModel(ENDPOINT, "m", unfiltered_fields={"safe": False}))
+    assert not caplog.messages
+    ModelScorer(HostedModel(ENDPOINT, "m"))
+    assert "safety filters" in caplog.text
+
+
 def test_a_later_run_asks_only_what_has_no_saved_answer(spark, tmp_path, out):
     rows, model = texts(spark, *"abcdefgh"), ScriptedModel(tmp_path)
     with pytest.raises(RunStopped):
@@ -117,12 +148,13 @@ def test_saved_answers_are_not_used_for_failures_or_other_options(spark, tmp_pat
     assert model.asked() == {"bagus": 2, "buruk": 3}
 
 
-def test_seconds_held_back_are_counted_job_wide(spark, tmp_path):
-    overloaded = {str(number): [429] for number in range(12)}
+@pytest.mark.parametrize(("status_code", "retryable"), [(429, 12), (None, 0)])
+def test_rate_limits_and_timeouts_make_the_caller_hold_back(spark, tmp_path, status_code, retryable):
+    overloaded = {str(number): [status_code] for number in range(12)}
     policy = CallPolicy(batch=BatchLimits(1, 1), throttle_delay=0.001, retries=0, max_callers=1)
     scorer = ModelScorer(ScriptedModel(tmp_path, overloaded), policy=policy)
     scorer.score(texts(spark, *overloaded))
-    assert scorer.counters["retryable"] == 12 and scorer.counters["throttled_secs"] > 0
+    assert scorer.counters["retryable"] == retryable and scorer.counters["throttled_secs"] > 0
 
 
 def test_the_throttle_holds_back_until_the_refusals_leave_its_window(monkeypatch):

@@ -125,6 +125,14 @@ def test_page_rank_with_a_busy_source_and_dead_ends(shuffling, monkeypatch, is_l
     assert [row.rank for row in sorted(found.collect())] == pytest.approx(ranks, rel=1e-12)
 
 
+def test_page_rank_counts_the_copies_of_hot_nodes_before_it_broadcasts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 50)
+    monkeypatch.setattr("moodmill.operators.page_rank.broadcast_if_few", lambda table, rows: sizes.append(rows) or table)
+    page_rank(spark.range(1, 2_000).selectExpr("0L AS source", "id AS target"), iterations=1, damping=0.85)
+    assert min(sizes) > 2_000
+
+
 def test_trailing_counts_across_slices(spark):
     random = Random(3)
     events = [
