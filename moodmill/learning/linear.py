@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,10 +17,9 @@ from moodmill.functions.sentiment import LABELS, NEGATIVE, POSITIVE
 from moodmill.operators.joins import lookup
 from moodmill.storage import Files, checkpoint, checkpoint_measuring, new_folder
 
-MAX_TERMS = 1 << 16
-# The normal equations take a single pass, but memory for the square of the number of terms.
-_MAX_TERMS_IN_ONE_PASS = 1_000
-# A term is used if its squared z-score against the labels reaches this, which few do by chance.
+# Every term is hashed into one of this many slots, so a model's size is bounded and no term is left out.
+TERM_SLOTS = 1 << 19
+# A slot is used if its squared z-score against the labels reaches this, which few do by chance.
 _MIN_EVIDENCE = 7.0
 # Every term's weight is pulled toward zero alike, by as much as this many examples would pull it.
 _PRIOR_EXAMPLES = 0.5
@@ -33,14 +32,14 @@ class Target(NamedTuple):
     """A kind of numeric `label` to learn.
 
     Attributes:
-        estimator: makes the Spark estimator that fits it to a given number of terms.
+        estimator: makes the Spark estimator that fits it.
         norm: term counts are scaled to length 1 in this norm; 1 makes a prediction a mean over terms.
         signals: SQL expressions of `label`. A term is worth using if it shifts their means.
         anchors: labels that each get one example without terms, so that any training set can be fitted.
         metric: the name of a measure of quality, and its SQL aggregate over `label` and `prediction`.
     """
 
-    estimator: Callable[[int], Estimator]
+    estimator: Callable[[], Estimator]
     norm: float
     signals: Sequence[str]
     anchors: Sequence[int]
@@ -49,14 +48,14 @@ class Target(NamedTuple):
 
 # A label is the position of a sentiment in LABELS.
 SENTIMENT = Target(
-    lambda terms: LogisticRegression(),
+    LogisticRegression,
     norm=2.0,
     signals=[f"double(label = {label})" for label in range(len(LABELS))],
     anchors=range(len(LABELS)),
     metric=("accuracy", "avg(double(prediction = label))"),
 )
 SCORE = Target(
-    lambda terms: LinearRegression(solver="normal" if terms <= _MAX_TERMS_IN_ONE_PASS else "l-bfgs"),
+    lambda: LinearRegression(solver="l-bfgs"),
     norm=1.0,
     signals=["label"],
     anchors=(-1, 1),
@@ -98,17 +97,17 @@ def fit(examples: DataFrame, target: Target) -> PipelineModel:
     # Sorted, so that the fit does not depend on the order in which the examples came.
     counted = alike.agg(F.count("*").alias("weight")).sortWithinPartitions("terms", "label")
     weighted, total = checkpoint_measuring(counted, F.sum("weight"))
-    vocabulary = telling_terms(weighted, target)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
+    hasher = HashingTF(numFeatures=TERM_SLOTS, inputCol="terms", outputCol="slots")
+    chooser = VectorSlicer(indices=telling_slots(hasher.transform(weighted), target), inputCol="slots", outputCol="counts")
     scaler = Normalizer(p=target.norm, inputCol="counts", outputCol="features")
-    estimator = target.estimator(len(vocabulary)).setParams(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
-    return Pipeline(stages=[counter, scaler, estimator]).fit(weighted)
+    estimator = target.estimator().setParams(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
+    return Pipeline(stages=[hasher, chooser, scaler, estimator]).fit(weighted)
 
 
-def telling_terms(examples: DataFrame, target: Target) -> list[str]:
-    """The terms, at most `MAX_TERMS`, whose weighted examples differ most clearly from the rest in their labels.
+def telling_slots(examples: DataFrame, target: Target) -> list[int]:
+    """All `slots` whose weighted examples differ clearly from the rest in their labels.
 
-    Leaving out the others keeps rare words from being learnt by heart. The anchors' empty term is always in.
+    Leaving out the others keeps rare words from being learnt by heart. Slot 0 stands in if there is none.
     """
 
     def mean_of(value: str) -> str:
@@ -119,10 +118,9 @@ def telling_terms(examples: DataFrame, target: Target) -> list[str]:
         F.sum(F.col("weight") * (F.expr(signal) - mean)) ** 2 / (F.sum("weight") + 1) / (mean_square - mean**2)
         for signal, (mean, mean_square) in zip(target.signals, examples.agg(*moments).first())
     ]
-    occurrences = examples.select("label", "weight", F.explode(F.array_distinct("terms")).alias("term"))
-    evidence = occurrences.groupBy("term").agg((sum(squared_scores) / len(squared_scores)).alias("evidence"))
-    best = evidence.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(MAX_TERMS - 1)
-    return sorted({"", *(row.term for row in best)})
+    occurrences = examples.select("label", "weight", F.explode(F.unwrap_udt("slots")["indices"]).alias("slot"))
+    evidence = occurrences.groupBy("slot").agg((sum(squared_scores) / len(squared_scores)).alias("evidence"))
+    return sorted(evidence.where(F.col("evidence") >= _MIN_EVIDENCE).toArrow()["slot"].to_pylist()) or [0]
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -19,19 +19,21 @@ from moodmill.session import ship_package
 # The share of a text's words that its topic, rather than the background, is taken to supply.
 _TOPIC_SHARE = 0.25
 _SMOOTHING = 0.01
+# Sharing the counts between a topic and the background needs no data, so it is refined several times per pass.
+_STEPS_PER_PASS = 5
 
 
 @dataclass(frozen=True)
 class TopicModel:
     """The probability of each word of `vocabulary` in the `background` and in each of the `topics` (columns)."""
 
-    vocabulary: list[str]
+    vocabulary: list[int]
     background: np.ndarray
     topics: np.ndarray
 
     @classmethod
-    def fit(cls, bags: DataFrame, frequencies: dict[str, int], topics: int, iterations: int, seed: int) -> "TopicModel":
-        """Learn from the `words` of `bags`. Only the words in `frequencies`, a bounded vocabulary, count."""
+    def fit(cls, bags: DataFrame, frequencies: dict[int, int], topics: int, iterations: int, seed: int) -> "TopicModel":
+        """Learn from the `words` of `bags`. Words are numbers from a fixed range; those in `frequencies` count."""
         ship_package(bags.sparkSession)
         background = _normalised(np.array(list(frequencies.values()), float)[:, None])
         noise = np.random.default_rng(seed).exponential(size=(len(frequencies), topics))
@@ -50,11 +52,25 @@ class TopicModel:
 
         return likeliest(words)
 
-    def typical_words(self, count: int) -> list[list[str]]:
+    def typical_words(self, count: int) -> list[list[int]]:
         """For each topic, the words that do most to set it apart from the background."""
         salience = self.topics * np.log(self.topics / self.background)
         return [[self.vocabulary[at] for at in np.argsort(-column)[:count]] for column in salience.T]
 
+    def without_repeats(self, bags: DataFrame, count: int) -> "TopicModel":
+        """The model after merging, again and again, topics that share half or more of their `count` typical words."""
+        typical, groups = list(map(set, self.typical_words(count))), []
+        for topic, own in enumerate(typical):
+            alike = next((group for group in groups if 2 * len(own & typical[group[0]]) >= len(own)), None)
+            if alike is None:
+                groups.append([topic])
+            else:
+                alike.append(topic)
+        if len(groups) == len(typical) or not self.vocabulary:
+            return self
+        merged = replace(self, topics=np.column_stack([self.topics[:, group].mean(axis=1) for group in groups]))
+        return merged._improved(bags.select("words")).without_repeats(bags, count)
+
     @property
     def _blend(self) -> np.ndarray:
         return _TOPIC_SHARE * self.topics + (1 - _TOPIC_SHARE) * self.background
@@ -63,7 +79,10 @@ class TopicModel:
         partial = bags.mapInArrow(self._count_words, "cell int, expected double")
         cells, expected = partial.groupBy("cell").sum("expected").toArrow().columns
         counts = np.bincount(cells.to_numpy(), expected.to_numpy(), self.topics.size).reshape(self.topics.shape)
-        return replace(self, topics=_normalised(counts * _TOPIC_SHARE * self.topics / self._blend + _SMOOTHING))
+        model = self
+        for _ in range(_STEPS_PER_PASS):
+            model = replace(model, topics=_normalised(counts * _TOPIC_SHARE * model.topics / model._blend + _SMOOTHING))
+        return model
 
     def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each word occurs in each topic's texts, for all the texts of one task."""
@@ -76,7 +95,7 @@ class TopicModel:
 
     def _assign(self, bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text and word number of each known word in `bags`, and each text's chance of each topic."""
-        found = pc.index_in(bags.flatten(), pa.array(self.vocabulary, pa.string()))
+        found = pc.index_in(bags.flatten(), pa.array(self.vocabulary, pa.int32()))
         texts, words = pc.list_parent_indices(bags).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
         evidence = _sum_by(texts, np.log(self._blend)[words], len(bags))
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodmill.functions.columns import digest
 from moodmill.functions.sentiment import NEGATIVE
 from moodmill.functions.text import words
 from moodmill.learning.mixture import TopicModel
 from moodmill.learning.terms import subject_words
+from moodmill.operators.joins import broadcast_if_small, lookup
 from moodmill.operators.lexicon import LexiconScorer
 from moodmill.sources.posts import read_entity_posts
 from moodmill.sources.tables import read_table
 from moodmill.storage import checkpoint
 
-MAX_VOCABULARY = 10_000
-_MIN_TEXTS_PER_WORD = 3
+# Every word is hashed into one of this many slots, so the model's size is fixed and no word is left out.
+WORD_SLOTS = 1 << 18
+_MIN_TEXTS_PER_SLOT = 3
 
 
 def complaint_topics(
@@ -25,32 +28,43 @@ def complaint_topics(
     iterations: int = 10,
     seed: int = 0,
 ) -> DataFrame:
-    """Sort each entity's negative posts into learned topics, with their sizes and `typical_words`.
+    """Sort each entity's negative posts into at most that many learned `topics`, with sizes and `typical_words`.
 
     Topics are shared by all entities, so their sizes can be compared. They are learnt from distinct
-    wordings, or a viral text would become a topic of its own. Posts without a usable word have topic null.
+    wordings, or a viral text would become a topic of its own. Topics that share half of their typical words
+    are merged. Posts without a usable word have topic null.
     """
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     negative = LexiconScorer(lexicon).score(read_entity_posts(spark, data_dir)).where(F.col("sentiment") == NEGATIVE)
-    complaints = checkpoint(negative.select("entity", subject_words().alias("words")))
-    wordings = checkpoint(complaints.select("words").distinct())
+    complaints = checkpoint(negative.groupBy("entity", subject_words().alias("words")).agg(F.count("*").alias("posts")))
+    complaints = complaints.withColumn("wording", digest("words"))
+
+    # Feelings and brand names are no subject of complaint.
     names = complaints.select("entity").distinct().select(F.explode(words("entity")).alias("word"))
-    vocabulary = _frequent_words(wordings, left_out=lexicon.select("word").unionByName(names))
-    model = TopicModel.fit(wordings, vocabulary, topics, iterations, seed)
+    spoken = complaints.select("wording", "words").distinct().select("wording", F.explode("words").alias("word"))
+    subjects = spoken.join(broadcast_if_small(lexicon.select("word").unionByName(names)), "word", "left_anti")
+    subjects = subjects.withColumn("slot", F.pmod(F.hash("word"), WORD_SLOTS))
+    bags = checkpoint(subjects.groupBy("wording").agg(F.sort_array(F.collect_set("slot")).alias("words")))
+
+    frequencies = bags.select(F.explode("words").alias("slot")).groupBy("slot").count()
+    usable = frequencies.where(F.col("count") >= _MIN_TEXTS_PER_SLOT).toArrow().sort_by("slot")
+    model = TopicModel.fit(bags, dict(zip(*usable.to_pydict().values())), topics, iterations, seed)
+    model = model.without_repeats(bags, words_per_topic)
 
-    descriptions = F.lit([" ".join(typical) for typical in model.typical_words(words_per_topic)])
-    sizes = complaints.withColumn("topic", model.topic_of("words")).groupBy("entity", "topic").count()
-    return sizes.select(
+    assigned = bags.select("wording", model.topic_of("words").alias("topic"))
+    sizes = lookup(complaints.drop("words"), assigned, ["wording"]).groupBy("entity", "topic")
+    return sizes.agg(F.sum("posts").alias("posts")).select(
         "entity",
         "topic",
-        F.get(descriptions, "topic").alias("typical_words"),
-        F.col("count").alias("posts"),
-        (F.col("count") / F.sum("count").over(Window.partitionBy("entity"))).alias("post_share"),
+        F.get(F.lit(_spelt_out(model.typical_words(words_per_topic), subjects)), "topic").alias("typical_words"),
+        "posts",
+        (F.col("posts") / F.sum("posts").over(Window.partitionBy("entity"))).alias("post_share"),
     )
 
 
-def _frequent_words(bags: DataFrame, left_out: DataFrame) -> dict[str, int]:
-    """The commonest words and how many bags hold each. Feelings and brand names are no subject of complaint."""
-    counts = bags.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count") >= _MIN_TEXTS_PER_WORD).join(left_out, "word", "left_anti")
-    return dict(map(tuple, usable.orderBy(F.desc("count"), "word").take(MAX_VOCABULARY)))
+def _spelt_out(topics: list[list[int]], subjects: DataFrame) -> list[str]:
+    """Each list of slots as a phrase of the commonest word in each."""
+    wanted = sorted({slot for slots in topics for slot in slots})
+    counts = subjects.where(F.col("slot").isin(wanted)).groupBy("slot", "word").count()
+    spelling = dict(counts.groupBy("slot").agg(F.max(F.struct("count", "word"))["word"]).take(len(wanted)))
+    return [" ".join(spelling[slot] for slot in slots) for slots in topics]

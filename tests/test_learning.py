@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from itertools import combinations, product
 from pathlib import Path
 from random import Random
 from statistics import correlation
@@ -9,7 +10,7 @@ from statistics import correlation
 import pytest
 
 from moodmill.functions.sentiment import LABELS
-from moodmill.learning.linear import ClassifierScorer
+from moodmill.learning.linear import SCORE, SENTIMENT, ClassifierScorer, fit, predict
 from moodmill.learning.sentiment import (
     TRAINING_CUTOFF,
     distill_model_scores,
@@ -126,3 +127,27 @@ def test_planted_topics_are_found_despite_filler_and_a_viral_text(spark, tables)
     for row in complaint_topics(spark, tables(twitter_posts=posts), topics=2, words_per_topic=5).collect():
         found[row.entity][row.typical_words and frozenset(row.typical_words.split())] = row.posts
     assert found == {"Abc": {frozenset(subjects["Abc"]): 400, None: 1}, "Xyz": {frozenset(subjects["Xyz"]): 100}}
+
+
+def test_no_two_topics_share_half_of_their_words(spark, sample_dir):
+    topics = complaint_topics(spark, sample_dir).select("typical_words").dropna().distinct().collect()
+    assert len(topics) > 3
+    assert all(len(set(one.split()) & set(other.split())) < 4 for (one,), (other,) in combinations(topics, 2))
+
+
+def test_the_rarest_of_very_many_words_still_gives_a_topic(spark, tables):
+    common = " ".join(map("".join, product("abcdefghijk", repeat=4)))
+    posts = [post(f"c{extra}", f"buruk {common} {extra}") for extra in "wxyz"]
+    posts += [post(f"r{extra}", f"buruk langka {extra}", "Rare") for extra in "uvw"]
+    rare = complaint_topics(spark, tables(twitter_posts=posts), topics=2, iterations=1).where("entity = 'Rare'")
+    assert [(row.topic is not None, row.posts) for row in rare.collect()] == [(True, 3)]
+
+
+@pytest.mark.parametrize("target", [SENTIMENT, SCORE], ids=["classifier", "regression"])
+def test_the_weakest_of_very_many_telling_terms_still_counts(spark, target):
+    strong = "transform(sequence(1, 40000), term -> label || ':' || term)"
+    examples = spark.range(0, 90, 1, 1).selectExpr("id", "double(id >= 45) AS label")
+    model = fit(examples.selectExpr("label", f"if(id < 72, {strong}, array('weak')) AS terms"), target)
+    assert len(model.stages[1].getIndices()) > 2**16
+    weak, unknown = predict(model, frame(spark, "terms array<string>", [(["weak"],), ([],)])).collect()
+    assert weak.prediction > 0.9 and weak.features.numNonzeros() == 1 + unknown.features.numNonzeros()
