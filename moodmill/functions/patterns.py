@@ -48,5 +48,15 @@ def passage_about_entity(text: str = "text", entity: str = "entity") -> Column:
     return F.array_join(let(_if_valid(entity), naming_sentences), "\n")
 
 
+def names_besides(text: ColumnOrName, other: str, entity: str) -> Column:
+    """Whether `text` has a match of the valid pattern `other` that is not just part of a match of `entity`."""
+
+    def matches(within: ColumnOrName, pattern: ColumnOrName) -> Column:
+        return F.regexp_extract_all(within, F.concat(F.lit(_FLAGS), pattern), 0)
+
+    inside = F.flatten(F.transform(matches(text, _if_valid(entity)), lambda own: matches(own, other)))
+    return contains_pattern(text, other) & ~matches(text, other).eqNullSafe(inside)
+
+
 def _if_valid(entity: str) -> Column:
     return F.when(is_valid_pattern(entity), F.col(entity))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.patterns import passage_about_entity
+from moodmill.functions.patterns import names_besides, passage_about_entity
 from moodmill.functions.sentiment import NEGATIVE, count_label, sentiment_counts
-from moodmill.functions.text import words
+from moodmill.functions.text import sentences, words
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.lexicon import LexiconScorer
 from moodmill.operators.mentions import entities_named
@@ -69,9 +69,14 @@ def overall_vs_entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rival_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which other tracked entities the posts about an entity name, and how those posts speak of each `rival`."""
+    """Which other tracked entities the posts about an entity name, and how those posts speak of each `rival`.
+
+    A rival's name does not count where it is only a part of the entity's own name.
+    """
     tracked = read_table(spark, data_dir, "reporting_periods").where("entity != ''")
     naming = read_entity_posts(spark, data_dir).withColumn("rival", F.explode(entities_named("text", tracked)))
-    comparisons = naming.where("lower(trim(rival)) != lower(trim(entity))")
-    toward_rival = lexicon_scorer(spark, data_dir, passage_about_entity(entity="rival"))
+    others = naming.where("lower(trim(rival)) != lower(trim(entity))").withColumn("own_name", F.trim("entity"))
+    comparisons = others.where(names_besides("text", "rival", "own_name"))
+    about_rival = F.filter(sentences("text"), lambda sentence: names_besides(sentence, "rival", "own_name"))
+    toward_rival = lexicon_scorer(spark, data_dir, F.array_join(about_rival, "\n"))
     return toward_rival.score(comparisons).groupBy("entity", "rival").agg(*sentiment_counts())

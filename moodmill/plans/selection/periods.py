@@ -1,6 +1,6 @@
 """Posts set against the periods in which their entity is reported on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.dates import post_day
@@ -44,9 +44,15 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each distinct period: is it usable, how many others overlap it, and how well do posts cover it?"""
     periods = read_table(spark, data_dir, "reporting_periods")
     posts = _with_text_and_day(read_posts(spark, data_dir)).where("post_id IS NOT NULL")
-    activity = join_usable_periods(posts, periods).groupBy(*PERIOD_COLUMNS).agg(
-        F.count_distinct("platform", "post_id").alias("posts"), F.count_distinct("post_day").alias("active_days")
-    )
+    # Repeats go before the rows fan out over the periods, and days are counted from one row each.
+    dated = posts.select("entity", "post_day", "platform", "post_id").distinct()
+    days = posts.select("entity", "post_day").distinct()
+
+    def per_period(rows: DataFrame, measure: Column) -> DataFrame:
+        return join_usable_periods(rows, periods).groupBy(*PERIOD_COLUMNS).agg(measure)
+
+    activity = per_period(dated, F.count_distinct("platform", "post_id").alias("posts"))
+    activity = activity.join(per_period(days, F.count("*").alias("active_days")), PERIOD_COLUMNS)
     measures = count_overlaps(periods).join(activity, PERIOD_COLUMNS, "left").selectExpr(
         *PERIOD_COLUMNS,
         "overlapping",

@@ -45,14 +45,24 @@ def test_posts_of_rings_are_left_out_of_organic_sentiment(spark, odd_dir):
     assert in_rings and bag(organic_sentiment(spark, odd_dir)) == bag(expected)
 
 
+def names_outside(text: str, rival: re.Pattern, entity: str) -> bool:
+    """Whether some match of `rival` lies in no match of `entity`."""
+    try:
+        own = [match.span() for match in re.finditer(entity.strip(), text, re.IGNORECASE)]
+    except re.error:
+        own = []
+    spans = (match.span() for match in rival.finditer(text))
+    return any(all(start < first or last < stop for first, last in own) for start, stop in spans)
+
+
 def test_a_rival_is_judged_by_the_sentences_that_name_it(spark, odd_dir):
     valid = "SELECT DISTINCT entity FROM reporting_periods WHERE NOT try(regexp_matches('', entity))"
     rivals = {name: re.compile(name, re.IGNORECASE) for (name,) in exact(odd_dir, valid)}
     counts = defaultdict(Counter)
     for entity, text in exact(odd_dir, "SELECT entity, text FROM scored_posts"):
         for rival, pattern in rivals.items():
-            if pattern.search(text) and rival.strip().lower() != entity.strip().lower():
-                passage = " ".join(filter(pattern.search, re.split("[.!?\n]", text)))
+            if names_outside(text, pattern, entity) and rival.strip().lower() != entity.strip().lower():
+                passage = " ".join(part for part in re.split("[.!?\n]", text) if names_outside(part, pattern, entity))
                 runs = ("".join(run).lower() for _, run in groupby(passage, str.isalpha))
                 score = fmean([POLARITIES[run] for run in runs if run in POLARITIES] or [0])
                 counts[entity, rival]["positif" if score > 0.2 else "negatif" if score < -0.2 else "netral"] += 1
