@@ -25,11 +25,11 @@ from moodmill.sinks.published import RESULT_SINK, Publication, Tally, result_fol
 from moodmill.sources.dumps import BucketPrefix, dumped_posts
 from moodmill.sources.posts import platform_for_flag
 from moodmill.sources.query import read_query
-from moodmill.sources.tables import post_table, read_table
+from moodmill.sources.tables import post_table, read_catalog_posts, read_table
 from moodmill.storage import new_folder
 
 _SINK_FLAGS = ("suffix", "num_shards", "max_records_per_shard", "max_bytes_per_shard", "skip_if_empty")
-_POLICY_FLAGS = ("throttle_delay", "retries", "max_callers", "instalments", "stop_after")
+_POLICY_FLAGS = ("throttle_delay", "retries", "max_callers", "requests_per_task", "instalments", "stop_after")
 
 
 class FinishedRun(NamedTuple):
@@ -48,6 +48,7 @@ def add_flags(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     source.add_argument("--in_periods", action="store_true", help="only posts within their entity's reporting periods")
     other_source = source.add_mutually_exclusive_group()
     other_source.add_argument("--query", help="SQL that gives the records, naming tables as in {twitter_posts}")
+    other_source.add_argument("--table", help="read the posts from this catalog table instead")
     other_source.add_argument("--bucket_name", help="read scraper dumps from this bucket (a URI or folder) instead")
     source.add_argument("--prefix", default="", help="only the dumps whose names start with this")
 
@@ -63,7 +64,8 @@ def add_flags(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     calls.add_argument("--throttle_delay", type=int, default=THROTTLE_DELAY_SECS, help="seconds to hold back")
     calls.add_argument("--retries", type=int, default=MAX_RETRIES, help="after rate limits and server errors")
     calls.add_argument("--max_callers", type=int, help="the most tasks that call the model at once")
-    calls.add_argument("--instalments", type=int, help="save the answers in this many parts")
+    calls.add_argument("--requests_per_task", type=int, default=CallPolicy.requests_per_task, help="between saves")
+    calls.add_argument("--instalments", type=int, help="settle the requests in at least this many parts")
     calls.add_argument("--stop_after", type=int, help="stop after this many instalments; the next run carries on")
 
     output = parser.add_argument_group("the output")
@@ -141,6 +143,8 @@ def _records(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
     if flags.bucket_name:
         lines = BucketPrefix(flags.bucket_name, flags.prefix).read(spark)
         posts = dumped_posts(lines.where(F.col("platform") == platform))
+    elif flags.table:
+        posts = read_catalog_posts(spark, flags.table)
     else:
         posts = read_table(spark, flags.data_dir, post_table(platform))
     if flags.in_periods:

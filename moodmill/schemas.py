@@ -76,6 +76,10 @@ BUCKET_LINE = _struct(
     object_path=StringType(), bucket_name=StringType(), line_no=LongType(), raw_line=StringType()
 )
 
+SERVICE_RESPONSE = _struct(
+    response_id=LongType(), prompt=StringType(), attempt=IntegerType(), status_code=IntegerType(), reply=StringType()
+)
+
 # A record is the unit that gets scored: one post as found by one search for one entity.
 RECORD_COLUMNS = ("post_id", "text", "entity", "keyword", "search_term", "author_id")
 RECORD = _struct(**dict.fromkeys(RECORD_COLUMNS, StringType()))

@@ -29,6 +29,7 @@ TABLE_SCHEMAS = {
     "model_calls": schemas.MODEL_CALL,
     "post_labels": schemas.POST_LABEL,
     "bucket_lines": schemas.BUCKET_LINE,
+    "service_responses": schemas.SERVICE_RESPONSE,
 }
 
 
@@ -40,6 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table if table.schema == declared else spark.read.schema(declared).parquet(path)
 
 
+def read_catalog_posts(spark: SparkSession, table: str) -> DataFrame:
+    """The posts that the catalog table with this qualified name holds now, whoever has added to it."""
+    spark.catalog.refreshTable(table)
+    posts = spark.table(table)
+    check_schema(posts.schema, schemas.POST, source=table)
+    return posts.select(*schemas.POST.names)
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
     """Like `read_table`, for costly work per row that no shuffle precedes.
 

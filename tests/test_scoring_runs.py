@@ -3,20 +3,25 @@
 import gzip
 import json
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from moodmill import cli
+from moodmill.functions.prompts import EXTRACT_PROMPT, OVERALL_PROMPT
+from moodmill.inference.hosted import HostedModel
 from moodmill.inference.model import TOWARD_ENTITY
-from moodmill.inference.scorer import ModelFailure, ModelScorer
-from moodmill.operators import lexicon
+from moodmill.inference.scorer import CallPolicy, ModelFailure, ModelScorer
 from moodmill.plain_sql import plain_sql
 from moodmill.plans.scoring import runs
+from moodmill.plans.scoring.responses import bulk_responses_job
+from moodmill.plans.scoring.retractions import deleted_posts, retract, retract_deleted_posts
 from moodmill.plans.selection.records import select_posts
 from moodmill.sources.lexicon import lexicon_scorer
-from tests.models import ScriptedModel
-from tests.support import bag, data_files, in_duckdb, post
+from moodmill.sources.tables import read_posts, read_table
+from tests.models import ScriptedModel, chat_service
+from tests.support import at, bag, data_files, in_duckdb, post
 
 
 def published(folder: str) -> list[dict]:
@@ -58,9 +63,8 @@ def test_a_rerun_leaves_no_stale_file_and_touches_no_other_platform(spark, odd_d
         return {(path, path.stat().st_mtime_ns) for path in data_files(out)}
 
     scored = lexicon_scorer(spark, odd_dir).score(select_posts(spark, odd_dir))
-    results = runs.PlatformResults(spark, out)
-    results.replace(scored)
-    before = files()
+    runs.PlatformResults(spark, out).replace(scored)
+    before, results = files(), runs.PlatformResults(spark, out)
     results.replace(scored.where("false"), ["twitter"])
     assert before & files() == {entry for entry in before if "twitter" not in entry[0].parts}
     assert bag(results.read()) == bag(scored.where("platform != 'twitter'"))
@@ -71,13 +75,68 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, odd_dir, out):
     _, uninterrupted = in_duckdb(odd_dir, plain_sql(runs.twitter_sentiment_job))
     assert bag(resumed.drop("scored_in_run")) == bag(uninterrupted)
     assert {row.scored_in_run for row in resumed.collect()} == {1, 2}
-    assert len(list(Path(out, "twitter/alt/inference").iterdir())) == 1
+    assert not Path(out, "twitter/alt/inference/_superseded").exists()
 
 
-def test_a_lexicon_too_large_for_tasks_still_scores_a_run(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", 2)
-    _, expected = in_duckdb(odd_dir, plain_sql(runs.entity_sentiment_batched_job))
-    assert bag(runs.entity_sentiment_batched_job(spark, odd_dir)) == bag(expected)
+def test_a_lexicon_of_any_length_stops_saves_and_resumes(spark, tables, out):
+    lexicon = [{"word": "".join(letters), "polarity": -1} for letters in product("abcdefgh", repeat=5)]
+    data_dir = tables(twitter_posts=[post("p1", "aaaaa"), post("p2", "hhhhh")], sentiment_lexicon=lexicon)
+    command = ["score", "--data_dir", data_dir, "--output_dir", out, "--instalments", "2", "--stop_after", "1"]
+    assert cli.main(command, spark) == cli.STOPPED_EARLY and data_files(f"{out}/twitter/answers")
+    assert bag(runs.resume_stopped_job(spark, data_dir).select("score", "scored_in_run")) == bag([(-1, 1), (-1, 2)])
+
+
+def test_a_hosted_run_keeps_refusals_and_broken_calls_to_their_own_rows(spark, tables, out):
+    data_dir = tables(twitter_posts=[post("p", text) for text in ("fine", "refuse", "break", "also fine")])
+    model = HostedModel("https://model.invalid/chat", "made-up", transport=chat_service)
+    for _ in range(2):
+        scored = runs.run_hosted_model(spark, data_dir, model, output_dir=out, policy=CallPolicy(throttle_delay=0))
+        assert dict(scored.select("text", "score").collect()) == {"fine": 0.9, "also fine": 0.9, "refuse": None, "break": None}
+        assert len(published(f"{out}/twitter")) == 4
+
+
+def test_the_command_line_calls_the_endpoint_that_it_is_given(spark, tables, out, monkeypatch):
+    monkeypatch.setitem(HostedModel.__init__.__kwdefaults__, "transport", chat_service)
+    data_dir = tables(twitter_posts=[post("p1", "buruk")])
+    assert cli.main(["score", "--data_dir", data_dir, "--output_dir", out, "--endpoint", "https://m.invalid"], spark) == 0
+    assert [line["score"] for line in published(f"{out}/twitter/alt")] == [0.9]
+
+
+def test_bulk_responses_are_followed_through_the_retry_policy(spark, tables):
+    # Made-up responses, as status and reply by attempt.
+    first = {"at once": {1: (200, "yes")}, "retried": {1: (429, None), 2: (200, "yes"), 3: (200, "yes")}}
+    first |= {"gap": {1: (500, None), 3: (200, "yes")}, "refused": {1: (400, None), 2: (200, "yes")}, "unsent": {}}
+    second = {1: (200, '{"sentiment": "positif", "score": 1}'), 2: (503, None), 3: (200, '{"sentiment": "netral"}')}
+    script = {OVERALL_PROMPT.format(text=text): tries for text, tries in first.items()}
+    script[EXTRACT_PROMPT.format(text="yes")] = second
+    rows = [(prompt, attempt, *response) for prompt, tries in script.items() for attempt, response in tries.items()]
+    rows.append((OVERALL_PROMPT.format(text="at once"), 1, 400, None))
+    responses = [dict(zip(("response_id", "prompt", "attempt", "status_code", "reply"), (n, *row))) for n, row in enumerate(rows)]
+    scored = bulk_responses_job(spark, tables(twitter_posts=[post("p", text) for text in first], service_responses=responses))
+    errors = dict.fromkeys(["gap", "refused", "unsent"], "inference_error")
+    assert dict(scored.select("text", "sentiment").collect()) == {"at once": "positif", "retried": "netral", **errors}
+
+
+def test_a_catalog_table_is_scored_as_it_grows(spark, tables, out):
+    data_dir = tables(tiktok_posts=[post("p1", "bagus"), post("p2", "buruk")])
+    posts = read_table(spark, data_dir, "tiktok_posts")
+    for loaded, expected in ((posts.where("post_id = 'p1'"), [1]), (posts, [-1, 1])):
+        loaded.write.saveAsTable("default.scraped", mode="append")
+        assert cli.main(["score", "--data_dir", data_dir, "--output_dir", out, "--table", "default.scraped"], spark) == 0
+        assert sorted(line["score"] for line in published(f"{out}/twitter/alt")) == expected
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_only_posts_whose_latest_scrapes_have_no_text_are_retracted(spark, tables, out, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("moodmill.plans.scoring.retractions.MAX_BROADCAST_ROWS", broadcast_limit)
+    scrapes = {"gone": ["a", "b", None], "back": [None, "a"], "emptied": [""], None: ["a", None]}
+    posts = [post(name, text, scraped_at=at(n)) for name, texts in scrapes.items() for n, text in enumerate(texts)]
+    data_dir = tables(twitter_posts=[*posts, post("tie", "a"), post("tie", None)], facebook_posts=[post("gone", "a")])
+    kept = retract_deleted_posts(spark, data_dir, output_dir=out).select("platform", "post_id")
+    assert bag(kept) == bag([("facebook", "gone"), *(("twitter", name) for name in ("back", "emptied", None, "tie"))])
+    assert bag(spark.read.parquet(f"{out}/retractions/*/posts")) == bag([("twitter", "gone", 2)])
+    assert retract(deleted_posts(read_posts(spark, data_dir)), out).isEmpty()
+    assert [path.parts[-5] for path in Path(out).glob("*/alt/inference/_superseded/*")] == ["twitter"]
 
 
 @pytest.mark.parametrize(
@@ -100,7 +159,7 @@ def test_an_unknown_platform_reads_twitter_only_but_names_the_folder(spark, tabl
     flags = ["--query_socmed", "Facebook", "--suffix", ".json.gz", "--num_shards", "2"]
     assert cli.main(["score", "--data_dir", data_dir, "--output_dir", out, *flags], spark) == 0
     folder = capsys.readouterr().out.strip()
-    assert f"{out}/Facebook/alt/inference/" in folder
+    assert folder == f"{out}/Facebook/alt/inference"
     assert [path.name for path in data_files(folder)] == [f"inference-0000{n}-of-00002.json.gz" for n in (0, 1)]
     assert [line["sentiment"] for line in published(folder)] == ["positif"]
 
