@@ -16,6 +16,7 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 ROWS_PER_PIECE = 256
 _ROWS_PER_PROBE = 16
 _MAX_HOT_KEYS = 10_000
+_MERGE_LANES = 256
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
@@ -69,11 +70,15 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, deal_by: str, how:
     every piece. A probe of the rows finds those keys; it steers where rows go and has no effect on the result.
     """
     hashed, pieces, piece = (unused_name(rows, stem) for stem in ("_key_hash", "_pieces", "_piece"))
+    partitions = shuffle_partitions(rows.sparkSession)
     probes = rows.where(F.pmod(F.xxhash64(deal_by, key), _ROWS_PER_PROBE) == 0)
     needed = F.ceil(F.count("*") * _ROWS_PER_PROBE / ROWS_PER_PIECE)
-    useful = F.least(needed, F.lit(4 * shuffle_partitions(rows.sparkSession))).cast("int")
+    useful = F.least(needed, F.lit(4 * partitions)).cast("int")
     counted = probes.groupBy(F.xxhash64(key).alias(hashed)).agg(useful.alias(pieces))
-    hot = F.broadcast(counted.where(F.col(pieces) > 1).orderBy(F.desc(pieces), hashed).limit(_MAX_HOT_KEYS))
+    warm = counted.where(F.col(pieces) > 1)
+    # Every partition sends its hottest keys to one task, so there must not be too many partitions.
+    in_lanes = warm.repartition(_MERGE_LANES) if partitions > _MERGE_LANES else warm
+    hot = F.broadcast(in_lanes.orderBy(F.desc(pieces), hashed).limit(_MAX_HOT_KEYS))
     count = F.coalesce(pieces, F.lit(1))
 
     def salted(frame: DataFrame, number: Column) -> DataFrame:
