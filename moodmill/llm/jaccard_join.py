@@ -165,7 +165,7 @@ def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         found = np.array(list(spanning_links(cell.to_pylist(), similarity)), np.int64).reshape(-1, 2)
         return pa.table({"one": found[:, 0], "other": found[:, 1]})
 
-    filled = seats.select("hub", "cell", "doc_id", "label").join(sets, "doc_id")
+    filled = salted_join(seats.select("hub", "cell", "doc_id", "label"), sets, "doc_id", "cell")
     return filled.groupBy("hub", "cell").applyInArrow(link, "one long, other long")
 
 

@@ -1,11 +1,10 @@
 """Which shingles of each document occur in other documents too, rarest first.
 
-This is the one step of the Jaccard join that moves every shingle of the corpus. Shingles travel in parcels, one row
-per slice of texts and bucket, at little more than eight bytes each. The most frequent ones are counted beforehand
-with map-side aggregation and then dealt out by document, so that none of them can fill a bucket.
+This is the one step of the Jaccard join that moves every shingle of the corpus: to a bucket where equal ones meet,
+and back to its document if it met any. The most frequent shingles are counted beforehand with map-side aggregation
+and go straight to their documents, so that none of them can fill a bucket.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -15,26 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import (
-    as_binaries,
-    as_lists,
-    bytes_of,
-    offsets_of,
-    reduce_rows,
-    run_offsets,
-    scramble,
-    text_slices,
-)
-from moodmill.llm.frames import shuffle_partitions
+from moodmill.llm.arrays import as_binaries, as_lists, reduce_rows, run_offsets, scramble, text_slices
+from moodmill.llm.postings import PARCEL, Postings, Route
 from moodmill.llm.shingles import shingle_sets
 from moodmill.llm.tasks import with_computed
+from moodmill.session import partitions_for
 
-SHINGLES_PER_BUCKET = 1_500_000
+SHINGLES_PER_BUCKET = (100_000, 1_500_000)
 MAX_HOT_SHINGLES = 200_000
 HOT_IN_SLICE = 4
 
 _SLICE_BYTES = 3 << 20
-_PARCEL = "bucket long, doc_ids binary, counts binary, shingles binary, levels binary"
 
 
 def survey(texts: DataFrame, width: int) -> DataFrame:
@@ -60,74 +50,57 @@ def shared_shingles(texts: DataFrame, surveyed: DataFrame, width: int) -> DataFr
     """
     spark = texts.sparkSession
     total = surveyed.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), math.ceil(total / SHINGLES_PER_BUCKET))
+    buckets = partitions_for(spark, total, SHINGLES_PER_BUCKET)
     tallies = surveyed.select(F.inline("hot")).groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    hottest = tallies.orderBy(F.desc("documents"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
+    # No more than MAX_HOT_SHINGLES can each have this share of all shingles.
+    hottest = tallies.where(F.col("documents") > total / MAX_HOT_SHINGLES).toArrow()
     hot = spark.sparkContext.broadcast(
-        (hottest["shingle"].to_numpy().view(np.uint64), _level(hottest["documents"].to_numpy()))
+        _Levels(hottest["shingle"].to_numpy().view(np.uint64), hottest["documents"].to_numpy())
     )
-
-    def home(doc_ids: np.ndarray) -> np.ndarray:
-        return scramble(doc_ids.view(np.uint64)) % buckets
+    outward, homeward = Route(_meeting_place, buckets), Route(_home, buckets)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_shingles, hot_levels = pd.Index(hot.value[0]), np.append(hot.value[1], np.uint8(0))
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 shingles, offsets = shingle_sets(batch["text"][rows], width)
                 doc_ids = np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(offsets))
-                levels, bucket = hot_levels[hot_shingles.get_indexer(shingles)], shingles % buckets
-                bucket[levels > 0] = home(doc_ids[levels > 0])
-                yield _pack(bucket, doc_ids, shingles, levels)
+                yield outward.send(Postings(doc_ids, shingles, hot.value.of(shingles)))
 
     def reply(parcels: pa.Table) -> pa.Table:
-        doc_ids, shingles, levels = _unpack(parcels)
-        distinct, counts = np.unique(shingles, return_counts=True)
-        repeated, counted = pd.Index(distinct[counts > 1]), np.append(_level(counts[counts > 1]), np.uint8(0))
-        levels = np.where(levels > 0, levels, counted[repeated.get_indexer(shingles)])
-        shared = np.flatnonzero(levels)
-        return pa.table(_pack(home(doc_ids[shared]), doc_ids[shared], shingles[shared], levels[shared]))
-
-    posted = texts.mapInArrow(post, _PARCEL)
-    replies = posted.groupBy("bucket").applyInArrow(reply, _PARCEL)
-    return replies.groupBy("bucket").applyInArrow(_gather, "doc_id long, shingles binary")
-
-
-def _level(documents: np.ndarray) -> np.ndarray:
-    """A frequency above 1 as a byte above 0."""
-    return np.minimum(np.ceil(4 * np.log2(documents)), 255).astype(np.uint8)
-
-
-def _pack(bucket: np.ndarray, doc_ids: np.ndarray, shingles: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each bucket. It names a document once for each run of its shingles."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    bucket, doc_ids = bucket[order], doc_ids[order]
-    parcels = run_offsets(bucket)
-    runs = np.union1d(parcels, run_offsets(doc_ids))
-    parcel_runs = np.searchsorted(runs, parcels)
-    return pa.record_batch(
-        {
-            "bucket": bucket[parcels[:-1]].astype(np.int64),
-            "doc_ids": as_binaries(parcel_runs, doc_ids[runs[:-1]]),
-            "counts": as_binaries(parcel_runs, np.diff(runs).astype(np.int32)),
-            "shingles": as_binaries(parcels, shingles[order]),
-            "levels": as_binaries(parcels, levels[order]),
-        }
-    )
+        met = Postings.unpacked(parcels)
+        distinct, counts = np.unique(met.shingles, return_counts=True)
+        counted = _Levels(distinct[counts > 1], counts[counts > 1]).of(met.shingles)
+        levelled = met._replace(levels=np.where(met.levels > 0, met.levels, counted))
+        return pa.table(homeward.send(levelled.take(np.flatnonzero(levelled.levels))))
+
+    replies = outward.delivered(texts.mapInArrow(post, PARCEL)).applyInArrow(reply, PARCEL)
+    return homeward.delivered(replies).applyInArrow(_gather, "doc_id long, shingles binary")
+
+
+class _Levels:
+    """The frequencies of some repeated `shingles`, each squeezed into a byte. All other shingles have level 0."""
+
+    def __init__(self, shingles: np.ndarray, documents: np.ndarray):
+        self._shingles = pd.Index(shingles)
+        self._levels = np.append(np.minimum(np.ceil(4 * np.log2(documents)), 255), 0).astype(np.uint8)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        return self._levels[self._shingles.get_indexer(shingles)]
+
 
+def _home(postings: Postings) -> np.ndarray:
+    return scramble(postings.doc_ids.view(np.uint64))
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    def values(column: str, kind: type) -> np.ndarray:
-        return np.concatenate([bytes_of(chunk)[0] for chunk in parcels[column].chunks]).view(kind)
 
-    doc_ids = np.repeat(values("doc_ids", np.int64), values("counts", np.int32))
-    return doc_ids, values("shingles", np.uint64), values("levels", np.uint8)
+def _meeting_place(postings: Postings) -> np.ndarray:
+    places, hot = postings.shingles.copy(), np.flatnonzero(postings.levels)
+    places[hot] = _home(postings.take(hot))
+    return places
 
 
 def _gather(parcels: pa.Table) -> pa.Table:
-    doc_ids, shingles, levels = _unpack(parcels)
-    order = np.argsort(doc_ids, kind="stable")
-    doc_ids, shingles, levels = doc_ids[order], shingles[order], levels[order]
+    arrived = Postings.unpacked(parcels)
+    doc_ids, shingles, levels = arrived.take(np.argsort(arrived.doc_ids, kind="stable"))
     offsets = run_offsets(doc_ids)
     for start, stop in pairwise(offsets.tolist()):
         own = shingles[start:stop]

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from moodmill.llm import shared_shingles
+from moodmill.llm import postings, shared_shingles
 from moodmill.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame
@@ -44,7 +44,7 @@ def test_odd_texts_the_exact_threshold_and_chains(spark):
     "similarity", [Similarity(), Similarity(block_documents=6), Similarity(width=2, percent=88, block_shingles=700)], ids=str
 )
 def test_no_link_is_lost_among_crowds_of_borderline_copies(spark, monkeypatch, similarity):
-    monkeypatch.setattr(shared_shingles, "MAX_HOT_SHINGLES", 40)
+    monkeypatch.setattr(shared_shingles, "MAX_HOT_SHINGLES", 250)
     random, passage = Random(3), prose(9, 60)
     texts = [edited(prose(seed % 2, 80), random, random.randint(1, 5)) for seed in range(200)]
     texts += [edited(text, random, 2) for text in texts[::3]]
@@ -53,6 +53,14 @@ def test_no_link_is_lost_among_crowds_of_borderline_copies(spark, monkeypatch, s
     assert bag(near_duplicate_groups(documents(spark, texts), similarity)) == bag(by_brute_force(texts, similarity))
 
 
+def test_shingles_reach_their_buckets_over_several_legs(spark, monkeypatch):
+    monkeypatch.setattr(postings, "FAN_OUT", 3)
+    monkeypatch.setattr(shared_shingles, "SHINGLES_PER_BUCKET", (500, 500))
+    random = Random(4)
+    texts = [edited(prose(seed % 40, 80), random, 2) for seed in range(100)]
+    assert bag(near_duplicate_groups(documents(spark, texts))) == bag(by_brute_force(texts))
+
+
 def test_thousands_of_near_and_exact_copies_are_one_group(spark):
     base = prose(1, 60)
     groups = near_duplicate_groups(documents(spark, [f"{base} {number % 3_000}" for number in range(6_000)]))
