@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,18 @@ from moodmill.session import build_session
 
 Job = Callable[..., DataFrame]
 
+PACKAGES = (plans, streaming, learning)
 FAILED = 1
 STOPPED_EARLY = 3
 
 _log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit code. Bad arguments are refused before Spark starts."""
-    jobs = find_jobs()
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, packages: Sequence[ModuleType] = PACKAGES
+) -> int:
+    """Run one command on the jobs in `packages` and return its exit code. Bad arguments never get as far as Spark."""
+    jobs = find_jobs(packages)
     parser = _parser(jobs)
     flags = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -51,10 +55,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Job]:
     """By name, the public functions that need nothing but a session and the folder of the input tables."""
     jobs = {}
-    for package in (plans, streaming, learning):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             jobs.update((name, job) for name, job in functions if job.__module__ == found.name and _is_job(job))

@@ -52,6 +52,8 @@ def number_field(document: str, key: str) -> Column:
 
 def _variants(keys: Mapping[str, DataType | None]) -> StructType:
     def read_as(kind: DataType | None) -> DataType:
-        return _variants({field.name: field.dataType for field in kind}) if isinstance(kind, StructType) else VariantType()
+        if isinstance(kind, StructType):
+            return _variants({field.name: field.dataType for field in kind})
+        return VariantType()
 
     return StructType([StructField(key, read_as(kind)) for key, kind in keys.items()])

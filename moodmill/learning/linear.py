@@ -98,7 +98,8 @@ def fit(examples: DataFrame, target: Target) -> PipelineModel:
     counted = alike.agg(F.count("*").alias("weight")).sortWithinPartitions("terms", "label")
     weighted, total = checkpoint_measuring(counted, F.sum("weight"))
     hasher = HashingTF(numFeatures=TERM_SLOTS, inputCol="terms", outputCol="slots")
-    chooser = VectorSlicer(indices=telling_slots(hasher.transform(weighted), target), inputCol="slots", outputCol="counts")
+    telling = telling_slots(hasher.transform(weighted), target)
+    chooser = VectorSlicer(indices=telling, inputCol="slots", outputCol="counts")
     scaler = Normalizer(p=target.norm, inputCol="counts", outputCol="features")
     estimator = target.estimator().setParams(regParam=_PRIOR_EXAMPLES / total, **_FIT_SETTINGS)
     return Pipeline(stages=[hasher, chooser, scaler, estimator]).fit(weighted)

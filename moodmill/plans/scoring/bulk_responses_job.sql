@@ -1,8 +1,8 @@
 WITH firsts AS (
     SELECT attempt, status_code, reply,
         starts_with(prompt, chr(10) || '      Klasifikasikan') AS classifies,
-        regexp_extract(prompt, if(classifies, '(?s)^\n[^\n]*\n[^\n]*\n {6}(.*)\n {6}$', '(?s)^\n[^\n]*\n {8}(.*)\n {8}$'), 1)
-            AS text
+        regexp_extract(prompt,
+            if(classifies, '(?s)^\n[^\n]*\n[^\n]*\n {6}(.*)\n {6}$', '(?s)^\n[^\n]*\n {8}(.*)\n {8}$'), 1) AS text
     FROM service_responses
     QUALIFY row_number() OVER (PARTITION BY prompt, attempt ORDER BY response_id) = 1
 ),
@@ -12,7 +12,8 @@ tries AS (
         if(extracts, second.status_code, first.status_code) AS status
     FROM (SELECT DISTINCT text, unnest(range(1, 7)) AS attempt FROM records) AS asked
     LEFT JOIN (FROM firsts WHERE classifies) AS first ON first.text = asked.text AND first.attempt = asked.attempt
-    LEFT JOIN (FROM firsts WHERE NOT classifies) AS second ON second.text = first.reply AND second.attempt = asked.attempt
+    LEFT JOIN (FROM firsts WHERE NOT classifies) AS second
+        ON second.text = first.reply AND second.attempt = asked.attempt
 ),
 finals AS (
     SELECT text, CASE WHEN extracts AND status = 200 AND try(json_type(reply)) = 'OBJECT' THEN reply END AS document

@@ -36,9 +36,9 @@ def answers_by_prompt(responses: DataFrame, retries: int) -> DataFrame:
     An attempt is the first response to the prompt and, if that was a reply, the first response to the extract prompt
     made from it. The next attempt counts only after a rate limit or a server error; a missing response ends it all.
     """
-    opening = OVERALL_PROMPT.partition("{text}")[0]
+    opens = F.col("prompt").startswith(OVERALL_PROMPT.partition("{text}")[0])
     numbered = responses.where(F.col("attempt").between(1, 1 + retries))
-    keyed = numbered.groupBy(digest("prompt").alias("key"), "attempt", F.startswith("prompt", F.lit(opening)).alias("opens"))
+    keyed = numbered.groupBy(digest("prompt").alias("key"), "attempt", opens.alias("opens"))
     firsts = keyed.agg(F.min(F.struct("response_id", "status_code", "reply")).alias("first"))
     calls = store(firsts.select("key", "attempt", "opens", "first.status_code", "first.reply"), "responses")
 

@@ -30,7 +30,8 @@ def post_versions(posts: DataFrame, scorer: Scorer) -> DataFrame:
     summary of each slice meets the post's other slices, to join up the runs that cross their borders.
     """
     scrapes = posts.dropna(subset=["post_id", "text"]).groupBy(*POST_KEY, F.col("scraped_at").alias("valid_from"))
-    texts = scrapes.agg(F.max("text").alias("text")).withColumn("slice", F.floor(F.unix_seconds("valid_from") / SLICE_SECS))
+    time_slice = F.floor(F.unix_seconds("valid_from") / SLICE_SECS)
+    texts = scrapes.agg(F.max("text").alias("text")).withColumn("slice", time_slice)
     in_slice = Window.partitionBy(*_SLICE).orderBy("valid_from")
     edits = texts.withColumn("repeats", F.lag("text").over(in_slice).eqNullSafe(F.col("text"))).where("NOT repeats")
     neighbours = {
@@ -63,7 +64,8 @@ def _slice_context(runs: DataFrame) -> DataFrame:
         F.min("valid_to").alias("second_from"),
     )
     of_post = Window.partitionBy(*POST_KEY)
-    earlier, later = (of_post.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in ("slice", F.desc("slice")))
+    earlier = of_post.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    later = of_post.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     before = F.lag("last").over(of_post.orderBy("slice"))
     linked = slices.withColumns({"before": before, "continues": before["text_key"].eqNullSafe(F.col("first_text"))})
     return linked.select(

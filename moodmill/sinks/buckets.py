@@ -43,7 +43,7 @@ class Buckets:
         return rows.repartition(self.count, self._key)
 
     def write(self, rows: DataFrame, subfolder: str) -> None:
-        """Write `rows`, which should come in one partition per bucket, into a new `subfolder` given by absolute path."""
+        """Write `rows`, which should come in one partition per bucket, to the new absolute path `subfolder`."""
         with _catalog_entry(rows.sparkSession) as name:
             writer = rows.write.bucketBy(self.count, self._key).options(path=subfolder, **MARK_COMPLETE)
             writer.saveAsTable(name, "parquet")

@@ -158,7 +158,8 @@ def read_shard_lines(spark: SparkSession, folder: str) -> DataFrame:
 def shard_file_name() -> Column:
     """`file_name`: what identifies the shard that a row was read from. Shards cut by bytes need their folder too."""
     with_folder = F.substring_index("_metadata.file_path", "/", -2)
-    return F.when(with_folder.startswith("_shard="), with_folder).otherwise(F.col("_metadata.file_name")).alias("file_name")
+    name = F.when(with_folder.startswith("_shard="), with_folder).otherwise(F.col("_metadata.file_name"))
+    return name.alias("file_name")
 
 
 def _fill_shards(line_bytes: Column, limit: int) -> Column:

@@ -95,7 +95,8 @@ class KeyedTable(AppendTable):
         """
         load, stored = incoming.groupBy(*self._key).agg(*aggregates), ["version", *self._values]
         if not (live := self.commits.live()):
-            return load.withColumn("stored", F.lit(None).cast(StructType([self._stored_schema[name] for name in stored])))
+            stored_type = StructType([self._stored_schema[name] for name in stored])
+            return load.withColumn("stored", F.lit(None).cast(stored_type))
         extent = F.struct(F.count("*"), F.collect_set(self._buckets.number()))
         load, (keys, touched) = checkpoint_measuring(self._with_key(load), extent)
         history = self._buckets.read(live, touched).select(_KEY, F.struct(*stored).alias("stored"))

@@ -22,7 +22,8 @@ def replay_table(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES)
     with WorkFolder(spark, "deliveries") as scratch:
         dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         dealt.write.parquet(f"{scratch}/staged", partitionBy="delivery")
-        _play(job, spark.readStream.schema(table.schema).parquet(f"{scratch}/inbox/*", recursiveFileLookup=True), scratch)
+        inbox = spark.readStream.schema(table.schema).parquet(f"{scratch}/inbox/*", recursiveFileLookup=True)
+        _play(job, inbox, scratch)
     return job.output.read()
 
 

@@ -128,7 +128,7 @@ def test_page_rank_with_a_busy_source_and_dead_ends(shuffling, monkeypatch, is_l
 def test_page_rank_counts_the_copies_of_hot_nodes_before_it_broadcasts(spark, monkeypatch):
     sizes = []
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 50)
-    monkeypatch.setattr("moodmill.operators.page_rank.broadcast_if_few", lambda table, rows: sizes.append(rows) or table)
+    monkeypatch.setattr("moodmill.operators.page_rank.broadcast_if_few", lambda table, n: sizes.append(n) or table)
     page_rank(spark.range(1, 2_000).selectExpr("0L AS source", "id AS target"), iterations=1, damping=0.85)
     assert min(sizes) > 2_000
 

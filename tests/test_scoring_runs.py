@@ -18,6 +18,7 @@ from moodmill.plans.scoring import runs
 from moodmill.plans.scoring.responses import bulk_responses_job
 from moodmill.plans.scoring.retractions import deleted_posts, retract, retract_deleted_posts
 from moodmill.plans.selection.records import select_posts
+from moodmill.schemas import SERVICE_RESPONSE
 from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.tables import read_posts, read_table
 from tests.models import ScriptedModel, chat_service
@@ -91,14 +92,16 @@ def test_a_hosted_run_keeps_refusals_and_broken_calls_to_their_own_rows(spark, t
     model = HostedModel("https://model.invalid/chat", "made-up", transport=chat_service)
     for _ in range(2):
         scored = runs.run_hosted_model(spark, data_dir, model, output_dir=out, policy=CallPolicy(throttle_delay=0))
-        assert dict(scored.select("text", "score").collect()) == {"fine": 0.9, "also fine": 0.9, "refuse": None, "break": None}
+        scores = dict(scored.select("text", "score").collect())
+        assert scores == {"fine": 0.9, "also fine": 0.9, "refuse": None, "break": None}
         assert len(published(f"{out}/twitter")) == 4
 
 
 def test_the_command_line_calls_the_endpoint_that_it_is_given(spark, tables, out, monkeypatch):
     monkeypatch.setitem(HostedModel.__init__.__kwdefaults__, "transport", chat_service)
     data_dir = tables(twitter_posts=[post("p1", "buruk")])
-    assert cli.main(["score", "--data_dir", data_dir, "--output_dir", out, "--endpoint", "https://m.invalid"], spark) == 0
+    command = ["score", "--data_dir", data_dir, "--output_dir", out, "--endpoint", "https://model.invalid"]
+    assert cli.main(command, spark) == 0
     assert [line["score"] for line in published(f"{out}/twitter/alt")] == [0.9]
 
 
@@ -111,8 +114,9 @@ def test_bulk_responses_are_followed_through_the_retry_policy(spark, tables):
     script[EXTRACT_PROMPT.format(text="yes")] = second
     rows = [(prompt, attempt, *response) for prompt, tries in script.items() for attempt, response in tries.items()]
     rows.append((OVERALL_PROMPT.format(text="at once"), 1, 400, None))
-    responses = [dict(zip(("response_id", "prompt", "attempt", "status_code", "reply"), (n, *row))) for n, row in enumerate(rows)]
-    scored = bulk_responses_job(spark, tables(twitter_posts=[post("p", text) for text in first], service_responses=responses))
+    responses = [dict(zip(SERVICE_RESPONSE.names, (n, *row))) for n, row in enumerate(rows)]
+    data_dir = tables(twitter_posts=[post("p", text) for text in first], service_responses=responses)
+    scored = bulk_responses_job(spark, data_dir)
     errors = dict.fromkeys(["gap", "refused", "unsent"], "inference_error")
     assert dict(scored.select("text", "sentiment").collect()) == {"at once": "positif", "retried": "netral", **errors}
 
@@ -120,9 +124,10 @@ def test_bulk_responses_are_followed_through_the_retry_policy(spark, tables):
 def test_a_catalog_table_is_scored_as_it_grows(spark, tables, out):
     data_dir = tables(tiktok_posts=[post("p1", "bagus"), post("p2", "buruk")])
     posts = read_table(spark, data_dir, "tiktok_posts")
+    command = ["score", "--data_dir", data_dir, "--output_dir", out, "--table", "default.scraped"]
     for loaded, expected in ((posts.where("post_id = 'p1'"), [1]), (posts, [-1, 1])):
         loaded.write.saveAsTable("default.scraped", mode="append")
-        assert cli.main(["score", "--data_dir", data_dir, "--output_dir", out, "--table", "default.scraped"], spark) == 0
+        assert cli.main(command, spark) == 0
         assert sorted(line["score"] for line in published(f"{out}/twitter/alt")) == expected
 
 

@@ -221,7 +221,8 @@ def test_a_post_can_be_positive_overall_and_negative_about_its_entity(spark, tab
 def test_calibration_pools_strengths_that_are_out_of_order(spark, tables):
     scores = {"weak": 0.3, "middle": -0.6, "strong": 1, "quoted": "0.9"}
     calls = [answer(n, "positif", score, post_id=post_id) for n, (post_id, score) in enumerate(scores.items())]
-    judged = [("weak", "positif"), *[("middle", "netral")] * 3, ("middle", None), ("strong", "Positif"), ("quoted", "netral")]
+    judged = [("weak", "positif"), *[("middle", "netral")] * 3, ("middle", None)]
+    judged += [("strong", "Positif"), ("quoted", "netral")]
     labels = [label(number, *judgement) for number, judgement in enumerate(judged)]
     assert bag(calibrate_model_scores(spark, tables(model_calls=calls, post_labels=labels)).drop("sentiment")) == bag(
         [(0.3, 1, 1, 0.25), (0.6, 3, 0, 0.25), (1.0, 1, 1, 1.0)]
@@ -230,9 +231,16 @@ def test_calibration_pools_strengths_that_are_out_of_order(spark, tables):
 
 def test_a_word_is_suspect_from_two_standard_deviations_on(spark, tables):
     posts = [post(f"p{n}", "cepat cepat buruk" + " bagus" * (n < 3)) for n in range(4)] + [post("split", "lambat")]
-    labels = [label(n, f"p{n}", "negatif") for n in range(4)] + [label(8, "split", "positif"), label(9, "split", "negatif")]
+    labels = [label(n, f"p{n}", "negatif") for n in range(4)]
+    labels += [label(8, "split", "positif"), label(9, "split", "negatif")]
     assert bag(lexicon_word_audit(spark, tables(facebook_posts=posts, post_labels=labels)).drop("polarity")) == bag(
-        [("cepat", 0, 4, True), ("bagus", 0, 3, False), ("buruk", 4, 0, False), ("lambat", 0, 0, False), ("élok", 0, 0, False)]
+        [
+            ("cepat", 0, 4, True),
+            ("bagus", 0, 3, False),
+            ("buruk", 4, 0, False),
+            ("lambat", 0, 0, False),
+            ("élok", 0, 0, False),
+        ]
     )
 
 
