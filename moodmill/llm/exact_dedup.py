@@ -141,7 +141,8 @@ class CheckedBatch:
 
 def _check(documents: DataFrame, digests: DataFrame, snapshots: Sequence[Snapshot]) -> CheckedBatch:
     ship_package(documents.sparkSession)
-    groups = store(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "groups")
+    grouped = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    groups = store(grouped, "groups")
     if snapshots:
         found = reduce(DataFrame.unionByName, [snapshot.find(groups, documents) for snapshot in snapshots])
         earlier = store(found.groupBy("first_id").agg(F.min("keep_id").alias("earlier_id")), "found")

@@ -33,8 +33,8 @@ class AttentiveGru:
         def drawn(*shape: int) -> np.ndarray:
             return random.normal(0, shape[-2] ** -0.5, shape).astype(np.float32)
 
-        zeros = np.zeros((3, 2, 1, units), np.float32)
-        return cls(drawn(3, 2, inputs, units), zeros, drawn(3, 2, units, units), drawn(2, units, 2), np.zeros(1, np.float32))
+        input_bias, bias = np.zeros((3, 2, 1, units), np.float32), np.zeros(1, np.float32)
+        return cls(drawn(3, 2, inputs, units), input_bias, drawn(3, 2, units, units), drawn(2, units, 2), bias)
 
     def parameters(self) -> list[np.ndarray]:
         return [getattr(self, field.name) for field in fields(self)]
@@ -54,7 +54,7 @@ class AttentiveGru:
     def gradients(
         self, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray]:
-        """The gradients of the mean cross-entropy, by back-propagation through time: of `parameters`, and of `vectors`."""
+        """Back-propagate the mean cross-entropy through time, to the `parameters` and to the `vectors`."""
         projected, trace = self.project(vectors), []
         states = self._run(projected, windows, trace)
         attention, votes = self._attend(states, windows)

@@ -79,9 +79,8 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         share = F.col("count") / F.col("site_pages")
         everywhere = (F.col("count") >= recurrence.pages_in_article) & (share >= recurrence.share_in_article)
         common = salted_join(recurring, sites, "host", "subtree").where(share >= recurrence.share)
-        return store(
-            common.select("host", "subtree", F.col("count").alias("pages"), everywhere.alias("also_in_article")), "templates"
-        )
+        templates = common.select("host", "subtree", F.col("count").alias("pages"), everywhere.alias("also_in_article"))
+        return store(templates, "templates")
 
 
 def main_text(page: Page, template: Mapping[int, bool]) -> str:
@@ -96,7 +95,8 @@ def main_text(page: Page, template: Mapping[int, bool]) -> str:
             marks[template[subtree]][start] += 1
             marks[template[subtree]][stop] -= 1
     best = max((block.standing for block in page.blocks), default=PLAIN)
-    judged = [row for row in zip(page.blocks, accumulate(marks[False]), accumulate(marks[True])) if row[0].standing == best]
+    marked = zip(page.blocks, accumulate(marks[False]), accumulate(marks[True]))
+    judged = [(block, common, ubiquitous) for block, common, ubiquitous in marked if block.standing == best]
     if best != IN_ARTICLE:
         kept = [block for block, *recurs in judged if not any(recurs) and 2 * block.linked <= len(block.text)]
     else:

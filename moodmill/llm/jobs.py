@@ -48,7 +48,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Like `read_corpus`, for costly work per row: a table that is one small file is dealt out to the cores by `key`."""
+    """Like `read_corpus`, for costly work per row: one small file is dealt out to the cores by `key`."""
     table, path = read_corpus(spark, data_dir, name), f"{data_dir}/{name}.parquet"
     size = Files(spark, path).size(path)
     if size >= _SMALL_TABLE_BYTES or len(table.inputFiles()) > 1:
@@ -67,7 +67,7 @@ def alternating_weights(sources: Sequence[Source]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     documents = read_spread(spark, data_dir, "documents", "doc_id")
     return round_trip(documents, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir)).select(
@@ -88,7 +88,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it is `over_limit` for one context."""
     path = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
@@ -108,7 +108,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the corpus's own size takes, with no source repeated over three times."""
+    """How many words of each document go into a mix of the corpus's own size, with up to three repeats."""
     return mix_sources(read_corpus(spark, data_dir, "documents"), alternating_weights).report()
 
 

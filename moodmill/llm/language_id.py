@@ -155,7 +155,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 uses = np.bincount(words.presence()[1])
                 total[:SCRIPT_COUNT] += np.bincount(words.scripts(), uses, SCRIPT_COUNT)
                 for hashes, offsets in features(words, _NGRAM_SIZES):
-                    total[SCRIPT_COUNT:] += np.bincount(_slots(hashes), uses.repeat(np.diff(offsets)), 1 << _FEATURE_BITS)
+                    total += np.bincount(SCRIPT_COUNT + _slots(hashes), uses.repeat(np.diff(offsets)), len(total))
     for lang, total in totals.items():
         yield pa.record_batch({"lang": [lang], "counts": [total.astype(np.float32).tobytes()]})
 

@@ -64,7 +64,7 @@ class KdTree:
 
 
 class ProjectedIndex:
-    """An index of non-zero `vectors` in as many dimensions as `projections` has columns. It has one row more than they have."""
+    """An index of non-zero `vectors`. Each column of `projections` has one coordinate more than they have."""
 
     def __init__(self, vectors: np.ndarray, projections: np.ndarray):
         lengths = np.linalg.norm(vectors, axis=1)

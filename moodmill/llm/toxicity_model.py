@@ -186,7 +186,8 @@ def _vocabulary(toxic_texts: pa.Array) -> tuple[pd.Index, np.ndarray]:
         uses = np.bincount(words.presence()[1])
         for kind, (hashes, offsets) in enumerate(_features(words)):
             codes, distinct = pd.factorize(hashes)
-            tallies.append((distinct, np.bincount(codes, uses.repeat(np.diff(offsets))), np.full(len(distinct), not kind)))
+            counts = np.bincount(codes, uses.repeat(np.diff(offsets)))
+            tallies.append((distinct, counts, np.full(len(distinct), kind == 0)))
     hashes, uses, is_word = map(np.concatenate, zip(*tallies))
     distinct, first, codes = np.unique(hashes, return_index=True, return_inverse=True)
     repeated = np.bincount(codes, uses) >= _LEAST_TOXIC_USES

@@ -41,8 +41,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     is linked with. Links come from `html`, if `pages` has it, and from `redirects`, a table of `url` and `location`.
 
     A null URL, or one without `://`, has an empty host and path, no rule and no aliases, and is allowed. Rules and
-    redirects with a null are skipped. Pages of any length are searched whole. Repeated rows and null ids each keep their
-    row, other columns are ignored, and no rows give no rows.
+    redirects with a null are skipped. Pages of any length are searched whole. Repeated rows and null ids each keep
+    their row, other columns are ignored, and no rows give no rows.
     """
     links = page_links(pages)
     if redirects is not None:
@@ -71,7 +71,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 def page_links(pages: DataFrame) -> DataFrame:
     """The `url` of a page with the `location` of each canonical link and each refresh in its `html`."""
     html = F.col("html") if "html" in pages.columns else F.lit("")
-    tags = pages.select("url", F.explode(F.array_remove(F.regexp_extract_all(html, F.lit(_LINK_TAGS)), "")).alias("tag"))
+    found = F.array_remove(F.regexp_extract_all(html, F.lit(_LINK_TAGS)), "")
+    tags = pages.select("url", F.explode(found).alias("tag"))
     location = F.when(_attribute("rel").rlike(r"(?i)(^|\s)canonical(\s|$)"), _attribute("href")).when(
         F.lower(_attribute("http-equiv")) == "refresh", F.regexp_extract(_attribute("content"), _REFRESH_TARGET, 1)
     )

@@ -52,8 +52,8 @@ _WORD_EDGE = 1
 class Words:
     """The words of some texts. A word is a run of letters of one script, with their combining marks, in lower case.
 
-    `ids` and `starts` have an entry per occurrence, with `offsets` by text: its number among the distinct words, and its
-    place in its text in code points. `letters`, with `letter_offsets`, spells the distinct words.
+    `ids` and `starts` have an entry per occurrence, with `offsets` by text: its number among the distinct words, and
+    its place in its text in code points. `letters`, with `letter_offsets`, spells the distinct words.
     """
 
     ids: np.ndarray

@@ -41,7 +41,7 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """`rows` with further columns, all `mine`, that are named like results, like helpers, or awkwardly."""
-    helpers = ["_computed", "_row", "_place", "_dropped", "_draw", "_piece", "_host", "_template", "count", "digest", "a.b"]
+    helpers = "_computed _row _place _dropped _draw _piece _host _template count digest a.b".split()
     return rows.withColumns(dict.fromkeys([*helpers, *names], F.lit("mine")))
 
 

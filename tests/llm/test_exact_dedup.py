@@ -34,7 +34,8 @@ def test_a_filter_misses_no_member_and_passes_few_others(size):
 @pytest.mark.parametrize("batches", [1, 3])
 def test_copies_are_found_within_and_across_batches(spark, batches):
     long = prose(1, 200_000)
-    texts = [long, *ODD_TEXTS, "a  b", " a b", *["hot", "hot", "hot\n"] * 700, "a\r\nb", "A b", *ODD_TEXTS, long, long + "."]
+    texts = [long, *ODD_TEXTS, "a  b", " a b", *["hot", "hot", "hot\n"] * 700]
+    texts += ["a\r\nb", "A b", *ODD_TEXTS, long, long + "."]
     assert bag(find_copies(documents(spark, texts), batches)) == bag(by_brute_force(texts))
 
 

@@ -11,12 +11,14 @@ from tests.llm.corpus import with_clashes
 from tests.support import bag, frame
 
 PAGE = "page_id long, url string, html string"
+SCRAPS = [" ", *"< > </ <! -- = ' <p> </p> <b> </b> <li> <h1> </h2> <nav> <main> </main> & a".split()]
 MARKUP_CASES = {
     "<p>a <b>b</b>c\n\t d<br>e<p>f &amp;&nbsp;&#x67; &lt;p&gt; &copy": "a bc d e\n\nf & g <p> ©",
     "x<div>y<div>z</div>w</div>v": "x\n\ny\n\nz\n\nw\n\nv",
     '<title>t</title><script>a="</p><p>"</SCRIPT><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2': "1 < 2",
     "<header>h</header><nav>n</nav><p>kept<aside>s</aside><form><p>f</form><footer>f</footer>": "kept",
-    "<div class='x ad-slot'>a</div><div id=comments><article>c</article></div><p hidden>h<p class=headline>kept": "kept",
+    "<div class='x ad-slot'>a</div><div id=comments><article>c</article></div>": "",
+    "<p hidden>h<p class=headline>kept": "kept",
     "<div class=cookieNotice>c</div><div role=navigation>n</div><p>kept<span style='display: none'>h</span>": "kept",
     "<p>out<article><header><h1>Title</h2></header><p><a href=x>link</a><footer>by</footer></article>": "Title\n\nlink",
     "<body class=sidebar><div class=has-sidebar><p>kept</div><ul><li><a href=/>Home</a><li><a>Away</a></ul>": "kept",
@@ -35,7 +37,7 @@ def test_markup_alone(html, expected):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! -- = ' <p> </p> <b> </b> <li> <h1> </h2> <nav> <main> </main> & a".split(" ") + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_tag_soup_gives_tidy_blocks(pieces):
     text = main_text(read_page("".join(pieces)), {})
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -52,12 +54,11 @@ def test_subtrees_go_where_they_recur_on_their_own_host(spark, monkeypatch, broa
     pages = [("http://Shop.test/", f"{slogan}<p>Story {n}", f"Story {n}") for n in range(600)]
     pages += [(url, f"{slogan}<p>Own", "Best in town\n\nSince 1900\n\nOwn") for url in ("http://other.test", None, "x")]
     pages += [(f"http://copies.test/{n}", f"<!-- {n} --><p>One article", "One article") for n in range(9)]
-    pages += [
-        ("http://news.test/", f"<article><p>News {n}{quote * (n < 5)}<div>Tell a friend</div>", f"News {n}" + "\n\nAn old saying" * (n < 5))
-        for n in range(10)
-    ]
-    body = "A long report that is printed again and again. " * 5
-    pages += [("http://reprints.test/", f"<article><h1>Day {n}</h1><p>{body}", f"Day {n}\n\n{body.strip()}") for n in range(9)]
+    for story in (f"News {n}{quote * (n < 5)}" for n in range(10)):
+        html = f"<article><p>{story}<div>Tell a friend</div>"
+        pages.append(("http://news.test/", html, story.replace("<p>", "\n\n")))
+    body = "A long report that is printed" + " again and" * 25 + " again."
+    pages += [("http://wire.test/", f"<article><h1>Day {n}</h1><p>{body}", f"Day {n}\n\n{body}") for n in range(9)]
     table = frame(spark, PAGE, [(n, url, html) for n, (url, html, _) in enumerate(pages)])
     assert bag(extract_main_text(table).select("page_id", "text")) == bag(enumerate(text for _, _, text in pages))
 
@@ -67,4 +68,5 @@ def test_odd_rows_each_keep_their_row(spark):
     table = with_clashes(frame(spark, PAGE, rows), "text", "host")
     extracted = extract_main_text(table)
     assert extracted.columns == table.columns
-    assert bag(extracted.select("page_id", "text", "_host")) == bag([(None, "", "mine"), (1, "", "mine"), *[(2, "x", "mine")] * 3])
+    expected = [(None, "", "mine"), (1, "", "mine"), *[(2, "x", "mine")] * 3]
+    assert bag(extracted.select("page_id", "text", "_host")) == bag(expected)

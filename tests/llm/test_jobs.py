@@ -78,7 +78,8 @@ def test_digests_of_ids_and_decoded_texts(spark, sample_dir, sample):
 def test_token_counts_and_the_context_limit(spark, sample_dir, sample):
     pieces = SentencePieceProcessor(model_file=tokenizer_path(jobs.COUNTING_TOKENIZER))
     counts = {doc_id: len(pieces.encode(row["text"])) for doc_id, row in sample.items()}
-    assert bag(jobs.token_counts(spark, sample_dir).drop("n_bytes")) == bag((*row, row[1] > 4096) for row in counts.items())
+    expected = [(doc_id, count, count > 4096) for doc_id, count in counts.items()]
+    assert bag(jobs.token_counts(spark, sample_dir).drop("n_bytes")) == bag(expected)
 
 
 def test_held_out_toxic_documents_are_caught_and_their_labels_have_no_influence(spark, sample_dir, tmp_path):
@@ -96,7 +97,7 @@ def test_held_out_toxic_documents_are_caught_and_their_labels_have_no_influence(
 
 def test_held_out_languages_are_identified(spark, sample_dir, sample):
     held_out = jobs.document_languages(spark, sample_dir).where("held_out").collect()
-    assert {row.doc_id for row in held_out} == {doc_id for doc_id in sample if zlib.crc32(str(doc_id).encode()) % 3 == 1}
+    assert {row.doc_id for row in held_out} == {n for n in sample if zlib.crc32(str(n).encode()) % 3 == 1}
     assert np.mean([row.lang_pred == sample[row.doc_id]["lang"] for row in held_out]) > 0.98
 
 
@@ -104,7 +105,8 @@ def test_main_texts_are_the_articles(spark, sample_dir):
     expected = []
     for page in rows_of(sample_dir, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        tidied = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
+        text = "\n\n".join(filter(None, tidied))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert bag(jobs.main_texts(spark, sample_dir)) == bag(expected)
 
@@ -122,14 +124,15 @@ def test_the_search_finds_most_true_neighbours(spark, sample_dir):
 
 def test_the_mix_is_as_large_as_the_corpus(spark, sample_dir, sample):
     report = jobs.source_mix(spark, sample_dir).collect()
-    assert {row.doc_id: row.size for row in report} == {n: len(row["text"].encode().split()) for n, row in sample.items()}
+    sizes = {doc_id: len(row["text"].encode().split()) for doc_id, row in sample.items()}
+    assert {row.doc_id: row.size for row in report} == sizes
     assert sum(row.taken for row in report) == pytest.approx(sum(row.size for row in report), rel=0.02)
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, sample, out):
     corpus_pipeline.run(spark, sample_dir, out)
     tables = [spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES]
-    identified, distinct, unlike, mixed, encoded = (Counter(row.doc_id for row in t.select("doc_id").collect()) for t in tables)
+    identified, distinct, unlike, mixed, encoded = (bag(table.select("doc_id")) for table in tables)
     assert all(table.columns == list(sample[0]) for table in tables[:-1])
     assert len(identified) > 0.99 * len(sample) and identified > distinct > unlike
     assert mixed.keys() < unlike.keys() and 1 < max(mixed.values()) <= 3 and encoded == mixed
@@ -137,9 +140,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, sample,
 
 def test_the_stages_cope_with_odd_rows(spark):
     text, long = prose(1, 100), prose(2, 50_000)
-    rows = [(1, text, "aa", None), (1, text, "aa", None), (2, text.replace(" ", "\n"), None, None), (3, f"{text} x", "aa", None)]
-    rows += [(4, long, None, None), (5, None, "aa", "s"), (6, "", "aa", "s"), (None, "abc", "aa", "s"), (None,) * 4]
-    docs = with_clashes(frame(spark, DOCUMENT, rows), "score", "size", "n_tokens").drop("a.b")
+    rows = [(1, text, "aa", None), (1, text, "aa", None), (2, text.replace(" ", "\n"), None, None)]
+    rows += [(3, f"{text} x", "aa", None), (4, long, None, None)]
+    rows += [(5, None, "aa", "s"), (6, "", "aa", "s"), (None, "abc", "aa", "s"), (None,) * 4]
+    docs = with_clashes(frame(spark, DOCUMENT, rows), "score", "size", "n_tokens")
     for name, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, "unused"), name)
-    assert bag(docs.where("n_tokens > 100").select("doc_id", "text", "score")) == bag([(1, text, "mine"), (4, long, "mine")])
+    encoded = docs.where("n_tokens > 100")
+    assert bag(encoded.select("doc_id", "text", "score")) == bag([(1, text, "mine"), (4, long, "mine")])

@@ -46,9 +46,11 @@ def test_words_end_where_the_script_changes_and_keep_their_marks():
 
 
 def test_a_passage_gets_its_own_span_and_a_single_word_only_in_another_script(spark, model):
-    parts = [f"😀 {speech('aa', 30)} stvw {speech('aa', 9)} abcd. ", f"stvw {speech('bb', 12)} stvw ", "абв ", "abcd " * 9]
+    parts = [f"😀 {speech('aa', 30)} stvw {speech('aa', 9)} abcd. ", f"stvw {speech('bb', 12)} stvw "]
+    parts += ["абв ", "abcd " * 9]
     (row,) = identify_languages(documents(spark, ["".join(parts)]), model).collect()
-    assert [(row.text[start:stop], lang) for start, stop, lang in row.spans] == list(zip(parts, ["aa", "bb", "ru", "aa"]))
+    assert [row.text[span.start : span.stop] for span in row.spans] == parts
+    assert [span.lang for span in row.spans] == ["aa", "bb", "ru", "aa"]
     assert (row.lang_pred, row.score) == ("aa", pytest.approx(50 / 65))
 
 

@@ -56,7 +56,8 @@ def test_every_shard_is_about_as_large_and_as_mixed_as_the_others(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "x", "s"), (2, None, "s"), (3, " ", "blank"), (4, "w\v" * 10**6, "s")]
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "x", "s"), (2, None, "s"), (3, " ", "blank")]
+    rows += [(4, "w\v" * 10**6, "s")]
     table = with_clashes(frame(spark, SOURCED, rows), "size", "shard", "position", "target")
     mix = mix_sources(table, alternating_weights, MixOptions(budget=2))
     assert bag(mix.report().select("doc_id", "taken")) == bag([(1, 4), (2, 0), (3, 0), (4, 2 * 10**6)])

@@ -25,7 +25,7 @@ def test_recall_on_vectors_without_structure_and_of_any_length(spark):
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3_000, 30) for rank in range(1, 11)]
-    assert [row.score for row in found] == pytest.approx([products[row.query_id, row.vec_id] for row in found], rel=1e-12)
+    assert all(row.score == pytest.approx(products[row.query_id, row.vec_id], rel=1e-12) for row in found)
     assert np.mean([row.vec_id in np.argsort(-products[row.query_id])[:10] for row in found]) >= 0.95
 
 
@@ -50,4 +50,5 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable), (None, [9.0]), (7, [1.0, 2.0]), (8, [-3.0]), (8, [-3.0]), (9, [0.0, 2.0, 5.0])]
     table = with_clashes(frame(spark, VECTOR, rows), "rank", "score", "shard")
-    assert sorted(nearest_neighbours(table.where("vec_id < 8"), table, 20).collect()) == [(7, 1, 9, 4.0), (7, 2, 8, -3.0)]
+    found = nearest_neighbours(table.where("vec_id < 8"), table, 20)
+    assert sorted(found.collect()) == [(7, 1, 9, 4.0), (7, 2, 8, -3.0)]

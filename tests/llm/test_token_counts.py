@@ -35,14 +35,16 @@ def test_counting_word_by_word_equals_counting_whole_texts(pieces, counter, text
 def test_every_odd_row_gets_its_count(spark, pieces, name):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 50_000)]), (None, "no id"), (None, "no id"), (4, "a"), (4, "same id")]
     encode = pieces.encode if name == PIECES else Tokenizer.from_file(tokenizer_path(name)).encode
-    counts = count_tokens(with_clashes(frame(spark, "doc_id long, text string", rows), "n_tokens"), tokenizer_path(name))
+    table = with_clashes(frame(spark, "doc_id long, text string", rows), "n_tokens")
+    counts = count_tokens(table, tokenizer_path(name))
     assert bag(counts) == bag((doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in rows)
 
 
 def test_only_distinct_misses_are_encoded_and_each_tokenizer_has_its_own_counts(spark, pieces, out):
     def entries_after(texts, name=PIECES):
         counts = count_tokens(documents(spark, texts), tokenizer_path(name), out)
-        assert name != PIECES or [row.n_tokens for row in sorted(counts.collect())] == list(map(len, pieces.encode(texts)))
+        if name == PIECES:
+            assert [row.n_tokens for row in sorted(counts.collect())] == list(map(len, pieces.encode(texts)))
         return spark.read.parquet(out).count()
 
     texts = [prose(seed, 5) for seed in range(30)]

@@ -46,7 +46,7 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark, monkeypatch):
         "https://a.test/d/2#top": ('<meta http-equiv="Refresh" content="0; URL=../1">', "block"),
         "http://good.test/": ('<link rel="canonical" href="http://a.test/1">', "allow"),
         "http://short.test/": ("", "block"),
-        "http://b.test/": ('<!-- <link rel=canonical href="//bad.test/"> --><link rel=icon href="//bad.test/">', "allow"),
+        "http://b.test/": ('<!-- <link rel=canonical href=//bad.test> --><link rel=icon href=//bad.test>', "allow"),
         "http://c.test/": ('<link rel=canonical href="http://b.test">', "allow"),
     }
     hops = [("http://short.test", "http://hop.test/"), ("http://hop.test/", "//a.test/d/2"), (None, "//bad.test/")]
@@ -61,7 +61,7 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark, monkeypatch):
 
 def test_links_are_resolved_as_browsers_resolve_them(spark):
     base = "http://a.test/b/c/d?q"
-    links = ["g", "./g", "g/", "/g", "//g.test/", "?y", "g?y/../x#s", "#s", ".", "..", "../g", "../../../g", "g/../h", "..g"]
+    links = "g ./g g/ /g //g.test/ ?y g?y/../x#s #s . .. ../g ../../../g g/../h ..g".split()
     resolved = without_dot_segments(linked_address(F.lit(base), F.col("link")))
     found = frame(spark, "link string", [(link,) for link in [*links, "mailto:x@a.test"]]).select(resolved)
     expected = [urljoin(base, link).removeprefix("http://").partition("#")[0] for link in links]
@@ -71,7 +71,8 @@ def test_links_are_resolved_as_browsers_resolve_them(spark):
 def test_components_of_chains_cycles_and_a_hub(spark):
     random = Random(5)
     chain = random.sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *((9_999, leaf) for leaf in range(1_000, 3_000)), (200, 201), (201, 202), (202, 200)]
+    links = [*zip(chain, chain[1:]), *((9_999, leaf) for leaf in range(1_000, 3_000))]
+    links += [(200, 201), (201, 202), (202, 200)]
     found = alias_groups(frame(spark, "one int, other int", [*links, *links[:9], (300, 300), (301, None)]))
     assert bag(found) == bag((node, max(n for n in (0, 200, 1_000) if n <= node)) for node in set(sum(links, ())))
 
