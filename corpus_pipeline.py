@@ -37,7 +37,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a row for each time, up to three, that a document with id and words is drawn."""
+    """Bring the sources to their weights: a row for each time, up to three, that a document is drawn.
+
+    A null source is a source. Documents without an id or without words are never drawn, and repeated rows count once.
+    """
     return mix_sources(docs, alternating_weights).documents()
 
 
