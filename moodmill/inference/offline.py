@@ -59,8 +59,8 @@ class OfflineModel(Model):
 class LexiconTableModel(Model):
     """An `OfflineModel` of a lexicon table of any length.
 
-    The table is written to the shared folder, from where each executor fetches it once. It never passes through the
-    Spark driver or a task's closure.
+    The table is written to the shared folder, from where each executor fetches it once. It is never collected, and
+    no task carries it.
     """
 
     def __init__(self, lexicon: DataFrame):
