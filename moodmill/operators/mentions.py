@@ -64,6 +64,11 @@ class _NameSearch:
         self._automaton.make_automaton()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        """A text that the array repeats is searched once."""
+        numbered = texts.dictionary_encode(null_encoding="encode")
+        return self._names_in(numbered.dictionary).take(numbered.indices)
+
+    def _names_in(self, texts: pa.Array) -> pa.Array:
         found = [self._plain_names_in(folded) for folded in _fold_case(texts)]
         for pattern in self._patterns:
             for at in pc.indices_nonzero(pc.match_substring_regex(texts, pattern, ignore_case=True)).to_pylist():
