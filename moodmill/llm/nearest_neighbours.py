@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import list_offsets
@@ -69,16 +69,17 @@ def nearest_neighbours(
         math.ceil(partitions_for(spark, asked, (_LEAST_QUERIES_PER_BLOCK, max(1, asked))) / shards),
     )
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
+        """One task per cell. Adaptive execution would pack cells by their few bytes, not by their work."""
+        placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), parts))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        celled = copied.select("vec_id", "embedding", (F.col("shard") * blocks + F.col("block")).alias("cell"))
+        return celled.repartitionById(shards * blocks, "cell").groupBy("cell")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard.sort_by("vec_id"), width, count, options)
 
-    cells = [dealt(queries, "block", blocks, "shard", shards), dealt(vectors, "shard", shards, "block", blocks)]
-    # Adaptive execution would pack cells by their few bytes, not by their work.
-    asking, indexed = (rows.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block") for rows in cells)
+    asking, indexed = dealt(queries, "block", blocks, "shard", shards), dealt(vectors, "shard", shards, "block", blocks)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     answers = asking.cogroup(indexed).applyInArrow(search, _ANSWERS)
     return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
@@ -105,6 +106,5 @@ def _search(block: pa.Table, shard: pa.Table, width: int, count: int, options: S
     index = ProjectedIndex(_matrix(shard, width), projections)
     nearest = index.search(_matrix(block, width), pd.Index(ids).get_indexer(query_ids), count, options.confidence)
     found = nearest.members != NOBODY
-    return pa.table(
-        {"query_id": query_ids[np.nonzero(found)[0]], "vec_id": ids[nearest.members[found]], "score": nearest.scores[found]}
-    )
+    asking, answering = query_ids[np.nonzero(found)[0]], ids[nearest.members[found]]
+    return pa.table({"query_id": asking, "vec_id": answering, "score": nearest.scores[found]})
