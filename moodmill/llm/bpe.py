@@ -22,37 +22,37 @@ from tokenizers.pre_tokenizers import ByteLevel
 from moodmill.llm.arrays import as_lists, list_offsets, offsets_of, slices
 from moodmill.llm.bpe_trie import TrieEncoder
 from moodmill.llm.tasks import WordMemo, whole_text, with_computed
-from moodmill.llm.tokenizer_files import TokenizerFile, loaded
+from moodmill.llm.tokenizer_files import TokenizerFile
 
+_IDS, _DECODED = "token_ids array<int>", "decoded string"
+_UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 _SLICE_BYTES = 3 << 20
 _TOKENS_PER_DECODING = 1 << 18
 
 
 def encode(frame: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """`frame` with the `token_ids` of each text. Special tokens are recognised in texts, but none is added."""
-    file = TokenizerFile.ship(frame.sparkSession, tokenizer_path)
-    return with_computed(
-        frame, whole_text(text), lambda texts: [loaded(file, Codec).encode(texts)], "token_ids array<int>", _SLICE_BYTES
-    )
+    file = TokenizerFile.ship(frame.sparkSession, tokenizer_path, Codec)
+    return with_computed(frame, whole_text(text), lambda codec, texts: [codec.encode(texts)], _IDS, _SLICE_BYTES, file)
 
 
 def decode(frame: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -> DataFrame:
     """`frame` with the `decoded` text of each list of ids. Null lists are empty; null and unknown ids are skipped."""
-    file = TokenizerFile.ship(frame.sparkSession, tokenizer_path)
+    file = TokenizerFile.ship(frame.sparkSession, tokenizer_path, Codec)
     ids = F.col(token_ids).cast("array<bigint>")
-    return with_computed(frame, ids, lambda lists: [loaded(file, Codec).decode(lists)], "decoded string")
+    return with_computed(frame, ids, lambda codec, lists: [codec.decode(lists)], _DECODED, load=file)
 
 
 def round_trip(frame: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """`encode` and then `decode` in one pass, to show what a model will see of each text."""
-    file = TokenizerFile.ship(frame.sparkSession, tokenizer_path)
+    file = TokenizerFile.ship(frame.sparkSession, tokenizer_path, Codec)
 
-    def both(texts: pa.Array) -> list[pa.Array]:
-        codec = loaded(file, Codec)
+    def both(codec: Codec, texts: pa.Array) -> list[pa.Array]:
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    return with_computed(frame, whole_text(text), both, "token_ids array<int>, decoded string", _SLICE_BYTES)
+    return with_computed(frame, whole_text(text), both, f"{_IDS}, {_DECODED}", _SLICE_BYTES, file)
 
 
 class Codec:
@@ -124,7 +124,7 @@ class Codec:
 def _check_supported(model: dict, added: list[dict]) -> None:
     if model.get("type") != "BPE":
         raise ValueError(f"not a BPE tokenizer: {model.get('type')}")
-    used = [name for name in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges") if model.get(name)]
-    used += [name for name in ("single_word", "lstrip", "rstrip", "normalized") if any(token[name] for token in added)]
+    used = [name for name in _UNSUPPORTED_IN_MODEL if model.get(name)]
+    used += [name for name in _UNSUPPORTED_IN_TOKENS if any(token[name] for token in added)]
     if used:
         raise ValueError(f"tokenizer options that are not supported: {', '.join(used)}")

@@ -1,6 +1,7 @@
 """Running vectorised Python over a text column in bounded memory."""
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmill.functions.columns import once
 from moodmill.llm.arrays import bytes_of, list_offsets, slices
 from moodmill.llm.frames import unused_name
 from moodmill.session import ship_package
@@ -27,11 +29,15 @@ def with_computed(
     compute: Callable[..., list[pa.Array | np.ndarray]],
     columns: str,
     slice_size: int = SLICE_BYTES,
+    load: Callable[[], object] | None = None,
 ) -> DataFrame:
     """`frame` with the `columns`, given as DDL, that `compute` derives from one Arrow array per source.
 
     Only the `sources` go to Python. The first holds texts or lists, of which `compute` sees whole rows of about
     `slice_size` bytes or elements at a time. Nothing is shuffled. Columns with the name of a new one are replaced.
+
+    What `load` returns is passed to `compute` first. A Python worker keeps it for as long as its tasks come with an
+    equal `load`, and no longer, so that one job's tools do not take the next job's memory.
     """
     ship_package(frame.sparkSession)
     fields = StructType.fromDDL(columns)
@@ -39,17 +45,23 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tools = _tools(load)
         for batch in batches:
             first = batch.field(0)
             for rows in slices(list_offsets(first) if pa.types.is_list(first.type) else bytes_of(first)[1], slice_size):
-                yield pa.StructArray.from_arrays(compute(*batch[rows].flatten()), names)
+                yield pa.StructArray.from_arrays(compute(*tools, *batch[rows].flatten()), names)
                 pa.default_memory_pool().release_unused()
 
     result = unused_name(frame, "_computed")
-    extended = frame.withColumn(result, computed(F.struct(sources)))
+    extended = frame.withColumn(result, once(computed(F.struct(sources))))
     return extended.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
+@lru_cache(maxsize=1)
+def _tools(load: Callable[[], object] | None) -> tuple:
+    return () if load is None else (load(),)
+
+
 class WordMemo:
     """Applies `compute` once to each distinct word, and remembers the first `capacity` bytes of words it meets.
 

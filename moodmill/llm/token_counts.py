@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from moodmill.llm.arrays import as_binaries, bytes_of, reduce_rows
 from moodmill.llm.frames import salted_join
 from moodmill.llm.tasks import WordMemo, whole_text, with_computed
-from moodmill.llm.tokenizer_files import TokenizerFile, loaded
+from moodmill.llm.tokenizer_files import TokenizerFile
 from moodmill.operators.joins import broadcast_if_few
 from moodmill.storage import Files, new_folder, store
 
@@ -39,7 +39,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_dir: str | Non
     """
     spark = documents.sparkSession
     counter = PieceCounter if tokenizer_path.endswith(".model") else JsonCounter
-    file = TokenizerFile.ship(spark, tokenizer_path)
+    file = TokenizerFile.ship(spark, tokenizer_path, counter)
     cache = CountCache(spark, cache_dir or new_folder(spark, "token-counts"), file.digest, counter.LIBRARY)
 
     texts = documents.select("doc_id", whole_text().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -51,7 +51,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_dir: str | Non
         wanted = broadcast_if_few(misses, missed) if missed < _FEW_MISSES_SHARE * digests.count() else misses
         to_encode = texts.join(wanted, F.expr("digest = missed AND doc_id <=> first_id"), "left_semi")
         counted = with_computed(
-            to_encode, F.col("text"), lambda batch: [loaded(file, counter).count(batch)], "n_tokens long", _SLICE_BYTES
+            to_encode, F.col("text"), lambda loaded, batch: [loaded.count(batch)], "n_tokens long", _SLICE_BYTES, file
         )
         cache.append(counted)
     return salted_join(digests, cache.read().distinct(), "digest", "doc_id").select("doc_id", "n_bytes", "n_tokens")
@@ -80,7 +80,7 @@ class CountCache:
 
 
 class PieceCounter:
-    """Counts with SentencePiece. If no piece can reach from one word into the next, each distinct word is encoded once."""
+    """Counts with SentencePiece. If no piece can reach across words, each distinct word is encoded once."""
 
     LIBRARY = "sentencepiece"
 

@@ -4,15 +4,11 @@ import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
-from typing import TypeVar
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-Loaded = TypeVar("Loaded")
-
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
 
@@ -27,20 +23,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The broadcast content of a file, identified by its SHA-256 `digest`."""
+    """A broadcast file, identified by its SHA-256 `digest`. Calling it gives what `reader` makes of its content."""
 
     digest: str
+    reader: Callable[[bytes], object]
     content: Broadcast = field(compare=False)
 
     @classmethod
-    def ship(cls, spark: SparkSession, path: str) -> "TokenizerFile":
+    def ship(cls, spark: SparkSession, path: str, reader: Callable[[bytes], object]) -> "TokenizerFile":
         if Path(path).stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large for a tokenizer: more than {MAX_FILE_BYTES} bytes")
         content = Path(path).read_bytes()
-        return cls(hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content))
-
+        return cls(hashlib.sha256(content).hexdigest(), reader, spark.sparkContext.broadcast(content))
 
-@lru_cache(maxsize=2)
-def loaded(file: TokenizerFile, load: Callable[[bytes], Loaded]) -> Loaded:
-    """What `load` makes of the file. A Python worker keeps it from task to task."""
-    return load(file.content.value)
+    def __call__(self) -> object:
+        return self.reader(self.content.value)
