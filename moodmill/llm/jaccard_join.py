@@ -6,8 +6,8 @@ rising frequency, and its prefixes decide which documents meet in a task. There,
 prefixes also overlap under each of the other orders. All orders begin with the shingles that occur only once.
 
 Pairs are never listed. Identical sets are joined up front, and two documents that are known to be connected are not
-compared. Documents that would crowd one task are cut into blocks, which first link up through one document that all
-of them get. Whatever is still apart after that is compared block against block, so no link is lost.
+compared. Documents that would crowd one task are dealt into blocks twice over, which is enough to connect a group of
+near copies. Whatever is still apart after that is compared block against block, so no link is lost.
 
 Shingles are compared by 64-bit hashes, over whole texts of any length. Null, empty and blank texts have no shingles
 and link with nothing. Rows without a `doc_id` are left out, and rows that share one are one document, the one with
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import as_lists, bytes_of, salt, scramble
 from moodmill.llm.frames import one_row_per_id, salted_join, scratch_space, without_ids
-from moodmill.llm.shared_shingles import shared_shingles, survey
+from moodmill.llm.shared_shingles import measure_sets, shared_shingles
 from moodmill.llm.tasks import whole_text, with_computed
 from moodmill.operators.components import connected_components
 from moodmill.storage import store
@@ -53,10 +53,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     unique = one_row_per_id(documents.select("doc_id", "text"))
     texts = unique.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     with scratch_space(documents.sparkSession, "jaccard") as scratch:
-        surveyed = store(survey(texts, similarity.width), "survey", scratch)
-        classes = store(_identical_sets(surveyed), "classes")
+        measured = store(measure_sets(texts, similarity.width), "measures", scratch)
+        classes = store(_identical_sets(measured), "classes")
         distinct = without_ids(texts, classes.where("doc_id != first_id"))
-        sets = shared_shingles(distinct, surveyed, similarity.width).join(classes.drop("first_id"), "doc_id")
+        sets = shared_shingles(distinct, measured, similarity.width).join(classes.drop("first_id"), "doc_id")
         overlap = f"(n_shingles * {similarity.percent} + 99) DIV 100"
         sets = sets.withColumn("n_shared", F.expr("length(shingles) DIV 8"))
         sets = sets.withColumn("prefix", F.expr(f"n_shared - {overlap} + 1")).where("prefix > 0")
@@ -71,9 +71,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without_ids(one_row_per_id(documents), groups.where("doc_id != component_id"))
 
 
-def _identical_sets(surveyed: DataFrame) -> DataFrame:
+def _identical_sets(measured: DataFrame) -> DataFrame:
     """Each document with the `first_id` among those that have the same set, unless that is empty."""
-    sized = surveyed.select("doc_id", "n_shingles", "set_digest")
+    sized = measured.select("doc_id", "n_shingles", "set_digest")
     firsts = sized.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     matched = salted_join(sized, firsts, "set_digest", "doc_id", "left")
     return matched.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
@@ -81,18 +81,23 @@ def _identical_sets(surveyed: DataFrame) -> DataFrame:
 
 def _components(sets: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """Each linked `node` with its `component`."""
-    members = store(_neighbourhoods(store(_prefixes(sets, similarity), "prefixes", scratch)), "members", scratch)
+    placed = _with_hubs(store(_prefixes(sets, similarity), "prefixes", scratch))
+    members = store(placed.drop("shingle").distinct(), "members", scratch)
     hubs = store(members.groupBy("hub").agg(_blocks(F.lit(True), similarity).alias("blocks")), "hubs", scratch)
-    block = "if(doc_id = hub, sequence(0, blocks - 1), array(pmod(hash(doc_id), blocks)))"
-    seats = salted_join(members, hubs, "hub", "doc_id").withColumn("cell", F.explode(F.expr(block)))
-    links = store(_links(seats.withColumn("label", F.col("doc_id")), sets, similarity), "links", scratch)
-    components = connected_components(links)
+    deals = [F.col("blocks") * deal + F.pmod(F.hash("doc_id", "hub", F.lit(deal)), "blocks") for deal in range(2)]
+    cells = F.when(F.col("blocks") > 1, F.array(*deals)).otherwise(F.array(deals[0]))
+    seats = salted_join(members, hubs, "hub", "doc_id").withColumn("cell", F.explode(cells))
+    seated = seats.select("hub", "cell", "doc_id", F.col("doc_id").alias("label")).join(sets, "doc_id")
+    components = connected_components(store(_links(seated, similarity), "links", scratch))
 
     crowded = hubs.where("blocks > 1").select("hub")
     if crowded.isEmpty():
         return components
-    seats = _seats_across_blocks(members, crowded, components, similarity, scratch)
-    missed = store(_links(seats, sets, similarity), "missed", scratch)
+    unsettled = _unsettled(salted_join(placed, crowded, "hub", "doc_id").drop("hub"), components, scratch)
+    if unsettled.isEmpty():
+        return components
+    seated = salted_join(store(_seats_across_blocks(unsettled, similarity), "seats", scratch), sets, "doc_id", "cell")
+    missed = store(_links(seated, similarity), "missed", scratch)
     return components if missed.isEmpty() else connected_components(components.union(missed))
 
 
@@ -107,26 +112,26 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return [as_lists(offsets // 8, content.view(np.int64))]
 
     listed = with_computed(sets, F.expr("substring(shingles, 1, 8 * prefix)"), unpack, "leading array<long>")
-    rows = listed.select("doc_id", "n_shingles", "n_shared", F.posexplode("leading").alias("place", "shingle"))
+    rows = listed.select("*", F.posexplode("leading").alias("place", "shingle"))
     reach = f"(n_shared - place) * {100 + similarity.percent} DIV {similarity.percent} - n_shingles"
-    return rows.withColumn("reach", F.expr(reach)).drop("place")
+    return rows.withColumn("reach", F.expr(reach)).drop("shingles", "leading", "place")
 
 
-def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
-    """Documents by `hub`, such that any two that may link have a hub in common.
+def _with_hubs(prefixes: DataFrame) -> DataFrame:
+    """The prefix rows that may lead to a link, each with the `hub` at which its shingle's documents meet.
 
-    Each shingle sends its documents to the most typical among them. The shingles of one group of near copies agree on
-    that document, so a set travels once or twice instead of once per shingle.
+    It is named after the one among them with the longest prefix. The shingles of a group of near copies agree on that,
+    so a set travels once or twice instead of once per shingle.
     """
-    typical = "max_by(doc_id, shiftleft(n_shared * 1023 DIV n_shingles, 52) + shiftrightunsigned(xxhash64(doc_id), 12))"
+    precedence = F.shiftleft("prefix", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     shingles = prefixes.groupBy("shingle").agg(
-        F.expr(typical).alias("hub"),
+        F.max(precedence).alias("hub"),
         F.count("*").alias("documents"),
         F.expr("min(n_shingles) FILTER (WHERE n_shingles <= reach)").alias("smallest"),
     )
     useful = shingles.where("documents > 1 AND smallest IS NOT NULL").drop("documents")
     placed = salted_join(prefixes.drop("n_shingles"), useful, "shingle", "doc_id")
-    return placed.where("reach >= smallest").select("hub", "doc_id", "n_shared").distinct()
+    return placed.where("reach >= smallest").select("shingle", "hub", "doc_id", "n_shared")
 
 
 def _blocks(counted: Column, similarity: Similarity) -> Column:
@@ -135,38 +140,42 @@ def _blocks(counted: Column, similarity: Similarity) -> Column:
     return F.least(F.ceil(F.sum(F.when(counted, load).otherwise(0))), F.count_if(counted))
 
 
-def _seats_across_blocks(
-    members: DataFrame, crowded: DataFrame, components: DataFrame, similarity: Similarity, scratch: str
-) -> DataFrame:
-    """Cells in which the strays of each crowded hub, those not yet connected to it, meet all its other members."""
+def _unsettled(prefixes: DataFrame, components: DataFrame, scratch: str) -> DataFrame:
+    """The documents of the shingles that still join several components, each with its component as `label`.
+
+    Their new `hub` is the shingle's largest component, and a document outside that is a `stray`.
+    """
+    joined = prefixes.join(components.toDF("doc_id", "label"), "doc_id", "left")
+    labelled = store(joined.withColumn("label", F.coalesce("label", "doc_id")), "labelled", scratch)
+    shares = labelled.groupBy("shingle", "label").count()
+    shingles = shares.groupBy("shingle").agg(F.expr("max((count, label)).label AS hub"), F.count("*").alias("labels"))
+    members = salted_join(labelled, shingles.where("labels > 1"), "shingle", "doc_id").drop("shingle", "labels")
+    return store(members.distinct().withColumn("stray", F.expr("label != hub")), "unsettled", scratch)
 
-    def labelled(frame: DataFrame, node: str, label: str) -> DataFrame:
-        return frame.join(components.toDF(node, label), node, "left").withColumn(label, F.coalesce(label, node))
 
-    around = salted_join(members, labelled(crowded, "hub", "hub_label"), "hub", "doc_id")
-    around = store(labelled(around, "doc_id", "label").withColumn("stray", F.expr("label != hub_label")), "around", scratch)
+def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A `cell` for each pair of a hub's blocks of which at least one holds strays."""
     stray_blocks = _blocks(F.col("stray"), similarity)
-    sizes = around.groupBy("hub").agg(
+    sizes = members.groupBy("hub").agg(
         stray_blocks.alias("strays"), (stray_blocks + _blocks(~F.col("stray"), similarity)).alias("blocks")
     )
     block = "if(stray, pmod(hash(doc_id), strays), strays + pmod(hash(doc_id), blocks - strays))"
     return (
-        salted_join(around, store(sizes.where("strays > 0"), "sizes", scratch), "hub", "doc_id")
+        salted_join(members, sizes, "hub", "doc_id")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, if(stray, blocks, strays) - 1))"))
-        .withColumn("cell", F.expr("least(block, other) * blocks + greatest(block, other)"))
+        .selectExpr("hub", "least(block, other) * blocks + greatest(block, other) AS cell", "doc_id", "label")
     )
 
 
-def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between different `label`s that connect all that can be connected within each `cell` of a `hub`."""
 
     def link(cell: pa.Table) -> pa.Table:
         found = np.array(list(spanning_links(cell.to_pylist(), similarity)), np.int64).reshape(-1, 2)
         return pa.table({"one": found[:, 0], "other": found[:, 1]})
 
-    filled = salted_join(seats.select("hub", "cell", "doc_id", "label"), sets, "doc_id", "cell")
-    return filled.groupBy("hub", "cell").applyInArrow(link, "one long, other long")
+    return seated.groupBy("hub", "cell").applyInArrow(link, "one long, other long")
 
 
 def spanning_links(documents: Sequence[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -188,7 +197,7 @@ def spanning_links(documents: Sequence[dict], similarity: Similarity) -> Iterato
                 sharing |= earlier
             candidates &= sharing
         while candidates:
-            other = candidates.bit_length() - 1
+            other = (candidates & -candidates).bit_length() - 1
             candidates ^= 1 << other
             sizes = document["n_shingles"] + documents[other]["n_shingles"]
             needed = -(-similarity.percent * sizes // (100 + similarity.percent))

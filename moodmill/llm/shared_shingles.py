@@ -17,17 +17,15 @@ from pyspark.sql import functions as F
 from moodmill.llm.arrays import as_binaries, as_lists, reduce_rows, run_offsets, scramble, text_slices
 from moodmill.llm.postings import PARCEL, Postings, Route
 from moodmill.llm.shingles import shingle_sets
-from moodmill.llm.tasks import with_computed
+from moodmill.llm.tasks import SLICE_BYTES, with_computed
 from moodmill.session import partitions_for
 
 SHINGLES_PER_BUCKET = (100_000, 1_500_000)
 MAX_HOT_SHINGLES = 200_000
 HOT_IN_SLICE = 4
 
-_SLICE_BYTES = 3 << 20
 
-
-def survey(texts: DataFrame, width: int) -> DataFrame:
+def measure_sets(texts: DataFrame, width: int) -> DataFrame:
     """Per `doc_id`: `n_shingles` and a `set_digest`. Each slice of texts also reports its `hot` shingles in one row."""
 
     def measure(batch: pa.Array) -> list[pa.Array | np.ndarray]:
@@ -40,18 +38,18 @@ def survey(texts: DataFrame, width: int) -> DataFrame:
         return [np.diff(offsets), as_binaries(2 * rows, sums.ravel()), as_lists((rows > 0) * len(tallies), tallies)]
 
     columns = "n_shingles long, set_digest binary, hot array<struct<shingle: long, documents: long>>"
-    return with_computed(texts, F.col("text"), measure, columns, _SLICE_BYTES).drop("text")
+    return with_computed(texts, F.col("text"), measure, columns).drop("text")
 
 
-def shared_shingles(texts: DataFrame, surveyed: DataFrame, width: int) -> DataFrame:
+def shared_shingles(texts: DataFrame, measured: DataFrame, width: int) -> DataFrame:
     """Per `doc_id` that has any, the `shingles` that it shares with another of the `texts`, packed eight bytes each.
 
     They come in one order for all documents: by rising frequency, on a logarithmic scale, and then by value.
     """
     spark = texts.sparkSession
-    total = surveyed.agg(F.sum("n_shingles")).first()[0] or 0
+    total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = partitions_for(spark, total, SHINGLES_PER_BUCKET)
-    tallies = surveyed.select(F.inline("hot")).groupBy("shingle").agg(F.sum("documents").alias("documents"))
+    tallies = measured.select(F.inline("hot")).groupBy("shingle").agg(F.sum("documents").alias("documents"))
     # No more than MAX_HOT_SHINGLES can each have this share of all shingles.
     hottest = tallies.where(F.col("documents") > total / MAX_HOT_SHINGLES).toArrow()
     hot = spark.sparkContext.broadcast(
@@ -61,7 +59,7 @@ def shared_shingles(texts: DataFrame, surveyed: DataFrame, width: int) -> DataFr
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"], _SLICE_BYTES):
+            for rows in text_slices(batch["text"], SLICE_BYTES):
                 shingles, offsets = shingle_sets(batch["text"][rows], width)
                 doc_ids = np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(offsets))
                 yield outward.send(Postings(doc_ids, shingles, hot.value.of(shingles)))

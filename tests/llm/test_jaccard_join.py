@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from moodmill.llm import postings, shared_shingles
+from moodmill.llm import jaccard_join, postings, shared_shingles
 from moodmill.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame
@@ -34,14 +34,17 @@ def edited(text: str, random: Random, edits: int) -> str:
 
 def test_odd_texts_the_exact_threshold_and_chains(spark):
     words, long = prose(1, 400).split(), prose(2, 100_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\nB", "É b", "é b", "a b c d", "a b c d a", long, f"new start {long[100:]}"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\nB", "É b", "é b", "a b c d", "a b c d a"]
+    texts += [long, f"new start {long[100:]}"]
     texts += [" ".join(words[:count]) for count in (34, 44, 58)]
     texts += [" ".join(words[start : start + 100]) for start in range(290, 100, -13)]
     assert bag(near_duplicate_groups(documents(spark, texts))) == bag(by_brute_force(texts))
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(block_documents=6), Similarity(width=2, percent=88, block_shingles=700)], ids=str
+    "similarity",
+    [Similarity(), Similarity(block_documents=6), Similarity(width=2, percent=88, block_shingles=700)],
+    ids=["one block", "small blocks", "pairs of words"],
 )
 def test_no_link_is_lost_among_crowds_of_borderline_copies(spark, monkeypatch, similarity):
     monkeypatch.setattr(shared_shingles, "MAX_HOT_SHINGLES", 250)
@@ -61,15 +64,20 @@ def test_shingles_reach_their_buckets_over_several_legs(spark, monkeypatch):
     assert bag(near_duplicate_groups(documents(spark, texts))) == bag(by_brute_force(texts))
 
 
-def test_thousands_of_near_and_exact_copies_are_one_group(spark):
-    base = prose(1, 60)
-    groups = near_duplicate_groups(documents(spark, [f"{base} {number % 3_000}" for number in range(6_000)]))
-    assert bag(groups.groupBy("component_id").count()) == bag([(0, 6_000)])
+def test_large_groups_are_not_compared_block_against_block_despite_excerpts_and_digests(spark, monkeypatch):
+    seats, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda rows, how: seats.append(rows.count()) or links(rows, how))
+    one, other = prose(1, 60), prose(2, 60)
+    texts = [f"{(one, other)[number % 2]} {number % 4_000}" for number in range(6_000)]
+    texts += [f"{one} {other}", one[:200], other[200:]]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(block_documents=50))
+    expected = [(0, 3_000), (1, 3_000), (6_000, 1), (6_001, 1), (6_002, 1)]
+    assert bag(groups.groupBy("component_id").count()) == bag(expected) and sum(seats) < 6 * 4_000
 
 
 def test_further_orders_spare_verifications(monkeypatch):
     verified, intersect = [], np.intersect1d
-    monkeypatch.setattr(np, "intersect1d", lambda *sets, **options: verified.append(orders) or intersect(*sets, **options))
+    monkeypatch.setattr(np, "intersect1d", lambda *sets, **_: verified.append(orders) or intersect(*sets))
     sets = [np.append(0, np.arange(1, 40) + 100 * number).astype(np.uint64).tobytes() for number in range(30)]
     cell = [{"doc_id": n, "label": n, "n_shingles": 40, "prefix": 11, "shingles": own} for n, own in enumerate(sets)]
     for orders in (1, 3):
