@@ -33,7 +33,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 MAX_SOURCES = 200_000
 # NumPy draws from populations of under a billion.
 _MAX_BLOCKS = 500_000_000
-_FEISTEL_ROUNDS = 4
+_FEISTEL_STEPS = 4
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ def permuted(ranks: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarr
         bits = half_bits[pending]
         mask = (np.uint64(1) << bits) - np.uint64(1)
         left, right = values[pending] >> bits, values[pending] & mask
-        for step in range(_FEISTEL_ROUNDS):
+        for step in range(_FEISTEL_STEPS):
             left, right = right, left ^ (scramble(right + keys[pending] * salt(step)) & mask)
         values[pending] = left << bits | right
         pending = pending[values[pending] >= sizes[pending]]

@@ -28,8 +28,8 @@ _TRAINING_SLICE_BYTES = 1 << 20
 _LEAST_TOXIC_USES = 2
 _EVIDENCE_PENALTY = 0.35
 _EVIDENCE_STEPS = 80
-_ROUNDS = 3
-_STEPS_PER_ROUND = 120
+_PHASES = 3
+_STEPS_PER_PHASE = 120
 _BATCH_WINDOWS = 96
 _NETWORK_RATE = 0.02
 _EMBEDDING_RATE = 0.05
@@ -148,13 +148,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, seed: int
         return model
 
     optimiser = Adam(model.network.parameters())
-    for number in range(_ROUNDS):
-        examples = Inputs.stacked([part.only(part.worst_windows(_suspicion(model, part, number))) for part in parts])
-        for _ in range(_STEPS_PER_ROUND):
+    for phase in range(_PHASES):
+        examples = Inputs.stacked([part.only(part.worst_windows(_suspicion(model, part, phase))) for part in parts])
+        for _ in range(_STEPS_PER_PHASE):
             chosen = random.integers(len(targets), size=_BATCH_WINDOWS)
             batch = examples.only(chosen)
             of_network, of_vectors = model.network.gradients(model.vectors(batch), batch.windows, targets[chosen])
-            optimiser.step(of_network, _NETWORK_RATE / 2**number)
+            optimiser.step(of_network, _NETWORK_RATE / 2**phase)
             of_rows = of_vectors.T.repeat(np.diff(batch.row_offsets), axis=1) * own_half[:, batch.rows]
             for dimension, gradient in zip(embeddings, of_rows):
                 np.subtract.at(dimension, batch.rows, _EMBEDDING_RATE * gradient)
@@ -172,9 +172,9 @@ def _sliced(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
         yield rows, Words.of(texts[rows])
 
 
-def _suspicion(model: ToxicityModel, inputs: Inputs, round_number: int) -> np.ndarray:
+def _suspicion(model: ToxicityModel, inputs: Inputs, phase: int) -> np.ndarray:
     """What ranks a text's windows: the network's logits, or the embeddings' evidence until it has had any training."""
-    if round_number:
+    if phase:
         return model.logits(inputs)
     return np.append(model.vectors(inputs).sum(axis=1), 0)[inputs.windows].sum(axis=0)
 
