@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import as_lists, offsets_of, owners, ranges, reduce_rows, run_offsets, text_slices
 from moodmill.llm.frames import unused_name
-from moodmill.llm.tasks import SLICE_BYTES, whole_text, with_computed
+from moodmill.llm.tasks import BATCH_BYTES, SLICE_BYTES, prepare_tasks, whole_text, with_computed
 from moodmill.llm.words import SCRIPT_COUNT, Words, features
-from moodmill.session import ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 255
@@ -32,7 +31,6 @@ _LEAST_SCRIPT_SHARE = 0.002
 # No single word counts for more than this against a language that may be written in its script.
 _MAX_WORD_EVIDENCE = 6.0
 _RULED_OUT = -1e4
-_BATCH_BYTES = 8 << 20
 _SCORES_AT_ONCE = 8 << 20
 _COLUMNS = "lang_pred string, score double, spans array<struct<start: int, stop: int, lang: string>>"
 
@@ -66,7 +64,7 @@ def train_language_model(examples: DataFrame, documents_per_language: int = 2_50
     language. The counting runs on the executors, one task per language; the model takes 1 MB per language.
     """
     spark = examples.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     labelled = examples.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     counted = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     sizes = counted.orderBy(F.desc("texts"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
@@ -99,7 +97,7 @@ def identify_languages(frame: DataFrame, model: LanguageModel, switch_penalty: f
     """
     shared = frame.sparkSession.sparkContext.broadcast(model)
     return with_computed(
-        frame, whole_text(), lambda texts: _identify(texts, shared.value, switch_penalty), _COLUMNS, _BATCH_BYTES
+        frame, whole_text(), lambda texts: _identify(texts, shared.value, switch_penalty), _COLUMNS, BATCH_BYTES
     )
 
 

@@ -5,7 +5,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,10 @@ from moodmill.llm.frames import unused_name
 from moodmill.session import ship_package
 
 SLICE_BYTES = 2 << 20
-MEMO_BYTES = 6 << 20
+MEMO_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -23,6 +26,17 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the package, and limit the session's Arrow batches to `BATCH_BYTES` unless it has a limit of its own.
+
+    Spark's default lets a batch of documents grow to tens of megabytes, of which the JVM and Python each hold
+    several copies outside the heap. The limit changes no result.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def with_computed(
     frame: DataFrame,
     sources: Column | list[Column],
@@ -39,7 +53,7 @@ def with_computed(
     What `load` returns is passed to `compute` first. A Python worker keeps it for as long as its tasks come with an
     equal `load`, and no longer, so that one job's tools do not take the next job's memory.
     """
-    ship_package(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     fields = StructType.fromDDL(columns)
     names = fields.names
 
