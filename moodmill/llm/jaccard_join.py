@@ -135,9 +135,9 @@ def _with_hubs(prefixes: DataFrame) -> DataFrame:
 
 
 def _blocks(counted: Column, similarity: Similarity) -> Column:
-    """An aggregate: how many blocks the `counted` members of a hub need."""
-    load = F.greatest(F.lit(1 / similarity.block_documents), F.col("n_shared") / similarity.block_shingles)
-    return F.least(F.ceil(F.sum(F.when(counted, load).otherwise(0))), F.count_if(counted))
+    """An aggregate: how many blocks the `counted` members of a hub need. Its sum is exact, so retries agree on it."""
+    load = F.greatest("n_shared", F.lit(similarity.block_shingles // similarity.block_documents))
+    return F.least(F.ceil(F.sum(F.when(counted, load).otherwise(0)) / similarity.block_shingles), F.count_if(counted))
 
 
 def _unsettled(prefixes: DataFrame, components: DataFrame, scratch: str) -> DataFrame:
