@@ -6,7 +6,7 @@ shards' answers. Nothing is broadcast or collected.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,8 @@ _ANSWERS = "query_id long, vec_id long, score double"
 class SearchOptions:
     """Each true neighbour is found with probability `confidence` or more, through `projections` dimensions.
 
-    A shard holds about `shard_values` numbers, and a block at most about `block_values`.
+    A confidence of 1 verifies every vector, which makes the search exact. A shard holds about `shard_values` numbers,
+    and a block at most about `block_values`.
     """
 
     projections: int = 16
@@ -37,8 +38,8 @@ class SearchOptions:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.confidence < 1 or min(self.projections, self.shard_values, self.block_values) < 1:
-            raise ValueError(f"confidence must lie between 0 and 1, and the sizes must be positive: {self}")
+        if not 0 < self.confidence <= 1 or min(self.projections, self.shard_values, self.block_values) < 1:
+            raise ValueError(f"confidence must be above 0 and at most 1, and the sizes must be positive: {self}")
 
 
 def nearest_neighbours(
@@ -85,6 +86,15 @@ def nearest_neighbours(
     return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
+def measure_recall(
+    queries: DataFrame, vectors: DataFrame, count: int, options: SearchOptions = SearchOptions()
+) -> float | None:
+    """The share of the true neighbours that a search with these `options` finds; None if there are none."""
+    found = nearest_neighbours(queries, vectors, count, options)
+    exact = nearest_neighbours(queries, vectors, count, replace(options, confidence=1)).select("query_id", "vec_id")
+    return exact.join(found, exact.columns, "left").agg(F.avg(F.isnotnull("rank").cast("int"))).first()[0]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, value -> coalesce(abs(value) < double('inf'), false))"
     usable = rows.where(f"{finite} AND exists(embedding, value -> value != 0)")

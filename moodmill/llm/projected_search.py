@@ -30,6 +30,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
         terms = (shape + n for n in range(int(half) * 2 + 100))
         return sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in terms)
 
+    if probability == 1:
+        return math.inf
     low, high = 0.0, 4.0 * degrees + 100
     for _ in range(60):
         middle = (low + high) / 2
@@ -82,7 +84,7 @@ class ProjectedIndex:
 
         def horizon(asking: np.ndarray) -> np.ndarray:
             """The squared projected distance beyond which the chi-square test stops a query."""
-            return quantile * (2 - 2 * nearest.scores[asking, -1] / (lengths[asking] * self._longest)) + _SLACK
+            return quantile * (2 + _SLACK - 2 * nearest.scores[asking, -1] / (lengths[asking] * self._longest))
 
         gaps = self._tree.gaps(points)
         routes = np.argsort(gaps, axis=1)

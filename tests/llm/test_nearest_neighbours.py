@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from moodmill.llm.nearest_neighbours import SearchOptions, nearest_neighbours
+from moodmill.llm.nearest_neighbours import SearchOptions, measure_recall, nearest_neighbours
 from moodmill.llm.projected_search import ProjectedIndex, chi_square_quantile
 from tests.llm.corpus import with_clashes
 from tests.support import frame
@@ -26,7 +26,8 @@ def test_recall_on_vectors_without_structure_and_of_any_length(spark):
     np.fill_diagonal(products, -np.inf)
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3_000, 30) for rank in range(1, 11)]
     assert all(row.score == pytest.approx(products[row.query_id, row.vec_id], rel=1e-12) for row in found)
-    assert np.mean([row.vec_id in np.argsort(-products[row.query_id])[:10] for row in found]) >= 0.95
+    recall = np.mean([row.vec_id in np.argsort(-products[row.query_id])[:10] for row in found])
+    assert 0.95 <= recall == pytest.approx(measure_recall(table.where("vec_id % 30 = 0"), table, 10, options))
 
 
 def test_the_stopping_test_spares_most_clustered_vectors():
