@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill.inference.attempt import OUTCOME_SCHEMA
 from moodmill.operators.call_log import EXTRACTED
@@ -26,7 +27,7 @@ class AnswerLog:
     def append(self, outcomes: DataFrame) -> DataFrame:
         """Save `outcomes`, each task's as soon as it has finished, and return them as stored."""
         target = f"{self._folder}/{uuid.uuid4().hex}"
-        outcomes.to(self._scan([]).schema).write.options(**_COMMIT_EACH_TASK).parquet(target)
+        outcomes.to(StructType.fromDDL(_SCHEMA)).write.options(**_COMMIT_EACH_TASK).parquet(target)
         return self._scan([target])
 
     def read(self) -> DataFrame:

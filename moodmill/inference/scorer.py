@@ -19,7 +19,7 @@ from moodmill.inference.attempt import Attempt
 from moodmill.inference.model import OVERALL, Model, ModelOptions, Question
 from moodmill.operators.batching import BatchLimits
 from moodmill.operators.call_log import EXTRACTED, with_answers
-from moodmill.operators.joins import HotKeys
+from moodmill.operators.joins import ROWS_PER_PIECE, HotKeys
 from moodmill.session import partitions_for
 from moodmill.storage import WorkFolder, new_folder, store
 
@@ -128,7 +128,7 @@ class ModelScorer:
         return AnswerLog(spark, f"{self._answers_dir}/{self._table_name}")
 
     def _ask(self, requests: DataFrame, attempts: AnswerLog, scratch: str) -> DataFrame:
-        """Settle those `requests` that have a text and no answer, and return all of them as stored in `scratch`.
+        """Settle those `requests` that have a text and no answer. Returns all as stored in `scratch`, if any is hot.
 
         They are sorted by a hash, and an instalment is a range of it, so each reads only its own pages. The ranges lie
         between the least and the greatest hash, so the first and the last hold some requests.
@@ -140,8 +140,10 @@ class ModelScorer:
             due &= F.isnull("scored_in_run")
         asked_about = {name: F.when(due, F.col(name)) for name in self._question.columns}
         placed = requests.withColumns({"position": F.when(due, F.xxhash64("request_key")), **asked_about})
-        waiting = store(placed.sortWithinPartitions("position"), "waiting", scratch)
-        count, low, high = waiting.agg(F.count("position"), F.min("position"), F.max("position")).first()
+        extent = Observation()
+        measured = placed.observe(extent, F.count("position"), F.min("position"), F.max("position"), F.max("rows"))
+        waiting = store(measured.sortWithinPartitions("position"), "waiting", scratch)
+        count, low, high, most_rows = extent.get.values()
 
         callers = policy.max_callers or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         parts = max(policy.instalments or 1, math.ceil(count / (callers * policy.requests_per_task)))
@@ -153,7 +155,7 @@ class ModelScorer:
                 raise RunStopped(f"stopped after {done} instalments; answers are in {self._answers_dir}")
             self._settle(waiting.where(F.col("position").between(start, end - 1)), tasks, attempts, run)
         _log.info("Model usage so far: %s", dict(self.counters))
-        return waiting
+        return waiting if (most_rows or 0) > ROWS_PER_PIECE else waiting.limit(0)
 
     def _settle(self, requests: DataFrame, tasks: int, attempts: AnswerLog, run: int) -> None:
         """Attempt `requests`, then only the retryable ones again. No task sits idle during a backoff."""
