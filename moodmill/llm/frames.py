@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmill.operators.joins import broadcast_if_few
+from moodmill.operators import joins
 from moodmill.session import session_settings
 from moodmill.storage import WorkFolder, store
 
@@ -60,7 +60,7 @@ def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The `documents` whose `doc_id` is not in `dropped`. No text is shuffled if those are few enough to broadcast."""
     name = unused_name(documents, "_dropped")
     ids = store(dropped.select(F.col("doc_id").alias(name)), "dropped")
-    return documents.join(broadcast_if_few(ids, ids.count()), F.col("doc_id") == F.col(name), "left_anti")
+    return documents.join(joins.broadcast_if_few(ids, ids.count()), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, deal_by: str, how: str = "inner") -> DataFrame:
@@ -88,3 +88,12 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, deal_by: str, how:
     dealt = salted(rows, F.pmod(F.hash(deal_by), count))
     copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.join(copied, [key, piece], how).drop(piece)
+
+
+def join_counted(
+    rows: DataFrame, table: DataFrame, table_rows: int, key: str, deal_by: str, how: str = "inner"
+) -> DataFrame:
+    """A `salted_join`, unless a narrow `table` is known to have few enough rows to be broadcast."""
+    if table_rows <= joins.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, deal_by, how)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import as_lists, bytes_of, salt, scramble
-from moodmill.llm.frames import one_row_per_id, salted_join, scratch_space, without_ids
+from moodmill.llm.frames import join_counted, one_row_per_id, salted_join, scratch_space, without_ids
 from moodmill.llm.shared_shingles import measure_sets, shared_shingles
 from moodmill.llm.tasks import whole_text, with_computed
 from moodmill.operators.components import connected_components
@@ -81,7 +81,7 @@ def _identical_sets(measured: DataFrame) -> DataFrame:
 
 def _components(sets: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """Each linked `node` with its `component`."""
-    placed = _with_hubs(store(_prefixes(sets, similarity), "prefixes", scratch))
+    placed = store(_with_hubs(store(_prefixes(sets, similarity), "prefixes", scratch)), "placed", scratch)
     members = store(placed.drop("shingle").distinct(), "members", scratch)
     hubs = store(members.groupBy("hub").agg(_blocks(F.lit(True), similarity).alias("blocks")), "hubs", scratch)
     deals = [F.col("blocks") * deal + F.pmod(F.hash("doc_id", "hub", F.lit(deal)), "blocks") for deal in range(2)]
@@ -91,9 +91,9 @@ def _components(sets: DataFrame, similarity: Similarity, scratch: str) -> DataFr
     components = connected_components(store(_links(seated, similarity), "links", scratch))
 
     crowded = hubs.where("blocks > 1").select("hub")
-    if crowded.isEmpty():
+    if not (crowds := crowded.count()):
         return components
-    unsettled = _unsettled(salted_join(placed, crowded, "hub", "doc_id").drop("hub"), components, scratch)
+    unsettled = _unsettled(join_counted(placed, crowded, crowds, "hub", "doc_id").drop("hub"), components, scratch)
     if unsettled.isEmpty():
         return components
     seated = salted_join(store(_seats_across_blocks(unsettled, similarity), "seats", scratch), sets, "doc_id", "cell")
