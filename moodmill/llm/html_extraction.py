@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from moodmill.llm.frames import salted_join, scratch_space, unused_name
+from moodmill.llm.frames import join_counted, salted_join, scratch_space, unused_name
 from moodmill.llm.html_blocks import IN_ARTICLE, PLAIN, Page, read_page
 from moodmill.llm.tasks import whole_text, with_computed
 from moodmill.llm.urls import host_of
-from moodmill.operators.joins import MAX_BROADCAST_ROWS
 from moodmill.storage import store
 
 _PARAGRAPH_CHARACTERS = 200
@@ -54,11 +53,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     listed = templates.groupBy(F.col("host").alias(host)).agg(
         F.collect_list(F.struct("subtree", "also_in_article")).alias(template)
     )
-    located = pages.withColumn(host, host_of("url"))
-    if templates.count() <= MAX_BROADCAST_ROWS:
-        informed = located.join(F.broadcast(listed), host, "left")
-    else:
-        informed = salted_join(located, listed, host, "url", "left")
+    informed = join_counted(pages.withColumn(host, host_of("url")), listed, templates.count(), host, "url", "left")
 
     def extract(htmls: pa.Array, lists: pa.Array) -> list[pa.Array]:
         known = ({entry["subtree"]: entry["also_in_article"] for entry in row.as_py() or ()} for row in lists)

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.alias_groups import alias_groups
-from moodmill.llm.frames import salted_join
+from moodmill.llm.frames import join_counted, salted_join
 from moodmill.llm.urls import address_of, host_of, linked_address, path_of, without_dot_segments
-from moodmill.operators.joins import is_small
 from moodmill.storage import store
 
 ALLOW, BLOCK = "allow", "block"
@@ -95,10 +94,7 @@ def _ruled(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.sequence(F.lit(1), F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(_MAX_LABELS)))
     climbed = addresses.select("address", F.explode(labels).alias("labels"))
     domains = climbed.withColumn("domain", F.call_function("substring_index", host, F.lit("."), -F.col("labels")))
-    if is_small(table):
-        met = domains.join(F.broadcast(table), "domain")
-    else:
-        met = salted_join(domains, table, "domain", "address")
+    met = join_counted(domains, table, table.count(), "domain", "address")
     fitting = met.where(path_of(F.concat(F.lit("://"), "address")).startswith(F.col("prefix")))
     best = F.min(F.struct(-F.length("rule"), "verdict", "rule"))
     return fitting.groupBy("address").agg(best.alias("best")).select("address", "best.rule", "best.verdict")

@@ -4,9 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodmill.llm import html_extraction
 from moodmill.llm.html_blocks import read_page
 from moodmill.llm.html_extraction import extract_main_text, main_text
+from moodmill.operators import joins
 from tests.llm.corpus import with_clashes
 from tests.support import bag, frame
 
@@ -49,7 +49,7 @@ def test_very_deep_and_very_long_pages_are_read_whole():
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_subtrees_go_where_they_recur_on_their_own_host(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     slogan, quote = "<div><p>Best in town<p>Since 1900</div>", "<p>An old saying"
     pages = [("http://Shop.test/", f"{slogan}<p>Story {n}", f"Story {n}") for n in range(600)]
     pages += [(url, f"{slogan}<p>Own", "Best in town\n\nSince 1900\n\nOwn") for url in ("http://other.test", None, "x")]
