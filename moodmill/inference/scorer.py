@@ -141,9 +141,9 @@ class ModelScorer:
         asked_about = {name: F.when(due, F.col(name)) for name in self._question.columns}
         placed = requests.withColumns({"position": F.when(due, F.xxhash64("request_key")), **asked_about})
         extent = Observation()
-        measured = placed.observe(extent, F.count("position"), F.min("position"), F.max("position"), F.max("rows"))
+        measured = placed.observe(extent, F.expr("(count(position), min(position), max(position), max(rows)) AS all"))
         waiting = store(measured.sortWithinPartitions("position"), "waiting", scratch)
-        count, low, high, most_rows = extent.get.values()
+        count, low, high, most_rows = extent.get["all"]
 
         callers = policy.max_callers or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         parts = max(policy.instalments or 1, math.ceil(count / (callers * policy.requests_per_task)))
