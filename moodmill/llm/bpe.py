@@ -10,6 +10,7 @@ name of a result column are replaced.
 
 import json
 import re
+import string
 from itertools import chain
 
 import pyarrow as pa
@@ -21,20 +22,24 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from moodmill.llm.arrays import as_lists, list_offsets, offsets_of, slices
 from moodmill.llm.bpe_trie import TrieEncoder
-from moodmill.llm.tasks import WordMemo, whole_text, with_computed
+from moodmill.llm.tasks import BATCH_BYTES, WordMemo, whole_text, with_computed
 from moodmill.llm.tokenizer_files import TokenizerFile
 
 _IDS, _DECODED = "token_ids array<int>", "decoded string"
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
-_SLICE_BYTES = 3 << 20
 _TOKENS_PER_DECODING = 1 << 18
 
+# Most runs of Western prose are Latin-1 letters with at most one punctuation mark after them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_is_plain = re.compile(f"[{_LETTERS}]+[{_MARKS}]?").fullmatch
+
 
 def encode(frame: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """`frame` with the `token_ids` of each text. Special tokens are recognised in texts, but none is added."""
     file = TokenizerFile.ship(frame.sparkSession, tokenizer_path, Codec)
-    return with_computed(frame, whole_text(text), lambda codec, texts: [codec.encode(texts)], _IDS, _SLICE_BYTES, file)
+    return with_computed(frame, whole_text(text), lambda codec, texts: [codec.encode(texts)], _IDS, BATCH_BYTES, file)
 
 
 def decode(frame: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -52,7 +57,7 @@ def round_trip(frame: DataFrame, tokenizer_path: str, text: str = "text") -> Dat
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    return with_computed(frame, whole_text(text), both, f"{_IDS}, {_DECODED}", _SLICE_BYTES, file)
+    return with_computed(frame, whole_text(text), both, f"{_IDS}, {_DECODED}", BATCH_BYTES, file)
 
 
 class Codec:
@@ -76,15 +81,15 @@ class Codec:
         self._names = pa.array([names.get(token) for token in range(max(names) + 1)], pa.string())
         probe = " ".join(["a b\t1\n2\v.\f.\r", *self._special])
         self._drops_space = self._words(probe) == [word for run in probe.split() for word in self._words(run)]
-        self._encode_runs = WordMemo(self._encode_distinct)
+        self._plain_spelling = self._spelling_by_character()
+        self._encode_words = WordMemo(self._walk_trie)
+        self._encode_runs = WordMemo(self._encode_texts)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Where white space only separates words, each distinct run between it is cut once."""
         if not self._drops_space:
-            return self._encode_distinct(texts.to_pylist())
-        runs = pc.ascii_split_whitespace(texts)
-        ids = self._encode_runs(runs.flatten())
-        return as_lists(list_offsets(ids)[list_offsets(runs)], ids.flatten())
+            return self._encode_texts(texts.to_pylist())
+        return _joined(pc.ascii_split_whitespace(texts), self._encode_runs)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Without a decoder, tokens are joined by spaces."""
@@ -102,23 +107,38 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._decoder.decode(row) for row in tokens.to_pylist()], pa.string())
 
-    def _words(self, text: str) -> list[str | int]:
-        """The words of `text` in the byte-level alphabet, with the ids of special tokens between them."""
+    def _words(self, text: str) -> list[str]:
+        """The words of `text` in the byte-level alphabet. A special token is a tab, which that lacks, and its id."""
         words = []
         for part in self._around_special(text):
             if part in self._special:
-                words.append(self._special[part])
+                words.append(f"\t{self._special[part]}")
             else:
                 words += [word for word, _ in self._split(self._normalise(part))]
         return words
 
-    def _encode_distinct(self, texts: list[str]) -> pa.ListArray:
-        cut = [self._words(text) for text in texts]
-        words = list(chain.from_iterable(cut))
-        encodings = self._encoder.encode(word for word in words if isinstance(word, str))
-        encodings.update((token, (token,)) for token in self._special.values())
-        ids = pa.array([encodings[word] for word in words], pa.list_(pa.int32()))
-        return as_lists(list_offsets(ids)[offsets_of([len(row) for row in cut])], ids.flatten())
+    def _spelling_by_character(self) -> dict[int, str] | None:
+        """A table that turns a plain run into its `_words` with spaces between, if this tokenizer allows one."""
+        table = {ord(sign): " " * (sign in _MARKS) + "".join(self._words(sign)) for sign in _LETTERS + _MARKS}
+        probes = [_LETTERS + _LETTERS[::-1] + mark for mark in _MARKS]
+        agrees = all(probe.translate(table).split(" ") == self._words(probe) for probe in probes)
+        return table if agrees and all(set(name).difference(_LETTERS, _MARKS) for name in self._special) else None
+
+    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
+        table = self._plain_spelling
+        cut = (text.translate(table) if table and _is_plain(text) else " ".join(self._words(text)) for text in texts)
+        return _joined(pc.split_pattern(pa.array(cut, pa.string()), " "), self._encode_words)
+
+    def _walk_trie(self, words: list[str]) -> pa.ListArray:
+        encodings = self._encoder.encode(word for word in words if word and word[0] != "\t")
+        encodings |= {"": (), **{f"\t{token}": (token,) for token in self._special.values()}}
+        return pa.array([encodings[word] for word in words], pa.list_(pa.int32()))
+
+
+def _joined(parts: pa.ListArray, encode_parts: WordMemo) -> pa.ListArray:
+    """For each list of `parts`, the ids of all of them in a row."""
+    ids = encode_parts(parts.flatten())
+    return as_lists(list_offsets(ids)[list_offsets(parts)], ids.flatten())
 
 
 def _check_supported(model: dict, added: list[dict]) -> None:

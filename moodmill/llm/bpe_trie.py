@@ -12,7 +12,8 @@ from functools import lru_cache
 
 # Beyond this depth words hardly share prefixes, and the rest of a word is a single edge.
 _BRANCHING_DEPTH = 32
-_WORDS_PER_TRIE = 20_000
+# Words are sorted first, so small tries share about as much as one large one would.
+_WORDS_PER_TRIE = 500
 _REMEMBERED_PAIRS = 1 << 16
 # A symbol that ends a word is written as the character this far above it, outside the byte-level alphabet.
 _WORD_END_SHIFT = 0x1000

@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame, plan_of
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
+SCRAPS = st.text(max_size=8) | st.text("aZsÀßÿ×.,!' ") | st.sampled_from(ODD_TEXTS[1:-2])
 
 
 @pytest.fixture(scope="module", params=[WORDS, BYTES])
@@ -47,7 +48,7 @@ def test_the_trie_walk_equals_merging_by_rank(random, words):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(max_size=8) | st.sampled_from(ODD_TEXTS[1:-2])).map("".join), min_size=1))
+@given(st.lists(st.lists(SCRAPS).map("".join), min_size=1))
 def test_any_text_is_encoded_and_decoded_as_by_the_library(codec_and_library, texts):
     codec, library = codec_and_library
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
