@@ -77,7 +77,8 @@ class Mix:
         draws = self.draws.select(F.struct("doc_id", "shard", "position").alias(draw))
         rows = self.corpus.join(draws, F.col("doc_id") == F.col(draw)["doc_id"])
         shard = F.col(draw)["shard"]
-        ordered = rows.repartition(shard).sortWithinPartitions(shard, F.col(draw)["position"])
+        dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), shard.cast("int"))
+        ordered = dealt.sortWithinPartitions(shard, F.col(draw)["position"])
         return (ordered.withColumn(shard_column, shard) if shard_column else ordered).drop(draw)
 
 
