@@ -27,7 +27,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    content, offsets = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
+    # Joining comes first because it copies: Arrow's `ascii_lower` misreads a slice that was cast from large strings.
+    content, offsets = bytes_of(pc.ascii_lower(pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")))
     in_word = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, stops = edges[::2].copy(), edges[1::2]

@@ -4,10 +4,12 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodmill.llm import jaccard_join, postings, shared_shingles
 from moodmill.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, spanning_links
+from moodmill.llm.shingles import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame
 
@@ -32,6 +34,13 @@ def edited(text: str, random: Random, edits: int) -> str:
     return " ".join(words)
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()], ids=str)
+def test_shingles_do_not_depend_on_how_arrow_holds_the_texts(kind):
+    texts = [prose(seed, 20) for seed in range(5)]
+    sliced, fresh = shingle_sets(pa.array(texts, kind)[2:], 5), shingle_sets(pa.array(texts[2:]), 5)
+    assert all(map(np.array_equal, sliced, fresh))
+
+
 def test_odd_texts_the_exact_threshold_and_chains(spark):
     words, long = prose(1, 400).split(), prose(2, 100_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\nB", "É b", "é b", "a b c d", "a b c d a"]
