@@ -10,13 +10,13 @@ one with the greatest text. No rows give no rows. Columns other than `doc_id` an
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.frames import WHITE_SPACE, one_row_per_id, salted_join, shuffle_partitions, without_ids
@@ -45,9 +45,12 @@ def find_copies(documents: DataFrame, batches: int = 2) -> DataFrame:
         if checked:
             snapshots.append(checked[-1].snapshot())
         checked.append(_check(documents.where(in_batch), digests.where(in_batch), snapshots))
-    groups = reduce(DataFrame.unionByName, [batch.groups for batch in checked])
-    totals = groups.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
-    return CheckedBatch(documents, digests, totals).verdicts()
+    groups = _stacked(batch.groups.withColumn("batch", F.lit(number)) for number, batch in enumerate(checked))
+    # A kept text has at most one group in each batch, so this window is tiny.
+    totals = store(groups.withColumn("copies", F.sum("copies").over(Window.partitionBy("keep_id"))), "totals")
+    return _stacked(
+        replace(batch, groups=totals.where(F.col("batch") == number)).verdicts() for number, batch in enumerate(checked)
+    )
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def _check(documents: DataFrame, digests: DataFrame, snapshots: Sequence[Snapsho
     grouped = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     groups = store(grouped, "groups")
     if snapshots:
-        found = reduce(DataFrame.unionByName, [snapshot.find(groups, documents) for snapshot in snapshots])
+        found = _stacked(snapshot.find(groups, documents) for snapshot in snapshots)
         earlier = store(found.groupBy("first_id").agg(F.min("keep_id").alias("earlier_id")), "found")
         groups = groups.join(earlier, "first_id", "left")
     else:
@@ -153,6 +156,10 @@ def _check(documents: DataFrame, digests: DataFrame, snapshots: Sequence[Snapsho
     return CheckedBatch(documents, digests, groups.withColumns(settled).drop("earlier_id"))
 
 
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _positives(probes: pa.Table, filters: pa.Table) -> pa.Table:
     if not probes.num_rows or not filters.num_rows:
         return probes.slice(0, 0)

@@ -47,6 +47,12 @@ def test_different_texts_under_one_key_are_told_apart_by_their_bytes(spark, monk
     assert bag(find_copies(documents(spark, texts))) == bag(by_brute_force(texts))
 
 
+def test_the_byte_check_has_the_last_word_even_if_whole_digests_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digests", lambda rows: rows.selectExpr("doc_id", "X'ABCD' AS digest"))
+    verdicts = find_copies(documents(spark, ["one", "other", "one"]), batches=3)
+    assert bag(verdicts.select("doc_id", "keep_id", "group_size")) == bag([(0, 0, 2), (1, 1, 1), (2, 0, 2)])
+
+
 def test_a_saved_snapshot_screens_a_later_batch(spark, out):
     earlier = frame(spark, "doc_id long, text string", [(7_000, "seen  before"), (7_001, "seen before")])
     check_batch(earlier).snapshot().save(out)
