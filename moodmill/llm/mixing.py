@@ -5,10 +5,12 @@ blocks. That gives every source an exact quota of blocks. A binary tree over the
 hands its left half a multivariate hypergeometric draw of what it holds, so every shard is as a uniform shuffle of all
 blocks would make it. A shard then owns a range of each source's permuted blocks, and shuffles them by itself.
 
-A document's size is its number of words. Documents are taken whole, however long, so a source misses its target by at
-most half of one document. Null and empty texts have size 0 and are never taken. A null source is a source like any
-other. Rows without a `doc_id` are left out, and rows that share one are one document, the one with the greatest text.
-No rows give no rows. All draws depend on `seed` alone, not on partitioning, so reruns and retried tasks agree.
+A document's size is its number of words. Documents are taken whole, however long. Those at the end of a line are chosen
+to fit, so a source usually misses its target by a few words, and never by more than half of one document.
+
+Null and empty texts have size 0 and are never taken. A null source is a source like any other. Rows without a `doc_id`
+are left out, and rows that share one are one document, the one with the greatest text. No rows give no rows. All draws
+depend on `seed` alone, not on partitioning, so reruns and retried tasks agree.
 """
 
 import math
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import owners, ranges, salt, scramble
+from moodmill.llm.arrays import offsets_of, owners, ranges, salt, scramble
 from moodmill.llm.frames import WHITE_SPACE, one_row_per_id, shuffle_partitions, unused_name
 from moodmill.session import ship_package
 from moodmill.storage import store
@@ -34,6 +36,8 @@ MAX_SOURCES = 200_000
 # NumPy draws from populations of under a billion.
 _MAX_BLOCKS = 500_000_000
 _FEISTEL_STEPS = 4
+# A section of a line has about this many documents or more, so that there is a choice of sizes where the line ends.
+_LEAST_SECTION_DOCUMENTS = 256
 
 
 @dataclass(frozen=True)
@@ -63,10 +67,14 @@ class Mix:
     draws: DataFrame
 
     def report(self) -> DataFrame:
-        """Per document: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, and `source`."""
-        counted = self.sizes.join(self.draws.groupBy("doc_id").count(), "doc_id", "left")
-        taken = F.col("size") * F.coalesce("count", F.lit(0))
-        return counted.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+        """Per document: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, and `source`.
+
+        `shards` names the shard of each time that it is taken.
+        """
+        drawn = self.draws.groupBy("doc_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        placed = self.sizes.join(drawn, "doc_id", "left").withColumn("shards", F.coalesce("shards", F.array()))
+        taken = F.col("size") * F.size("shards")
+        return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "shards")
 
     def documents(self, shard_column: str | None = None) -> DataFrame:
         """The mix itself: a row of the corpus per draw, each shard together and in order.
@@ -113,6 +121,28 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
+def closest_fill(sizes: np.ndarray, room: float) -> np.ndarray:
+    """Which of the positive `sizes` to take so that their sum comes close to `room`.
+
+    Those that fit are taken in order. Then one is added, dropped or exchanged for as long as that narrows the gap.
+    """
+    taken = np.cumsum(sizes) <= room
+    gap = room - sizes[taken].sum()
+    for place in np.flatnonzero(~taken & (sizes <= gap)):
+        if sizes[place] <= gap:
+            taken[place], gap = True, gap - sizes[place]
+    while True:
+        leaving, waiting = np.union1d(sizes[taken], 0), np.union1d(sizes[~taken], 0)
+        entering = waiting[np.searchsorted((waiting[1:] + waiting[:-1]) / 2, leaving + gap)]
+        gaps = gap + (leaving - entering)
+        best = np.abs(gaps).argmin()
+        if abs(gaps[best]) >= abs(gap):
+            return taken
+        dropped = np.flatnonzero(taken & (sizes == leaving[best]))[-1:]
+        added = np.flatnonzero(~taken & (sizes == entering[best]))[:1]
+        taken[dropped], taken[added], gap = False, True, gaps[best]
+
+
 def deal_blocks(spark: SparkSession, quotas: np.ndarray, options: MixOptions) -> DataFrame:
     """Each `block` below the quota of each `source_number`, exactly once, with its `shard` and its `slot` there."""
     ship_package(spark)
@@ -171,8 +201,9 @@ def permuted(ranks: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarr
 
 def _source_targets(measured: DataFrame, weights: Weights, options: MixOptions) -> pa.Table:
     """One row per source, in order of `name`. There are at most `MAX_SOURCES`, so they can be broadcast."""
+    sections = F.ceil(F.least(F.sqrt(F.count("*")), F.count("*") / _LEAST_SECTION_DOCUMENTS))
     totals = measured.groupBy(F.col("source").alias("name")).agg(
-        F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("sections")
+        F.sum("size").alias("source_size"), sections.alias("sections")
     )
     sources = totals.limit(MAX_SOURCES + 1).toArrow().sort_by("name")
     if sources.num_rows > MAX_SOURCES:
@@ -187,16 +218,26 @@ def _source_targets(measured: DataFrame, weights: Weights, options: MixOptions)
 def _lined_up(sizes: DataFrame, options: MixOptions) -> DataFrame:
     """Every copy of a document that lies mostly within its source's target, with the word at which it `start`s.
 
-    The running total has two levels, so no window holds more than about the square root of a source's documents.
+    The running total has two levels, so no group holds much more than the square root of a large source's documents.
     """
     section = F.pmod(F.xxhash64("doc_id", F.lit(options.seed)), "sections")
     placed = sizes.where("size > 0").withColumn("section", section).drop("source", "name", "sections")
     of_source = Window.partitionBy("source_number").orderBy("section")
-    of_section = Window.partitionBy("source_number", "section").orderBy(F.hash("doc_id", F.lit(options.seed)), "doc_id")
     sections = placed.groupBy("source_number", "section").agg(F.sum("size").alias("words"))
-    sections = sections.withColumn("before", F.sum("words").over(of_source) - F.col("words"))
-    offset = F.col("before") + F.sum("size").over(of_section) - F.col("size")
-    lined = placed.join(sections, ["source_number", "section"]).withColumn("offset", offset)
+    sections = sections.withColumn("offset", F.sum("words").over(of_source) - F.col("words")).drop("words")
+    luck = F.hash("doc_id", F.lit(options.seed))
+    located = placed.join(sections, ["source_number", "section"]).withColumn("luck", luck)
+    lined = located.groupBy("source_number", "section").applyInArrow(_line_up_section, located.schema)
     copies = lined.withColumn("lap", F.explode(F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")))))
     copies = copies.withColumn("start", F.expr("lap * source_size + offset"))
     return copies.where("start + size / 2 <= target").select("doc_id", "source_number", "start")
+
+
+def _line_up_section(section: pa.Table) -> pa.Table:
+    """Turn the section's `offset` into each document's. If the line ends here, those that fill it best come first."""
+    (first,) = section.slice(0, 1).to_pylist()
+    shuffled = section.sort_by([("luck", "ascending"), ("doc_id", "ascending")])
+    fitting = closest_fill(shuffled["size"].to_numpy(), first["target"] % first["source_size"] - first["offset"])
+    lined = shuffled.take(np.argsort(~fitting, kind="stable"))
+    offsets = first["offset"] + offsets_of(lined["size"].to_numpy())[:-1]
+    return lined.set_column(lined.column_names.index("offset"), "offset", pa.array(offsets))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from moodmill.llm.jobs import alternating_weights
-from moodmill.llm.mixing import MixOptions, capped_targets, mix_sources, permuted, shard_quotas
+from moodmill.llm.mixing import MixOptions, capped_targets, closest_fill, mix_sources, permuted, shard_quotas
 from tests.llm.corpus import with_clashes
 from tests.support import bag, frame
 
@@ -18,6 +18,32 @@ def test_the_excess_is_shared_again_until_no_source_is_above_its_cap():
         capped_targets([1], [-1], 1, 3)
 
 
+@pytest.mark.parametrize(
+    ("room", "expected"),
+    [(-5, []), (9, []), (11, [20]), (80, [50, 30]), (69, [50, 20]), (905, [900]), (5_000, [50, 900, 30, 20])],
+)
+def test_a_fill_passes_over_what_is_too_long_and_exchanges_what_fits_worse(room, expected):
+    sizes = np.array([50, 900, 30, 20])
+    assert sizes[closest_fill(sizes, room)].tolist() == expected
+
+
+def test_a_fill_is_within_half_of_any_document_that_could_narrow_its_gap():
+    random = np.random.default_rng(0)
+    for _ in range(500):
+        sizes = np.ceil(random.lognormal(4, 2, random.integers(1, 12))).astype(np.int64)
+        room = random.uniform(0, sizes.sum())
+        taken = closest_fill(sizes, room)
+        gap = room - sizes[taken].sum()
+        assert abs(gap) <= sizes[taken == (gap < 0)].min() / 2
+
+
+def test_a_very_long_document_does_not_pull_a_small_source_off_its_target(spark):
+    rows = [(n, "w " * (3_000 if n < 12 else 20 + n), f"source {n % 12:02}") for n in range(240)]
+    mix = mix_sources(frame(spark, SOURCED, rows), lambda sources: [1] * len(sources), MixOptions(budget=0.3))
+    for _, target, taken in mix.report().groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.01)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1_000])
 def test_a_permutation_reaches_every_block_once(size):
     assert sorted(permuted(np.arange(size), np.full(size, size), np.full(size, 7, np.uint64))) == list(range(size))
@@ -40,7 +66,7 @@ def test_sources_meet_their_targets_whatever_the_partitioning(spark):
     targets = dict(zip(sizes, capped_targets(list(sizes.values()), [5, 2, 1, 5], sum(sizes.values()), 3)))
     assert targets["Z"] == 3 * sizes["Z"] and report.count() == 2_000
     for source, size, target, taken in report.groupBy("source", "source_size", "target").sum("taken").collect():
-        assert (size, target) == (sizes[source], targets[source]) and abs(taken - target) <= 4.5
+        assert (size, target) == (sizes[source], targets[source]) and abs(taken - target) <= 0.5
     assert report.where("taken > 3 * size OR taken % size != 0").isEmpty()
     assert bag(mix_sources(table.repartition(5), alternating_weights, options).report()) == bag(report)
 
@@ -49,7 +75,8 @@ def test_every_shard_is_about_as_large_and_as_mixed_as_the_others(spark):
     table = frame(spark, SOURCED, [(n, "one two", "ab"[n < 500]) for n in range(2_000)])
     mix = mix_sources(table, {"a": 1, "b": 1}, MixOptions(block_words=4, blocks_per_shard=250))
     rows = mix.documents("shard").collect()
-    assert len(rows) == 2_000
+    reported = mix.report().selectExpr("doc_id", "explode(shards)")
+    assert len(rows) == 2_000 and bag(reported) == bag((row.doc_id, row.shard) for row in rows)
     for shard in range(4):
         order = "".join(row.source for row in rows if row.shard == shard)
         assert len(order) == 500 and 200 < order.count("a") < 300 and order.count("ab") > 30
