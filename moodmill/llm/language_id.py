@@ -32,7 +32,7 @@ _LEAST_SCRIPT_SHARE = 0.002
 _MAX_WORD_EVIDENCE = 6.0
 _RULED_OUT = -1e4
 _SCORES_AT_ONCE = 8 << 20
-_COLUMNS = "lang_pred string, score double, spans array<struct<start: int, stop: int, lang: string>>"
+_COLUMNS = "lang_pred string, score double, recognised double, spans array<struct<start: int, stop: int, lang: string>>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,10 @@ class LanguageModel:
     scripts: np.ndarray
 
     def word_scores(self, words: Words) -> np.ndarray:
-        """A row per language with its score for each distinct word: 0 for the best, and less for the others."""
+        """A row per language with its score for each distinct word: 0 for the best, and less for the others.
+
+        A word in a script that no language is written in has no best one, and scores equally low in all.
+        """
         scores = np.zeros((len(self.languages), len(words.lengths)), np.float32)
         for hashes, offsets in features(words, _NGRAM_SIZES):
             slots = _slots(hashes)
@@ -52,8 +55,9 @@ class LanguageModel:
                 row += reduce_rows(np.add, weights[slots], offsets)
         written_in = self.scripts[:, words.scripts()]
         scores = np.where(written_in, scores / len(_NGRAM_SIZES), -np.inf)
-        scores[:, ~written_in.any(axis=0)] = 0
-        bounded = np.maximum(scores - scores.max(axis=0), -_MAX_WORD_EVIDENCE)
+        foreign = ~written_in.any(axis=0)
+        scores[:, foreign] = -_MAX_WORD_EVIDENCE
+        bounded = np.maximum(scores - np.where(foreign, 0, scores.max(axis=0)), -_MAX_WORD_EVIDENCE)
         return np.where(np.isfinite(scores), bounded, np.float32(_RULED_OUT))
 
 
@@ -90,10 +94,12 @@ def identify_languages(frame: DataFrame, model: LanguageModel, switch_penalty: f
 
     - `spans` cover the text without gaps, from `start` up to `stop` in code points, each with its `lang`.
     - `lang_pred` is the language with most words in its spans; a tie goes to the one with more training examples.
-    - `score`, from 0 to 1, is its share of the words times the model's confidence in it over those words.
+    - `score`, from 0 to 1, is its share of the words, each counted with the model's confidence in its span.
+    - `recognised` is that share for all languages together, so it is high for mixed texts too.
 
-    A null text, a text without letters, and any text under a model without languages get `und`, score 0 and no spans.
-    Each row, repeated or not, gives one row and keeps its columns, except those named like the three new ones.
+    A word in a script that no language is written in has no vote, is not recognised, and scores as a blind guess.
+    A null text, a text without letters, and any text under a model without languages get `und`, zeros and no spans.
+    Each row, repeated or not, gives one row and keeps its columns, except those named like the four new ones.
     """
     shared = frame.sparkSession.sparkContext.broadcast(model)
     return with_computed(
@@ -101,11 +107,11 @@ def identify_languages(frame: DataFrame, model: LanguageModel, switch_penalty: f
     )
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The `documents`, with all their columns, that are in one of the model's languages with at least `min_score`."""
+def keep_identified(documents: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
+    """The `documents`, with all their columns, of whose words at least `min_share` are recognised, in any language."""
     row = unused_name(documents, "_row")
     judged = identify_languages(documents.select(F.struct("*").alias(row), "text"), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(f"{row}.*")
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("recognised") >= min_share)).select(f"{row}.*")
 
 
 def viterbi(scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
@@ -187,15 +193,15 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Arr
     text_spans = np.searchsorted(spans, offsets)
     span_text, span_label = owners(np.diff(text_spans)), labels[spans[:-1]]
 
-    votes = np.zeros((len(texts), len(scores)))
-    np.add.at(votes, (span_text, span_label), np.diff(spans))
-    winner, words = votes.argmax(axis=1), np.diff(offsets)
-    won = span_label == winner[span_text]
-    evidence = np.array(
-        [np.bincount(span_text[won], reduce_rows(np.add, row[ids], spans)[won], len(texts)) for row in scores]
-    )
+    readable = reduce_rows(np.add, (scores.max(axis=0) == 0).astype(np.int32)[ids], spans)
+    evidence = np.array([reduce_rows(np.add, row[ids], spans) for row in scores], np.float64)
     odds = np.exp(evidence - evidence.max(axis=0))
-    confidence = odds[winner, np.arange(len(texts))] / odds.sum(axis=0)
+    confidence = odds[span_label, np.arange(len(span_label))] / odds.sum(axis=0)
+    votes, credited = np.zeros((2, len(texts), len(scores)))
+    np.add.at(votes, (span_text, span_label), readable)
+    np.add.at(credited, (span_text, span_label), readable * confidence)
+    winner, words = votes.argmax(axis=1), np.diff(offsets)
+    guessed = (words - votes.sum(axis=1)) / len(scores)
 
     names, filled = pa.array([*model.languages, UNDETERMINED]), words > 0
     span_start = starts[spans[:-1]]
@@ -205,6 +211,7 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Arr
     described = pa.StructArray.from_arrays([span_start, span_stop, names.take(span_label)], ["start", "stop", "lang"])
     return [
         names.take(np.where(filled, winner, len(model.languages))),
-        pa.array(confidence * votes.max(axis=1) / np.maximum(words, 1)),
+        pa.array((credited[np.arange(len(texts)), winner] + guessed) / np.maximum(words, 1)),
+        pa.array(credited.sum(axis=1) / np.maximum(words, 1)),
         as_lists(text_spans, described),
     ]

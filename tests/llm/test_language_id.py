@@ -75,6 +75,19 @@ def test_unidentified_documents_go_and_all_columns_stay(spark, model):
     assert keep_identified(rows, model).collect() == rows.where("doc_id = 0").collect()
 
 
+def test_a_text_in_three_known_languages_stays_though_none_has_a_majority(spark, model):
+    rows = documents(spark, [" ".join(speech(lang, 30) for lang in ALPHABETS)])
+    (row,) = identify_languages(rows, model).collect()
+    assert row.score < 0.4 and row.recognised == pytest.approx(1) and keep_identified(rows, model).count() == 1
+
+
+def test_a_few_known_words_do_not_vouch_for_a_text_in_an_unknown_script(spark, model):
+    rows = documents(spark, ["ไทย " * 45 + "abcd " * 5])
+    (row,) = identify_languages(rows, model).collect()
+    assert (row.lang_pred, row.score, row.recognised) == ("aa", pytest.approx(0.4), pytest.approx(0.1))
+    assert keep_identified(rows, model).isEmpty()
+
+
 def test_a_model_without_examples_knows_no_language(spark):
     untrained = train_language_model(frame(spark, "text string, lang string", [("abc", None)]))
-    assert identify_languages(documents(spark, ["abc"]), untrained).first()[2:] == ("und", 0, [])
+    assert identify_languages(documents(spark, ["abc"]), untrained).first()[2:] == ("und", 0, 0, [])
