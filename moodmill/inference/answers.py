@@ -1,13 +1,15 @@
 """The saved outcome of every attempt at a request."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodmill.inference.attempt import OUTCOME_SCHEMA
 from moodmill.operators.call_log import EXTRACTED
+from moodmill.operators.joins import MAX_BROADCAST_ROWS, HotKeys
 from moodmill.storage import Files, glob_literal
 
 _SCHEMA = f"{OUTCOME_SCHEMA}, sentiment string, score double, run int, attempt int"
@@ -36,9 +38,28 @@ class AnswerLog:
 
     def answers(self) -> DataFrame:
         """Per answered `request_key`: its `sentiment` and `score`, and the run that it was first `scored_in_run`."""
-        first = F.min(F.struct("run", "sentiment", "score")).alias("first")
-        answered = self.read().where(EXTRACTED).groupBy("request_key").agg(first)
-        return answered.selectExpr("request_key", "first.sentiment", "first.score", "first.run AS scored_in_run")
+        return _first_answers(self.read(), ["request_key"])
+
+    def join_to(self, rows: DataFrame, request_key: Column, hot: HotKeys) -> DataFrame:
+        """`rows` with the `answers` to the key that `request_key` computes from each, or with nulls.
+
+        If the log is too long to broadcast, each side is shuffled once. Rows travel without their keys, which are
+        computed again on arrival. Answers to `hot` keys are copied before grouping, so the join reuses that shuffle.
+        """
+        outcomes, keyed = self.read(), rows.withColumn("request_key", request_key)
+        if outcomes.count() <= MAX_BROADCAST_ROWS:
+            answers = _first_answers(outcomes, ["request_key"])
+            return keyed.join(F.broadcast(answers), "request_key", "left").drop("request_key")
+        _, *salt = hot.join_keys
+        dealt = hot.deal(keyed).drop("request_key").repartition(request_key, *salt)
+        answers = _first_answers(hot.copy(outcomes), hot.join_keys).hint("merge")
+        return dealt.withColumn("request_key", request_key).join(answers, hot.join_keys, "left").drop(*hot.join_keys)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(_SCHEMA).parquet(*map(glob_literal, folders), recursiveFileLookup=True)
+
+
+def _first_answers(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    first = F.min(F.struct("run", "sentiment", "score")).alias("first")
+    answered = outcomes.where(EXTRACTED).groupBy(*keys).agg(first)
+    return answered.selectExpr(*keys, "first.sentiment", "first.score", "first.run AS scored_in_run")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from time import sleep
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.calls import FIRST_BACKOFF_SECS, MAX_RETRIES, RETRYABLE, THROTTLE_DELAY_SECS
@@ -26,6 +26,8 @@ from moodmill.storage import WorkFolder, new_folder, store
 # Without a limit on callers, an instalment has this many tasks per core, so that few cores wait for its last one.
 _TASKS_PER_CORE = 4
 _LEAST_REQUESTS_PER_TASK = 100
+# The working tables are mostly prose, which Parquet's usual Snappy packs poorly.
+_TEXT_COMPRESSION = "zstd"
 _COUNTERS = (
     "count(*) AS requests",
     "count(*) + count_if(step = 'extract') AS calls",
@@ -116,17 +118,22 @@ class ModelScorer:
         spark, columns = rows.sparkSession, self._question.columns
         attempts = self.attempts(spark)
         # Hours may pass before the answers are joined back, so the rows are fixed first.
-        keyed = store(rows.withColumn("request_key", digest(*columns)), "rows")
-        requests = keyed.groupBy("request_key", *columns).agg(F.count("*").alias("rows"))
+        fixed = store(rows, "rows", compression=_TEXT_COMPRESSION)
+        without_collation = [F.col(name).cast("string").alias(name) for name in columns]
+        requests = fixed.groupBy(*without_collation).agg(F.count("*").alias("rows"))
         with WorkFolder(spark, "requests") as scratch:
-            hot = HotKeys(self._ask(requests, attempts, scratch), ["request_key"])
-        return hot.join(keyed, attempts.answers(), "left").drop("request_key").fillna({"sentiment": INFERENCE_ERROR})
+            hot = HotKeys(self._ask(requests, attempts, scratch), ["request_key"], F.col("hot_hash"))
+        return attempts.join_to(fixed, self._request_key(), hot).fillna({"sentiment": INFERENCE_ERROR})
 
     def attempts(self, spark: SparkSession) -> AnswerLog:
         """The saved outcome of every attempt."""
         self._answers_dir = self._answers_dir or new_folder(spark, "answers")
         return AnswerLog(spark, f"{self._answers_dir}/{self._table_name}")
 
+    def _request_key(self) -> Column:
+        """A digest cannot be compressed, so it is computed where it is needed, and never travels beside its text."""
+        return digest(*self._question.columns)
+
     def _ask(self, requests: DataFrame, attempts: AnswerLog, scratch: str) -> DataFrame:
         """Settle those `requests` that have a text and no answer. Returns all as stored in `scratch`, if any is hot.
 
@@ -134,15 +141,17 @@ class ModelScorer:
         between the least and the greatest hash, so the first and the last hold some requests.
         """
         spark, policy, run, due = requests.sparkSession, self._policy, 1, F.isnotnull("text")
+        requests, key_hash = requests.withColumn("request_key", self._request_key()), F.xxhash64("request_key")
         if attempts.exists():
             run += attempts.read().agg(F.max("run")).first()[0] or 0
             requests = requests.join(attempts.answers().select("request_key", "scored_in_run"), "request_key", "left")
             due &= F.isnull("scored_in_run")
         asked_about = {name: F.when(due, F.col(name)) for name in self._question.columns}
-        placed = requests.withColumns({"position": F.when(due, F.xxhash64("request_key")), **asked_about})
+        hashes = {"position": F.when(due, key_hash), "hot_hash": F.when(F.col("rows") > ROWS_PER_PIECE, key_hash)}
+        placed = requests.withColumns(hashes | asked_about).drop("request_key")
         extent = Observation()
         measured = placed.observe(extent, F.expr("(count(position), min(position), max(position), max(rows)) AS all"))
-        waiting = store(measured.sortWithinPartitions("position"), "waiting", scratch)
+        waiting = store(measured.sortWithinPartitions("position"), "waiting", scratch, compression=_TEXT_COMPRESSION)
         count, low, high, most_rows = extent.get["all"]
 
         callers = policy.max_callers or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
@@ -162,7 +171,7 @@ class ModelScorer:
         policy = self._policy
         for attempt in range(1, policy.retries + 2):
             seen = Observation()
-            outcomes = self._attempt.run(requests.repartition(tasks))
+            outcomes = self._attempt.run(requests.repartition(tasks).withColumn("request_key", self._request_key()))
             numbered = with_answers(outcomes).selectExpr("*", f"{run} AS run", f"{attempt} AS attempt")
             saved = attempts.append(numbered.observe(seen, *map(F.expr, _COUNTERS)))
             counts = seen.get

@@ -67,15 +67,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def store(frame: DataFrame, name: str, output_dir: str | None = None, split_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    frame: DataFrame,
+    name: str,
+    output_dir: str | None = None,
+    split_by: Sequence[str] = (),
+    compression: str | None = None,
+) -> DataFrame:
     """Write `frame` as the new Parquet table `name` and return it as read back.
 
     The table goes into `output_dir`, or into the shared folder without one; an existing table is
     never overwritten. `split_by` gives each value of those columns a sub-folder of its own.
+    Without a `compression`, the session's is used.
     """
     spark = frame.sparkSession
     folder = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
-    frame.write.parquet(folder, partitionBy=list(split_by))
+    frame.write.parquet(folder, partitionBy=list(split_by), compression=compression)
     stored = spark.read.schema(frame.schema).parquet(folder)
     return stored.select(*frame.columns) if split_by else stored
 

@@ -5,15 +5,19 @@ import json
 import urllib.error
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodmill.inference import hosted, throttle
 from moodmill.inference.hosted import HostedModel
 from moodmill.inference.model import OVERALL, TOWARD_ENTITY, ModelOptions, Reply, Request
+from moodmill.inference.offline import OfflineModel
 from moodmill.inference.scorer import CallPolicy, ModelFailure, ModelScorer, RunStopped
 from moodmill.operators.batching import BatchLimits
+from moodmill.operators.joins import MAX_BROADCAST_ROWS, ROWS_PER_PIECE
+from moodmill.session import session_settings
 from tests.models import DoomedModel, DyingModel, EchoModel, ScriptedModel
-from tests.support import frame
+from tests.support import POLARITIES, bag, frame, plan_of
 
 NO_WAITING = {"throttle_delay": 0, "first_backoff": 0}
 ENDPOINT = "https://model.invalid/chat"
@@ -51,6 +55,43 @@ def test_the_entity_question_is_asked_per_text_and_entity(spark, tmp_path):
     assert model.asked().total() == 4
 
 
+def test_rows_wait_for_their_answers_tightly_packed_and_without_digests(spark):
+    scored = ModelScorer(EchoModel()).score(texts(spark, "a", "b"))
+    kept = [pq.read_metadata(path.removeprefix("file://")) for path in scored.inputFiles() if "/rows-" in path]
+    assert {tuple(file.schema.names) for file in kept} == {("id", "text")}
+    assert {file.row_group(0).column(1).compression for file in kept if file.num_rows} == {"ZSTD"}
+
+
+def test_many_answers_meet_their_rows_in_one_shuffle_each_despite_a_viral_text(spark):
+    plain, viral = MAX_BROADCAST_ROWS + 1, 3 * ROWS_PER_PIECE
+    rows = spark.range(plain + viral).selectExpr("id", f"if(id < {plain}, 'bagus ' || id, 'buruk') AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = ModelScorer(OfflineModel(POLARITIES)).score(rows)
+        assert plan_of(scored).count("Exchange hashpartitioning") == 2 and "_salt" in plan_of(scored)
+        counted = scored.groupBy(scored.id < plain, "score").count()
+        assert bag(counted) == bag([(True, 1.0, plain), (False, -1.0, viral)])
+
+
+@pytest.mark.parametrize("copies", [2, 2 * ROWS_PER_PIECE])
+@pytest.mark.parametrize("question", [OVERALL, TOWARD_ENTITY])
+def test_shuffled_answers_of_two_runs_reach_repeated_and_null_rows(spark, tmp_path, out, monkeypatch, question, copies):
+    monkeypatch.setattr("moodmill.inference.answers.MAX_BROADCAST_ROWS", 0)
+    expected = [(number, "Abc bagus", "Abc", "positif", 1.0, 1) for number in range(copies)]
+    expected += [(None, "Abc buruk", "Abc", "negatif", -1.0, 2), (1, "", None, "netral", 0.0, 1)] * 2
+    expected += [(2, None, "Abc", "inference_error", None, None), (3, "refused", "", "inference_error", None, None)]
+    rows = frame(spark, "id int, text string, entity string", [row[:3] for row in expected])
+    model = ScriptedModel(tmp_path, {"Abc buruk": [400], "refused": [400, 400]})
+    ModelScorer(model, question, answers_dir=out).score(rows)
+    scored = ModelScorer(model, question, answers_dir=out).score_with_run(rows)
+    assert bag(scored) == bag(expected)
+    assert ("_salt" in plan_of(scored)) == (copies > ROWS_PER_PIECE)
+
+
+def test_texts_that_only_a_collation_calls_equal_each_get_an_answer(spark, tmp_path):
+    rows = texts(spark, "bagus", "BAGUS").selectExpr("text COLLATE UTF8_LCASE AS text")
+    assert bag(ModelScorer(ScriptedModel(tmp_path)).score(rows).select("score")) == bag([(1.0,), (1.0,)])
+
+
 def test_only_rate_limits_and_server_errors_are_retried_and_only_five_times(spark, tmp_path, monkeypatch):
     waits = []
     monkeypatch.setattr("moodmill.inference.scorer.sleep", waits.append)
