all_platforms_sentiment_job: send waiting requests in one pass

Symptom: The job read 7.4 million rows to score 900,000 posts, and the rows read grew faster than the input.
Evidence: Requests went out in 13 instalments. Each read at least one Parquet page from every file of the waiting table, 3,180,483 rows in all for 580,161 requests.
Fix: Send all requests in one job unless the policy limits callers, asks for instalments or may end early, or the committer might not keep each task's file. A task still sends about 2,000 requests and saves its answers when it ends. Requests are dealt by row number, so that pass sorts nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1521 -> 1682 s, shuffle 4.09 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 4.42 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7624 -> 6165 s, shuffle 25.00 -> 24.93 GB, spill 0.00 -> 0.00 GB, read 77.81 -> 26.60 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 1554 -> 1370 s, shuffle 4.14 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 4.48 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,6 +15,11 @@ from moodmill.storage import Files, glob_literal
 _SCHEMA = f"{OUTCOME_SCHEMA}, sentiment string, score double, run int, attempt int"
 # Moves a task's file into place when that task ends, not when the whole job does.
 _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# Other committers, such as those for object stores, may ignore that option.
+_STANDARD_COMMITTER = {
+    "spark.sql.sources.commitProtocolClass": ".SQLHadoopMapReduceCommitProtocol",
+    "spark.sql.parquet.output.committer.class": ".ParquetOutputCommitter",
+}
 
 
 class AnswerLog:
@@ -26,6 +31,10 @@ class AnswerLog:
     def exists(self) -> bool:
         return Files(self._spark, self._folder).exists(self._folder)
 
+    def saves_each_task(self) -> bool:
+        """Whether an `append` that fails is sure to keep the outcomes of its finished tasks."""
+        return all(self._spark.conf.get(setting).endswith(name) for setting, name in _STANDARD_COMMITTER.items())
+
     def append(self, outcomes: DataFrame) -> DataFrame:
         """Save `outcomes`, each task's as soon as it has finished, and return them as stored."""
         target = f"{self._folder}/{uuid.uuid4().hex}"

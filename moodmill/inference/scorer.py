@@ -81,6 +81,11 @@ class CallPolicy:
         if any(count is not None and count < 1 for count in counts):
             raise ValueError("max_callers, requests_per_task, instalments and stop_after must be at least 1")
 
+    @property
+    def needs_instalments(self) -> bool:
+        """Whether requests must go out part by part: because that is asked for, to limit callers or to end early."""
+        return bool(self.instalments or self.max_callers or self.stop_after or self.fail_on_error)
+
 
 class ModelScorer:
     """Gives rows the sentiment that a language model reads in them.
@@ -137,8 +142,9 @@ class ModelScorer:
     def _ask(self, requests: DataFrame, attempts: AnswerLog, scratch: str) -> DataFrame:
         """Settle those `requests` that have a text and no answer. Returns all as stored in `scratch`, if any is hot.
 
-        They are sorted by a hash, and an instalment is a range of it, so each reads only its own pages. The ranges lie
-        between the least and the greatest hash, so the first and the last hold some requests.
+        For instalments they are sorted by a hash, and each takes a range of it. The ranges lie between the least and
+        the greatest hash, so the first and the last hold some requests. Every instalment reads from every file, so
+        unless the policy or the log needs them, all requests share one position and go out in a single pass.
         """
         spark, policy, run, due = requests.sparkSession, self._policy, 1, F.isnotnull("text")
         requests, key_hash = requests.withColumn("request_key", self._request_key()), F.xxhash64("request_key")
@@ -146,18 +152,22 @@ class ModelScorer:
             run += attempts.read().agg(F.max("run")).first()[0] or 0
             requests = requests.join(attempts.answers().select("request_key", "scored_in_run"), "request_key", "left")
             due &= F.isnull("scored_in_run")
+        in_instalments = policy.needs_instalments or not attempts.saves_each_task()
+        position = F.when(due, key_hash if in_instalments else 0)
         asked_about = {name: F.when(due, F.col(name)) for name in self._question.columns}
-        hashes = {"position": F.when(due, key_hash), "hot_hash": F.when(F.col("rows") > ROWS_PER_PIECE, key_hash)}
+        hashes = {"position": position, "hot_hash": F.when(F.col("rows") > ROWS_PER_PIECE, key_hash)}
         placed = requests.withColumns(hashes | asked_about).drop("request_key")
         extent = Observation()
         measured = placed.observe(extent, F.expr("(count(position), min(position), max(position), max(rows)) AS all"))
-        waiting = store(measured.sortWithinPartitions("position"), "waiting", scratch, compression=_TEXT_COMPRESSION)
+        ordered = measured.sortWithinPartitions("position") if in_instalments else measured
+        waiting = store(ordered, "waiting", scratch, compression=_TEXT_COMPRESSION)
         count, low, high, most_rows = extent.get["all"]
 
         callers = policy.max_callers or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        parts = max(policy.instalments or 1, math.ceil(count / (callers * policy.requests_per_task)))
-        per_task = (_LEAST_REQUESTS_PER_TASK, policy.requests_per_task)
-        tasks = min(callers, partitions_for(spark, math.ceil(count / parts), per_task))
+        least_parts = math.ceil(count / (callers * policy.requests_per_task)) if in_instalments else 1
+        parts = max(policy.instalments or 1, least_parts)
+        tasks = partitions_for(spark, math.ceil(count / parts), (_LEAST_REQUESTS_PER_TASK, policy.requests_per_task))
+        tasks = min(tasks, policy.max_callers or tasks)
         cuts = sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)}) if count else []
         for done, (start, end) in enumerate(pairwise(cuts)):
             if done == policy.stop_after:
@@ -171,7 +181,7 @@ class ModelScorer:
         policy = self._policy
         for attempt in range(1, policy.retries + 2):
             seen = Observation()
-            outcomes = self._attempt.run(requests.repartition(tasks).withColumn("request_key", self._request_key()))
+            outcomes = self._attempt.run(_deal(requests, tasks).withColumn("request_key", self._request_key()))
             numbered = with_answers(outcomes).selectExpr("*", f"{run} AS run", f"{attempt} AS attempt")
             saved = attempts.append(numbered.observe(seen, *map(F.expr, _COUNTERS)))
             counts = seen.get
@@ -186,3 +196,9 @@ class ModelScorer:
             _log.warning("%d requests hit rate limits or server errors; retrying in %s s", to_repeat, backoff)
             sleep(backoff)
             requests, tasks = saved.where(RETRYABLE), min(tasks, math.ceil(to_repeat / _LEAST_REQUESTS_PER_TASK))
+
+
+def _deal(stored: DataFrame, tasks: int) -> DataFrame:
+    """The rows of each Parquet file, dealt to `tasks` in turn. `repartition` would first sort them all in memory."""
+    turn = F.expr(f"int(pmod(hash(_metadata.file_name) + _metadata.row_index, {tasks}))")
+    return stored.withColumn("_task", turn).repartitionById(tasks, "_task").drop("_task")

@@ -1,9 +1,10 @@
 """Building small tables, and comparing results regardless of row order."""
 
 import json
+import uuid
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -91,6 +92,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the number of rows that each of its scanning stages read from files."""
+    context, tag, scanned = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield scanned
+    finally:
+        context.removeJobTag(tag)
+    in_jvm = context._jsc.sc()
+    in_jvm.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, in_jvm.statusTracker().getJobIdsForTag(tag))
+    stages = sorted({stage for job in jobs for stage in job.stageIds})
+    scanned += filter(None, (in_jvm.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+
+
 def data_files(folder: str) -> list[Path]:
     """The files below `folder` that Spark's readers see: no markers, checksums or superseded editions."""
     root = Path(folder.removeprefix("file:"))

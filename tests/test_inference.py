@@ -17,7 +17,7 @@ from moodmill.operators.batching import BatchLimits
 from moodmill.operators.joins import MAX_BROADCAST_ROWS, ROWS_PER_PIECE
 from moodmill.session import session_settings
 from tests.models import DoomedModel, DyingModel, EchoModel, ScriptedModel
-from tests.support import POLARITIES, bag, frame, plan_of
+from tests.support import POLARITIES, bag, data_files, frame, plan_of, rows_scanned
 
 NO_WAITING = {"throttle_delay": 0, "first_backoff": 0}
 ENDPOINT = "https://model.invalid/chat"
@@ -157,6 +157,35 @@ def test_tasks_and_instalments_are_sized_by_their_requests(spark, tmp_path):
     assert len(model.batches("session")) == 6 and max(map(len, model.batches("classify"))) < 240
 
 
+def test_requests_are_read_once_however_many_tasks_send_them(spark, tmp_path):
+    model, tasks = ScriptedModel(tmp_path), 5 * spark.sparkContext.defaultParallelism
+    requests = 10 * tasks
+    expected = [(number, f"bagus {number}", "positif", 1.0) for number in range(requests - 1)]
+    expected += [(None, "", "netral", 0.0)] * 2
+    rows = frame(spark, "id int, text string", [row[:2] for row in expected])
+    with rows_scanned(spark) as scanned:
+        scored = ModelScorer(model, policy=CallPolicy(requests_per_task=10)).score(rows)
+    assert scanned[:2] == [len(expected), requests] and len(scanned) <= 3
+    assert list(map(len, model.batches("classify"))) == [10] * tasks
+    assert bag(scored) == bag(expected)
+
+
+def test_a_strict_policy_stops_paying_after_the_instalment_that_failed(spark, tmp_path):
+    refused = {str(number): [400] for number in range(12 * spark.sparkContext.defaultParallelism)}
+    model = ScriptedModel(tmp_path, refused)
+    with pytest.raises(ModelFailure):
+        ModelScorer(model, policy=CallPolicy(fail_on_error=True, requests_per_task=1)).score(texts(spark, *refused))
+    assert model.asked().total() < len(refused)
+
+
+def test_answers_are_saved_in_instalments_under_another_committer(spark, tmp_path, out):
+    rows = spark.range(50 * spark.sparkContext.defaultParallelism).selectExpr("string(id) AS text")
+    protocol = "org.apache.spark.internal.io.HadoopMapReduceCommitProtocol"
+    with session_settings(spark, {"spark.sql.sources.commitProtocolClass": protocol}):
+        ModelScorer(ScriptedModel(tmp_path), policy=CallPolicy(requests_per_task=10), answers_dir=out).score(rows)
+    assert len({path.parent for path in data_files(out)}) == 2
+
+
 def test_a_request_that_raises_fails_alone(spark):
     replies = [json.dumps({"sentiment": "netral", "score": number}) for number in range(319)]
     scored = ModelScorer(EchoModel(), policy=CallPolicy(**NO_WAITING)).score(texts(spark, "raise", *replies))
