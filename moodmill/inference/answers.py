platform_flag_entry: stop scanning saved answers just to count them

Symptom: Each of the three runs read its whole answer log twice.
Evidence: The first read only counted rows to choose between a broadcast and a shuffle: 3 scans, 6 stages and 822,892 rows.
Fix: Choose from what the run already knows, the outcomes saved before it plus the requests that it sent. The limit on broadcasts is the same, and all three runs still select, ask and publish.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1830 -> 1733 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8140 -> 7606 s, shuffle 30.55 -> 30.55 GB, spill 0.00 -> 0.00 GB, read 64.52 -> 33.73 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1752 -> 1643 s, shuffle 5.12 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 5.70 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -49,14 +49,15 @@ class AnswerLog:
         """Per answered `request_key`: its `sentiment` and `score`, and the run that it was first `scored_in_run`."""
         return _first_answers(self.read(), ["request_key"])
 
-    def join_to(self, rows: DataFrame, request_key: Column, hot: HotKeys) -> DataFrame:
+    def join_to(self, rows: DataFrame, request_key: Column, hot: HotKeys, most_answers: int) -> DataFrame:
         """`rows` with the `answers` to the key that `request_key` computes from each, or with nulls.
 
-        If the log is too long to broadcast, each side is shuffled once. Rows travel without their keys, which are
+        The log is known to answer at most `most_answers` keys, which spares a scan to count them.
+        If they are too many to broadcast, each side is shuffled once. Rows travel without their keys, which are
         computed again on arrival. Answers to `hot` keys are copied before grouping, so the join reuses that shuffle.
         """
         outcomes, keyed = self.read(), rows.withColumn("request_key", request_key)
-        if outcomes.count() <= MAX_BROADCAST_ROWS:
+        if most_answers <= MAX_BROADCAST_ROWS:
             answers = _first_answers(outcomes, ["request_key"])
             return keyed.join(F.broadcast(answers), "request_key", "left").drop("request_key")
         _, *salt = hot.join_keys

@@ -127,8 +127,9 @@ class ModelScorer:
         without_collation = [F.col(name).cast("string").alias(name) for name in columns]
         requests = fixed.groupBy(*without_collation).agg(F.count("*").alias("rows"))
         with WorkFolder(spark, "requests") as scratch:
-            hot = HotKeys(self._ask(requests, attempts, scratch), ["request_key"], F.col("hot_hash"))
-        return attempts.join_to(fixed, self._request_key(), hot).fillna({"sentiment": INFERENCE_ERROR})
+            counted, most_answers = self._ask(requests, attempts, scratch)
+            hot = HotKeys(counted, ["request_key"], F.col("hot_hash"))
+        return attempts.join_to(fixed, self._request_key(), hot, most_answers).fillna({"sentiment": INFERENCE_ERROR})
 
     def attempts(self, spark: SparkSession) -> AnswerLog:
         """The saved outcome of every attempt."""
@@ -139,8 +140,10 @@ class ModelScorer:
         """A digest cannot be compressed, so it is computed where it is needed, and never travels beside its text."""
         return digest(*self._question.columns)
 
-    def _ask(self, requests: DataFrame, attempts: AnswerLog, scratch: str) -> DataFrame:
-        """Settle those `requests` that have a text and no answer. Returns all as stored in `scratch`, if any is hot.
+    def _ask(self, requests: DataFrame, attempts: AnswerLog, scratch: str) -> tuple[DataFrame, int]:
+        """Settle those `requests` that have a text and no answer.
+
+        Returns all as stored in `scratch`, if any is hot, and the most answers that the log can hold afterwards.
 
         For instalments they are sorted by a hash, and each takes a range of it. The ranges lie between the least and
         the greatest hash, so the first and the last hold some requests. Every instalment reads from every file, so
@@ -148,8 +151,10 @@ class ModelScorer:
         """
         spark, policy, run, due = requests.sparkSession, self._policy, 1, F.isnotnull("text")
         requests, key_hash = requests.withColumn("request_key", self._request_key()), F.xxhash64("request_key")
+        saved_before = 0
         if attempts.exists():
-            run += attempts.read().agg(F.max("run")).first()[0] or 0
+            last_run, saved_before = attempts.read().agg(F.max("run"), F.count("*")).first()
+            run += last_run or 0
             requests = requests.join(attempts.answers().select("request_key", "scored_in_run"), "request_key", "left")
             due &= F.isnull("scored_in_run")
         in_instalments = policy.needs_instalments or not attempts.saves_each_task()
@@ -174,7 +179,8 @@ class ModelScorer:
                 raise RunStopped(f"stopped after {done} instalments; answers are in {self._answers_dir}")
             self._settle(waiting.where(F.col("position").between(start, end - 1)), tasks, attempts, run)
         _log.info("Model usage so far: %s", dict(self.counters))
-        return waiting if (most_rows or 0) > ROWS_PER_PIECE else waiting.limit(0)
+        counted = waiting if (most_rows or 0) > ROWS_PER_PIECE else waiting.limit(0)
+        return counted, saved_before + count
 
     def _settle(self, requests: DataFrame, tasks: int, attempts: AnswerLog, run: int) -> None:
         """Attempt `requests`, then only the retryable ones again. No task sits idle during a backoff."""

@@ -87,6 +87,13 @@ def test_shuffled_answers_of_two_runs_reach_repeated_and_null_rows(spark, tmp_pa
     assert ("_salt" in plan_of(scored)) == (copies > ROWS_PER_PIECE)
 
 
+def test_earlier_answers_count_toward_the_limit_on_broadcasts(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("moodmill.inference.answers.MAX_BROADCAST_ROWS", 2)
+    scorer = ModelScorer(ScriptedModel(tmp_path), answers_dir=out)
+    assert "BroadcastHashJoin" in plan_of(scorer.score(texts(spark, "bagus", "bagus", "", None)))
+    assert "SortMergeJoin" in plan_of(scorer.score(texts(spark, "buruk")))
+
+
 def test_texts_that_only_a_collation_calls_equal_each_get_an_answer(spark, tmp_path):
     rows = texts(spark, "bagus", "BAGUS").selectExpr("text COLLATE UTF8_LCASE AS text")
     assert bag(ModelScorer(ScriptedModel(tmp_path)).score(rows).select("score")) == bag([(1.0,), (1.0,)])
@@ -165,7 +172,7 @@ def test_requests_are_read_once_however_many_tasks_send_them(spark, tmp_path):
     rows = frame(spark, "id int, text string", [row[:2] for row in expected])
     with rows_scanned(spark) as scanned:
         scored = ModelScorer(model, policy=CallPolicy(requests_per_task=10)).score(rows)
-    assert scanned[:2] == [len(expected), requests] and len(scanned) <= 3
+    assert scanned == [len(expected), requests]
     assert list(map(len, model.batches("classify"))) == [10] * tasks
     assert bag(scored) == bag(expected)
 

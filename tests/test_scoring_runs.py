@@ -15,6 +15,7 @@ from moodmill.inference.model import TOWARD_ENTITY
 from moodmill.inference.scorer import CallPolicy, ModelFailure, ModelScorer
 from moodmill.plain_sql import plain_sql
 from moodmill.plans.scoring import runs
+from moodmill.plans.scoring.flags import platform_flag_entry
 from moodmill.plans.scoring.responses import bulk_responses_job
 from moodmill.plans.scoring.retractions import deleted_posts, retract, retract_deleted_posts
 from moodmill.plans.selection.records import select_posts
@@ -22,7 +23,7 @@ from moodmill.schemas import SERVICE_RESPONSE
 from moodmill.sources.lexicon import lexicon_scorer
 from moodmill.sources.tables import read_posts, read_table
 from tests.models import ScriptedModel, chat_service
-from tests.support import at, bag, data_files, in_duckdb, post
+from tests.support import at, bag, data_files, in_duckdb, post, rows_scanned
 
 
 def published(folder: str) -> list[dict]:
@@ -169,6 +170,16 @@ def test_an_unknown_platform_reads_twitter_only_but_names_the_folder(spark, tabl
     assert [line["sentiment"] for line in published(folder)] == ["positif"]
 
 
+def test_a_run_by_flag_reads_its_answers_only_to_join_them(spark, tables):
+    posts = [post("p1", "bagus"), post("p1", "bagus"), post(None, "bagus"), post("p1", ""), post("p2", None)]
+    with rows_scanned(spark) as scanned:
+        counted = platform_flag_entry(spark, tables(twitter_posts=posts), platform_flags=[None])
+    records, requests, answers = 3, 2, 2
+    _lexicon, _posts, *working_tables = scanned
+    assert working_tables == [records, requests, answers, records]
+    assert bag(counted.select("sentiment", "records")) == bag([("positif", 2), ("netral", 1)])
+
+
 def test_dumps_can_be_scored_straight_from_a_bucket(spark, tables, tmp_path, out):
     data_dir = tables(reporting_periods=[{"entity": "Abc", "date_from": date(1970, 1, 1), "date_to": date(1970, 1, 1)}])
     # Made-up dump lines; the last is cut off on purpose.
