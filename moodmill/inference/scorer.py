resume_stopped_job: drop answered requests as soon as they are grouped

Symptom: A restart kept carrying requests whose answers were already saved.
Evidence: All 388,075 grouped requests were shuffled a second time (50 MB) to meet 42,978 saved answers, and all were written to the waiting table, although only 345,097 had to be sent.
Fix: Look saved answers up in the grouping stage and store only unanswered or hot requests. The answers are broadcast within the library's limit of 200,000 rows; a longer log is still joined by shuffle. The stop falls where it did before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1346 -> 1087 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 206 -> 185 MB; at 6 GB of input CPU 4723 -> 4651 s, shuffle 21.35 -> 21.35 GB, spill 0.00 -> 0.00 GB, read 34.65 -> 19.64 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1199 -> 1115 s, shuffle 3.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 206 -> 185 MB.

@@ -19,7 +19,7 @@ from moodmill.inference.attempt import Attempt
 from moodmill.inference.model import OVERALL, Model, ModelOptions, Question
 from moodmill.operators.batching import BatchLimits
 from moodmill.operators.call_log import EXTRACTED, with_answers
-from moodmill.operators.joins import ROWS_PER_PIECE, HotKeys
+from moodmill.operators.joins import ROWS_PER_PIECE, HotKeys, broadcast_if_few
 from moodmill.session import partitions_for
 from moodmill.storage import WorkFolder, new_folder, store
 
@@ -143,10 +143,11 @@ class ModelScorer:
     def _ask(self, requests: DataFrame, attempts: AnswerLog, scratch: str) -> tuple[DataFrame, int]:
         """Settle those `requests` that have a text and no answer.
 
-        Returns all as stored in `scratch`, if any is hot, and the most answers that the log can hold afterwards.
+        Only they and the hot ones are stored in `scratch`. Returns that table, if any is hot, and the most answers
+        that the log can hold afterwards.
 
-        For instalments they are sorted by a hash, and each takes a range of it. The ranges lie between the least and
-        the greatest hash, so the first and the last hold some requests. Every instalment reads from every file, so
+        For instalments the table is sorted by a hash, and each takes a range of it. The ranges lie between the least
+        and the greatest hash, so the first and the last hold some requests. Every instalment reads from every file, so
         unless the policy or the log needs them, all requests share one position and go out in a single pass.
         """
         spark, policy, run, due = requests.sparkSession, self._policy, 1, F.isnotnull("text")
@@ -155,13 +156,13 @@ class ModelScorer:
         if attempts.exists():
             last_run, saved_before = attempts.read().agg(F.max("run"), F.count("*")).first()
             run += last_run or 0
-            requests = requests.join(attempts.answers().select("request_key", "scored_in_run"), "request_key", "left")
+            answered = attempts.answers().select("request_key", "scored_in_run")
+            requests = requests.join(broadcast_if_few(answered, saved_before), "request_key", "left")
             due &= F.isnull("scored_in_run")
         in_instalments = policy.needs_instalments or not attempts.saves_each_task()
-        position = F.when(due, key_hash if in_instalments else 0)
-        asked_about = {name: F.when(due, F.col(name)) for name in self._question.columns}
-        hashes = {"position": position, "hot_hash": F.when(F.col("rows") > ROWS_PER_PIECE, key_hash)}
-        placed = requests.withColumns(hashes | asked_about).drop("request_key")
+        is_hot = F.col("rows") > ROWS_PER_PIECE
+        hashes = {"position": F.when(due, key_hash if in_instalments else 0), "hot_hash": F.when(is_hot, key_hash)}
+        placed = requests.where(due | is_hot).withColumns(hashes).drop("request_key", "scored_in_run")
         extent = Observation()
         measured = placed.observe(extent, F.expr("(count(position), min(position), max(position), max(rows)) AS all"))
         ordered = measured.sortWithinPartitions("position") if in_instalments else measured

@@ -16,6 +16,7 @@ from moodmill.inference.scorer import CallPolicy, ModelFailure, ModelScorer, Run
 from moodmill.operators.batching import BatchLimits
 from moodmill.operators.joins import MAX_BROADCAST_ROWS, ROWS_PER_PIECE
 from moodmill.session import session_settings
+from moodmill.storage import store
 from tests.models import DoomedModel, DyingModel, EchoModel, ScriptedModel
 from tests.support import POLARITIES, bag, data_files, frame, plan_of, rows_scanned
 
@@ -217,6 +218,29 @@ def test_a_later_run_asks_only_what_has_no_saved_answer(spark, tmp_path, out):
     assert {row.scored_in_run for row in scored} == {1, 2}
 
 
+@pytest.mark.parametrize(("broadcast_limit", "join"), [(0, "SortMergeJoin"), (100, "BroadcastHashJoin")])
+def test_a_later_run_carries_only_unanswered_requests(spark, tmp_path, out, monkeypatch, broadcast_limit, join):
+    plans = {}
+
+    def store_noting_plan(table, name, *args, **options):
+        plans[name] = plan_of(table)
+        return store(table, name, *args, **options)
+
+    expected = [(1, "bagus", "positif", 1.0, 1), (None, "", "netral", 0.0, 1), (1, "buruk", "negatif", -1.0, 2)] * 2
+    expected += [(2, None, "inference_error", None, None)]
+    rows = frame(spark, "id int, text string", [row[:2] for row in expected])
+    model = ScriptedModel(tmp_path, {"buruk": [400]})
+    ModelScorer(model, answers_dir=out).score(rows)
+    monkeypatch.setattr("moodmill.inference.scorer.store", store_noting_plan)
+    monkeypatch.setattr("moodmill.operators.joins.MAX_BROADCAST_ROWS", broadcast_limit)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_scanned(spark) as scanned:
+        scored = ModelScorer(model, answers_dir=out).score_with_run(rows)
+    assert scanned[-1] == 1 and join in plans["waiting"]
+    assert bag(scored) == bag(expected)
+    assert bag(ModelScorer(model, answers_dir=out).score_with_run(rows)) == bag(expected)
+    assert model.asked() == {"bagus": 1, "": 1, "buruk": 2}
+
+
 def test_saved_answers_are_not_used_for_failures_or_other_options(spark, tmp_path, out):
     rows, model = texts(spark, "bagus", "buruk"), ScriptedModel(tmp_path, {"buruk": [400]})
     ModelScorer(model, answers_dir=out).score(rows)
